@@ -1,0 +1,100 @@
+"""Tree ensembles, trained by MLlib."""
+
+from dataclasses import dataclass
+
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.sql import DataFrame
+
+from secondcart.ml.classifiers.common import (
+    CLASS_WEIGHTS,
+    Examples,
+    require,
+    require_counts,
+    require_one_of,
+)
+
+MAX_DEPTH = 30
+
+# MLlib measures a split's gain as the drop in variance of four times the residuals. At even odds,
+# that summed over all rows is this many times the drop in log loss.
+_VARIANCE_PER_LOSS = 8
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Gradient-boosted trees for log loss.
+
+    ``min_leaf`` is the fewest rows in a leaf, and ``min_gain`` the smallest drop in summed loss
+    that justifies a split of all rows. Each split is offered a random ``feature_share`` of the
+    features. Rows of label 1 count ``positive_weight`` times, on top of any balanced weights.
+    """
+
+    trees: int = 100
+    learning_rate: float = 0.1
+    max_depth: int = 5
+    min_leaf: int = 1
+    min_gain: float = 0.0
+    feature_share: float = 0.7
+    positive_weight: float = 1.0
+    class_weight: str = "none"
+    bins: int = 32
+    seed: int = 0
+
+    def __post_init__(self):
+        require_counts(self, "trees", "max_depth", "min_leaf", "bins")
+        require(self, "max_depth", self.max_depth <= MAX_DEPTH, f"at most {MAX_DEPTH}")
+        require(self, "bins", self.bins >= 2, "at least 2")
+        require(self, "learning_rate", 0 < self.learning_rate <= 1, "above 0 and at most 1")
+        require(self, "min_gain", self.min_gain >= 0, "at least 0")
+        require(self, "feature_share", 0 < self.feature_share <= 1, "above 0 and at most 1")
+        require(self, "positive_weight", self.positive_weight > 0, "above 0")
+        require_one_of(self, "class_weight", CLASS_WEIGHTS)
+
+    def fit(self, dataset: DataFrame) -> GBTClassificationModel:
+        rows, total_weight = Examples.of(dataset).weighted(self.class_weight, self.positive_weight)
+        return GBTClassifier(
+            maxIter=self.trees,
+            stepSize=self.learning_rate,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf,
+            minInfoGain=self.min_gain * _VARIANCE_PER_LOSS / total_weight,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            maxBins=self.bins,
+            weightCol="weight",
+            seed=self.seed,
+        ).fit(rows)
+
+
+@dataclass(frozen=True)
+class RandomForest:
+    """A forest of Gini trees, whose score is the mean of the leaves' shares of label 1.
+
+    ``split_features`` is how many features a split is offered: ``sqrt``, ``log2`` or ``all``.
+    """
+
+    trees: int = 100
+    max_depth: int = 10
+    min_leaf: int = 2
+    split_features: str = "sqrt"
+    bootstrap: bool = True
+    seed: int = 0
+
+    def __post_init__(self):
+        require_counts(self, "trees", "max_depth", "min_leaf")
+        require(self, "max_depth", self.max_depth <= MAX_DEPTH, f"at most {MAX_DEPTH}")
+        require_one_of(self, "split_features", ("sqrt", "log2", "all"))
+
+    def fit(self, dataset: DataFrame) -> RandomForestClassificationModel:
+        return RandomForestClassifier(
+            numTrees=self.trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf,
+            featureSubsetStrategy=self.split_features,
+            bootstrap=self.bootstrap,
+            seed=self.seed,
+        ).fit(dataset)

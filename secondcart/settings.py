@@ -1,0 +1,48 @@
+"""Size limits that decide how work is split into tasks.
+
+Each can be overridden in the Spark configuration. None of them changes an exact result.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Limit:
+    """A positive whole number read from the session's configuration."""
+
+    key: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """The value that applies in ``spark``."""
+        value = int(spark.conf.get(self.key, str(self.default)))
+        if value < 1:
+            raise ValueError(f"{self.key} must be at least 1, not {value}")
+        return value
+
+
+# A sort order with more rows than this is cut into slices before a window runs over it.
+SLICE_ROWS = Limit("spark.secondcart.ranking.sliceRows", 50_000)
+
+# Most distinct values of one group that an exact quantile may hold in memory.
+QUANTILE_BUFFER_VALUES = Limit("spark.secondcart.quantiles.bufferValues", 100_000)
+
+# Most null patterns whose moments the iterative imputer may hold in memory.
+IMPUTER_PATTERNS = Limit("spark.secondcart.imputer.patterns", 4_096)
+
+# Neighbour search: points aimed at per cell, most cells that one cell is divided into, and
+# points or queries of one cell that a task takes on before the cell is shared out.
+CELL_POINTS = Limit("spark.secondcart.neighbours.cellPoints", 4_096)
+CELL_FANOUT = Limit("spark.secondcart.neighbours.fanout", 1_024)
+TILE_ROWS = Limit("spark.secondcart.neighbours.tileRows", 32_768)
+
+# Most synthetic rows that one task generates from a single real row.
+COPIES_PER_TASK = Limit("spark.secondcart.oversampling.copiesPerTask", 10_000)
+
+# Largest measured size of a lookup table that is broadcast on request.
+BROADCAST_BYTES = Limit("spark.secondcart.broadcastBytes", 16 * 1024 * 1024)
+
+# Fewest training rows that are worth a task of their own in an iterative fit.
+TRAINING_TASK_ROWS = Limit("spark.secondcart.training.taskRows", 12_500)
