@@ -54,13 +54,9 @@ def category_ranking(tables: Marketplace, kept: int = KEPT_CATEGORIES) -> DataFr
 
 def product_categories(tables: Marketplace, kept: int = KEPT_CATEGORIES) -> DataFrame:
     """Each product's English category, with all but the ``kept`` best sellers as one."""
-    products = translated_products(tables).select("product_id", CATEGORY)
-    best_sellers = (
-        _units_sold(tables["order_items"], products)
-        .orderBy(F.desc("item_rows"), CATEGORY)
-        .limit(kept)
-    )
-    is_rare = F.col(CATEGORY).isNotNull() & F.col("item_rows").isNull()
-    return products.join(F.broadcast(best_sellers), CATEGORY, "left").select(
-        "product_id", F.when(is_rare, OTHER_CATEGORIES).otherwise(F.col(CATEGORY)).alias(CATEGORY)
-    )
+    products = materialize(translated_products(tables).select("product_id", CATEGORY), "products")
+    ranked = _units_sold(tables["order_items"], products).orderBy(F.desc("item_rows"), CATEGORY)
+    best_sellers = [row[CATEGORY] for row in ranked.take(kept)]
+    name = F.col(CATEGORY)
+    is_rare = name.isNotNull() & ~name.isin(best_sellers)
+    return products.withColumn(CATEGORY, F.when(is_rare, OTHER_CATEGORIES).otherwise(name))

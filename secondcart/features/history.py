@@ -5,22 +5,34 @@ each of their orders. One bulk buyer can hold a large share of all orders, so no
 person's orders in one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from secondcart.features.columns import LABEL, ORDER_ID, PERSON, PURCHASED_AT
 from secondcart.functions.dates import days_before, floor_days
-from secondcart.operators.joins import look_up
+from secondcart.operators.joins import attach_to_groups, look_up
 from secondcart.operators.ranking import top_per_group, with_row_number
+from secondcart.operators.salting import HotKeys
 from secondcart.sources.marketplace import Marketplace
 from secondcart.workspace import materialize
 
 HORIZON_DAYS = 183
 
+# How many of a person's earliest orders meet in one task. If even the last of them was placed at
+# the first instant, a join finds all of that person's first orders instead.
+_EARLIEST_ORDERS = 16
+
 
 def placed_orders(tables: Marketplace) -> DataFrame:
     """Every order of a known customer, with that customer's columns."""
-    return tables["shop_orders"].join(tables["shop_customers"], "customer_id")
+    orders = tables["shop_orders"]
+    hot_keys = HotKeys.of(orders, ["customer_id"], unique_column=ORDER_ID)
+    return hot_keys.look_up(orders, tables["shop_customers"], "customer_id", "inner")
 
 
 def idle_customers(tables: Marketplace) -> DataFrame:
@@ -83,28 +95,67 @@ def repeats_within(horizon_days: int | Column) -> Column:
     return F.when(F.col("days_to_second") < horizon_days, 1).otherwise(0)
 
 
-def _buyers(tables: Marketplace, horizon_days: int) -> DataFrame:
-    """Earliest purchases, with the ``cutoff`` from which a first one is too recent to judge."""
-    buyers = earliest_purchases(placed_orders(tables))
-    newest = buyers.agg(F.max("first_purchase")).scalar()
-    return buyers.withColumn("cutoff", days_before(newest, F.lit(horizon_days)))
-
-
-def mature_buyers(tables: Marketplace, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """People who have had the whole horizon to order again, labelled by whether they did."""
-    mature = _buyers(tables, horizon_days).where(F.col("first_purchase") < F.col("cutoff"))
-    return mature.withColumn(LABEL, repeats_within(horizon_days))
-
+@dataclass(frozen=True)
+class FirstOrders:
+    """The orders placed at the instant of their person's first purchase.
 
-def recent_buyers(tables: Marketplace, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """People whose first purchase is too recent for a label."""
-    return _buyers(tables, horizon_days).where(F.col("first_purchase") >= F.col("cutoff"))
-
-
-def first_orders(orders: DataFrame, buyers: DataFrame) -> DataFrame:
-    """The orders that ``buyers`` placed at the instant of their first purchase.
-
-    The purchase time is part of the join key, which spreads a bulk buyer's orders over all tasks.
+    ``rows`` is a stored table of those orders, with their person's ``first_purchase`` and
+    ``days_to_second``. ``newest`` is the latest first purchase of anyone.
     """
-    instants = buyers.withColumn(PURCHASED_AT, F.col("first_purchase"))
-    return orders.join(instants, [PERSON, PURCHASED_AT])
+
+    rows: DataFrame
+    newest: Column
+
+    @classmethod
+    def of(cls, tables: Marketplace, columns: Sequence[str] = ()) -> FirstOrders:
+        """Find the first orders, keeping ``columns`` of their own or of their customer's."""
+        orders = placed_orders(tables).select(ORDER_ID, PERSON, PURCHASED_AT, *columns)
+        timed = orders.where(F.col(PURCHASED_AT).isNotNull())
+        earliest = top_per_group(timed, [PERSON], [PURCHASED_AT], _EARLIEST_ORDERS, "position")
+
+        def purchase(position: int) -> Column:
+            whole = Window.unboundedPreceding, Window.unboundedFollowing
+            own = Window.partitionBy(PERSON).orderBy(PURCHASED_AT).rowsBetween(*whole)
+            return F.nth_value(PURCHASED_AT, position).over(own)
+
+        times = {
+            "first_purchase": purchase(1),
+            "second_purchase": purchase(2),
+            "last_seen": purchase(_EARLIEST_ORDERS),
+        }
+        first = F.col("first_purchase")
+        found = materialize(
+            earliest.withColumns(times)
+            .where(F.col(PURCHASED_AT) == first)
+            .select(
+                *orders.columns,
+                floor_days("first_purchase", "second_purchase").alias("days_to_second"),
+                first.eqNullSafe(F.col("last_seen")).alias("may_have_more"),
+            ),
+            "first-orders",
+        )
+        newest, any_with_more = found.selectExpr(
+            f"string(max({PURCHASED_AT}))", "any(may_have_more)"
+        ).first()
+
+        rows = found.where("NOT may_have_more").drop("may_have_more")
+        if any_with_more:
+            instant = [PERSON, PURCHASED_AT]
+            crowded = found.where("may_have_more").select(*instant, "days_to_second").distinct()
+            rows = rows.unionByName(attach_to_groups(orders, crowded, instant, "inner"))
+        rows = rows.withColumn("first_purchase", F.col(PURCHASED_AT))
+        return cls(rows, F.lit(newest).cast("timestamp_ntz"))
+
+    def cutoff(self, horizon_days: int) -> Column:
+        """The moment from which a first purchase is too recent to judge."""
+        return days_before(self.newest, F.lit(horizon_days))
+
+    def labelled(self, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+        """Those whose buyer has had the whole horizon to return, labelled by whether they did."""
+        cutoff = self.cutoff(horizon_days)
+        mature = self.rows.where(F.col("first_purchase") < cutoff)
+        return mature.withColumns({"cutoff": cutoff, LABEL: repeats_within(horizon_days)})
+
+    def recent(self, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+        """Those that are too recent for a label."""
+        return self.rows.where(F.col("first_purchase") >= self.cutoff(horizon_days))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from secondcart.concurrency import map_concurrently
 from secondcart.features import history, locations, rollups
 from secondcart.features.categories import KEPT_CATEGORIES
 from secondcart.features.columns import CATEGORY, ORDER_ID, PURCHASED_AT
@@ -18,6 +16,9 @@ from secondcart.workspace import materialize
 _PROMISED_FOR = "order_estimated_delivery_date"
 _DELIVERED_AT = "order_delivered_customer_date"
 
+# The columns of an order that feed its features and can change after the purchase.
+ORDER_STATE = ("order_status", _DELIVERED_AT, _PROMISED_FOR)
+
 _ORDER_FACTS = (
     ORDER_ID,
     "order_status",
@@ -52,10 +53,9 @@ class OrderContents:
         payments = rollups.payment_rollup(tables["order_payments"])
         return cls((reviews, payments, rollups.item_rollup(tables, kept_categories)))
 
-    def stored(self) -> OrderContents:
-        """The same roll-ups, computed once for repeated use."""
-        store = functools.partial(materialize, purpose="roll-up")
-        return OrderContents(tuple(map_concurrently(self.parts[0].sparkSession, store, self.parts)))
+    def stored_for(self, orders: DataFrame) -> OrderContents:
+        """The roll-ups of ``orders`` as one table, computed once for repeated use."""
+        return OrderContents((materialize(self.added_to(orders.select(ORDER_ID)), "roll-ups"),))
 
     def only(self, orders: DataFrame) -> OrderContents:
         """The roll-ups of a few ``orders``, so that adding them shuffles none of the others."""
@@ -65,10 +65,10 @@ class OrderContents:
     def added_to(self, orders: DataFrame) -> DataFrame:
         """``orders`` with the roll-ups' columns, which are null where an order has no lines.
 
-        The roll-ups are already partitioned by order, so all joins share one shuffle of ``orders``.
+        The roll-ups come partitioned by order, so merging them all takes one shuffle of ``orders``.
         """
         for part in self.parts:
-            orders = orders.join(part, ORDER_ID, "left")
+            orders = orders.join(part.hint("merge"), ORDER_ID, "left")
         return orders
 
 
@@ -96,7 +96,7 @@ def order_facts(tables: Marketplace, kept_categories: int = KEPT_CATEGORIES) ->
 def order_distances(tables: Marketplace) -> DataFrame:
     """Per order of a known customer: where they and the main seller are, and how far apart."""
     origins = (
-        rollups.items_with_sellers(tables)
+        rollups.items_with(tables, seller_id=tables["sellers"])
         .groupBy(ORDER_ID)
         .agg(rollups.from_dearest_item("seller_zip_code_prefix"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from secondcart.features.categories import KEPT_CATEGORIES, product_categories
 from secondcart.features.columns import CATEGORY, ORDER_ID
 from secondcart.functions.numbers import finite, money_total
-from secondcart.operators.joins import attach_to_groups
+from secondcart.operators.salting import HotKeys
 from secondcart.sources.marketplace import Marketplace
 
 SELLER_ADDRESS = ("seller_zip_code_prefix", "seller_city", "seller_state")
@@ -20,15 +20,14 @@ _NO_MESSAGE = "nan"
 _LINES_PER_PASSAGE = 65_536
 
 
-def items_with_sellers(tables: Marketplace) -> DataFrame:
-    """Every item row with its seller's address, and null in place of unusable amounts."""
-    usable = {amount: finite(amount) for amount in ("price", "freight_value")}
-    return tables["order_items"].withColumns(usable).join(tables["sellers"], "seller_id", "left")
-
-
-def _described_items(tables: Marketplace, kept_categories: int) -> DataFrame:
-    categories = product_categories(tables, kept_categories)
-    return items_with_sellers(tables).join(categories, "product_id", "left")
+def items_with(tables: Marketplace, **lookups: DataFrame) -> DataFrame:
+    """Every item row with null for unusable amounts, and the columns of a table for each key."""
+    items = tables["order_items"]
+    hot_keys = HotKeys.of(items, list(lookups), unique_column="line_no")
+    items = items.withColumns({amount: finite(amount) for amount in ("price", "freight_value")})
+    for key, table in lookups.items():
+        items = hot_keys.look_up(items, table, key)
+    return items
 
 
 def _basket_size() -> list[Column]:
@@ -45,9 +44,14 @@ def from_dearest_item(column: str) -> Column:
 def enriched_items(tables: Marketplace, kept_categories: int = KEPT_CATEGORIES) -> DataFrame:
     """Every item row with its category, its seller's address and the size of its order."""
     prices = tables["order_items"].withColumn("price", finite("price"))
-    baskets = prices.groupBy(ORDER_ID).agg(*_basket_size())
+    items = items_with(
+        tables,
+        product_id=product_categories(tables, kept_categories),
+        order_id=prices.groupBy(ORDER_ID).agg(*_basket_size()),
+        seller_id=tables["sellers"],
+    )
     is_top = F.coalesce(F.col("price") == F.col("highest_price"), F.lit(False))
-    return attach_to_groups(_described_items(tables, kept_categories), baskets, [ORDER_ID]).select(
+    return items.select(
         "line_no",
         ORDER_ID,
         "product_id",
@@ -68,8 +72,9 @@ def item_rollup(tables: Marketplace, kept_categories: int = KEPT_CATEGORIES) ->
     Each representative column is chosen on its own, so tied items can blend into one row.
     """
     representative = ("product_id", "seller_id", CATEGORY, *SELLER_ADDRESS)
+    categories = product_categories(tables, kept_categories)
     return (
-        _described_items(tables, kept_categories)
+        items_with(tables, product_id=categories, seller_id=tables["sellers"])
         .groupBy(ORDER_ID)
         .agg(
             *map(from_dearest_item, representative),

@@ -1,17 +1,23 @@
 """The feature table: 27 features of each first order, and whether the buyer came back."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from secondcart.concurrency import run_concurrently
-from secondcart.features import history, locations
+from secondcart.features import locations
 from secondcart.features.categories import KEPT_CATEGORIES
 from secondcart.features.columns import FEATURES, LABEL, ORDER_ID, PERSON
-from secondcart.features.orders import OrderContents, time_features
+from secondcart.features.history import HORIZON_DAYS, FirstOrders
+from secondcart.features.orders import ORDER_STATE, OrderContents, time_features
 from secondcart.operators.duplicates import merge_equal_rows
 from secondcart.sources.marketplace import Marketplace
+from secondcart.workspace import materialize
+
+CUSTOMER_ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
 
 
 @dataclass(frozen=True)
@@ -23,7 +29,7 @@ class FeatureSettings:
     strictly between the two locate a zip prefix.
     """
 
-    horizon_days: int = history.HORIZON_DAYS
+    horizon_days: int = HORIZON_DAYS
     kept_categories: int = KEPT_CATEGORIES
     latitudes: tuple[float, float] | None = None
 
@@ -40,46 +46,53 @@ class FeatureSettings:
         return locations.zip_centroids_within(tables["geolocation"], self.latitudes)
 
 
-def describe_orders(
-    orders: DataFrame, contents: OrderContents, centroids: DataFrame, keep: Sequence[str]
-) -> DataFrame:
-    """The columns ``keep`` and the 27 features, for orders that carry their customer's columns."""
-    located = locations.with_route(contents.added_to(orders), centroids)
-    return located.withColumns(time_features()).select(*keep, *FEATURES)
-
-
-def _describe_first_orders(
-    tables: Marketplace, settings: FeatureSettings, choose_buyers, keep: Sequence[str]
-) -> DataFrame:
-    def orders() -> DataFrame:
-        buyers = choose_buyers(tables, settings.horizon_days)
-        return history.first_orders(history.placed_orders(tables), buyers)
-
-    _, *inputs = run_concurrently(
-        tables.spark,
-        tables.require_rows,
-        orders,
-        lambda: OrderContents.of(tables, settings.kept_categories),
-        lambda: settings.centroids(tables),
-    )
-    return describe_orders(*inputs, keep)
-
-
-def labelled_features(
-    tables: Marketplace, settings: FeatureSettings = FeatureSettings()
-) -> DataFrame:
-    """Features and label of every first order old enough to judge, double entries included."""
-    described = _describe_first_orders(tables, settings, history.mature_buyers, [ORDER_ID, LABEL])
-    return described.select(ORDER_ID, *FEATURES, LABEL)
+@dataclass(frozen=True)
+class FeatureSources:
+    """What the features are drawn from. Labelled and recent first orders can share one."""
+
+    first_orders: FirstOrders
+    contents: OrderContents
+    centroids: DataFrame
+    horizon_days: int
+
+    @classmethod
+    def of(cls, tables: Marketplace, settings: FeatureSettings = FeatureSettings()) -> FeatureSources:
+        """Work out the independent parts side by side. Fails if a source table is empty."""
+        _, *parts = run_concurrently(
+            tables.spark,
+            tables.require_rows,
+            lambda: FirstOrders.of(tables, [*CUSTOMER_ADDRESS, *ORDER_STATE]),
+            lambda: OrderContents.of(tables, settings.kept_categories),
+            lambda: materialize(settings.centroids(tables), "centroids"),
+        )
+        return cls(*parts, settings.horizon_days)
+
+    def describe(self, orders: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` and the 27 features, for orders that carry their customer's address."""
+        located = locations.with_route(self.contents.added_to(orders), self.centroids)
+        return located.withColumns(time_features()).select(*keep, *FEATURES)
+
+    def labelled(self) -> DataFrame:
+        """Features and label of every first order old enough to judge, double entries included."""
+        described = self.describe(self.first_orders.labelled(self.horizon_days), [ORDER_ID, LABEL])
+        return described.select(ORDER_ID, *FEATURES, LABEL)
+
+    def table(self) -> DataFrame:
+        """:meth:`labelled`, with rows that differ only in their order id merged."""
+        return merge_equal_rows(self.labelled(), ORDER_ID)
+
+    def recent(self) -> DataFrame:
+        """Features of the first orders that are too recent for a label, ready to be scored."""
+        return self.describe(self.first_orders.recent(self.horizon_days), [ORDER_ID, PERSON])
 
 
 def feature_table(tables: Marketplace, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """:func:`labelled_features`, with rows that differ only in their order id merged."""
-    return merge_equal_rows(labelled_features(tables, settings), ORDER_ID)
+    """One row per labelled first order, less double entries: its id, features and label."""
+    return FeatureSources.of(tables, settings).table()
 
 
 def recent_buyer_features(
     tables: Marketplace, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
-    """Features of the first orders that are too recent for a label, ready to be scored."""
-    return _describe_first_orders(tables, settings, history.recent_buyers, [ORDER_ID, PERSON])
+    """One row per first order that is too recent for a label: its id, person and features."""
+    return FeatureSources.of(tables, settings).recent()

@@ -9,16 +9,20 @@ MONEY = "decimal(38,2)"
 _MEASUREMENT = "decimal(38,16)"
 
 
-def finite(value: Column | str) -> Column:
-    """The value, or null where it is NaN or infinite."""
-    value = F.col(value) if isinstance(value, str) else value
+def finite(column: str) -> Column:
+    """The column's value, or null where it is NaN or infinite."""
     # Spark orders NaN above infinity, so one comparison rules out both.
-    return F.when(F.abs(value) < math.inf, value)
+    return F.when(F.abs(column) < math.inf, F.col(column))
 
 
-def money_total(amount: Column | str) -> Column:
+def money_total(amount: str) -> Column:
     """Aggregate: the exact sum of the finite amounts, each rounded to cents; 0 without any."""
-    return F.coalesce(F.sum(finite(amount).cast(MONEY)).cast("double"), F.lit(0.0))
+    scaled = F.col(amount) * 100
+    nearest = F.rint(scaled)
+    # Whole cents add up exactly as doubles. Only amounts near half a cent need the slow decimal.
+    by_decimal = (finite(amount).cast(MONEY) * 100).cast("double")
+    cents = F.when(F.abs(scaled - nearest) < 0.49, nearest).otherwise(by_decimal)
+    return F.coalesce(F.sum(cents) / 100, F.lit(0.0))
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:

@@ -9,7 +9,7 @@ from secondcart.concurrency import map_concurrently, run_concurrently
 from secondcart.features import history
 from secondcart.features.columns import FEATURES, LABEL, ORDER_ID, PERSON
 from secondcart.features.locations import COUNTRY_LATITUDES
-from secondcart.features.table import FeatureSettings, labelled_features
+from secondcart.features.table import FeatureSettings, FeatureSources
 from secondcart.filesystem import child
 from secondcart.functions.dates import days_before
 from secondcart.operators.duplicates import merge_equal_rows
@@ -51,7 +51,7 @@ def explore(
 
     labelled, people = run_concurrently(
         tables.spark,
-        lambda: materialize(labelled_features(tables, settings), "labelled"),
+        lambda: materialize(FeatureSources.of(tables, settings).labelled(), "labelled"),
         stored_people,
     )
     features = materialize(merge_equal_rows(labelled, ORDER_ID), "features")

@@ -23,10 +23,18 @@ class Limit:
         return value
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session divides a shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+# A join key with no more rows than this is never salted.
+HOT_KEY_ROWS = Limit("spark.secondcart.joins.hotKeyRows", 100_000)
+
 # A sort order with more rows than this is cut into slices before a window runs over it.
 SLICE_ROWS = Limit("spark.secondcart.ranking.sliceRows", 50_000)
 
-# Most distinct values of one group that an exact quantile may hold in memory.
+# Most values of one group that an exact quantile may sort in one task.
 QUANTILE_BUFFER_VALUES = Limit("spark.secondcart.quantiles.bufferValues", 100_000)
 
 # Most null patterns whose moments the iterative imputer may hold in memory.

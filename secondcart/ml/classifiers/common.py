@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from secondcart.settings import TRAINING_TASK_ROWS
+from secondcart.limits import TRAINING_TASK_ROWS
 
 CLASS_WEIGHTS = ("none", "balanced")
 

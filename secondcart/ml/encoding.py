@@ -11,11 +11,12 @@ from secondcart.ml.stages import ColumnStage, TableStage, setting
 from secondcart.operators.joins import union_all
 from secondcart.operators.ranking import SLICE, slice_order
 from secondcart.operators.reshape import text_cells
-from secondcart.settings import BROADCAST_BYTES
+from secondcart.limits import BROADCAST_BYTES
 from secondcart.workspace import materialize
 
 _BYTES_PER_ENTRY = 64
-_EARLIER_ROWS = (Window.unboundedPreceding, -1)
+_EARLIER = (Window.unboundedPreceding, -1)
+_AMOUNTS = ("_positives", "_rows")
 
 
 def _category_statistics(
@@ -118,60 +119,38 @@ class OrderedTargetEncoderModel(CategoryCodes, _TargetEncoding):
         """Encode each row of the stored training table from the strictly earlier rows.
 
         One category can hold nearly all rows, so the rows are cut into slices of their order. Each
-        slice is given one extra row per category with that category's totals from earlier slices.
-        All columns are then encoded after a single shuffle by slice.
+        slice is given one extra entry per category, with that category's totals from earlier
+        slices. All columns are then encoded by a single window after a single shuffle by slice.
         """
         columns, order = self.getInputCols(), self.getOrDefault(self.orderCol)
         slicing = slice_order(dataset, [order])
-        rows = dataset.withColumns(
-            {
-                SLICE: slicing.number,
-                "_rows": F.lit(1),
-                "_positives": F.col(self.getLabelCol()),
-                "_carried_for": F.lit(None).cast("string"),
-            }
-        )
+        counted = {SLICE: slicing.number, "_rows": F.lit(1), "_positives": F.col(self.getLabelCol())}
+        cells = text_cells(dataset.withColumns(counted), columns, keep=[order, *counted])
         if slicing.count > 1:
-            rows = union_all([rows, _carried_totals(rows, columns)])
-
-        def encoded(column: str) -> Column:
-            counts_here = f"(_carried_for IS NULL OR _carried_for = {column!r})"
-            earlier = f"""OVER (
-                PARTITION BY {SLICE}, `{column}` ORDER BY `{order}` NULLS FIRST
-                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-            positives, count = (
-                F.expr(f"coalesce(sum(IF({counts_here}, {amount}, 0)) {earlier}, 0)")
-                for amount in ("_positives", "_rows")
-            )
-            prior, weight = self.getOrDefault(self.fallback), self.getOrDefault(self.priorWeight)
-            return _smoothed_mean(positives, count, prior, weight)
-
-        return (
-            rows.repartition(SLICE)
-            .withColumns({output: encoded(column) for column, output in self.column_pairs()})
-            .where(F.col("_carried_for").isNull())
-            .drop(SLICE, "_rows", "_positives", "_carried_for")
+            cells = union_all([cells, _carried_totals(cells)])
+
+        # The carried entries have a null order, which sorts first.
+        earlier = Window.partitionBy("value", "feature", SLICE).orderBy(order).rowsBetween(*_EARLIER)
+        positives, rows = (F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in _AMOUNTS)
+        prior, weight = self.getOrDefault(self.fallback), self.getOrDefault(self.priorWeight)
+        by_column = ", ".join(f"max(IF(feature = {name!r}, _code, NULL))" for name in columns)
+        codes = (
+            cells.repartition(SLICE)
+            .withColumn("_code", _smoothed_mean(positives, rows, prior, weight))
+            .groupBy(SLICE, F.col(order).alias("_row"))
+            .agg(F.expr(f"array({by_column}) AS _codes"))
         )
+        outputs = {pair[1]: F.expr(f"_codes[{at}]") for at, pair in enumerate(self.column_pairs())}
+        encoded = dataset.join(codes, F.col(order) == F.col("_row"), "left").withColumns(outputs)
+        return encoded.drop(*codes.columns)
 
 
-def _carried_totals(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """For each category in each slice: its rows and positives in all earlier slices."""
-    amounts = ("_rows", "_positives")
-    earlier = Window.partitionBy("feature", "value").orderBy(SLICE).rowsBetween(*_EARLIER_ROWS)
-    types = dict(rows.dtypes)
+def _carried_totals(cells: DataFrame) -> DataFrame:
+    """For each category in each slice: its positives and rows in all earlier slices."""
+    earlier = Window.partitionBy("feature", "value").orderBy(SLICE).rowsBetween(*_EARLIER)
     return (
-        text_cells(rows, columns, keep=[SLICE, *amounts])
-        .groupBy("feature", "value", SLICE)
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .withColumns({amount: F.sum(amount).over(earlier) for amount in amounts})
+        cells.groupBy("feature", "value", SLICE)
+        .agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+        .withColumns({name: F.sum(name).over(earlier) for name in _AMOUNTS})
         .where(F.col("_rows").isNotNull())
-        .selectExpr(
-            SLICE,
-            *amounts,
-            "feature AS _carried_for",
-            *(
-                f"CAST(IF(feature = {name!r}, value, NULL) AS {types[name]}) AS `{name}`"
-                for name in columns
-            ),
-        )
     )

@@ -12,21 +12,17 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from secondcart.ml.kernels import imputation as kernels
-from secondcart.ml.kernels.imputation import Regression
+from secondcart.functions.numbers import finite
+from secondcart.limits import IMPUTER_PATTERNS
+from secondcart.ml.kernels.arrays import to_matrix
+from secondcart.ml.kernels.imputation import Regression, fill, largest_changes, products_by_pattern
 from secondcart.ml.ridge import bayesian_ridge
 from secondcart.ml.stages import ColumnStage, setting
 from secondcart.operators.quantiles import column_quartiles
-from secondcart.operators.reshape import numeric_cells
-from secondcart.settings import IMPUTER_PATTERNS
 
 MISSING_CATEGORY = "missing"
 
 
-def _observed(column: str) -> str:
-    return f"nanvl(CAST(`{column}` AS DOUBLE), NULL)"
-
-
 class CategoryImputer(Transformer, ColumnStage):
     """Makes missing text a category of its own."""
 
@@ -61,10 +57,7 @@ class MedianImputerModel(Model, ColumnStage):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         filling = zip(self.column_pairs(), self.getOrDefault(self.fillValues))
         return dataset.withColumns(
-            {
-                output: F.expr(f"coalesce({_observed(column)}, {value!r}D)")
-                for (column, output), value in filling
-            }
+            {output: F.coalesce(finite(name), F.lit(value)) for (name, output), value in filling}
         )
 
 
@@ -76,8 +69,8 @@ class IterativeImputer(Estimator, ColumnStage):
     with the predictions (van Buuren and Groothuis-Oudshoorn 2011). A column without values
     becomes 0.
 
-    The regressions depend on each other, yet fitting takes three scans in all: one for the means,
-    one for the sums of products, and one to see in which sweep the values settled.
+    The regressions depend on each other, yet fitting takes two scans in all: one for the sums of
+    products, and one to see in which sweep the values settled.
     """
 
     maxSweeps = setting("maxSweeps", "the most sweeps over the columns")
@@ -87,81 +80,68 @@ class IterativeImputer(Estimator, ColumnStage):
     defaults = {"maxSweeps": 10, "tolerance": 1e-3}
 
     def _fit(self, dataset: DataFrame) -> Model:
-        columns = self.getInputCols()
-        width = len(columns)
-        counts, means, largest = _column_statistics(dataset, columns)
-        rows = dataset.select(_centred(columns, means))
-        targets = sorted(np.flatnonzero(counts).tolist(), key=lambda target: -counts[target])
+        rows = dataset.select(_as_array(self.getInputCols()))
+        origin = _typical_row(rows, len(self.getInputCols()))
+        products = _KeptProducts.if_few(rows, origin) or _RescannedProducts(rows, origin)
+
+        totals = [products.where_observed(target)[-1] for target in range(len(origin))]
+        observed = [target for target, total in enumerate(totals) if total[-1]]
+        targets = sorted(observed, key=lambda target: -totals[target][-1])
 
-        products = _KeptProducts.if_few(rows, width) or _RescannedProducts(rows, width)
+        def mean(target: int) -> np.ndarray:
+            return np.append(np.zeros(len(origin)), totals[target][target] / totals[target][-1])
+
+        def ridge(target: int) -> np.ndarray:
+            return bayesian_ridge(products.where_observed(target), target)
+
+        # Sweep 0 fills in the means, as regressions that have only an intercept.
         sweeps = []
-        for _ in range(self.getOrDefault(self.maxSweeps)):
+        for regress in (mean, *[ridge] * self.getOrDefault(self.maxSweeps)):
             sweeps.append([])
             for target in targets:
-                weights = bayesian_ridge(products.where_observed(target), target)
+                weights = regress(target)
                 products.fill(target, weights)
                 sweeps[-1].append((target, weights.tolist()))
 
-        incomplete = dataset.where(_has_gap(columns)).select(_centred(columns, means))
-        settled_below = self.getOrDefault(self.tolerance) * largest
-        needed = _sweeps_until_settled(incomplete, width, sweeps, settled_below)
-        regressions = list(itertools.chain.from_iterable(sweeps[:needed]))
-        return IterativeImputerModel(means=means, regressions=regressions, **self.column_params())
+        last = _first_settled_sweep(rows, origin, sweeps, self.getOrDefault(self.tolerance))
+        regressions = list(itertools.chain.from_iterable(sweeps[: last + 1]))
+        return IterativeImputerModel(origin=origin, regressions=regressions, **self.column_params())
 
 
 class IterativeImputerModel(Model, ColumnStage):
     """Fills any rows by replaying the regressions of :class:`IterativeImputer` in order."""
 
-    means = setting("means", "each column's mean over the training rows")
-    regressions = setting("regressions", "target position and weights, on centred columns")
+    origin = setting("origin", "the value that the regressions measure each column from")
+    regressions = setting("regressions", "the target's position and the weights of each")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        columns, means = self.getInputCols(), self.getOrDefault(self.means)
-        regressions = self.getOrDefault(self.regressions)
-        replay = functools.partial(kernels.fill, width=len(columns), regressions=regressions)
+        origin, regressions = self.getOrDefault(self.origin), self.getOrDefault(self.regressions)
 
         @F.arrow_udf("array<double>")
         def fill_gaps(rows: pa.Array) -> pa.Array:
-            return replay(rows)
-
-        # Complete rows are sent as nulls, so only rows with a gap are copied out of the JVM.
-        predicted = fill_gaps(F.when(_has_gap(columns), _centred(columns, means)))
-        filled = {
-            output: F.expr(f"coalesce({_observed(column)}, _predicted[{at}] + {means[at]!r}D)")
-            for at, (column, output) in enumerate(self.column_pairs())
-        }
-        return dataset.withColumn("_predicted", predicted).withColumns(filled).drop("_predicted")
+            return fill(rows, origin, regressions)
 
+        outputs = {pair[1]: F.expr(f"_filled[{at}]") for at, pair in enumerate(self.column_pairs())}
+        filled = dataset.withColumn("_filled", fill_gaps(_as_array(self.getInputCols())))
+        return filled.withColumns(outputs).drop("_filled")
 
-def _centred(columns: Sequence[str], means: Sequence[float]) -> Column:
-    values = (f"{_observed(column)} - {mean!r}D" for column, mean in zip(columns, means))
-    return F.expr(f"array({', '.join(values)})").alias("centred")
 
+def _as_array(columns: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})").alias("values")
 
-def _has_gap(columns: Sequence[str]) -> Column:
-    return F.expr(" OR ".join(f"{_observed(column)} IS NULL" for column in columns))
 
-
-def _column_statistics(
-    df: DataFrame, columns: Sequence[str]
-) -> tuple[list[int], list[float], float]:
-    """Each column's number of values and its mean, and the largest absolute value of all."""
-    figures = (
-        numeric_cells(df, columns)
-        .where(F.col("value").isNotNull())
-        .groupBy("feature")
-        .agg(F.count("*"), F.avg("value"), F.max(F.abs("value")))
-    )
-    found = {feature: rest for feature, *rest in figures.collect()}
-    counts, means, extremes = zip(*(found.get(column, (0, 0.0, 0.0)) for column in columns))
-    return list(counts), list(means), max(extremes)
+def _typical_row(rows: DataFrame, width: int) -> list[float]:
+    """A value near each column's middle. It serves only precision, so a few rows are enough."""
+    columns = to_matrix(pa.array([row[0] for row in rows.take(101)], pa.list_(pa.float64())), width).T
+    values = [column[np.isfinite(column)] for column in columns]
+    return [float(np.median(column)) if len(column) else 0.0 for column in values]
 
 
 def _products_by_pattern(
-    rows: DataFrame, width: int, regressions: Sequence[Regression], watched: Sequence[int]
+    rows: DataFrame, origin: list[float], regressions: Sequence[Regression], watched: Sequence[int]
 ) -> DataFrame:
     summarise = functools.partial(
-        kernels.products_by_pattern, width=width, regressions=list(regressions), watched=watched
+        products_by_pattern, origin=origin, regressions=list(regressions), watched=list(watched)
     )
     partial_sums = rows.mapInArrow(summarise, "pattern string, products array<double>")
     return partial_sums.groupBy("pattern").agg(Summarizer.sum(array_to_vector("products")))
@@ -178,14 +158,14 @@ class _KeptProducts:
         self._missing, self._products = missing, products
 
     @classmethod
-    def if_few(cls, rows: DataFrame, width: int) -> "_KeptProducts | None":
-        limit = IMPUTER_PATTERNS.of(rows.sparkSession)
-        found = sorted(_products_by_pattern(rows, width, [], list(range(width))).take(limit + 1))
+    def if_few(cls, rows: DataFrame, origin: list[float]) -> "_KeptProducts | None":
+        width, limit = len(origin), IMPUTER_PATTERNS.of(rows.sparkSession)
+        found = sorted(_products_by_pattern(rows, origin, [], range(width)).take(limit + 1))
         if len(found) > limit:
             return None
-        missing = np.array([[digit == "1" for digit in pattern] for pattern, _ in found])
+        missing = np.array([[digit == "1" for digit in pattern] for pattern, _ in found], bool)
         products = np.array([sums.toArray() for _, sums in found])
-        return cls(missing, products.reshape(len(found), width + 1, width + 1))
+        return cls(missing.reshape(-1, width), products.reshape(-1, width + 1, width + 1))
 
     def where_observed(self, target: int) -> np.ndarray:
         return self._products[~self._missing[:, target]].sum(axis=0)
@@ -201,23 +181,24 @@ class _KeptProducts:
 class _RescannedProducts:
     """The same sums from one scan per regression, for tables with too many patterns to keep."""
 
-    def __init__(self, rows: DataFrame, width: int):
-        self._rows, self._width = rows, width
+    def __init__(self, rows: DataFrame, origin: list[float]):
+        self._rows, self._origin = rows, origin
         self._regressions: list[Regression] = []
 
     def where_observed(self, target: int) -> np.ndarray:
-        sums = _products_by_pattern(self._rows, self._width, self._regressions, [target])
-        return dict(sums.collect())["0"].toArray().reshape(self._width + 1, self._width + 1)
+        sums = _products_by_pattern(self._rows, self._origin, self._regressions, [target])
+        observed, side = dict(sums.collect()).get("0"), len(self._origin) + 1
+        return np.zeros((side, side)) if observed is None else observed.toArray().reshape(side, side)
 
     def fill(self, target: int, weights: np.ndarray) -> None:
         self._regressions.append((target, weights))
 
 
-def _sweeps_until_settled(
-    rows: DataFrame, width: int, sweeps: Sequence[Sequence[Regression]], settled_below: float
+def _first_settled_sweep(
+    rows: DataFrame, origin: list[float], sweeps: Sequence[Sequence[Regression]], tolerance: float
 ) -> int:
-    measure = functools.partial(kernels.largest_changes, width=width, sweeps=sweeps)
-    changes = rows.mapInArrow(measure, "sweep long, change double").groupBy("sweep").max("change")
-    largest = dict(changes.collect())
-    settled = (at + 1 for at in range(len(sweeps)) if largest.get(at, 0.0) < settled_below)
-    return next(settled, len(sweeps))
+    measure = functools.partial(largest_changes, origin=origin, sweeps=sweeps)
+    by_batch = rows.mapInArrow(measure, "sweep long, change double, size double")
+    largest = by_batch.groupBy("sweep").max("change", "size").collect()
+    settled = [sweep for sweep, change, size in largest if sweep and change < tolerance * size]
+    return min(settled, default=len(sweeps) - 1)

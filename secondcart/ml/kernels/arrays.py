@@ -5,16 +5,13 @@ import pyarrow as pa
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
-    """One row for each non-null list, with NaN for null elements."""
+    """One row for each list, with NaN for null elements."""
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
-    values = lists.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(lists) - lists.null_count, width)
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width)
 
 
-def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Array:
-    """One list for each row. With ``present``, its false positions become null lists."""
-    if present is None:
-        present = np.ones(len(matrix), dtype=bool)
-    offsets = np.concatenate([[0], np.cumsum(present) * matrix.shape[1]]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, matrix.ravel(), mask=pa.array(~present))
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """One list for each row."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

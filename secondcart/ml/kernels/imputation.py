@@ -1,7 +1,7 @@
 """Replaying fitted regressions on a batch of rows, and summarising the batch for fitting more.
 
-Rows arrive centred on the column means, so filling a gap with 0 fills it with the mean. A
-regression is a target position and one weight per column, followed by the intercept.
+A regression is a target position and one weight per column, followed by the intercept. It works on
+values less an ``origin`` near the data, which keeps sums of products precise.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -14,54 +14,63 @@ from secondcart.ml.kernels.arrays import to_lists, to_matrix
 Regression = tuple[int, Sequence[float]]
 
 
-def _mean_filled(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    missing = np.isnan(rows)
-    return np.column_stack([np.where(missing, 0.0, rows), np.ones(len(rows))]), missing
+class _Rows:
+    """A batch less its origin, with 0 in the gaps and a constant 1 after the last column."""
 
+    def __init__(self, lists: pa.Array, origin: Sequence[float]):
+        self.given = to_matrix(lists, len(origin))
+        self.missing = ~np.isfinite(self.given)
+        shifted = np.where(self.missing, 0.0, self.given - origin)
+        self.filled = np.column_stack([shifted, np.ones(len(shifted))])
+        self._gaps = [np.flatnonzero(column) for column in self.missing.T]
 
-def _replay(filled: np.ndarray, missing: np.ndarray, regressions: Iterable[Regression]) -> None:
-    gaps = [np.flatnonzero(column) for column in missing.T]
-    for target, weights in regressions:
-        if len(rows := gaps[target]):
-            # Summed row by row: a matrix product's last digit can depend on a row's position.
-            filled[rows, target] = (filled[rows] * weights).sum(axis=1)
+    def replay(self, regressions: Iterable[Regression]) -> np.ndarray:
+        for target, weights in regressions:
+            if len(rows := self._gaps[target]):
+                # Summed row by row: a matrix product's last digit can depend on a row's position.
+                self.filled[rows, target] = (self.filled[rows] * weights).sum(axis=1)
+        return self.filled
 
 
-def fill(rows: pa.Array, width: int, regressions: Sequence[Regression]) -> pa.Array:
-    """The rows with their gaps predicted. Null rows stay null."""
-    filled, missing = _mean_filled(to_matrix(rows, width))
-    _replay(filled, missing, regressions)
-    return to_lists(filled[:, :width], rows.is_valid().to_numpy(zero_copy_only=False))
+def fill(lists: pa.Array, origin: Sequence[float], regressions: Sequence[Regression]) -> pa.Array:
+    """The rows with their gaps predicted, and their other values untouched."""
+    rows = _Rows(lists, origin)
+    return to_lists(np.where(rows.missing, rows.replay(regressions)[:, :-1] + origin, rows.given))
 
 
 def products_by_pattern(
     batches: Iterable[pa.RecordBatch],
-    width: int,
+    origin: Sequence[float],
     regressions: Sequence[Regression],
     watched: Sequence[int],
 ) -> Iterator[pa.RecordBatch]:
     """Sums of products of the filled columns, per batch and pattern of gaps in ``watched``."""
     for batch in batches:
-        filled, missing = _mean_filled(to_matrix(batch.column(0), width))
-        _replay(filled, missing, regressions)
-        digits = np.ascontiguousarray(missing[:, watched] + np.uint8(ord("0")))
+        rows = _Rows(batch.column(0), origin)
+        digits = np.ascontiguousarray(rows.missing[:, watched] + np.uint8(ord("0")))
         encoded = pa.array(digits.view(f"S{len(watched)}").ravel()).dictionary_encode()
         members = encoded.indices.to_numpy()
-        groups = np.split(filled[np.argsort(members, kind="stable")], np.bincount(members).cumsum())
-        if products := [(group.T @ group).ravel() for group in groups[:-1]]:
+        by_pattern = rows.replay(regressions)[np.argsort(members, kind="stable")]
+        groups = np.split(by_pattern, np.bincount(members).cumsum())[:-1]
+        if products := [(group.T @ group).ravel() for group in groups]:
             patterns = encoded.dictionary.cast(pa.string())
             yield pa.record_batch({"pattern": patterns, "products": to_lists(np.array(products))})
 
 
 def largest_changes(
-    batches: Iterable[pa.RecordBatch], width: int, sweeps: Sequence[Sequence[Regression]]
+    batches: Iterable[pa.RecordBatch],
+    origin: Sequence[float],
+    sweeps: Sequence[Sequence[Regression]],
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch and sweep: the largest summed absolute change that the sweep makes to a row."""
+    """Per batch and sweep: the most that it changes a row, and the largest value observed."""
     for batch in batches:
-        filled, missing = _mean_filled(to_matrix(batch.column(0), width))
-        changes = []
+        rows, changes = _Rows(batch.column(0), origin), []
+        incomplete = rows.missing.any(axis=1)
         for regressions in sweeps:
-            before = filled.copy()
-            _replay(filled, missing, regressions)
-            changes.append(np.abs(filled - before).sum(axis=1).max(initial=0.0))
-        yield pa.record_batch({"sweep": np.arange(len(sweeps)), "change": np.array(changes)})
+            before = rows.filled[incomplete]
+            moved = np.abs(rows.replay(regressions)[incomplete] - before)
+            changes.append(moved.sum(axis=1).max(initial=0.0))
+        size = np.abs(rows.given).max(initial=0.0, where=~rows.missing)
+        yield pa.record_batch(
+            {"sweep": range(len(sweeps)), "change": changes, "size": [size] * len(sweeps)}
+        )

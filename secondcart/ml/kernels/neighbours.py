@@ -1,5 +1,6 @@
 """Distances between the rows of one tile and a cell's pivots or points."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +11,9 @@ from secondcart.ml.kernels.arrays import to_lists, to_matrix
 
 _DISTANCES_AT_ONCE = 1 << 19
 _REFINEMENTS = 8
+_PROBES = 1024
+# The share of true neighbours that an approximate search aims to find.
+_RECALL = 0.96
 # Generous cover for the rounding in a distance that comes out of a matrix product.
 _ROUNDING = 1e-12
 
@@ -34,6 +38,10 @@ def _manhattan_distances(rows: np.ndarray, others: np.ndarray) -> _ChunkedDistan
         yield chunk, sum(np.abs(own[:, None] - axis) for own, axis in zip(rows[chunk].T, axes))
 
 
+# By norm: distances raised to that power, a chunk of rows at a time.
+_MEASURES = {1: _manhattan_distances, 2: _squared_distances}
+
+
 def _nearest(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.concatenate([part.argmin(axis=1) for _, part in _squared_distances(rows, pivots)])
 
@@ -42,25 +50,81 @@ def _replaced(table: pa.Table, **columns: np.ndarray) -> pa.Table:
     return pa.table({name: columns.get(name, table[name]) for name in table.column_names})
 
 
-def choose_pivots(sample: pa.Table, per_pivot: int, least_members: int, fanout: int) -> pa.Table:
-    """The centres of a cell's parts, by k-means on a sample with ``per_pivot`` points for each.
-
-    A centre with fewer than ``least_members`` of the sample is dropped, so that no part is too
-    small to answer a query.
-    """
-    vectors = to_matrix(sample.sort_by([("draw", "ascending"), ("id", "ascending")])["vector"])
-    pivots = np.unique(vectors[: np.clip(round(len(vectors) / per_pivot), 1, fanout)], axis=0)
+def _k_means(vectors: np.ndarray, count: int) -> np.ndarray:
+    centres = np.unique(vectors[:count], axis=0)
     for _ in range(_REFINEMENTS):
         _, owners, sizes = np.unique(
-            _nearest(vectors, pivots), return_inverse=True, return_counts=True
+            _nearest(vectors, centres), return_inverse=True, return_counts=True
         )
-        pivots = np.column_stack([np.bincount(owners, axis) / sizes for axis in vectors.T])
+        centres = np.column_stack([np.bincount(owners, axis) / sizes for axis in vectors.T])
+    return centres
+
+
+def _walls(
+    vectors: np.ndarray, pivots: np.ndarray, norm: int
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """By chunk: each vector's distance to its nearest pivot, and to the wall before each part.
+
+    A part lies wholly behind the plane halfway between its pivot and the vector's nearest one.
+    """
+    dual_norm = 2 if norm == 2 else np.inf
+    spacing = np.array([np.linalg.norm(pivots - one, dual_norm, axis=1) for one in pivots])
+    spacing[spacing == 0] = np.inf
+    for chunk, squared in _squared_distances(vectors, pivots):
+        nearest = squared.min(axis=1, keepdims=True)
+        rounding = _ROUNDING * (np.abs(squared) + (vectors[chunk] ** 2).sum(axis=1, keepdims=True))
+        walls = (squared - nearest - rounding) / (2 * spacing[squared.argmin(axis=1)])
+        yield chunk, np.sqrt(np.abs(nearest[:, 0])), np.maximum(walls, 0.0)
+
+
+def _reach_for_recall(
+    vectors: np.ndarray, probes: int, pivots: np.ndarray, k: int, norm: int, recall: float
+) -> float:
+    """The reach at which the first ``probes`` vectors find ``recall`` of their nearest others.
+
+    It is given as a share of a vector's distance from its pivot.
+    """
+    wanted = min(k, len(vectors) - 1)
+    if len(pivots) == 1 or not wanted:
+        return 0.0
+    nearest = []
+    for chunk, distances in _MEASURES[norm](vectors[:probes], vectors):
+        np.fill_diagonal(distances[:, chunk.start :], np.inf)
+        nearest.append(np.argpartition(distances, wanted - 1)[:, :wanted].copy())
+    their_parts = _nearest(vectors[np.concatenate(nearest).ravel()], pivots).reshape(-1, wanted)
+    shares = [
+        np.take_along_axis(walls, their_parts[chunk], axis=1) / np.maximum(scale, 1e-150)[:, None]
+        for chunk, scale, walls in _walls(vectors[:probes], pivots, norm)
+    ]
+    return float(np.quantile(np.concatenate(shares), recall))
+
+
+def choose_pivots(
+    sample: pa.Table, per_pivot: int, fanout: int, k: int, sampled_share: float, norm: int
+) -> pa.Table:
+    """The centres of a cell's parts, from a sample with ``per_pivot`` points for each.
+
+    One half of the sample places the centres, and the other measures the ``reach_share`` that an
+    approximate search needs. Neighbours lie farther apart in a sample than in the whole cell, so
+    that errs on the safe side. A centre is dropped unless it has enough points to answer a query.
+    """
+    vectors = to_matrix(sample.sort_by([("draw", "ascending"), ("id", "ascending")])["vector"])
+    half = len(vectors) // 2
+    pivots = _k_means(vectors[half:], np.clip(round(len(vectors) / per_pivot), 1, fanout))
     sizes = np.bincount(_nearest(vectors, pivots), minlength=len(pivots))
-    pivots = pivots[sizes >= min(least_members, sizes.max())]
+    pivots = pivots[sizes >= min(k + 1, sizes.max())]
 
+    sampled_neighbours = math.ceil(k * min(sampled_share, 1.0))
+    share = _reach_for_recall(vectors, min(half, _PROBES), pivots, sampled_neighbours, norm, _RECALL)
     parent = sample["cell"][0].as_py()
-    parts = parent * fanout + np.arange(len(pivots))
-    return pa.table({"cell": np.full(len(pivots), parent), "id": parts, "vector": to_lists(pivots)})
+    return pa.table(
+        {
+            "cell": np.full(len(pivots), parent),
+            "id": parent * fanout + np.arange(len(pivots)),
+            "vector": to_lists(pivots),
+            "reach_share": np.full(len(pivots), share),
+        }
+    )
 
 
 def place(pivots: pa.Table, rows: pa.Table) -> pa.Table:
@@ -72,29 +136,22 @@ def place(pivots: pa.Table, rows: pa.Table) -> pa.Table:
     return _replaced(rows, cell=pivots["id"].to_numpy()[nearest])
 
 
-def route(pivots: pa.Table, queries: pa.Table, norm: int, reach_share: float | None) -> pa.Table:
+def route(pivots: pa.Table, queries: pa.Table, norm: int, exact: bool) -> pa.Table:
     """Copy each query into every part that could hold a point within the query's ``reach``.
 
-    A part lies wholly behind the wall halfway between its pivot and the query's nearest one, so
-    the distance to that wall is a lower ``bound``. With ``reach_share``, the reach first shrinks to
-    that share of the distance to the nearest pivot.
+    ``bound`` is the least distance from the query to anything in its cell. Unless the search is
+    exact, the reach first shrinks to what the cell's sample showed to be enough.
     """
     if not len(queries):
         return queries
     pivots = pivots.sort_by("id")
     centres, vectors = to_matrix(pivots["vector"]), to_matrix(queries["vector"])
-    dual_norm = 2 if norm == 2 else np.inf
-    spacing = np.array([np.linalg.norm(centres - one, dual_norm, axis=1) for one in centres])
-    spacing[spacing == 0] = np.inf
     reach, inherited = queries["reach"].to_numpy().copy(), queries["bound"].to_numpy()
 
     visits = []
-    for chunk, squared in _squared_distances(vectors, centres):
-        nearest = squared.min(axis=1, keepdims=True)
-        if reach_share is not None:
-            reach[chunk] = np.minimum(reach[chunk], reach_share * np.abs(nearest[:, 0]) ** 0.5)
-        rounding = _ROUNDING * (np.abs(squared) + (vectors[chunk] ** 2).sum(axis=1, keepdims=True))
-        walls = (squared - nearest - rounding) / (2 * spacing[squared.argmin(axis=1)])
+    for chunk, scale, walls in _walls(vectors, centres, norm):
+        if not exact:
+            reach[chunk] = np.minimum(reach[chunk], pivots["reach_share"][0].as_py() * scale)
         bounds = np.maximum(walls, inherited[chunk, None])
         query, part = np.nonzero(bounds <= reach[chunk, None])
         visits.append((query + chunk.start, part, bounds[query, part]))
@@ -116,9 +173,8 @@ def closest(points: pa.Table, queries: pa.Table, k: int, norm: int, skip_self: b
         radius = queries["radius"].to_numpy()
         itself = pc.index_in(queries["id"], points["id"]).fill_null(-1).to_numpy()
         last_needed = min(k + skip_self, len(known)) - 1
-        measure = _squared_distances if norm == 2 else _manhattan_distances
 
-        for chunk, rough in measure(asked, known):
+        for chunk, rough in _MEASURES[norm](asked, known):
             limit = radius[chunk] ** norm
             if not np.isfinite(limit).all():
                 limit = np.minimum(limit, np.partition(rough, last_needed)[:, last_needed])

@@ -6,7 +6,8 @@ neighbourhood reaches into, finds its best matches in each, and keeps the best o
 
 The exact search first looks in the query's own cell, which gives a radius that the true neighbours
 cannot exceed, and then visits every cell within that radius. The approximate search makes one
-pass with a shorter reach. Neither limits the number of cells or candidates.
+pass with a shorter reach, which is measured on a sample so that well over nine in ten true
+neighbours are found. Neither limits the number of cells or candidates.
 """
 
 from __future__ import annotations
@@ -24,14 +25,12 @@ from pyspark.sql.types import StructType
 from secondcart.functions.draws import uniform_draw
 from secondcart.ml.kernels.neighbours import choose_pivots, closest, place, route
 from secondcart.operators.ranking import top_per_group
-from secondcart.settings import CELL_FANOUT, CELL_POINTS, TILE_ROWS
+from secondcart.limits import CELL_FANOUT, CELL_POINTS, TILE_ROWS
 from secondcart.workspace import materialize
 
 NORMS = {"euclidean": 2, "manhattan": 1}
 
-# How far an approximate search reaches, as a share of the query's distance from its pivot.
-_APPROXIMATE_REACH = 0.3
-_SAMPLES_PER_PIVOT = 48
+_SAMPLES_PER_PIVOT = 128
 
 _Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -44,21 +43,23 @@ def nearest_neighbours(
     metric: str = "euclidean",
     exact: bool = True,
     skip_self: bool = False,
+    sizes: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Each query's ``k`` nearest points, or all if there are fewer; ties go to the smaller id.
 
     Both stored tables have an ``id`` and a ``vector`` of finite doubles, and points also have a
     ``label``. Query ids are unique. With ``skip_self`` a point is no neighbour of the query with
     its id. The result has ``id``, ``neighbour_id``, ``neighbour_label``, ``distance`` and
-    ``neighbour_rank``.
+    ``neighbour_rank``. ``sizes`` gives the numbers of queries and points, if they are known.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     if metric not in NORMS:
         raise ValueError(f"metric must be one of {', '.join(NORMS)}, not {metric!r}")
     norm = NORMS[metric]
-    cells = _Cells.around(points, queries.count(), least_points=k + 1)
+    cells = _Cells.around(points, *(sizes or (queries.count(), points.count())), k, norm)
     match = functools.partial(closest, k=k, norm=norm, skip_self=skip_self)
+    within_reach = functools.partial(route, norm=norm, exact=exact)
 
     def search(visits: DataFrame) -> DataFrame:
         matches = cells.compare(visits, match)
@@ -72,15 +73,14 @@ def nearest_neighbours(
     if not cells.levels:
         return search(unbounded)
     if not exact:
-        nearby = functools.partial(route, norm=2, reach_share=_APPROXIMATE_REACH)
-        return search(cells.descend(unbounded, nearby))
+        return search(cells.descend(unbounded, within_reach))
 
     at_home = search(cells.descend(unbounded, place))
     farthest = at_home.where(F.col("neighbour_rank") == k).select("id", "distance")
     bounded = with_radius(
         queries.join(farthest, "id", "left"), F.coalesce("distance", F.lit(math.inf))
     )
-    return search(cells.descend(bounded, functools.partial(route, norm=norm, reach_share=None)))
+    return search(cells.descend(bounded, within_reach))
 
 
 def _in_root_cell(rows: DataFrame, *extra: str) -> DataFrame:
@@ -98,23 +98,24 @@ class _Cells:
     may_overflow: bool
 
     @classmethod
-    def around(cls, points: DataFrame, query_count: int, least_points: int) -> _Cells:
+    def around(cls, points: DataFrame, query_count: int, count: int, k: int, norm: int) -> _Cells:
         spark = points.sparkSession
-        count, fanout = points.count(), max(2, CELL_FANOUT.of(spark))
-        per_pivot = max(_SAMPLES_PER_PIVOT, 3 * least_points)
-        leaves = count / max(CELL_POINTS.of(spark), per_pivot)
+        fanout = max(2, CELL_FANOUT.of(spark))
+        cell_points = max(CELL_POINTS.of(spark), 4 * (k + 1))
+        per_pivot = min(max(_SAMPLES_PER_PIVOT, 4 * (k + 1)), cell_points)
+        leaves = count / cell_points
         depth = math.ceil(math.log(leaves, fanout)) if leaves >= 2 else 0
         may_overflow = max(count, query_count) > TILE_ROWS.of(spark)
 
         cells = cls(_in_root_cell(points, "label"), [], may_overflow)
         for level in range(1, depth + 1):
             sampled_share = leaves ** (level / depth) * per_pivot / count
-            cells._divide(sampled_share, per_pivot, least_points, fanout)
+            cells._divide(per_pivot, fanout, k, sampled_share, norm)
         if count > TILE_ROWS.of(spark):
-            cells._drop_surplus_copies(least_points)
+            cells._drop_surplus_copies(k + 1)
         return cells
 
-    def _divide(self, sampled_share: float, per_pivot: int, least_points: int, fanout: int) -> None:
+    def _divide(self, per_pivot: int, fanout: int, k: int, sampled_share: float, norm: int) -> None:
         """Add a level, by dividing every cell around pivots chosen from a sample of its points."""
         # The same draw serves every level, so each cell holds the sample that gave it its pivot.
         drawn = self.points.withColumn("draw", uniform_draw(0, "pivot", "id"))
@@ -122,10 +123,10 @@ class _Cells:
         sample = top_per_group(sample, ["cell"], ["draw", "id"], fanout * per_pivot, "place")
 
         def choose(members: pa.Table) -> pa.Table:
-            return choose_pivots(members, per_pivot, least_points, fanout)
+            return choose_pivots(members, per_pivot, fanout, k, sampled_share, norm)
 
         pivots = sample.groupBy("cell").applyInArrow(
-            choose, "cell long, id long, vector array<double>"
+            choose, "cell long, id long, vector array<double>, reach_share double"
         )
         # The top level has at most `fanout` pivots, few enough to travel with each task.
         level = materialize(pivots, "pivots") if self.levels else pivots.toArrow()

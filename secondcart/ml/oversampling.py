@@ -20,7 +20,7 @@ from secondcart.functions.draws import uniform_draw
 from secondcart.ml.neighbours import nearest_neighbours
 from secondcart.ml.stages import Stage, setting
 from secondcart.operators.ranking import with_row_number
-from secondcart.settings import COPIES_PER_TASK
+from secondcart.limits import COPIES_PER_TASK, shuffle_partitions
 from secondcart.workspace import materialize
 
 
@@ -46,8 +46,9 @@ class Minority:
 
     def neighbours(self, k: int, exact: bool, same_label: bool) -> DataFrame:
         """Each minority row's ``k`` nearest other rows, of any label or of its own."""
-        candidates = self.rows if same_label else self.table
-        return nearest_neighbours(self.rows, candidates, k, exact=exact, skip_self=True)
+        others = self.rows if same_label else self.table
+        sizes = self.size, self.size if same_label else 2 * self.size + self.shortfall
+        return nearest_neighbours(self.rows, others, k, exact=exact, skip_self=True, sizes=sizes)
 
 
 class _Oversampler(Transformer, Stage):
@@ -120,7 +121,7 @@ def _numbered_copies(origins: DataFrame, total: int) -> DataFrame:
     """Repeat each row ``copies`` times, in runs short enough to spread one row over many tasks."""
     spark = origins.sparkSession
     run = COPIES_PER_TASK.of(spark)
-    tasks = min(math.ceil(total / run), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(math.ceil(total / run), shuffle_partitions(spark))
     first, copies = F.col("first_copy"), F.col("copies").cast("int")
     return (
         origins.withColumn("first_copy", F.explode(F.sequence(F.lit(1), copies, F.lit(run))))

@@ -1,7 +1,9 @@
-"""The models that can be chosen by name, with the settings that are worth searching for each."""
+"""The models and stages that can be chosen by name."""
 
 import functools
 
+from pyspark.ml.feature import MinMaxScaler, StandardScaler
+
 from secondcart.ml.classifiers import (
     AdaBoost,
     BoostedTrees,
@@ -11,6 +13,10 @@ from secondcart.ml.classifiers import (
     NeuralNetwork,
     RandomForest,
 )
+from secondcart.ml.encoding import FrequencyEncoder, OrderedTargetEncoder
+from secondcart.ml.imputation import CategoryImputer, IterativeImputer, MedianImputer
+from secondcart.ml.oversampling import Adasyn, Smote
+from secondcart.ml.scaling import QuartileScaler
 from secondcart.ml.selection import SearchSpace
 
 # The values that a random search draws from.
@@ -63,6 +69,19 @@ SEARCH_SPACES = {
 
 DEFAULT_MODELS = ("logistic", "boosted_trees")
 
+# The choices for each field of ``Stages``.
+STAGE_CHOICES = {
+    "numeric_imputer": {"iterative": IterativeImputer, "median": MedianImputer},
+    "scaler": {
+        "quartile": QuartileScaler,
+        "standard": functools.partial(StandardScaler, withMean=True),
+        "min_max": MinMaxScaler,
+    },
+    "text_imputer": {"constant": CategoryImputer},
+    "encoder": {"ordered_target": OrderedTargetEncoder, "frequency": FrequencyEncoder},
+    "sampler": {"adasyn": Adasyn, "smote": Smote},
+}
+
 
 def search_space(model: str, **grid) -> SearchSpace:
     """A preset's search space, in which ``grid`` replaces or adds the values to try."""

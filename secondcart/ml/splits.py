@@ -1,7 +1,7 @@
 """Train and test subsets and folds with exact label shares."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -41,36 +41,52 @@ def stratified_split(
     """Mark each row of a stored table as ``train`` or ``test`` in the column ``subset``.
 
     ``label_rows`` and ``label_test_rows`` count the rows with the same label, in all and in test.
-    For each name and number in ``folds``, the train rows of every label are dealt out in turn to
-    that many folds, numbered from 1. Rows are shuffled by a hash of their id, so the outcome
-    depends only on the ids, the labels and the seed.
+    For each name and number in ``folds``, the train rows of every label are cut into that many
+    folds, numbered from 1, whose sizes differ by at most one.
+
+    Each label's rows are ordered by a hash of their id, and subsets and folds are stretches of that
+    order. The outcome therefore depends only on ids, labels and seed. Once the few rows at which
+    the stretches begin are known, every row can tell where it belongs, so the table is not moved.
     """
     label_rows = dict(df.groupBy(label).count().take(3))
     if not set(label_rows) <= {0, 1}:
         raise ValueError(f"{label} must be 0 or 1 in every row")
-
-    def by_label(counts: Mapping[int, int]) -> Column:
-        return F.when(F.col(label) == 1, counts.get(1, 0)).otherwise(counts.get(0, 0)).cast("long")
-
-    quota = by_label(held_out_quotas(label_rows, test_share))
-    shuffled = [uniform_draw(seed, "split", id_column), id_column]
-    train_position = F.col("_position") - quota - 1
-    is_train = train_position >= 0
-    dealt = {
-        name: F.when(is_train, train_position % count + 1).cast("int")
-        for name, count in (folds or {}).items()
-    }
-    return (
-        with_row_number(df, [label], shuffled, "_position")
-        .withColumns(
-            {
-                SUBSET: F.when(is_train, "train").otherwise("test"),
-                "label_rows": by_label(label_rows),
-                "label_test_rows": quota,
-                **dealt,
-            }
-        )
-        .drop("_position")
+    quotas, folds = held_out_quotas(label_rows, test_share), folds or {}
+
+    def start(value: int, progress: Fraction) -> int:
+        """The position, from 1, at which that share of a label's train rows has passed."""
+        return quotas[value] + math.floor(progress * (label_rows[value] - quotas[value])) + 1
+
+    marks = {Fraction(fold, count) for count in (1, *folds.values()) for fold in range(count)}
+    positions = {start(value, progress) for value in label_rows for progress in marks}
+    place = F.struct(uniform_draw(seed, "split", id_column).alias("draw"), id_column)
+    shuffled = [F.col("_place.draw"), F.col("_place")[id_column]]
+    ranked = with_row_number(df.select(label, place.alias("_place")), [label], shuffled, "_position")
+    first_rows = ranked.where(F.col("_position").isin(*positions)).collect()
+    places = {(value, position): first for value, first, position in first_rows}
+
+    def by_label(choose: Callable[[int], Column | int], data_type: str) -> Column:
+        cases = [F.when(F.col(label) == value, choose(value)) for value in label_rows]
+        return F.coalesce(*cases, F.lit(None)).cast(data_type)
+
+    def has_reached(progress: Fraction) -> Column:
+        def for_label(value: int) -> Column:
+            if (first := places.get((value, start(value, progress)))) is None:
+                return F.lit(False)
+            return place >= F.struct(F.lit(first[0]).alias("draw"), F.lit(first[1]).alias(id_column))
+
+        return by_label(for_label, "int")
+
+    def fold_number(count: int) -> Column:
+        return F.nullifzero(sum(has_reached(Fraction(fold, count)) for fold in range(count)))
+
+    return df.withColumns(
+        {
+            SUBSET: F.when(has_reached(Fraction(0)) == 1, "train").otherwise("test"),
+            "label_rows": by_label(label_rows.get, "long"),
+            "label_test_rows": by_label(quotas.get, "long"),
+            **{name: fold_number(count) for name, count in folds.items()},
+        }
     )
 
 

@@ -19,20 +19,19 @@ from secondcart.ml.preparation import Classifier, SingleLabelError, Stages, fit_
 from secondcart.ml.splits import SUBSET, TEST_SHARE, held_out_rows, stratified_split, train_rows
 from secondcart.modelling.inputs import ROLES
 from secondcart.operators.joins import union_all
-from secondcart.workspace import materialize
 
 SEARCH_FOLD, CV_FOLD = "search_fold", "cv_fold"
 FOLDS = {SEARCH_FOLD: 3, CV_FOLD: 5}
 
 
-def stored_split(
+def split_features(
     features: DataFrame,
     test_share: float = TEST_SHARE,
     seed: int = 0,
-    folds: Mapping[str, int] = FOLDS,
+    folds: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """The feature table with each row's subset and folds, stored for the fits that follow."""
-    return materialize(stratified_split(features, ORDER_ID, LABEL, test_share, seed, folds), "split")
+    """The feature table with each row's subset, and its fold in each scheme of ``folds``."""
+    return stratified_split(features, ORDER_ID, LABEL, test_share, seed, folds)
 
 
 def split_scores(

@@ -14,7 +14,9 @@ _GRADES = {"S": 0.75, "M": 0.5, "W": 0.25}
 
 def correlation_strength(correlation: Column) -> Column:
     """``S``, ``M`` or ``W``, or the empty string for a negligible or null coefficient."""
-    grades = [F.when(F.abs(correlation) > bound, grade) for grade, bound in _GRADES.items()]
+    # Cut to 12 digits, so that a coefficient exactly on a bound is never taken to exceed it.
+    size = F.round(F.abs(correlation), 12)
+    grades = [F.when(size > bound, grade) for grade, bound in _GRADES.items()]
     return F.coalesce(*grades, F.lit(""))
 
 

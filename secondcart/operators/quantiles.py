@@ -1,109 +1,174 @@
 """Exact and estimated quantiles for groups of any size.
 
-Spark's exact ``percentile`` holds all distinct values of a group in one task. For a group too
-large for that, sketches first find a narrow bracket that is certain to contain the quantile.
-Clamping the values to the bracket leaves the quantile as it is, and leaves few distinct values
-to hold. No step sorts the table.
+A group that is measured to be small is sorted in one task. A large one is never gathered: a
+histogram shows which narrow range of values holds the wanted rank, and is repeated inside that
+range until few enough values are left to sort. A sample says where to lay the first histogram. It
+decides only how soon that happens, usually at once, and never the result.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from secondcart.limits import QUANTILE_BUFFER_VALUES
 from secondcart.operators.joins import attach_to_groups
 from secondcart.operators.reshape import numeric_cells, per_feature
-from secondcart.settings import QUANTILE_BUFFER_VALUES
 from secondcart.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# A pass marks this many equal steps through a bracket, each to within half a step. The next
-# bracket spans at most six of them.
-_STEPS = 1_000
-_SHRINK_PER_PASS = _STEPS // 6
-
-
-@dataclass(frozen=True)
-class _Target:
-    """One wanted quantile, and the names of the columns that bracket it. Null means unbounded."""
-
-    column: str
-    share: float
-    low: str
-    high: str
-
-    def clamped(self) -> Column:
-        value = F.col(self.column)
-        return F.when(value.isNotNull(), F.greatest(self.low, F.least(self.high, value)))
-
-    def narrower_bracket(self) -> list[Column]:
-        value = F.col(self.column)
-        below = F.coalesce(value <= F.col(self.low), F.lit(False))
-        above = F.coalesce(value >= F.col(self.high), F.lit(False))
-        inside = F.when(~below & ~above, value)
-        shares = F.expr(f"array({', '.join(f'{step / _STEPS}D' for step in range(_STEPS + 1))})")
-        marks = F.percentile_approx(inside, shares, 2 * _STEPS)
-
-        position = self.share * (F.count(value) - 1) - F.count_if(below)
-        steps_per_value = F.try_divide(F.lit(_STEPS), F.count(inside))
-        low_mark = F.floor((position - 2) * steps_per_value) - 1
-        high_mark = F.ceil((position + 3) * steps_per_value) + 1
-        low = F.when(low_mark >= 0, F.get(marks, F.least(low_mark, F.lit(_STEPS)).cast("int")))
-        high = F.when(high_mark <= _STEPS, F.get(marks, F.greatest(high_mark, F.lit(0)).cast("int")))
-        return [
-            F.coalesce(low, F.max(self.low)).alias(self.low),
-            F.coalesce(high, F.max(self.high)).alias(self.high),
-        ]
+_BINS = 1024
+_SAMPLED_VALUES = 2500
+# Four standard errors of a quantile's share in such a sample.
+_SAMPLE_MARGIN = 2 / math.sqrt(_SAMPLED_VALUES)
+
+# By output name: the double column, and the share of its values that lie below the quantile.
+Quantiles = Mapping[str, tuple[str, float]]
 
 
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
-    quantiles: dict[str, tuple[str, float]],
+    quantiles: Quantiles,
     also: Sequence[Column] = (),
     largest_group: int | None = None,
 ) -> DataFrame:
-    """One row per group with exact, linearly interpolated quantiles. Nulls are skipped.
+    """One row per group of a stored table, with linearly interpolated quantiles of finite values.
 
-    ``quantiles`` maps each output name to a double column and a share, and ``also`` lists further
-    aggregates to compute in the same pass. ``largest_group`` is an upper bound on a group's rows,
-    which is measured unless the caller knows one.
+    Nulls are skipped. ``also`` lists further aggregates to return. ``largest_group`` is an upper
+    bound on a group's rows, which is measured unless the caller knows one.
     """
     limit = QUANTILE_BUFFER_VALUES.of(df.sparkSession)
-    sizes = df.groupBy(*keys).count()
-    if largest_group is None:
-        largest_group = sizes.agg(F.max("count")).first()[0] or 0
-    if largest_group <= limit:
-        return df.groupBy(*keys).agg(*also, *_buffered_quantiles(quantiles))
-
-    targets = {
-        name: _Target(column, share, f"_{name}_low", f"_{name}_high")
+    sizes = df.groupBy(*keys).agg(*also, F.count("*").alias("_rows"))
+    large = sizes.where(F.col("_rows") > limit)
+    if large.isEmpty() if largest_group is None else largest_group <= limit:
+        return _of_small_groups(df, keys, quantiles, also)
+
+    large = materialize(large, "large-groups")
+    rows_per_group = large.select(*keys, "_rows")
+    found = _of_large_groups(df, keys, quantiles, rows_per_group, limit)
+    small = _of_small_groups(attach_to_groups(df, rows_per_group, keys, "anti"), keys, quantiles, also)
+    return small.unionByName(attach_to_groups(large, found, keys).drop("_rows"))
+
+
+def _value_at(ordered: str, position: str) -> str:
+    """SQL for the value at a fractional, zero-based position of a sorted array."""
+    lower, upper = (f"get({ordered}, int({side}({position})))" for side in ("floor", "ceil"))
+    return _between(lower, upper, f"({position}) % 1")
+
+
+def _between(lower: str, upper: str, fraction: str) -> str:
+    blend = f"(1 - {fraction}) * {lower} + ({fraction}) * {upper}"
+    return f"IF({lower} = {upper}, {lower}, {blend})"
+
+
+def _of_small_groups(
+    df: DataFrame, keys: Sequence[str], quantiles: Quantiles, also: Sequence[Column]
+) -> DataFrame:
+    lists = {column: f"_sorted_{column}" for column, _ in quantiles.values()}
+    in_order = [F.sort_array(F.collect_list(column)).alias(name) for column, name in lists.items()]
+    picked = {
+        name: F.expr(_value_at(lists[column], f"{share!r}D * (size({lists[column]}) - 1)"))
         for name, (column, share) in quantiles.items()
     }
-    edges = [edge for target in targets.values() for edge in (target.low, target.high)]
-    narrower = [edge for target in targets.values() for edge in target.narrower_bracket()]
+    return df.groupBy(*keys).agg(*also, *in_order).withColumns(picked).drop(*lists.values())
 
-    large_groups = materialize(sizes.where(F.col("count") > limit).select(*keys), "large-groups")
-    rows = attach_to_groups(df, large_groups, keys, "left_semi")
-    rows = rows.withColumns(dict.fromkeys(edges, F.lit(None).cast("double")))
-    while largest_group > limit:
-        brackets = materialize(rows.groupBy(*keys).agg(*narrower), "quantile-brackets")
-        rows = attach_to_groups(df, brackets, keys, "inner")
-        largest_group //= _SHRINK_PER_PASS
 
-    exact = [F.percentile(each.clamped(), each.share).alias(name) for name, each in targets.items()]
-    return attach_to_groups(df, brackets, keys).groupBy(*keys).agg(*also, *exact)
+def _of_large_groups(
+    df: DataFrame, keys: Sequence[str], quantiles: Quantiles, rows_per_group: DataFrame, limit: int
+) -> DataFrame:
+    """Each quantile of each group is a target, whose bracket of values narrows pass by pass."""
+    target = [*keys, "_quantile"]
+    entries = ", ".join(f"{at}, `{column}`" for at, (column, _) in enumerate(quantiles.values()))
+    values = attach_to_groups(df, rows_per_group, keys, "semi").selectExpr(
+        *keys, f"stack({len(quantiles)}, {entries}) AS (_quantile, _value)"
+    )
+
+    def values_within(brackets: DataFrame) -> DataFrame:
+        return attach_to_groups(values, brackets, target, "inner").where("_value BETWEEN low AND high")
 
+    brackets = _first_brackets(attach_to_groups(df, rows_per_group, keys, "inner"), keys, quantiles)
+    too_wide = F.col("candidates") > limit
+    while not brackets.where(too_wide).isEmpty():
+        narrowed = _narrowed(values_within(brackets.where(too_wide)), target)
+        brackets = materialize(brackets.where(~too_wide).unionByName(narrowed), "brackets")
 
-def _buffered_quantiles(quantiles: dict[str, tuple[str, float]]) -> list[Column]:
-    """Plain ``percentile`` aggregates, with one buffer for all shares of the same column."""
-    aggregates = []
-    for name, (column, share) in quantiles.items():
-        shares = [wanted for source, wanted in quantiles.values() if source == column]
-        aggregates.append(F.percentile(column, shares)[shares.index(share)].alias(name))
-    return aggregates
+    candidates = (
+        values_within(brackets.where("candidates > 0"))
+        .groupBy(*target)
+        .agg(F.sort_array(F.collect_list("_value")).alias("ordered"))
+    )
+    from_edges = _between("low", "high", "position % 1")
+    result = F.expr(f"IF(candidates > 0, {_value_at('ordered', 'position')}, {from_edges})")
+    by_name = [
+        F.max(F.when(F.col("_quantile") == at, result)).alias(name)
+        for at, name in enumerate(quantiles)
+    ]
+    return attach_to_groups(brackets, candidates, target).groupBy(*keys).agg(*by_name)
+
+
+def _first_brackets(rows: DataFrame, keys: Sequence[str], quantiles: Quantiles) -> DataFrame:
+    """Brackets of all values, each with a sampled guess at the range ``start`` to ``end`` to bin."""
+
+    def guess(at: int, column: str, share: float) -> Column:
+        shares = [max(share - _SAMPLE_MARGIN, 0.0), min(share + _SAMPLE_MARGIN, 1.0)]
+        edges = F.percentile(column, shares)
+        fields = {"_quantile": F.lit(at), "share": F.lit(share), "start": edges[0], "end": edges[1]}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    guesses = F.array(*(guess(at, *wanted) for at, wanted in enumerate(quantiles.values())))
+    unbounded = {
+        "low": F.lit(-math.inf),
+        "high": F.lit(math.inf),
+        "position": F.lit(None).cast("double"),
+    }
+    return materialize(
+        rows.where(F.rand(seed=0) * F.col("_rows") < _SAMPLED_VALUES)
+        .groupBy(*keys)
+        .agg(F.max("_rows").alias("candidates"), guesses.alias("guesses"))
+        .select(*keys, "candidates", F.inline("guesses"))
+        .withColumns(unbounded),
+        "brackets",
+    )
+
+
+def _narrowed(values: DataFrame, target: Sequence[str]) -> DataFrame:
+    """Each target's next bracket, with the ``position`` of its quantile among the values in it.
+
+    No ``candidates`` are left to sort if the bracket holds one repeated value, or if the position
+    falls between the last value of one bin and the first of the next.
+    """
+    bin_number = F.expr(
+        f"coalesce(width_bucket(_value, start, end, {_BINS}), bigint(sign(_value - start)))"
+    )
+    bins = values.groupBy(*target, bin_number.alias("bin")).agg(
+        F.count("*").alias("rows"),
+        F.min("_value").alias("smallest"),
+        F.max("_value").alias("largest"),
+        F.max("share").alias("share"),
+        F.max("position").alias("position"),
+    )
+    all_bins = Window.partitionBy(*target)
+    first_position = F.col("share") * (F.sum("rows").over(all_bins) - 1)
+    placed = bins.withColumns(
+        {
+            "position": F.coalesce("position", first_position),
+            "before": F.sum("rows").over(all_bins.orderBy("bin")) - F.col("rows"),
+        }
+    )
+    return (
+        placed.where("before <= ceil(position) AND floor(position) < before + rows")
+        .groupBy(*target, "share")
+        .agg(
+            F.expr("IF(count(*) = 1, min(smallest), min(largest)) AS low"),
+            F.expr("IF(count(*) = 1, max(largest), max(smallest)) AS high"),
+            F.expr("IF(count(*) = 1 AND any(smallest < largest), sum(rows), 0) AS candidates"),
+            F.expr("max(position - before) AS position"),
+        )
+        .withColumns({"start": F.col("low"), "end": F.col("high")})
+    )
 
 
 def column_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -113,9 +178,9 @@ def column_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return exact_quantiles(cells, ["feature"], wanted, largest_group=df.count())
 
 
-def estimated_quantile(value: Column | str, share: float | list[float], rank_error: float) -> Column:
+def estimated_quantile(column: str, share: float | list[float], rank_error: float) -> Column:
     """Aggregate: an observed value whose rank is within ``rank_error`` of each share."""
-    return F.percentile_approx(value, share, round(2 / rank_error))
+    return F.percentile_approx(column, share, round(2 / rank_error))
 
 
 def estimated_quartiles(

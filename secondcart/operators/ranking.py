@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from secondcart.limits import SLICE_ROWS, shuffle_partitions
 from secondcart.operators.joins import attach_to_groups
-from secondcart.settings import SLICE_ROWS
 
 SLICE = "_slice"
 
@@ -45,9 +45,8 @@ def slice_order(df: DataFrame, order: Sequence[Column | str]) -> Slicing:
     """
     spark = df.sparkSession
     rows = df.count()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = math.ceil(rows / SLICE_ROWS.of(spark))
-    count = max(1, min(wanted, partitions * _SLICES_PER_PARTITION, _MAX_SLICES))
+    count = max(1, min(wanted, shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES))
 
     parts = [F.col(part) if isinstance(part, str) else part for part in order]
     key = F.struct(*(part.alias(f"part{position}") for position, part in enumerate(parts)))

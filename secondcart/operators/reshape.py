@@ -22,8 +22,8 @@ def _cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str], as_sql: s
 
 
 def numeric_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell of ``columns``: ``keep``, ``feature`` and a double ``value``, never NaN."""
-    return _cells(df, columns, keep, "nanvl(CAST({} AS DOUBLE), NULL)")
+    """One row per cell of ``columns``: ``keep``, ``feature`` and its finite ``value``."""
+    return _cells(df, columns, keep, "IF(abs(double({0})) < double('inf'), double({0}), NULL)")
 
 
 def text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from secondcart.features import history
 from secondcart.features.columns import NUMERIC_FEATURES, ORDER_ID
-from secondcart.features.table import labelled_features
 from secondcart.jobs.exploration import explore
 from secondcart.operators import duplicates
 from secondcart.operators.profile import table_summary
@@ -78,7 +77,7 @@ def duplicate_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     """How many labelled first orders there are before and after double entries are merged."""
-    return duplicates.duplicate_count(labelled_features(inputs.tables(spark, folder)), ORDER_ID)
+    return duplicates.duplicate_count(inputs.sources(spark, folder).labelled(), ORDER_ID)
 
 
 def costliest_duplicates(spark: SparkSession, folder: str) -> DataFrame:

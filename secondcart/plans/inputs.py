@@ -2,15 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from secondcart.features.table import FeatureSettings, feature_table, labelled_features
+from secondcart.features.table import FeatureSettings, FeatureSources, feature_table
 from secondcart.modelling.inputs import feature_vectors
-from secondcart.modelling.scores import stored_split
+from secondcart.modelling.scores import split_features
 from secondcart.sources.marketplace import Marketplace
 from secondcart.workspace import materialize
 
 tables = Marketplace.from_parquet
 
 
+def sources(spark: SparkSession, folder: str) -> FeatureSources:
+    """What the features of both labelled and recent first orders are drawn from."""
+    return FeatureSources.of(tables(spark, folder))
+
+
 def features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table as a plan, for queries that read it once."""
     return feature_table(tables(spark, folder))
@@ -25,12 +30,12 @@ def stored_features(
 
 def stored_labelled(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table before double entries are merged, computed and stored."""
-    return materialize(labelled_features(tables(spark, folder)), "labelled")
+    return materialize(sources(spark, folder).labelled(), "labelled")
 
 
 def split(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored feature table with each row's subset and folds."""
-    return stored_split(stored_features(spark, folder))
+    """The stored feature table with each row's subset, train or test."""
+    return split_features(stored_features(spark, folder))
 
 
 def vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondcart.concurrency import run_concurrently
-from secondcart.features.table import recent_buyer_features
 from secondcart.jobs import comparison, scoring
 from secondcart.jobs.comparison import ComparisonSettings
 from secondcart.jobs.exploration import EXPLORATION_SETTINGS
@@ -102,7 +101,7 @@ def custom_stage_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def random_search(spark: SparkSession, folder: str) -> DataFrame:
     """Five random settings of each main model, judged on three folds; the best are refitted."""
-    split = inputs.split(spark, folder)
+    split = _TUNING.split(inputs.tables(spark, folder))
     search, training = run_concurrently(
         spark,
         lambda: _TUNING.search.run(_TUNING.prepared_folds(split, scores.SEARCH_FOLD)),
@@ -115,7 +114,7 @@ def random_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
     """The two main models on each of five folds, and their means as fold 0."""
-    folds = _TUNING.prepared_folds(inputs.split(spark, folder), scores.CV_FOLD)
+    folds = _TUNING.prepared_folds(_TUNING.split(inputs.tables(spark, folder)), scores.CV_FOLD)
     validation = cross_validate(folds, _MAIN_MODELS)
     comparison.save_fold_means(validation, scratch_path(spark, "validation"))
     return validation
@@ -148,11 +147,11 @@ def evaluate_saved_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_recent_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Recent first-time buyers, ranked by a saved model's chance that they order again."""
-    tables, models = inputs.tables(spark, folder), scratch_path(spark, "models")
+    sources, models = inputs.sources(spark, folder), scratch_path(spark, "models")
     _, buyers = run_concurrently(
         spark,
-        lambda: scoring.train_final_model(tables, models),
-        lambda: materialize(recent_buyer_features(tables), "recent-features"),
+        lambda: scoring.train_final_model(sources.table(), models),
+        lambda: materialize(sources.recent(), "recent-features"),
     )
     model = load_model(spark, models, scoring.DEFAULT_MODEL)
     return scoring.rank_buyers(model, buyers, scratch_path(spark, "ranked-buyers"))

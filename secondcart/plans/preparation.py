@@ -99,6 +99,5 @@ def repeat_order_sequence(spark: SparkSession, folder: str) -> DataFrame:
 
 def labelled_first_orders(spark: SparkSession, folder: str) -> DataFrame:
     """First orders old enough to judge, labelled by whether another came within 183 days."""
-    tables = inputs.tables(spark, folder)
-    firsts = history.first_orders(history.placed_orders(tables), history.mature_buyers(tables))
+    firsts = history.FirstOrders.of(inputs.tables(spark, folder)).labelled()
     return firsts.select(ORDER_ID, PERSON, "first_purchase", "days_to_second", "cutoff", LABEL)

@@ -4,27 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from secondcart.concurrency import run_concurrently
 from secondcart.features.columns import LABEL, NUMERIC_FEATURES, ORDER_ID, TEXT_FEATURES
-from secondcart.features.table import recent_buyer_features
-from secondcart.ml import splits
 from secondcart.ml.encoding import OrderedTargetEncoderModel
 from secondcart.ml.oversampling import Adasyn, Smote
+from secondcart.ml.splits import SUBSET
 from secondcart.modelling import inputs as steps
-from secondcart.modelling.scores import FOLDS
+from secondcart.modelling.scores import FOLDS, split_features
 from secondcart.plans import inputs
 from secondcart.workspace import materialize, scratch_path
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """A 70/30 split into train and test rows with the same share of repeat buyers."""
-    split = splits.stratified_split(inputs.stored_features(spark, folder), ORDER_ID, LABEL)
-    return split.select(ORDER_ID, LABEL, splits.SUBSET, "label_rows", "label_test_rows")
+    split = inputs.split(spark, folder)
+    return split.select(ORDER_ID, LABEL, SUBSET, "label_rows", "label_test_rows")
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
     """The train rows' three search folds and five comparison folds."""
-    features = inputs.stored_features(spark, folder)
-    split = splits.stratified_split(features, ORDER_ID, LABEL, folds=FOLDS)
-    return split.select(ORDER_ID, LABEL, splits.SUBSET, *FOLDS)
+    split = split_features(inputs.stored_features(spark, folder), folds=FOLDS)
+    return split.select(ORDER_ID, LABEL, SUBSET, *FOLDS)
 
 
 def impute_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,15 +53,15 @@ def ordered_target_encoding(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_target_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Recent buyers' text features, encoded by stored statistics of the whole feature table."""
+    sources = inputs.sources(spark, folder)
 
     def stored_encoder() -> OrderedTargetEncoderModel:
         path = scratch_path(spark, "encoder")
-        steps.fit_encoder(steps.TEXT_IMPUTER.transform(inputs.features(spark, folder))).save(path)
+        steps.fit_encoder(steps.TEXT_IMPUTER.transform(sources.table())).save(path)
         return OrderedTargetEncoderModel.load(path)
 
     def recent_text() -> DataFrame:
-        recent = recent_buyer_features(inputs.tables(spark, folder))
-        return materialize(recent.select(ORDER_ID, *TEXT_FEATURES), "recent-text")
+        return materialize(sources.recent().select(ORDER_ID, *TEXT_FEATURES), "recent-text")
 
     encoder, text = run_concurrently(spark, stored_encoder, recent_text)
     return encoder.transform(steps.TEXT_IMPUTER.transform(text))

@@ -11,9 +11,9 @@ SELECT
     count(a.x + b.x) AS pair_count,
     if(isfinite(corr(a.x, b.x)), corr(a.x, b.x), NULL) AS correlation,
     CASE
-        WHEN abs(correlation) > 0.75 THEN 'S'
-        WHEN abs(correlation) > 0.5 THEN 'M'
-        WHEN abs(correlation) > 0.25 THEN 'W'
+        WHEN round(abs(correlation), 12) > 0.75 THEN 'S'
+        WHEN round(abs(correlation), 12) > 0.5 THEN 'M'
+        WHEN round(abs(correlation), 12) > 0.25 THEN 'W'
         ELSE ''
     END AS strength
 FROM cells a

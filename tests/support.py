@@ -55,10 +55,3 @@ def executed_plan(df: DataFrame) -> str:
     """The physical plan that ``df`` ends up with, after running it."""
     df.toArrow()
     return df._jdf.queryExecution().executedPlan().toString()
-
-
-def pairwise_auc(labels, scores) -> float:
-    """The area under the ROC curve, from comparing every positive with every negative."""
-    labels, scores = np.asarray(labels), np.asarray(scores)
-    margins = scores[labels == 1, None] - scores[labels == 0]
-    return (np.sign(margins).mean() + 1) / 2

@@ -1,21 +1,15 @@
 """Every exact query returns what its plain SQL definition says."""
 
 import functools
-import inspect
 
 import pytest
 
-from secondcart.plans import analysis, ingestion, inputs, models, preparation, preprocessing
+from secondcart.plans import inputs
+from secondcart.plans.catalog import QUERIES
 from secondcart.plans.sql import Definitions
 from tests.support import assert_same_rows, run_sql
 
 DEFINITIONS = Definitions()
-QUERIES = {
-    name: query
-    for module in (preparation, ingestion, analysis, preprocessing, models)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if query.__module__ == module.__name__ and name in DEFINITIONS
-}
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -36,6 +30,6 @@ def folder(request, shop_folder) -> str:
     return shop_folder
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in DEFINITIONS])
 def test_query_matches_its_definition(spark, folder, name):
     assert_same_rows(QUERIES[name](spark, folder), run_sql(DEFINITIONS.statement(name), folder))
