@@ -71,8 +71,8 @@ class _Run:
 
     def load(self) -> DataFrame:
         """Check the nine CSV sources, and store them as typed tables."""
-        args = self.args
-        tables = preparation.load_sources(self.spark, self._csv_paths, args.output, args.single_line)
+        args, paths = self.args, self._csv_paths
+        tables = preparation.load_sources(self.spark, paths, args.output, args.single_line)
         return preparation.source_profile(tables)
 
     def prepare(self) -> DataFrame:
@@ -96,7 +96,8 @@ class _Run:
     def compare(self) -> DataFrame | None:
         """Tune, cross-validate, test, rank and save the classifiers."""
         switches = {name: getattr(self.args, name) for name in ("run", "save", "load", "refit")}
-        result = comparison.compare_models(self._tables, self.args.output, self._settings, **switches)
+        folder = self.args.output
+        result = comparison.compare_models(self._tables, folder, self._settings, **switches)
         return result.loaded if result.trained is None else result.trained
 
     def train(self) -> None:
@@ -118,7 +119,8 @@ class _Run:
         raw = self.spark.read.schema(RAW_EXPORT_SCHEMA).parquet(self.args.exports)
         merged = ingestion.merge_order_exports(tables["shop_orders"], raw, folder)
         current = feature_table(tables.replacing(shop_orders=merged), self._features)
-        return ingestion.refresh_features(current, child(folder, "features")).groupBy(CHANGE).count()
+        changes = ingestion.refresh_features(current, child(folder, "features"))
+        return changes.groupBy(CHANGE).count()
 
     def stream(self) -> DataFrame:
         """Keep a table current while Parquet files arrive in a folder per source table."""

@@ -91,7 +91,7 @@ def repeat_order_sequence(tables: Marketplace) -> DataFrame:
 
 
 def repeats_within(horizon_days: int | Column) -> Column:
-    """1 where ``days_to_second`` is below the horizon, and 0 otherwise or without a second order."""
+    """1 where ``days_to_second`` is below the horizon, and 0 otherwise, also where it is null."""
     return F.when(F.col("days_to_second") < horizon_days, 1).otherwise(0)
 
 

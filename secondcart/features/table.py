@@ -56,7 +56,9 @@ class FeatureSources:
     horizon_days: int
 
     @classmethod
-    def of(cls, tables: Marketplace, settings: FeatureSettings = FeatureSettings()) -> FeatureSources:
+    def of(
+        cls, tables: Marketplace, settings: FeatureSettings = FeatureSettings()
+    ) -> FeatureSources:
         """Work out the independent parts side by side. Fails if a source table is empty."""
         _, *parts = run_concurrently(
             tables.spark,
@@ -68,7 +70,7 @@ class FeatureSources:
         return cls(*parts, settings.horizon_days)
 
     def describe(self, orders: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns ``keep`` and the 27 features, for orders that carry their customer's address."""
+        """The columns ``keep`` and the 27 features, for orders with their customer's address."""
         located = locations.with_route(self.contents.added_to(orders), self.centroids)
         return located.withColumns(time_features()).select(*keep, *FEATURES)
 

@@ -53,4 +53,4 @@ COPIES_PER_TASK = Limit("spark.secondcart.oversampling.copiesPerTask", 10_000)
 BROADCAST_BYTES = Limit("spark.secondcart.broadcastBytes", 16 * 1024 * 1024)
 
 # Fewest training rows that are worth a task of their own in an iterative fit.
-TRAINING_TASK_ROWS = Limit("spark.secondcart.training.taskRows", 12_500)
+TRAINING_TASK_ROWS = Limit("spark.secondcart.training.taskRows", 50_000)

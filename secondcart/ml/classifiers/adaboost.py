@@ -52,7 +52,8 @@ class AdaBoost:
         require(self, "learning_rate", self.learning_rate > 0, "above 0")
 
     def fit(self, dataset: DataFrame) -> Model:
-        rows = Examples.of(dataset).rows.select("label", vector_to_array("features").alias("vector"))
+        vector = vector_to_array("features").alias("vector")
+        rows = Examples.of(dataset).rows.select("label", vector)
         cuts = _quantile_cuts(rows, self.bins)
         packed = rows.mapInArrow(functools.partial(pack_bins, cuts=cuts), "label long, bins binary")
         binned = materialize(packed, "binned-features")

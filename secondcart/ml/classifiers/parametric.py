@@ -39,11 +39,13 @@ class Logistic:
     class_weight: str = "none"
     strength: float = 1.0
     max_iterations: int = 100
+    tolerance: float = 1e-4
 
     def __post_init__(self):
         require_one_of(self, "penalty", _L1_SHARES)
         require_one_of(self, "class_weight", CLASS_WEIGHTS)
         require(self, "strength", self.strength >= 0, "at least 0")
+        require(self, "tolerance", self.tolerance > 0, "above 0")
         require_counts(self, "max_iterations")
 
     @property
@@ -59,6 +61,7 @@ class Logistic:
             standardization=False,
             weightCol="weight",
             maxIter=self.max_iterations,
+            tol=self.tolerance,
         ).fit(rows)
 
     def objective(self, model: LogisticRegressionModel, dataset: DataFrame) -> float:

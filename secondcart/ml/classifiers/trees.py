@@ -96,5 +96,6 @@ class RandomForest:
             minInstancesPerNode=self.min_leaf,
             featureSubsetStrategy=self.split_features,
             bootstrap=self.bootstrap,
+            cacheNodeIds=True,
             seed=self.seed,
         ).fit(dataset)

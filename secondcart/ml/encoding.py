@@ -7,11 +7,11 @@ from pyspark.ml.param.shared import HasLabelCol
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from secondcart.limits import BROADCAST_BYTES
 from secondcart.ml.stages import ColumnStage, TableStage, setting
 from secondcart.operators.joins import union_all
 from secondcart.operators.ranking import SLICE, slice_order
 from secondcart.operators.reshape import text_cells
-from secondcart.limits import BROADCAST_BYTES
 from secondcart.workspace import materialize
 
 _BYTES_PER_ENTRY = 64
@@ -124,18 +124,20 @@ class OrderedTargetEncoderModel(CategoryCodes, _TargetEncoding):
         """
         columns, order = self.getInputCols(), self.getOrDefault(self.orderCol)
         slicing = slice_order(dataset, [order])
-        counted = {SLICE: slicing.number, "_rows": F.lit(1), "_positives": F.col(self.getLabelCol())}
+        label = F.col(self.getLabelCol())
+        counted = {SLICE: slicing.number, "_rows": F.lit(1), "_positives": label}
         cells = text_cells(dataset.withColumns(counted), columns, keep=[order, *counted])
         if slicing.count > 1:
             cells = union_all([cells, _carried_totals(cells)])
 
         # The carried entries have a null order, which sorts first.
-        earlier = Window.partitionBy("value", "feature", SLICE).orderBy(order).rowsBetween(*_EARLIER)
+        same_category = Window.partitionBy("value", "feature", SLICE)
+        earlier = same_category.orderBy(order).rowsBetween(*_EARLIER)
         positives, rows = (F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in _AMOUNTS)
         prior, weight = self.getOrDefault(self.fallback), self.getOrDefault(self.priorWeight)
         by_column = ", ".join(f"max(IF(feature = {name!r}, _code, NULL))" for name in columns)
         codes = (
-            cells.repartition(SLICE)
+            cells.repartitionById(slicing.count, SLICE)
             .withColumn("_code", _smoothed_mean(positives, rows, prior, weight))
             .groupBy(SLICE, F.col(order).alias("_row"))
             .agg(F.expr(f"array({by_column}) AS _codes"))

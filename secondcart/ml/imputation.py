@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from secondcart.functions.numbers import finite
 from secondcart.limits import IMPUTER_PATTERNS
-from secondcart.ml.kernels.arrays import to_matrix
 from secondcart.ml.kernels.imputation import Regression, fill, largest_changes, products_by_pattern
 from secondcart.ml.ridge import bayesian_ridge
 from secondcart.ml.stages import ColumnStage, setting
@@ -132,7 +131,7 @@ def _as_array(columns: Sequence[str]) -> Column:
 
 def _typical_row(rows: DataFrame, width: int) -> list[float]:
     """A value near each column's middle. It serves only precision, so a few rows are enough."""
-    columns = to_matrix(pa.array([row[0] for row in rows.take(101)], pa.list_(pa.float64())), width).T
+    columns = np.array(rows.take(101), dtype=float).reshape(-1, width).T
     values = [column[np.isfinite(column)] for column in columns]
     return [float(np.median(column)) if len(column) else 0.0 for column in values]
 
@@ -187,8 +186,8 @@ class _RescannedProducts:
 
     def where_observed(self, target: int) -> np.ndarray:
         sums = _products_by_pattern(self._rows, self._origin, self._regressions, [target])
-        observed, side = dict(sums.collect()).get("0"), len(self._origin) + 1
-        return np.zeros((side, side)) if observed is None else observed.toArray().reshape(side, side)
+        observed, shape = dict(sums.collect()).get("0"), (len(self._origin) + 1,) * 2
+        return np.zeros(shape) if observed is None else observed.toArray().reshape(shape)
 
     def fill(self, target: int, weights: np.ndarray) -> None:
         self._regressions.append((target, weights))

@@ -78,9 +78,9 @@ def _walls(
 
 
 def _reach_for_recall(
-    vectors: np.ndarray, probes: int, pivots: np.ndarray, k: int, norm: int, recall: float
+    vectors: np.ndarray, probes: int, pivots: np.ndarray, k: int, norm: int
 ) -> float:
-    """The reach at which the first ``probes`` vectors find ``recall`` of their nearest others.
+    """The reach at which the first ``probes`` vectors find ``_RECALL`` of their nearest others.
 
     It is given as a share of a vector's distance from its pivot.
     """
@@ -96,7 +96,7 @@ def _reach_for_recall(
         np.take_along_axis(walls, their_parts[chunk], axis=1) / np.maximum(scale, 1e-150)[:, None]
         for chunk, scale, walls in _walls(vectors[:probes], pivots, norm)
     ]
-    return float(np.quantile(np.concatenate(shares), recall))
+    return float(np.quantile(np.concatenate(shares), _RECALL))
 
 
 def choose_pivots(
@@ -115,7 +115,7 @@ def choose_pivots(
     pivots = pivots[sizes >= min(k + 1, sizes.max())]
 
     sampled_neighbours = math.ceil(k * min(sampled_share, 1.0))
-    share = _reach_for_recall(vectors, min(half, _PROBES), pivots, sampled_neighbours, norm, _RECALL)
+    share = _reach_for_recall(vectors, min(half, _PROBES), pivots, sampled_neighbours, norm)
     parent = sample["cell"][0].as_py()
     return pa.table(
         {

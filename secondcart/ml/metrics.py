@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from secondcart.functions.numbers import ratio_or_zero
-from secondcart.operators.ranking import with_earlier_totals
+from secondcart.operators.ranking import with_earlier_totals, with_row_number
 from secondcart.workspace import materialize
 
 # Scores above this predict label 1.
@@ -90,6 +90,29 @@ def score_metrics(
     )
 
 
+def cumulative_gains(scored: DataFrame, id_column: str, label: str, bands: int = 10) -> DataFrame:
+    """Cut a stored table into equal bands by falling ``score``, and count the positives in each.
+
+    ``captured_share`` is the share of all positives in this band and the better ones, and ``lift``
+    how many times more that is than choosing as many rows at random would find.
+    """
+    rows, positives = scored.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
+    ranked = with_row_number(scored, [], [-F.col("score"), id_column], "_position")
+    band = F.expr(f"int((_position - 1) * {bands} div {max(rows, 1)}) + 1")
+    per_band = ranked.groupBy(band.alias("band")).agg(
+        F.count("*").alias("row_count"),
+        F.count_if(F.col(label) == 1).alias("positives"),
+        F.min("score").alias("lowest_score"),
+        F.max("_position").alias("_reached"),
+    )
+    counted = with_earlier_totals(
+        materialize(per_band, "score-bands"), [], ["band"], {"_earlier": F.col("positives")}
+    )
+    captured = F.try_divide(F.col("_earlier") + F.col("positives"), F.lit(positives))
+    gains = {"captured_share": captured, "lift": captured * rows / F.col("_reached")}
+    return counted.withColumns(gains).drop("_reached", "_earlier")
+
+
 def rank_models(results: DataFrame, by: str) -> DataFrame:
     """Sort a table with one row per ``model`` by falling ``by``, and add a ``model_rank`` from 1.
 

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from secondcart.functions.draws import uniform_draw
+from secondcart.limits import CELL_FANOUT, CELL_POINTS, TILE_ROWS
 from secondcart.ml.kernels.neighbours import choose_pivots, closest, place, route
 from secondcart.operators.ranking import top_per_group
-from secondcart.limits import CELL_FANOUT, CELL_POINTS, TILE_ROWS
 from secondcart.workspace import materialize
 
 NORMS = {"euclidean": 2, "manhattan": 1}
@@ -85,7 +85,8 @@ def nearest_neighbours(
 
 def _in_root_cell(rows: DataFrame, *extra: str) -> DataFrame:
     # Fresh aliases keep the two sides apart when queries and points come from one table.
-    return rows.selectExpr("0L AS cell", *(f"{name} AS {name}" for name in ("id", "vector", *extra)))
+    kept = [f"{name} AS {name}" for name in ("id", "vector", *extra)]
+    return rows.selectExpr("0L AS cell", *kept)
 
 
 @dataclass
@@ -130,8 +131,9 @@ class _Cells:
         )
         # The top level has at most `fanout` pivots, few enough to travel with each task.
         level = materialize(pivots, "pivots") if self.levels else pivots.toArrow()
-        self.levels.append(level)
-        self.points = self._step(level, self.points, place)
+        if self.levels or len(level):
+            self.levels.append(level)
+            self.points = self._step(level, self.points, place)
 
     def _drop_surplus_copies(self, needed: int) -> None:
         """Thin out equal vectors, which no pivot can separate, in the cells that they crowd.

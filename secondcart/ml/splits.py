@@ -61,8 +61,9 @@ def stratified_split(
     positions = {start(value, progress) for value in label_rows for progress in marks}
     place = F.struct(uniform_draw(seed, "split", id_column).alias("draw"), id_column)
     shuffled = [F.col("_place.draw"), F.col("_place")[id_column]]
-    ranked = with_row_number(df.select(label, place.alias("_place")), [label], shuffled, "_position")
-    first_rows = ranked.where(F.col("_position").isin(*positions)).collect()
+    placed = df.select(label, place.alias("_place"))
+    ranked = with_row_number(placed, [label], shuffled, "_position")
+    first_rows = ranked.where(F.col("_position").isin(list(positions))).collect()
     places = {(value, position): first for value, first, position in first_rows}
 
     def by_label(choose: Callable[[int], Column | int], data_type: str) -> Column:
@@ -73,7 +74,8 @@ def stratified_split(
         def for_label(value: int) -> Column:
             if (first := places.get((value, start(value, progress)))) is None:
                 return F.lit(False)
-            return place >= F.struct(F.lit(first[0]).alias("draw"), F.lit(first[1]).alias(id_column))
+            draw, row_id = map(F.lit, first)
+            return place >= F.struct(draw.alias("draw"), row_id.alias(id_column))
 
         return by_label(for_label, "int")
 

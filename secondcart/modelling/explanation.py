@@ -49,7 +49,9 @@ def logistic_coefficients(
 
     A positive coefficient raises the odds of a repeat purchase. With one label there are no rows.
     """
-    regressions = [Logistic(penalty, class_weight, max_iterations=1000) for penalty in penalties]
+    # Coefficients settle later than the ranking of rows does, so the solver is given longer.
+    thorough = {"max_iterations": 1000, "tolerance": 1e-5}
+    regressions = [Logistic(penalty, class_weight, **thorough) for penalty in penalties]
     table = packed(vectors)
     examples = table.select("label", array_to_vector("vector").alias("features"))
 

@@ -74,7 +74,9 @@ def baseline_metrics(features: DataFrame) -> DataFrame:
     return rank_models(classification_metrics(features, LABEL, rules), "balanced_accuracy")
 
 
-def monthly_model_quality(features: DataFrame, classifier: Classifier, months: int = 6) -> DataFrame:
+def monthly_model_quality(
+    features: DataFrame, classifier: Classifier, months: int = 6
+) -> DataFrame:
     """Fit once on all but the latest ``months``, and judge the model on each of those.
 
     There are no rows if the earlier months lack one of the labels.

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from secondcart.limits import QUANTILE_BUFFER_VALUES
 from secondcart.operators.joins import attach_to_groups
+from secondcart.operators.ranking import with_earlier_totals
 from secondcart.operators.reshape import numeric_cells, per_feature
 from secondcart.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
+_NEIGHBOURS = ("floor", "ceil")
 _BINS = 1024
 _SAMPLED_VALUES = 2500
 # Four standard errors of a quantile's share in such a sample.
@@ -29,33 +31,29 @@ Quantiles = Mapping[str, tuple[str, float]]
 
 
 def exact_quantiles(
-    df: DataFrame,
-    keys: Sequence[str],
-    quantiles: Quantiles,
-    also: Sequence[Column] = (),
-    largest_group: int | None = None,
+    df: DataFrame, keys: Sequence[str], quantiles: Quantiles, also: Sequence[Column] = ()
 ) -> DataFrame:
     """One row per group of a stored table, with linearly interpolated quantiles of finite values.
 
-    Nulls are skipped. ``also`` lists further aggregates to return. ``largest_group`` is an upper
-    bound on a group's rows, which is measured unless the caller knows one.
+    Nulls are skipped. ``also`` lists further aggregates to return.
     """
     limit = QUANTILE_BUFFER_VALUES.of(df.sparkSession)
-    sizes = df.groupBy(*keys).agg(*also, F.count("*").alias("_rows"))
-    large = sizes.where(F.col("_rows") > limit)
-    if large.isEmpty() if largest_group is None else largest_group <= limit:
+    large = df.groupBy(*keys).agg(*also, F.count("*").alias("_rows")).where(F.col("_rows") > limit)
+    if large.isEmpty():
         return _of_small_groups(df, keys, quantiles, also)
 
     large = materialize(large, "large-groups")
     rows_per_group = large.select(*keys, "_rows")
     found = _of_large_groups(df, keys, quantiles, rows_per_group, limit)
-    small = _of_small_groups(attach_to_groups(df, rows_per_group, keys, "anti"), keys, quantiles, also)
-    return small.unionByName(attach_to_groups(large, found, keys).drop("_rows"))
+    others = attach_to_groups(df, rows_per_group, keys, "anti")
+    return _of_small_groups(others, keys, quantiles, also).unionByName(
+        attach_to_groups(large, found, keys).drop("_rows")
+    )
 
 
 def _value_at(ordered: str, position: str) -> str:
     """SQL for the value at a fractional, zero-based position of a sorted array."""
-    lower, upper = (f"get({ordered}, int({side}({position})))" for side in ("floor", "ceil"))
+    lower, upper = (f"get({ordered}, int({to}({position})))" for to in _NEIGHBOURS)
     return _between(lower, upper, f"({position}) % 1")
 
 
@@ -87,7 +85,8 @@ def _of_large_groups(
     )
 
     def values_within(brackets: DataFrame) -> DataFrame:
-        return attach_to_groups(values, brackets, target, "inner").where("_value BETWEEN low AND high")
+        bracketed = attach_to_groups(values, brackets, target, "inner")
+        return bracketed.where("_value BETWEEN low AND high")
 
     brackets = _first_brackets(attach_to_groups(df, rows_per_group, keys, "inner"), keys, quantiles)
     too_wide = F.col("candidates") > limit
@@ -110,7 +109,7 @@ def _of_large_groups(
 
 
 def _first_brackets(rows: DataFrame, keys: Sequence[str], quantiles: Quantiles) -> DataFrame:
-    """Brackets of all values, each with a sampled guess at the range ``start`` to ``end`` to bin."""
+    """Brackets of all values, with a sampled guess at where to bin: ``start`` to ``end``."""
 
     def guess(at: int, column: str, share: float) -> Column:
         shares = [max(share - _SAMPLE_MARGIN, 0.0), min(share + _SAMPLE_MARGIN, 1.0)]
@@ -172,10 +171,31 @@ def _narrowed(values: DataFrame, target: Sequence[str]) -> DataFrame:
 
 
 def column_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact ``q1``, ``median`` and ``q3`` of each column of a stored table."""
-    wanted = {name: ("value", share) for name, share in QUARTILES.items()}
+    """Exact ``q1``, ``median`` and ``q3`` of each column of a stored table.
+
+    Feature columns repeat their values a lot. A long table is therefore scanned only once, to
+    count each value, and the quartiles are read off the running totals of those counts.
+    """
     cells = numeric_cells(df, columns)
-    return exact_quantiles(cells, ["feature"], wanted, largest_group=df.count())
+    if df.count() <= QUANTILE_BUFFER_VALUES.of(df.sparkSession):
+        wanted = {name: ("value", share) for name, share in QUARTILES.items()}
+        return _of_small_groups(cells, ["feature"], wanted, also=())
+
+    counts = cells.groupBy("feature", "value").agg(F.count("value").alias("rows"))
+    counts = materialize(counts, "value-counts")
+    one_total_per_column = counts.groupBy("feature").agg(F.sum("rows").alias("total"))
+
+    def quantile(share: float) -> Column:
+        position = f"{share!r}D * (total - 1)"
+        lower, upper = (f"max(IF(before <= {to}({position}), value, NULL))" for to in _NEIGHBOURS)
+        return F.expr(_between(lower, upper, f"max({position}) % 1"))
+
+    return (
+        with_earlier_totals(counts, ["feature"], ["value"], {"before": F.col("rows")})
+        .join(F.broadcast(one_total_per_column), "feature")
+        .groupBy("feature")
+        .agg(*(quantile(share).alias(name) for name, share in QUARTILES.items()))
+    )
 
 
 def estimated_quantile(column: str, share: float | list[float], rank_error: float) -> Column:

@@ -114,7 +114,7 @@ def with_earlier_totals(
 def with_row_number(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], output: str
 ) -> DataFrame:
-    """Number each group's rows from 1, as a long. ``order`` is as in :func:`with_earlier_totals`."""
+    """Number each group's rows from 1. ``order`` is as in :func:`with_earlier_totals`."""
     counted = with_earlier_totals(df, keys, order, {output: F.lit(1)})
     return counted.withColumn(output, F.col(output) + 1)
 

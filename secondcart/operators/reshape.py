@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from secondcart.functions.numbers import finite
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A few known rows, such as fitted coefficients, as a table that lives inside the plan."""
@@ -15,20 +17,20 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def _cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str], as_sql: str) -> DataFrame:
-    values = [f"{as_sql.format(f'`{name}`')} AS `{name}`" for name in columns]
+def _cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str], as_type: str) -> DataFrame:
+    values = [f"CAST(`{name}` AS {as_type}) AS `{name}`" for name in columns]
     uniform = df.selectExpr(*(f"`{name}`" for name in keep), *values)
     return uniform.unpivot(list(keep), None, "feature", "value")
 
 
 def numeric_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per cell of ``columns``: ``keep``, ``feature`` and its finite ``value``."""
-    return _cells(df, columns, keep, "IF(abs(double({0})) < double('inf'), double({0}), NULL)")
+    """One row per cell of ``columns``: ``keep``, ``feature`` and its ``value``, if finite."""
+    return _cells(df, columns, keep, "DOUBLE").withColumn("value", finite("value"))
 
 
 def text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell of ``columns``: ``keep``, ``feature`` and its ``value`` as text."""
-    return _cells(df, columns, keep, "CAST({} AS STRING)")
+    return _cells(df, columns, keep, "STRING")
 
 
 def per_feature(cells: DataFrame, columns: Sequence[str]) -> GroupedData:

@@ -6,23 +6,31 @@ from secondcart.concurrency import run_concurrently
 from secondcart.features.table import feature_table
 from secondcart.jobs.ingestion import ingest_records, merge_order_exports, refresh_features
 from secondcart.plans import inputs
+from secondcart.reports import quality
 from secondcart.sources.marketplace import read_table
+from secondcart.sources.schemas import EXPORTED_TABLES
 from secondcart.workspace import materialize, scratch_path
 
 
-def _parsed(spark: SparkSession, folder: str, export: str, table: str) -> DataFrame:
-    records = ingest_records(read_table(spark, folder, export), table, scratch_path(spark, export))
+def _parsed(spark: SparkSession, folder: str, export: str) -> DataFrame:
+    raw = read_table(spark, folder, export)
+    records = ingest_records(raw, EXPORTED_TABLES[export], scratch_path(spark, export))
     return records.drop("export_date", "raw_text")
 
 
 def parse_order_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Raw order records as typed rows, with the reason for each one that is set aside."""
-    return _parsed(spark, folder, "order_csv", "shop_orders")
+    return _parsed(spark, folder, "order_csv")
 
 
 def parse_review_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Raw review records as typed rows, with the reason for each one that is set aside."""
-    return _parsed(spark, folder, "review_csv", "order_reviews")
+    return _parsed(spark, folder, "review_csv")
+
+
+def export_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records of each day's exports are set aside, and why."""
+    return quality.export_rejections(inputs.tables(spark, folder))
 
 
 def upsert_order_exports(spark: SparkSession, folder: str) -> DataFrame:

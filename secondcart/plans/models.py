@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondcart.concurrency import run_concurrently
+from secondcart.features.columns import LABEL, ORDER_ID
 from secondcart.jobs import comparison, scoring
 from secondcart.jobs.comparison import ComparisonSettings
 from secondcart.jobs.exploration import EXPLORATION_SETTINGS
@@ -19,6 +20,7 @@ from secondcart.ml.classifiers import (
 )
 from secondcart.ml.encoding import FrequencyEncoder
 from secondcart.ml.imputation import MedianImputer
+from secondcart.ml.metrics import cumulative_gains
 from secondcart.ml.oversampling import Smote
 from secondcart.ml.preparation import Stages
 from secondcart.ml.presets import search_space
@@ -157,6 +159,12 @@ def score_recent_buyers(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.rank_buyers(model, buyers, scratch_path(spark, "ranked-buyers"))
 
 
+def targeting_gains(spark: SparkSession, folder: str) -> DataFrame:
+    """How many held-out repeat buyers each tenth of the logistic ranking would reach."""
+    held_out = materialize(held_out_rows(logistic_scores(spark, folder)), "held-out-scores")
+    return cumulative_gains(held_out, ORDER_ID, LABEL)
+
+
 def monthly_model_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How logistic regression on earlier buyers holds up in each of the six latest months."""
     return scores.monthly_model_quality(inputs.stored_features(spark, folder), Logistic())

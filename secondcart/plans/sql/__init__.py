@@ -32,5 +32,6 @@ class Definitions:
 
     def statement(self, name: str) -> str:
         """A self-contained SELECT for ``name``."""
-        steps = (f"{each} AS MATERIALIZED (\n{self._texts[each]})" for each in self._needed_by(name))
+        needed = self._needed_by(name)
+        steps = (f"{each} AS MATERIALIZED (\n{self._texts[each]})" for each in needed)
         return f"WITH {', '.join(steps)}\nSELECT * FROM {name}"

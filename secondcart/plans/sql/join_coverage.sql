@@ -43,5 +43,6 @@ SELECT
     count(DISTINCT a.id) FILTER (b.id IS NULL) AS unmatched_keys
 FROM links
 JOIN keyed a ON a.source = from_table AND a.kind = links.kind
-LEFT JOIN (SELECT DISTINCT * FROM keyed) b ON b.source = to_table AND b.kind = a.kind AND b.id = a.id
+LEFT JOIN (SELECT DISTINCT * FROM keyed) b
+    ON b.source = to_table AND b.kind = a.kind AND b.id = a.id
 GROUP BY from_table, to_table

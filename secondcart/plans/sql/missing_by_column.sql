@@ -2,8 +2,7 @@
 -- uses: feature_nulls
 SELECT
     column_name,
-    CASE WHEN column_name = 'repeat_customer' THEN 'label' WHEN is_text THEN 'text' ELSE 'numeric' END
-        AS kind,
+    if(column_name = 'repeat_customer', 'label', if(is_text, 'text', 'numeric')) AS kind,
     count(*) FILTER (NOT is_null) AS non_null_count,
     count(*) FILTER (is_null) AS null_count,
     round_even(10000 * null_count / count(*), 0) / 100 AS null_percent

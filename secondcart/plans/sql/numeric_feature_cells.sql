@@ -13,4 +13,6 @@ WITH numbers AS (
 )
 SELECT *
 FROM numbers
-UNPIVOT INCLUDE NULLS (x FOR feature IN (COLUMNS(* EXCLUDE (month_start, order_id, repeat_customer))))
+UNPIVOT INCLUDE NULLS (
+    x FOR feature IN (COLUMNS(* EXCLUDE (month_start, order_id, repeat_customer)))
+)

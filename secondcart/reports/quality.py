@@ -1,4 +1,4 @@
-"""Broken links between the sources, and gaps and double entries in the feature table."""
+"""Broken links and records in the sources, and gaps and double entries in the feature table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,9 @@ from secondcart.operators.duplicates import duplicate_rows
 from secondcart.operators.joins import key_coverage, union_all
 from secondcart.operators.profile import null_count, null_names, table_summary
 from secondcart.operators.segments import share_of_total, top_rows
+from secondcart.sources.exports import REASONS, REJECT_REASON, parse_records
 from secondcart.sources.marketplace import Marketplace
+from secondcart.sources.schemas import EXPORTED_TABLES
 from secondcart.workspace import materialize
 
 # The links to check, from one table to another, by the key that they follow.
@@ -50,6 +52,22 @@ def join_coverage(tables: Marketplace) -> DataFrame:
     )
 
 
+def export_rejections(tables: Marketplace) -> DataFrame:
+    """Per export and day: its records, how many are rejected for each reason, and their share."""
+    reason = F.col(REJECT_REASON)
+    records = union_all(
+        parse_records(tables[export], table).select(
+            F.lit(export).alias("export"), "export_date", reason
+        )
+        for export, table in EXPORTED_TABLES.items()
+    )
+    return records.groupBy("export", "export_date").agg(
+        F.count("*").alias("records"),
+        *(F.count_if(reason == name).alias(f"{name}_rejects") for name in REASONS),
+        (F.count(reason) / F.count("*")).alias("rejected_share"),
+    )
+
+
 def missing_by_column(features: DataFrame) -> DataFrame:
     """Each feature and the label: its role in training and how much of it is null."""
     name, nulls = F.col("column_name"), F.col("null_count")

@@ -127,5 +127,6 @@ OPTIONAL_COLUMNS = (
 
 # Daily exports arrive as one unparsed CSV record per row.
 RAW_EXPORT_SCHEMA = _schema(line_no=_LONG, export_date=DateType(), raw_text=_TEXT)
+EXPORTED_TABLES = {"order_csv": "shop_orders", "review_csv": "order_reviews"}
 
-SCHEMAS = {**SOURCE_SCHEMAS, "order_csv": RAW_EXPORT_SCHEMA, "review_csv": RAW_EXPORT_SCHEMA}
+SCHEMAS = SOURCE_SCHEMAS | dict.fromkeys(EXPORTED_TABLES, RAW_EXPORT_SCHEMA)

@@ -26,7 +26,8 @@ def impute_row_by_row(values, new_values, tolerance=1e-3):
         before = filled.copy()
         for column in np.argsort(missing[is_training].sum(axis=0), kind="stable"):
             others, gaps = np.delete(filled, column, axis=1), missing[:, column]
-            predict = evidence_ridge(others[is_training & ~gaps], filled[is_training & ~gaps, column])
+            observed = is_training & ~gaps
+            predict = evidence_ridge(others[observed], filled[observed, column])
             filled[gaps, column] = predict(others[gaps])
         change = np.abs(filled - before)[is_training].sum(axis=1).max()
         if change < tolerance * np.nanmax(np.abs(values)):

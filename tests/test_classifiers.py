@@ -15,7 +15,7 @@ from secondcart.ml.classifiers import (
     NeuralNetwork,
     RandomForest,
 )
-from secondcart.ml.metrics import rank_models, score_metrics, with_label_metrics
+from secondcart.ml.metrics import cumulative_gains, rank_models, score_metrics, with_label_metrics
 from secondcart.ml.preparation import Scorer
 from secondcart.workspace import materialize
 from tests.brute_force import pairwise_auc
@@ -70,8 +70,12 @@ def test_a_planted_signal_is_learned(train, held_out, classifier):
 
 @pytest.mark.parametrize(
     ("penalty", "class_weight", "l1", "l2"),
-    [("none", "none", 0, 0), ("l2", "none", 0, 1), ("l1", "balanced", 1, 0)]
-    + [("elasticnet", "balanced", 0.5, 0.5)],
+    [
+        ("none", "none", 0, 0),
+        ("l2", "none", 0, 1),
+        ("l1", "balanced", 1, 0),
+        ("elasticnet", "balanced", 0.5, 0.5),
+    ],
 )
 def test_logistic_regression_reaches_the_stated_minimum(train, penalty, class_weight, l1, l2):
     vectors, labels = TRAIN
@@ -163,7 +167,8 @@ def test_invalid_settings_are_named(build, settings):
 
 
 def test_metrics_of_a_known_confusion_matrix(spark):
-    counts = table_of(spark, [(406, 7558, 289, 12264), (0, 0, 0, 5)], "tp int, fp int, fn int, tn int")
+    matrices = [(406, 7558, 289, 12264), (0, 0, 0, 5)]
+    counts = table_of(spark, matrices, "tp int, fp int, fn int, tn int")
     found = frame(with_label_metrics(counts)).to_numpy()[:, 4:]
     expected = [[0.617537, 0.050979, 0.584173, 0.093775, 0.601440], [1, 0, 0, 0, 0.5]]
     np.testing.assert_allclose(found, expected, atol=1e-6)
@@ -185,6 +190,13 @@ def test_auc_equals_the_share_of_won_pairs(spark, configure, slice_rows):
     assert math.isnan(found.roc_auc["one label"]) and found.model_rank["one label"] == 3
 
 
+def test_gains_follow_the_ranking(spark):
+    rows = zip(range(7), [1, 0, 1, 0, 0, 0, 1], [0.9, 0.8, 0.8, 0.8, 0.3, 0.2, 0.1])
+    scored = table_of(spark, rows, "id int, label int, score double")
+    expected = [[3, 2, 0.8, 2 / 3, 14 / 9], [2, 0, 0.3, 2 / 3, 14 / 15], [2, 1, 0.1, 1, 1]]
+    np.testing.assert_allclose(frame(cumulative_gains(scored, "id", "label", 3), "band"), expected)
+
+
 def test_equal_models_are_ranked_by_name(spark):
     results = table_of(spark, zip("bca", [0.7, 0.9, 0.7]), "model string, f1 double")
     ranked = rank_models(results, "f1").select(F.concat("model", "model_rank")).collect()

@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
+from secondcart import limits
 from secondcart.features import locations, rollups
+from secondcart.features.history import FirstOrders
 from secondcart.features.table import FeatureSettings, feature_table, recent_buyer_features
 from secondcart.sources.marketplace import SourceError
 from tests.support import executed_plan, rows_of
@@ -63,6 +66,18 @@ def test_recent_buyers_start_at_the_cutoff(small_shop):
     assert rows_of(recent) == [("o10", 0.0, 0.0), ("o11", 1.11, 0.3)]
 
 
+@pytest.mark.parametrize("copies", [14, 15, 500])
+def test_any_number_of_simultaneous_first_orders_stay(small_shop, configure, copies):
+    configure({limits.HOT_KEY_ROWS: 50})
+    orders = small_shop["shop_orders"]
+    copy_number = F.explode(F.sequence(F.lit(1), F.lit(copies)))
+    copied = orders.where("order_id = 'o03'").withColumn("order_id", copy_number)
+    copied = copied.withColumn("order_id", F.col("order_id").cast("string"))
+    firsts = FirstOrders.of(small_shop.replacing(shop_orders=orders.union(copied))).labelled()
+    found = firsts.where("customer_unique_id = 'B'").select("order_id", "days_to_second")
+    assert rows_of(found) == sorted((str(name), 0) for name in ["o03", *range(1, copies + 1)])
+
+
 def test_an_empty_source_is_named(small_shop):
     with pytest.raises(SourceError, match="empty: sellers"):
         feature_table(small_shop.replacing(sellers=small_shop["sellers"].limit(0)))

@@ -109,7 +109,7 @@ def test_mean_of_money_is_exact_before_it_is_shortened(spark):
 
 
 def test_draws_are_uniform_and_independent(spark):
-    columns = [uniform_draw(seed, purpose, "id") for seed, purpose in [(0, "a"), (0, "b"), (1, "a")]]
+    columns = [uniform_draw(0, "a", "id"), uniform_draw(0, "b", "id"), uniform_draw(1, "a", "id")]
     draws = frame(spark.range(20_000).select(*columns)).to_numpy()
     assert 0 <= draws.min() and draws.max() < 1
     assert np.abs(np.sort(draws, axis=0).T - np.linspace(0, 1, len(draws))).max() < 0.02

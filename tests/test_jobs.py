@@ -33,7 +33,8 @@ def features(small_shop):
 
 def test_a_failed_load_leaves_the_earlier_one(spark, small_shop, csv_paths, tmp_path):
     folder = str(tmp_path / "tables")
-    assert_same_rows(load_sources(spark, csv_paths, folder)["shop_orders"], small_shop["shop_orders"])
+    loaded = load_sources(spark, csv_paths, folder)
+    assert_same_rows(loaded["shop_orders"], small_shop["shop_orders"])
     first = VersionedFolder(spark, folder).latest()
 
     header_only = tmp_path / "sellers.csv"

@@ -11,6 +11,7 @@ from secondcart import limits
 from secondcart.operators import distributions, duplicates, joins, profile, quantiles, ranking
 from secondcart.operators.changes import compare_versions
 from secondcart.operators.correlation import correlation_matrix
+from secondcart.operators.salting import HotKeys
 from secondcart.workspace import materialize
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, table_of
 
@@ -82,10 +83,35 @@ def test_quantiles_are_exact_whatever_the_buffer(skewed, configure, buffer):
         np.testing.assert_allclose(found[name], groups[column].quantile(share), atol=1e-12)
 
 
+@pytest.mark.parametrize("limit", [100_000, 500])
+def test_column_quartiles_are_exact_for_short_and_long_tables(skewed, configure, limit):
+    configure({limits.QUANTILE_BUFFER_VALUES: limit, limits.SLICE_ROWS: limit})
+    df = skewed.select(F.lit(None).cast("double").alias("absent"), "id", "tied", "x")
+    found = frame(quantiles.column_quartiles(df, df.columns), "feature")
+    np.testing.assert_allclose(found, frame(df).quantile([0.25, 0.5, 0.75]).T)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salted_lookup_spreads_hot_keys_and_changes_no_row(skewed, configure, how):
+    configure(
+        {
+            limits.HOT_KEY_ROWS: 100,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.enabled": "false",
+        }
+    )
+    table = skewed.groupBy("key").count().where("count > 5")
+    hot_keys = HotKeys.of(skewed, ["key"], unique_column="id")
+    assert set(hot_keys.values["key"]) == {"hot", None}
+    joined = hot_keys.look_up(skewed, table, "key", how)
+    assert_same_rows(joined, skewed.join(table, "key", how).select(joined.columns))
+    assert frame(joined.groupBy(F.spark_partition_id()).count())["count"].max() < 1500
+
+
 def test_estimated_quartiles_keep_their_rank_error(spark):
-    df = spark.range(100_000, numPartitions=7).selectExpr("id * 7919 % 100000 AS x", "int(null) AS y")
+    df = spark.range(0, 100_000, 1, 7).selectExpr("id * 7919 % 100000 AS x", "int(null) AS y")
     found = frame(quantiles.estimated_quartiles(df, ["x", "y"]), "feature")
-    assert found.loc["x"].tolist() == pytest.approx([1e5, 0, 25_000, 50_000, 75_000, 99_999], abs=100)
+    assert found.loc["x"].tolist() == pytest.approx([1e5, 0, 25e3, 50e3, 75e3, 99_999], abs=100)
     assert found.loc["y", "value_count"] == 0 and found.loc["y"][1:].isna().all()
 
 
@@ -105,7 +131,8 @@ def test_lookup_in_an_aggregate_splits_hot_partitions(spark, configure):
 def test_null_is_a_group_but_not_a_lookup_key(spark):
     rows = table_of(spark, [("a",), (None,), ("",)], "key string")
     table = table_of(spark, [("a", 1), (None, 2)], "key string, value int")
-    assert rows_of(joins.attach_to_groups(rows, table, ["key"])) == [(None, 2), ("", None), ("a", 1)]
+    grouped = joins.attach_to_groups(rows, table, ["key"])
+    assert rows_of(grouped) == [(None, 2), ("", None), ("a", 1)]
     assert rows_of(joins.look_up(rows, table, "key")) == [(None, None), ("", None), ("a", 1)]
 
 

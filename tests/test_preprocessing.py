@@ -51,7 +51,7 @@ def test_iterative_imputer_follows_its_definition(spark, configure, gappy, patte
 
 def test_iterative_imputer_handles_degenerate_columns_and_reloads(spark, tmp_path):
     rising = np.arange(20.0)
-    values = np.column_stack([rising, 2 * rising, 2 * rising, np.full(20, 7.0), np.full(20, np.nan)])
+    values = np.column_stack([rising, 2 * rising, 2 * rising, [7.0] * 20, [np.nan] * 20])
     values[3, 0] = values[5, 3] = np.nan
     table, names = numeric_table(spark, values)
     IterativeImputer(inputCols=names).fit(table).save(str(tmp_path / "imputer"))
@@ -104,7 +104,8 @@ def test_training_rows_are_encoded_from_earlier_rows(categories):
 
 
 def test_new_rows_are_encoded_from_stored_statistics(spark, categories, tmp_path, configure):
-    OrderedTargetEncoder(inputCols=["text"], orderCol="id").fit(categories).save(f"{tmp_path}/codes")
+    encoder = OrderedTargetEncoder(inputCols=["text"], orderCol="id")
+    encoder.fit(categories).save(f"{tmp_path}/codes")
     model = OrderedTargetEncoderModel.load(f"{tmp_path}/codes")
     new = table_of(spark, enumerate(["a", "b", "c", "A", None]), "id int, text string")
     assert frame(model.transform(new), "id").text.tolist() == [3.5 / 6, 0.5, 0.5, 0.5, 0.5]
