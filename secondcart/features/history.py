@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from secondcart.features.columns import LABEL, ORDER_ID, PERSON, PURCHASED_AT
 from secondcart.functions.dates import days_before, floor_days
-from secondcart.operators.joins import attach_to_groups, look_up
 from secondcart.operators.ranking import top_per_group, with_row_number
 from secondcart.operators.salting import HotKeys
 from secondcart.sources.marketplace import Marketplace
@@ -28,11 +27,15 @@ HORIZON_DAYS = 183
 _EARLIEST_ORDERS = 16
 
 
+def with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Those of ``orders`` that have one of ``customers``, with that customer's columns."""
+    hot_keys = HotKeys.of(orders, ["customer_id"], unique_column=ORDER_ID)
+    return hot_keys.look_up(orders, customers, "customer_id", "inner")
+
+
 def placed_orders(tables: Marketplace) -> DataFrame:
     """Every order of a known customer, with that customer's columns."""
-    orders = tables["shop_orders"]
-    hot_keys = HotKeys.of(orders, ["customer_id"], unique_column=ORDER_ID)
-    return hot_keys.look_up(orders, tables["shop_customers"], "customer_id", "inner")
+    return with_customers(tables["shop_orders"], tables["shop_customers"])
 
 
 def idle_customers(tables: Marketplace) -> DataFrame:
@@ -80,13 +83,12 @@ def customer_history(tables: Marketplace) -> DataFrame:
 
 def repeat_order_sequence(tables: Marketplace) -> DataFrame:
     """The orders of people with several, numbered by purchase time; undated ones come last."""
-    orders = placed_orders(tables).select(ORDER_ID, PERSON, PURCHASED_AT)
-    counts = orders.groupBy(PERSON).agg(F.count("*").alias("order_count"))
-    repeated = look_up(orders, counts.where(F.col("order_count") > 1), PERSON, "inner")
+    orders = materialize(placed_orders(tables).select(ORDER_ID, PERSON, PURCHASED_AT), "orders")
+    counts = orders.groupBy(PERSON).agg(F.count("*").alias("order_count")).where("order_count > 1")
+    bulk_buyers = HotKeys.of(orders, [PERSON], unique_column=ORDER_ID)
+    repeated = materialize(bulk_buyers.look_up(orders, counts, PERSON, "inner"), "repeat-orders")
     sequence = [F.col(PURCHASED_AT).isNull(), PURCHASED_AT, ORDER_ID]
-    numbered = with_row_number(
-        materialize(repeated, "repeat-orders"), [PERSON], sequence, "order_number"
-    )
+    numbered = with_row_number(repeated, [PERSON], sequence, "order_number")
     return numbered.select(*orders.columns, "order_number", "order_count")
 
 
@@ -110,39 +112,14 @@ class FirstOrders:
     def of(cls, tables: Marketplace, columns: Sequence[str] = ()) -> FirstOrders:
         """Find the first orders, keeping ``columns`` of their own or of their customer's."""
         orders = placed_orders(tables).select(ORDER_ID, PERSON, PURCHASED_AT, *columns)
-        timed = orders.where(F.col(PURCHASED_AT).isNotNull())
-        earliest = top_per_group(timed, [PERSON], [PURCHASED_AT], _EARLIEST_ORDERS, "position")
-
-        def purchase(position: int) -> Column:
-            whole = Window.unboundedPreceding, Window.unboundedFollowing
-            own = Window.partitionBy(PERSON).orderBy(PURCHASED_AT).rowsBetween(*whole)
-            return F.nth_value(PURCHASED_AT, position).over(own)
-
-        times = {
-            "first_purchase": purchase(1),
-            "second_purchase": purchase(2),
-            "last_seen": purchase(_EARLIEST_ORDERS),
-        }
-        first = F.col("first_purchase")
-        found = materialize(
-            earliest.withColumns(times)
-            .where(F.col(PURCHASED_AT) == first)
-            .select(
-                *orders.columns,
-                floor_days("first_purchase", "second_purchase").alias("days_to_second"),
-                first.eqNullSafe(F.col("last_seen")).alias("may_have_more"),
-            ),
-            "first-orders",
-        )
-        newest, any_with_more = found.selectExpr(
-            f"string(max({PURCHASED_AT}))", "any(may_have_more)"
-        ).first()
+        found = materialize(_among_earliest(orders), "first-orders")
+        summary = found.selectExpr(f"string(max({PURCHASED_AT}))", "any(may_have_more)")
+        newest, any_with_more = summary.first()
 
         rows = found.where("NOT may_have_more").drop("may_have_more")
         if any_with_more:
-            instant = [PERSON, PURCHASED_AT]
-            crowded = found.where("may_have_more").select(*instant, "days_to_second").distinct()
-            rows = rows.unionByName(attach_to_groups(orders, crowded, instant, "inner"))
+            tied = _at_same_instant(tables, found.where("may_have_more"))
+            rows = rows.unionByName(materialize(tied.select(rows.columns), "first-orders"))
         rows = rows.withColumn("first_purchase", F.col(PURCHASED_AT))
         return cls(rows, F.lit(newest).cast("timestamp_ntz"))
 
@@ -159,3 +136,33 @@ class FirstOrders:
     def recent(self, horizon_days: int = HORIZON_DAYS) -> DataFrame:
         """Those that are too recent for a label."""
         return self.rows.where(F.col("first_purchase") >= self.cutoff(horizon_days))
+
+
+def _among_earliest(orders: DataFrame) -> DataFrame:
+    """The first orders among each person's earliest few, and whether they ``may_have_more``."""
+    timed = orders.where(F.col(PURCHASED_AT).isNotNull())
+    earliest = top_per_group(timed, [PERSON], [PURCHASED_AT], _EARLIEST_ORDERS, "position")
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    of_person = Window.partitionBy(PERSON).orderBy(PURCHASED_AT).rowsBetween(*whole)
+    positions = {"first": 1, "second": 2, "last": _EARLIEST_ORDERS}
+    times = {name: F.nth_value(PURCHASED_AT, at).over(of_person) for name, at in positions.items()}
+    return (
+        earliest.withColumns(times)
+        .where(F.col(PURCHASED_AT) == F.col("first"))
+        .select(
+            *orders.columns,
+            floor_days("first", "second").alias("days_to_second"),
+            F.col("first").eqNullSafe(F.col("last")).alias("may_have_more"),
+        )
+    )
+
+
+def _at_same_instant(tables: Marketplace, known: DataFrame) -> DataFrame:
+    """All orders that share their person and purchase time with a ``known`` first order."""
+    instants = known.select(PERSON, PURCHASED_AT, "days_to_second").distinct()
+    instants = materialize(instants, "instants")
+    candidates = with_customers(
+        tables["shop_orders"].join(instants, PURCHASED_AT, "semi"),
+        tables["shop_customers"].join(instants, PERSON, "semi"),
+    )
+    return candidates.join(instants, [PERSON, PURCHASED_AT])

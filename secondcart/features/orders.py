@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
+from secondcart.concurrency import run_concurrently
 from secondcart.features import history, locations, rollups
 from secondcart.features.categories import KEPT_CATEGORIES
 from secondcart.features.columns import CATEGORY, ORDER_ID, PURCHASED_AT
@@ -95,11 +96,12 @@ def order_facts(tables: Marketplace, kept_categories: int = KEPT_CATEGORIES) ->
 
 def order_distances(tables: Marketplace) -> DataFrame:
     """Per order of a known customer: where they and the main seller are, and how far apart."""
-    origins = (
-        rollups.items_with(tables, seller_id=tables["sellers"])
-        .groupBy(ORDER_ID)
-        .agg(rollups.from_dearest_item("seller_zip_code_prefix"))
+    orders, items, centroids = run_concurrently(
+        tables.spark,
+        lambda: history.placed_orders(tables),
+        lambda: rollups.items_with(tables, seller_id=tables["sellers"]),
+        lambda: materialize(locations.zip_centroids(tables["geolocation"]), "centroids"),
     )
-    routes = history.placed_orders(tables).join(origins, ORDER_ID, "left")
-    located = locations.with_route(routes, locations.zip_centroids(tables["geolocation"]))
+    origins = items.groupBy(ORDER_ID).agg(rollups.from_dearest_item("seller_zip_code_prefix"))
+    located = locations.with_route(orders.join(origins, ORDER_ID, "left"), centroids)
     return located.select(ORDER_ID, *locations.COORDINATES, "customer_seller_dist")

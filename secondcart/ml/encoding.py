@@ -7,7 +7,7 @@ from pyspark.ml.param.shared import HasLabelCol
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from secondcart.limits import BROADCAST_BYTES
+from secondcart.limits import BROADCAST_BYTES, shuffle_partitions
 from secondcart.ml.stages import ColumnStage, TableStage, setting
 from secondcart.operators.joins import union_all
 from secondcart.operators.ranking import SLICE, slice_order
@@ -137,7 +137,7 @@ class OrderedTargetEncoderModel(CategoryCodes, _TargetEncoding):
         prior, weight = self.getOrDefault(self.fallback), self.getOrDefault(self.priorWeight)
         by_column = ", ".join(f"max(IF(feature = {name!r}, _code, NULL))" for name in columns)
         codes = (
-            cells.repartitionById(slicing.count, SLICE)
+            cells.repartitionById(shuffle_partitions(dataset.sparkSession), SLICE)
             .withColumn("_code", _smoothed_mean(positives, rows, prior, weight))
             .groupBy(SLICE, F.col(order).alias("_row"))
             .agg(F.expr(f"array({by_column}) AS _codes"))

@@ -13,7 +13,7 @@ from secondcart.ml.metrics import score_metrics
 from secondcart.ml.oversampling import Minority
 from secondcart.ml.preparation import SingleLabelError, Stages, TrainingSet
 from secondcart.modelling.inputs import ROLES, packed
-from secondcart.operators.reshape import numeric_cells, small_table
+from secondcart.operators.reshape import numeric_cells, small_table, with_every_feature
 
 
 def feature_roc_auc(features: DataFrame) -> DataFrame:
@@ -21,6 +21,7 @@ def feature_roc_auc(features: DataFrame) -> DataFrame:
     # Distances are compared to the metre, so that equal routes tie whatever their last digits.
     comparable = features.withColumn("customer_seller_dist", F.round("customer_seller_dist", 3))
     cells = numeric_cells(comparable, NUMERIC_FEATURES, keep=[LABEL])
+    cells = with_every_feature(cells, NUMERIC_FEATURES)
     measured = score_metrics(cells, ["feature"], LABEL, score="value")
     return measured.select("feature", "positives", "negatives", "roc_auc")
 

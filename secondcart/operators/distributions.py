@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from secondcart.functions.numbers import MONEY
 from secondcart.operators.quantiles import QUARTILES, column_quartiles
-from secondcart.operators.reshape import numeric_cells, per_feature
+from secondcart.operators.reshape import numeric_cells, with_every_feature
 
 # A value this close to a fence is on it, so that rounding in the fence makes no outlier.
 _FENCE_TOLERANCE = 1e-9
@@ -67,7 +67,8 @@ def box_stats(df: DataFrame, columns: Sequence[str], whisker: float = 1.5) -> Da
 
     one_row_per_column = F.broadcast(column_quartiles(df, columns))
     cells = numeric_cells(df, columns).join(one_row_per_column, "feature")
-    return per_feature(cells, columns).agg(
+    by_column = with_every_feature(cells, columns).groupBy("feature")
+    return by_column.agg(
         F.count(value).alias("value_count"),
         F.min(value).alias("min_value"),
         F.min(within_fences).alias("low_whisker"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, NumericType, StringType
 
-from secondcart.operators.reshape import per_feature, text_cells
+from secondcart.operators.reshape import text_cells, with_every_feature
 
 
 def columns_by_kind(df: DataFrame) -> tuple[list[str], list[str]]:
@@ -56,7 +56,8 @@ def content_profile(df: DataFrame) -> DataFrame:
     rows = F.col("count")
     is_text = F.col("feature").isin(of_type(StringType))
     return (
-        per_feature(values, df.columns)
+        with_every_feature(values, df.columns)
+        .groupBy("feature")
         .agg(
             total(rows).alias("row_count"),
             total(F.when(F.col("value").isNotNull(), rows)).alias("non_null_count"),

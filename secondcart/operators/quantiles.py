@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from secondcart.limits import QUANTILE_BUFFER_VALUES
 from secondcart.operators.joins import attach_to_groups
 from secondcart.operators.ranking import with_earlier_totals
-from secondcart.operators.reshape import numeric_cells, per_feature
+from secondcart.operators.reshape import numeric_cells, with_every_feature
 from secondcart.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -208,7 +208,8 @@ def estimated_quartiles(
 ) -> DataFrame:
     """Each column's exact count and extremes and its estimated quartiles, in one scan."""
     estimates = estimated_quantile("value", list(QUARTILES.values()), rank_error)
-    return per_feature(numeric_cells(df, columns), columns).agg(
+    by_column = with_every_feature(numeric_cells(df, columns), columns).groupBy("feature")
+    return by_column.agg(
         F.count("value").alias("value_count"),
         F.min("value").alias("min_value"),
         *(estimates[position].alias(name) for position, name in enumerate(QUARTILES)),

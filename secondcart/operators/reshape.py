@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,10 +33,7 @@ def text_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     return _cells(df, columns, keep, "STRING")
 
 
-def per_feature(cells: DataFrame, columns: Sequence[str]) -> GroupedData:
-    """Group cells by ``feature``, with a group for each of ``columns`` even if it has no cells.
-
-    Every group gains a row of nulls, which aggregates over a column skip.
-    """
+def with_every_feature(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a null cell for each of ``columns``, so that each has a group even in an empty table."""
     names = small_table(cells.sparkSession, zip(columns), "feature string")
-    return cells.unionByName(names, allowMissingColumns=True).groupBy("feature")
+    return cells.unionByName(names, allowMissingColumns=True)

@@ -125,7 +125,8 @@ def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
 def compare_models_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole training job's ranking of the two main models, after tuning and testing."""
     output = scratch_path(spark, "comparison")
-    return comparison.compare_models(inputs.tables(spark, folder), output, _TUNING).trained
+    ranking = comparison.compare_models(inputs.tables(spark, folder), output, _TUNING).trained
+    return ranking.drop("cv_balanced_accuracy")
 
 
 def evaluate_saved_models(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,51 +5,65 @@ stored table is therefore the only state: each batch is merged with the rows of
 by the same operators that the batch job uses.
 """
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondcart.features.columns import PERSON, PURCHASED_AT
-from secondcart.features.history import HORIZON_DAYS, earliest_purchases, repeats_within
+from secondcart.features.columns import ORDER_ID, PERSON, PURCHASED_AT
+from secondcart.features.history import (
+    HORIZON_DAYS,
+    earliest_purchases,
+    repeats_within,
+    with_customers,
+)
 from secondcart.filesystem import child
 from secondcart.functions.dates import month_of
 from secondcart.operators.joins import union_all
 from secondcart.sources.keyed_table import KeyedTable
-from secondcart.streaming.live_table import LiveTable, keep_current
-
-
-def _purchases(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    matched = orders.join(customers, "customer_id")
-    return matched.select(PERSON, PURCHASED_AT, F.lit(1).alias("orders"))
-
-
-@contextmanager
-def _merged_history(
-    people: KeyedTable, purchases: DataFrame, version: int, horizon_days: int
-) -> Iterator[tuple[DataFrame | None, DataFrame]]:
-    """Merge a batch into ``people``, and yield its people's rows from before and after."""
-    with ExitStack() as cached:
-
-        def cache(df: DataFrame) -> DataFrame:
-            cached.callback(df.unpersist)
-            return df.persist()
+from secondcart.streaming.live_table import LiveTable, cached, keep_current
+
+_ORDER_COLUMNS = (ORDER_ID, "customer_id", PURCHASED_AT)
+
+
+@dataclass(frozen=True)
+class _HistoryMerge:
+    """Merges batches of orders into a stored table of people."""
+
+    customers: DataFrame
+    horizon_days: int
+
+    def __call__(
+        self,
+        people: KeyedTable,
+        orders: DataFrame,
+        version: int,
+        then: Callable[[DataFrame, DataFrame], None] | None = None,
+    ) -> None:
+        """``then`` is given the rows of the batch's people from before and after the merge."""
+        arrived = with_customers(orders, self.customers)
+        with cached(arrived.selectExpr(PERSON, PURCHASED_AT, "1L AS orders")) as purchases:
+            if people.exists(before=version):
+                known = people.read(among=purchases, before=version)
+            else:
+                known = self._history(purchases.limit(0))
+            with cached(known) as before:
+                merged = self._history(purchases.unionByName(_as_purchases(before)))
+                after = people.upsert(merged, version=version)
+                if then is not None:
+                    then(before, after)
+
+    def _history(self, purchases: DataFrame) -> DataFrame:
+        counts = purchases.groupBy(PERSON).agg(F.sum("orders").alias("order_count"))
+        history = counts.join(earliest_purchases(purchases), PERSON, "left")
+        return history.withColumn("repeat_so_far", repeats_within(self.horizon_days))
 
-        purchases, before = cache(purchases), None
-        if people.exists(before=version):
-            before = cache(people.read(among=purchases, before=version))
-            remembered = before.selectExpr(
-                PERSON,
-                "stack(2, first_purchase, order_count, second_purchase, 0L)"
-                f" AS ({PURCHASED_AT}, orders)",
-            )
-            purchases = remembered.unionByName(purchases)
 
-        counts = purchases.groupBy(PERSON).agg(F.sum("orders").alias("order_count"))
-        merged = counts.join(earliest_purchases(purchases), PERSON, "left")
-        flagged = merged.withColumn("repeat_so_far", repeats_within(horizon_days))
-        yield before, people.upsert(flagged, version=version)
+def _as_purchases(history: DataFrame) -> DataFrame:
+    """Each person's two earliest purchases, the first of which stands for all their orders."""
+    both = "stack(2, first_purchase, order_count, second_purchase, 0L)"
+    return history.selectExpr(PERSON, f"{both} AS ({PURCHASED_AT}, orders)")
 
 
 def track_customer_history(
@@ -63,12 +77,8 @@ def track_customer_history(
 
     A late order can become the first or second purchase, and so turn the flag either way.
     """
-
-    def merge(people: KeyedTable, batch: DataFrame, version: int) -> None:
-        with _merged_history(people, batch, version, horizon_days):
-            pass
-
-    return keep_current(_purchases(orders, customers), folder, PERSON, every, merge)
+    merge = _HistoryMerge(customers, horizon_days)
+    return keep_current(orders.select(*_ORDER_COLUMNS), folder, PERSON, every, merge)
 
 
 def track_monthly_cohorts(
@@ -84,21 +94,25 @@ def track_monthly_cohorts(
     belong, so nobody else is counted again.
     """
     people = KeyedTable(orders.sparkSession, child(folder, "people"), PERSON)
-
-    def counted(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.where(F.col("first_purchase").isNotNull()).select(
-            month_of("first_purchase").alias("month_start"),
-            F.lit(sign).alias("new_buyers"),
-            (sign * F.col("repeat_so_far")).alias("repeat_buyers"),
-        )
+    merge_history = _HistoryMerge(customers, horizon_days)
 
     def merge(cohorts: KeyedTable, batch: DataFrame, version: int) -> None:
-        with _merged_history(people, batch, version, horizon_days) as (before, after):
-            moves = [counted(after, 1)]
-            if before is not None:
-                moves += [counted(before, -1), cohorts.read(before=version)]
+        def move_people(before: DataFrame, after: DataFrame) -> None:
+            moves = [_in_their_month(before, -1), _in_their_month(after, 1)]
+            if cohorts.exists(before=version):
+                moves.append(cohorts.read(before=version))
             totals = [F.sum(name).alias(name) for name in ("new_buyers", "repeat_buyers")]
             months = union_all(moves).groupBy("month_start").agg(*totals)
             cohorts.replace(months.where(F.col("new_buyers") > 0), version)
 
-    return keep_current(_purchases(orders, customers), folder, "month_start", every, merge)
+        merge_history(people, batch, version, then=move_people)
+
+    return keep_current(orders.select(*_ORDER_COLUMNS), folder, "month_start", every, merge)
+
+
+def _in_their_month(history: DataFrame, sign: int) -> DataFrame:
+    return history.where(F.col("first_purchase").isNotNull()).select(
+        month_of("first_purchase").alias("month_start"),
+        F.lit(sign).alias("new_buyers"),
+        (sign * F.col("repeat_so_far")).alias("repeat_buyers"),
+    )

@@ -1,6 +1,7 @@
 """Reading arriving files, and running a stream into a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +44,15 @@ class LiveTable:
             query.stop()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Hold rows that a batch reads several times. Whatever an executor loses is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def start_query(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a query that looks for input ``every`` interval, or ends once it has caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
