@@ -88,10 +88,13 @@ def order_facts(tables: Marketplace, kept_categories: int = KEPT_CATEGORIES) ->
 
     The idle customers are appended afterwards, which keeps their null order ids out of the joins.
     """
-    facts = OrderContents.of(tables, kept_categories).added_to(history.placed_orders(tables))
-    return facts.select(*tables["shop_customers"].columns, *_ORDER_FACTS).unionByName(
-        history.idle_customers(tables), allowMissingColumns=True
+    contents, orders = run_concurrently(
+        tables.spark,
+        lambda: OrderContents.of(tables, kept_categories),
+        lambda: history.placed_orders(tables),
     )
+    facts = contents.added_to(orders).select(*tables["shop_customers"].columns, *_ORDER_FACTS)
+    return facts.unionByName(history.idle_customers(tables), allowMissingColumns=True)
 
 
 def order_distances(tables: Marketplace) -> DataFrame:

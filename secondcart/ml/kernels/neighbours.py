@@ -13,7 +13,7 @@ _DISTANCES_AT_ONCE = 1 << 19
 _REFINEMENTS = 8
 _PROBES = 1024
 # The share of true neighbours that an approximate search aims to find.
-_RECALL = 0.96
+_RECALL = 0.97
 # Generous cover for the rounding in a distance that comes out of a matrix product.
 _ROUNDING = 1e-12
 

@@ -194,7 +194,7 @@ class TrainingSet:
     @classmethod
     def prepare(cls, train: DataFrame, roles: Roles, stages: Stages) -> TrainingSet:
         """Fit and apply ``stages`` on a stored table of training rows."""
-        if len(train.select(roles.label).distinct().take(2)) < 2:
+        if not train.agg(F.min(roles.label) < F.max(roles.label)).first()[0]:
             raise SingleLabelError(
                 f"the training rows hold only one label: {roles.label} needs both 0 and 1"
             )

@@ -5,7 +5,8 @@ import numpy as np
 # Shape and rate of the nearly flat gamma priors on both precisions.
 _PRIOR = 1e-6
 _MAX_UPDATES = 300
-_SETTLED_WEIGHT_CHANGE = 1e-3
+# The updates stop once they move the ridge by less than this share of itself.
+_SETTLED = 1e-4
 
 
 def _precision(degrees_of_freedom: float, squares: float) -> float:
@@ -35,9 +36,9 @@ def bayesian_ridge(products: np.ndarray, target: int) -> np.ndarray:
         determined = (spectrum / (spectrum + ridge)).sum()
         residual_squares = total_squares - rotated @ (2 * pull - spectrum * rotated)
         noise_precision = _precision(count - determined, residual_squares)
-        ridge = _precision(determined, rotated @ rotated) / noise_precision
-        previous, rotated = rotated, pull / (spectrum + ridge)
-        if np.abs(axes @ (rotated - previous)).sum() < _SETTLED_WEIGHT_CHANGE:
+        previous, ridge = ridge, _precision(determined, rotated @ rotated) / noise_precision
+        rotated = pull / (spectrum + ridge)
+        if abs(ridge - previous) < _SETTLED * ridge:
             break
 
     weights = np.zeros(len(products))

@@ -1,10 +1,11 @@
 """Train and test subsets and folds with exact label shares."""
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from secondcart.functions.draws import uniform_draw
@@ -52,44 +53,54 @@ def stratified_split(
     if not set(label_rows) <= {0, 1}:
         raise ValueError(f"{label} must be 0 or 1 in every row")
     quotas, folds = held_out_quotas(label_rows, test_share), folds or {}
+    order = _ShuffledOrder(id_column, label, seed, label_rows, quotas)
+    starts = {name: [Fraction(fold, n) for fold in range(n)] for name, n in folds.items()}
+    reached = order.reached(df, {Fraction(0)}.union(*starts.values()))
+    return df.withColumns(
+        {
+            SUBSET: F.when(reached[Fraction(0)] == 1, "train").otherwise("test"),
+            "label_rows": order.by_label(label_rows, "long"),
+            "label_test_rows": order.by_label(quotas, "long"),
+            **{name: F.nullifzero(sum(map(reached.get, starts[name]))) for name in folds},
+        }
+    )
+
+
+@dataclass(frozen=True)
+class _ShuffledOrder:
+    """Each label's rows in a pseudo-random order: first the ``held_out`` ones, then train rows."""
 
-    def start(value: int, progress: Fraction) -> int:
-        """The position, from 1, at which that share of a label's train rows has passed."""
-        return quotas[value] + math.floor(progress * (label_rows[value] - quotas[value])) + 1
-
-    marks = {Fraction(fold, count) for count in (1, *folds.values()) for fold in range(count)}
-    positions = {start(value, progress) for value in label_rows for progress in marks}
-    place = F.struct(uniform_draw(seed, "split", id_column).alias("draw"), id_column)
-    shuffled = [F.col("_place.draw"), F.col("_place")[id_column]]
-    placed = df.select(label, place.alias("_place"))
-    ranked = with_row_number(placed, [label], shuffled, "_position")
-    first_rows = ranked.where(F.col("_position").isin(list(positions))).collect()
-    places = {(value, position): first for value, first, position in first_rows}
-
-    def by_label(choose: Callable[[int], Column | int], data_type: str) -> Column:
-        cases = [F.when(F.col(label) == value, choose(value)) for value in label_rows]
+    id_column: str
+    label: str
+    seed: int
+    rows: Mapping[int, int]
+    held_out: Mapping[int, int]
+
+    def by_label(self, values: Mapping[int, Column | int], data_type: str) -> Column:
+        cases = [F.when(F.col(self.label) == label, value) for label, value in values.items()]
         return F.coalesce(*cases, F.lit(None)).cast(data_type)
 
-    def has_reached(progress: Fraction) -> Column:
-        def for_label(value: int) -> Column:
-            if (first := places.get((value, start(value, progress)))) is None:
-                return F.lit(False)
-            draw, row_id = map(F.lit, first)
-            return place >= F.struct(draw.alias("draw"), row_id.alias(id_column))
+    def _position(self, label: int, share: Fraction) -> int:
+        train = self.rows[label] - self.held_out[label]
+        return self.held_out[label] + math.floor(share * train) + 1
 
-        return by_label(for_label, "int")
+    def reached(self, df: DataFrame, shares: set[Fraction]) -> dict[Fraction, Column]:
+        """For each share: 1 if that share of its label's train rows comes before a row, else 0."""
+        draw = uniform_draw(self.seed, "split", self.id_column)
+        positions = [self._position(label, share) for label in self.rows for share in shares]
+        ordered = df.select(self.label, draw, self.id_column).toDF("label", "draw", "id")
+        numbered = with_row_number(ordered, ["label"], ["draw", "id"], "position")
+        marks = numbered.where(F.col("position").isin(positions)).collect()
 
-    def fold_number(count: int) -> Column:
-        return F.nullifzero(sum(has_reached(Fraction(fold, count)) for fold in range(count)))
+        def is_at_or_after(mark: Row) -> Column:
+            return (draw > mark.draw) | ((draw == mark.draw) & (F.col(self.id_column) >= mark.id))
 
-    return df.withColumns(
-        {
-            SUBSET: F.when(has_reached(Fraction(0)) == 1, "train").otherwise("test"),
-            "label_rows": by_label(label_rows.get, "long"),
-            "label_test_rows": by_label(quotas.get, "long"),
-            **{name: fold_number(count) for name, count in folds.items()},
-        }
-    )
+        def has_reached(share: Fraction) -> Column:
+            own = [mark for mark in marks if mark.position == self._position(mark.label, share)]
+            passed = self.by_label({mark.label: is_at_or_after(mark) for mark in own}, "int")
+            return F.coalesce(passed, F.lit(0))
+
+        return {share: has_reached(share) for share in shares}
 
 
 def train_rows(split: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from secondcart.operators.joins import attach_to_groups
+from secondcart.workspace import materialize
 
 
 def _values(df: DataFrame, id_column: str) -> list[str]:
@@ -34,6 +35,7 @@ def duplicate_rows(df: DataFrame, id_column: str) -> DataFrame:
         .agg(F.count("*").alias("group_size"), F.min(id_column).alias(kept))
         .where(F.col("group_size") > 1)
     )
+    groups = materialize(groups, "duplicate-groups")
     return attach_to_groups(df, groups, _values(df, id_column), "inner").select(
         *df.columns, "group_size", kept, (F.col(id_column) != F.col(kept)).alias("is_surplus")
     )

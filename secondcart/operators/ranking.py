@@ -53,12 +53,17 @@ def slice_order(df: DataFrame, order: Sequence[Column | str]) -> Slicing:
     keys = df.select(key.alias("key"))
     encoded = _boundaries_as_json(keys, rows, count) if count > 1 else "[]"
     boundaries = F.from_json(F.lit(encoded), ArrayType(keys.schema["key"].dataType), _LOSSLESS_JSON)
+    halving_strides = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return passed + F.when(F.get(boundaries, passed + stride - 1) <= key, stride).otherwise(0)
+    def boundaries_passed(own_key: Column) -> Column:
+        def advance(passed: Column, stride: Column) -> Column:
+            is_passed = F.get(boundaries, passed + stride - 1) <= own_key
+            return F.when(is_passed, passed + stride).otherwise(passed)
 
-    halving_strides = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
-    return Slicing(count, F.aggregate(halving_strides, F.lit(0), advance))
+        return F.aggregate(halving_strides, F.lit(0), advance)
+
+    # Going through an array builds the key once per row, and not once per step of the search.
+    return Slicing(count, F.transform(F.array(key), boundaries_passed)[0])
 
 
 def _boundaries_as_json(keys: DataFrame, rows: int, slices: int) -> str:
