@@ -1,12 +1,14 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 _APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Folds and batches run the same stages again and again. With these two, their generated code
@@ -17,22 +19,21 @@ _APPLICATION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
-# Applied only where the cluster or the caller has not chosen a value.
-_SQL_DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streams accept rows however late they come, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on top of the ``spark-submit`` configuration and ``settings``."""
     chosen = {**_APPLICATION_SETTINGS, **(settings or {})}
-    context = SparkContext.getOrCreate(SparkConf().setAppName(name).setAll(list(chosen.items())))
-    configured = context.getConf()
-    unset = {key: value for key, value in _SQL_DEFAULTS.items() if not configured.contains(key)}
-    return SparkSession.builder.config(map=unset).getOrCreate()
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """For the duration of the block, apply those of ``defaults`` that the session has not set."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -8,9 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from secondcart.filesystem import child
+from secondcart.session import with_defaults
 from secondcart.sources.keyed_table import KeyedTable
 from secondcart.sources.schemas import SCHEMAS
 
+# No state ever expires, so it must be able to outgrow the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -80,4 +89,5 @@ def keep_current(
             merge(table, batch, number)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write)
-    return LiveTable(table, (start_query(writer, child(folder, "checkpoint"), every),))
+    with with_defaults(stream.sparkSession, _STATE_ON_DISK):
+        return LiveTable(table, (start_query(writer, child(folder, "checkpoint"), every),))

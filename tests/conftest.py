@@ -1,3 +1,5 @@
+"""The shared session and data sets."""
+
 import os
 from pathlib import Path
 

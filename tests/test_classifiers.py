@@ -1,3 +1,5 @@
+"""The classifiers and their metrics, on rows with a planted signal."""
+
 import math
 
 import numpy as np

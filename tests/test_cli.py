@@ -1,3 +1,5 @@
+"""The command line and its settings file."""
+
 from pathlib import Path
 
 import pandas as pd

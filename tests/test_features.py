@@ -1,3 +1,5 @@
+"""The feature table of the hand-written marketplace, value by value."""
+
 import pytest
 from pyspark.sql import functions as F
 

@@ -1,3 +1,5 @@
+"""Distances, calendar arithmetic, exact money and repeatable draws."""
+
 import math
 from datetime import date, datetime
 from fractions import Fraction

@@ -1,3 +1,5 @@
+"""The batch jobs, including running them again."""
+
 from datetime import datetime
 from pathlib import Path
 

@@ -1,3 +1,5 @@
+"""The models applied to a feature table whose label is planted."""
+
 import pytest
 from pyspark.sql import functions as F
 

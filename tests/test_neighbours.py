@@ -1,3 +1,5 @@
+"""Neighbour search and oversampling, against comparing all pairs."""
+
 from fractions import Fraction
 
 import numpy as np
@@ -78,6 +80,13 @@ def test_approximate_search_finds_nine_in_ten(spark, configure, layout, metric,
     assert (distances <= brute_force(vectors, 200, 5, norm)[1][:, -1:] + 1e-9).mean() >= 0.9
 
 
+def test_a_crowded_cell_is_shared_out_on_both_sides(spark, configure):
+    configure({limits.TILE_ROWS: 64})
+    vectors = np.random.default_rng(1).normal(size=(400, 3))
+    ids, _ = search(as_table(spark, vectors), 150, 5)
+    np.testing.assert_array_equal(ids, brute_force(vectors, 150, 5)[0])
+
+
 def test_few_or_no_points(spark):
     points = as_table(spark, [[0.0], [1.0], [3.0]])
     assert search(points, 3, 5)[0].tolist() == [[1, 2], [0, 2], [1, 0]]

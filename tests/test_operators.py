@@ -1,3 +1,5 @@
+"""The general table operators, against plain windows and pandas."""
+
 import math
 from datetime import datetime, timedelta
 

@@ -1,3 +1,5 @@
+"""Imputers, scaler, encoders and splits, against their definitions."""
+
 import math
 
 import numpy as np

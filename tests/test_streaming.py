@@ -1,3 +1,5 @@
+"""The streams, under late rows, restarts and repeated batches."""
+
 import itertools
 from datetime import date
 
@@ -63,6 +65,15 @@ def test_payments_survive_a_crash_and_late_lines(landing, small_shop):
     assert_same_rows(run(), rollups.payment_rollup(small_shop["order_payments"]))
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, landing):
+    landing.deliver("order_payments", [0])
+    live = orders.track_payments(landing.stream("order_payments"), landing.job)
+    live.wait()
+    (state,) = live.queries[0].lastProgress.stateOperators
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_an_older_export_never_replaces_a_newer_one(spark, landing, small_shop):
     def run():
         return orders.track_order_exports(landing.stream("order_csv"), landing.job).wait()

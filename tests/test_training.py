@@ -1,3 +1,5 @@
+"""Whole models: fitting, saving, cross-validation and search."""
+
 import functools
 from dataclasses import dataclass, field
 

@@ -1,3 +1,5 @@
+"""Intermediate tables, concurrent jobs and size limits."""
+
 from types import SimpleNamespace
 
 import pytest
