@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,12 +22,15 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply ``action`` to each item, ``limit`` at a time, and return the results in order.
 
-    The jobs keep the caller's job group and tags. The earliest item's failure is raised, and items
-    that have not started by then never do.
+    The jobs keep the caller's job group, tags and scratch scope. The earliest item's failure is
+    raised, and items that have not started by then never do.
     """
     pool = ThreadPoolExecutor(max_workers=limit)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all the files in a folder."""
+    system, location = _open(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless one is there."""
     system, location = _open(spark, path)
@@ -42,3 +50,15 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a uniquely named folder inside ``parent`` that goes when the block ends."""
+    path = make_temporary_folder(spark, parent, prefix)
+    system, location = _open(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)

@@ -8,16 +8,20 @@ knows its real size when it chooses a join strategy.
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from secondcart.filesystem import child, make_temporary_folder
+from secondcart.filesystem import child, make_temporary_folder, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _roots: dict[tuple[str, str | None], str] = {}
 _roots_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _fallback_folder(spark: SparkSession) -> str:
@@ -43,13 +47,39 @@ def _root(spark: SparkSession) -> str:
         return _roots[key]
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or _root(spark)
+
+
+def _unused_path(folder: str, purpose: str) -> str:
+    return child(folder, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage that lasts as long as the application."""
-    return child(_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """An unused path on shared storage that lasts as long as the scope, or else the application."""
+    return _unused_path(_current_folder(spark), purpose)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once, and return it as a scan of the stored rows."""
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df, scratch_path(df.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A block whose intermediate tables are removed when it ends.
+
+    It is given a function like :func:`materialize` for the results that must outlast it.
+    """
+    outer = _current_folder(spark)
+    with temporary_folder(spark, outer, "scope") as folder:
+        entered = _scope.set(folder)
+        try:
+            yield lambda df, purpose: _store(df, _unused_path(outer, purpose))
+        finally:
+            _scope.reset(entered)

@@ -4,9 +4,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from secondcart import limits
+from secondcart import filesystem, limits
 from secondcart.concurrency import map_concurrently
-from secondcart.workspace import SHARED_FOLDER_SETTING, materialize, scratch_path
+from secondcart.workspace import SHARED_FOLDER_SETTING, materialize, scratch_path, scratch_scope
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
@@ -14,6 +14,15 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in files)
 
 
+def test_a_scope_removes_its_tables_but_not_its_results(spark):
+    with scratch_scope(spark) as keep:
+        steps = map_concurrently(spark, lambda n: materialize(spark.range(n), "step"), [2, 3])
+        files = [path for step in steps for path in step.inputFiles()]
+        result = keep(steps[0].union(steps[1]), "result")
+    assert files and not any(filesystem.exists(spark, path) for path in files)
+    assert result.count() == 5
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(applicationId="app", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
