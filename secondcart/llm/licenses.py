@@ -30,12 +30,13 @@ _ROUNDING = 1e-9
 
 # Applied in order to lower-cased text: drop copyright statements, spell version numbers one way,
 # reduce punctuation to a space, and drop or unify the words in which equivalent notices differ.
+# The possessive quantifier keeps a long run of such words off the call stack.
 _NORMALISATIONS = (
     (r"(?:copyright (?:\(c\) ?|© ?)?|\(c\) ?|© ?)\d{4}(?:(?!all rights)[^.\n]){0,100}", " "),
     (r"(?:v\.? ?|version )(?=\d)|\.0(?!\d)(?<=\d\.0)", " "),
     (r"[^\p{L}\p{N}\n]+", " "),
     (
-        r" (?:(?:the|an?|terms of|international|unported|generic) )+"
+        r" (?:(?:the|an?|terms of|international|unported|generic) )++"
         r"|(?<![^ \n])(this )(?:article|code|content|file|library|program|project|software|work)\b",
         " $1",
     ),
@@ -97,7 +98,8 @@ def find_licenses(
     postings = index.select("*", F.explode("bigrams").alias("bigram")).drop("bigrams")
 
     longest_run = max((each.text.strip().count("\n\n") + 1 for each in templates), default=1)
-    sized = _with_bigrams(_passages(docs, longest_run)).join(F.broadcast(sizes), "size", "left_semi")
+    passages = _with_bigrams(_passages(docs, longest_run))
+    sized = passages.join(F.broadcast(sizes), "size", "left_semi")
     shared = (
         sized.select("doc_id", "passage", "size", F.explode("bigrams").alias("bigram"))
         .join(F.broadcast(postings), "bigram")

@@ -40,6 +40,7 @@ def test_notices_headers_and_whole_licences_are_named(spark):
         edited.replace("\n", " "): "BSD-3-Clause",
         full_text("BSD-2-Clause").replace("\n\n", "\n"): "BSD-2-Clause",
         f"{prose(5, 100_000)}\nAll rights reserved.": "All-Rights-Reserved",
+        "a the " * 100_000 + "\n" * 100_000: None,
     }
     rows = [*enumerate(texts), *odd_rows()]
     scanned = scan_licenses(with_clashes(documents(spark, rows)))
