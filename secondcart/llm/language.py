@@ -60,10 +60,8 @@ class Profiler:
     def bundle(self, texts: Sequence[str], groups: np.ndarray, count: int) -> np.ndarray:
         """``count`` profiles: for each group number, the sum over the texts that have it."""
         profiles = np.zeros((count, self.dimensions))
-        letters, rows = _letters(texts)
-        for begin in range(0, len(letters), _BLOCK_CHARACTERS):
-            block = slice(begin, begin + _BLOCK_CHARACTERS + self.ngram - 1)
-            self._add_ngrams(profiles, letters[block], groups[rows[block]])
+        for letters, rows in _letter_blocks(texts, overlap=self.ngram - 1):
+            self._add_ngrams(profiles, letters, groups[rows])
         return profiles
 
     def _add_ngrams(self, profiles: np.ndarray, letters: np.ndarray, groups: np.ndarray) -> None:
@@ -95,13 +93,23 @@ def _letter(character: str) -> int:
     return ord(character.lower()[0]) if is_letter else _GAP
 
 
-def _letters(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The letters and gaps of all texts, with a mark between texts, and the text of each."""
-    lengths = np.array([len(text) + 3 for text in texts])
-    letters = symbols_of("".join(f" {text}  " for text in texts), _letter).astype(np.int32)
-    letters[np.cumsum(lengths) - 1] = _NO_LETTER
-    kept = np.append(True, (letters[1:] != _GAP) | (letters[:-1] != _GAP))
-    return letters[kept], np.repeat(np.arange(len(texts), dtype=np.int32), lengths)[kept]
+def _letter_blocks(texts: Sequence[str], overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Overlapping blocks of letters, gaps and marks between texts, with the text of each."""
+    joined = "".join(f" {text}  " for text in texts)
+    ends = np.cumsum([len(text) + 3 for text in texts])
+    letters = rows = np.empty(0, np.int32)
+    for begin in range(0, len(joined), _BLOCK_CHARACTERS):
+        new = symbols_of(joined[begin : begin + _BLOCK_CHARACTERS], _letter).astype(np.int32)
+        own_ends = ends - begin
+        new[own_ends[(own_ends > 0) & (own_ends <= len(new))] - 1] = _NO_LETTER
+        lengths = np.diff(own_ends.clip(0, len(new)), prepend=0)
+        new_rows = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)
+
+        follows_gap = np.append(len(letters) > 0 and letters[-1] == _GAP, new[:-1] == _GAP)
+        kept, carried = (new != _GAP) | ~follows_gap, min(len(letters), overlap + 1)
+        letters = np.append(letters[len(letters) - carried :], new[kept])
+        rows = np.append(rows[len(rows) - carried :], new_rows[kept])
+        yield letters[carried > overlap :], rows[carried > overlap :]
 
 
 def _number_rows(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
