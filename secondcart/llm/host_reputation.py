@@ -9,6 +9,7 @@ posterior rate is too high.
 
 from __future__ import annotations
 
+import itertools
 import string
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -62,8 +63,9 @@ def path_of(url: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class HostReputation:
-    """For each level: a table of ``evidence`` per node, and the ``strengths`` of its priors."""
+    """Pages and bad pages of the whole ``crawl`` and of each node, and the priors' strengths."""
 
+    crawl: tuple[float, float]
     evidence: Mapping[str, DataFrame]
     strengths: Mapping[str, float]
     suffixes: Collection[str]
@@ -76,15 +78,14 @@ class HostReputation:
         labelled = outcomes.where("is_bad IS NOT NULL").groupBy(host_of("url").alias("host"))
         hosts = labelled.agg(F.count("*").alias("pages"), F.count_if("is_bad").alias("bad"))
         nodes = _with_ancestors(hosts, suffixes).withColumn("share", F.lit(1.0))
+        sums = [F.sum(F.col(name) * F.col("share")).alias(name) for name in ("pages", "bad")]
         evidence, strengths = {}, {}
-        for depth, level in enumerate(_LEVELS):
-            sums = (F.sum(F.col(name) * F.col("share")).alias(name) for name in ("pages", "bad"))
+        for depth, (level, parent) in enumerate(itertools.pairwise(_LEVELS)):
             nodes = materialize(nodes.groupBy(*_LEVELS[depth:]).agg(*sums), f"{level}-outcomes")
             evidence[level] = nodes.select(level, "pages", "bad")
-            if level != _LEVELS[-1]:
-                strengths[level] = _prior_strength(nodes, _LEVELS[depth + 1])
-                nodes = nodes.withColumn("share", _share(F.col("pages"), strengths[level]))
-        return cls(evidence, strengths, suffixes)
+            strengths[level] = _prior_strength(nodes, parent)
+            nodes = nodes.withColumn("share", _share(F.col("pages"), strengths[level]))
+        return cls(tuple(nodes.agg(*sums).fillna(0.0).first()), evidence, strengths, suffixes)
 
     def rate(self, hosts: DataFrame, confidence: float = 0.95) -> DataFrame:
         """Each ``host``'s ``labelled_pages``, posterior ``bad_rate`` and ``bad_rate_bound``.
@@ -94,11 +95,10 @@ class HostReputation:
         if not 0.5 <= confidence < 1:
             raise ValueError(f"confidence must be from 0.5 to below 1, not {confidence}")
         rows = _with_ancestors(hosts.select("host"), self.suffixes)
+        rows = rows.withColumns(dict(zip(("crawl_pages", "crawl_bad"), map(F.lit, self.crawl))))
         for level, nodes in self.evidence.items():
             counts = [f"{level}_pages", f"{level}_bad"]
-            known = nodes.toDF(level, *counts)
-            rows = look_up(rows, F.broadcast(known) if level == "crawl" else known, level)
-            rows = rows.fillna(0.0, counts)
+            rows = look_up(rows, nodes.toDF(level, *counts), level).fillna(0.0, counts)
 
         mean, weight = F.col("bad_rate"), F.col("weight")
         rows = rows.withColumns({"bad_rate": F.lit(0.5), "weight": F.lit(2.0)})
@@ -112,16 +112,18 @@ class HostReputation:
                 share = _share(F.col(f"{child}_pages"), self.strengths[child])
                 pages -= share * F.col(f"{child}_pages")
                 bad -= share * F.col(f"{child}_bad")
-            posterior = {"bad_rate": (mean * prior + bad) / (prior + pages), "weight": prior + pages}
+            total = prior + pages
+            posterior = {"bad_rate": (mean * prior + bad) / total, "weight": total}
             rows = rows.withColumns(posterior)
 
         slack = NormalDist().inv_cdf(confidence) ** 2 / (weight + 1)
         margin = F.sqrt(slack * mean * (1 - mean) + slack * slack / 4)
+        bound = (mean + slack / 2 - margin) / (1 + slack)
         return rows.select(
             "host",
             F.col("site_pages").cast("long").alias("labelled_pages"),
             mean,
-            F.greatest((mean + slack / 2 - margin) / (1 + slack), F.lit(0.0)).alias("bad_rate_bound"),
+            F.greatest(bound, F.lit(0.0)).alias("bad_rate_bound"),
         )
 
     def judge(
@@ -131,13 +133,14 @@ class HostReputation:
         max_bad_rate: float = 0.5,
         confidence: float = 0.95,
     ) -> DataFrame:
-        """Each row's ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``, and its host's rates.
+        """Each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and host's rates.
 
         The longest fitting rule decides, and blocking wins a tie. Without one, ``rule`` is null
         and the page is blocked if its host's bound is above ``max_bad_rate``. A null or malformed
         ``url`` has the empty host, which is rated like any other. With no labels, only rules block.
         """
-        located = pages.select("page_id", host_of("url").alias("host"), path_of("url").alias("path"))
+        parts = host_of("url").alias("host"), path_of("url").alias("path")
+        located = pages.select("page_id", *parts)
         hosts = materialize(located.select("host").distinct(), "hosts")
         rated = self.rate(hosts, confidence).join(_rules_by_host(hosts, rules), "host", "left")
         fitting = F.filter("rules", lambda rule: F.startswith(F.col("path"), rule["path"]))
@@ -178,7 +181,7 @@ def _with_ancestors(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
 
 
 def _share(pages: Column, strength: float) -> Column:
-    """What one page of a node is worth as evidence on its parent, given that they all lean alike."""
+    """What one of a node's pages is worth as evidence on its parent, as they all lean alike."""
     return (strength + 1) / (strength + pages)
 
 
