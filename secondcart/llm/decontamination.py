@@ -235,7 +235,8 @@ def _tile(batches: Iterator[pa.RecordBatch], min_match: int) -> Iterator[pa.Reco
     schema = pa.schema({"row": pa.int64(), "item": pa.int64(), "tiles": pa.list_(_TILE)})
     for batch in batches:
         found = []
-        for row, items, *excerpt in zip(*batch.select(["row", "items", "words", "positions"])):
+        columns = batch.select(["row", "items", "words", "positions"]).columns
+        for row, items, *excerpt in zip(*columns):
             words, positions = (each.values.to_numpy() for each in excerpt)
             # A word that no item has keeps tiles from running across what was cut out.
             gaps = np.flatnonzero(np.diff(positions) > 1) + 1

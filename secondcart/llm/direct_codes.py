@@ -161,5 +161,6 @@ class TokenShard:
         ranks, continuing = level.read(start, stop)
         if len(continuing):
             first = level.rank(start)
-            ranks[continuing] |= self._ranks(depth + 1, first, first + len(continuing)) << level.bits
+            higher = self._ranks(depth + 1, first, first + len(continuing))
+            ranks[continuing] |= higher << level.bits
         return ranks

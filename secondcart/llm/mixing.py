@@ -72,8 +72,8 @@ class Mix:
         sizes = materialize(measured, "sizes")
         with scratch_scope(docs.sparkSession) as keep:
             totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-            weighted = materialize(_with_weights(materialize(totals, "sources"), weights), "weights")
-            targets = water_fill(weighted, budget_share, max_epochs)
+            weighted = _with_weights(materialize(totals, "sources"), weights)
+            targets = water_fill(materialize(weighted, "weights"), budget_share, max_epochs)
             return cls(keep(_with_repetitions(targets, sizes), "mix"), sizes, seed)
 
     def allocation(self) -> DataFrame:

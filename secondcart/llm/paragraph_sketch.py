@@ -62,11 +62,8 @@ def compare_versions(
     width = F.lit(_width(cells)).cast("long")
     names = {text: unused_name(df, f"sketch{n}") for n, text in enumerate([original, *versions])}
 
-    def sketch(text: str) -> Column:
-        return _let(
-            paragraph_digests(text),
-            lambda digests: F.struct(digests.alias("digests"), _table(digests, width).alias("table")),
-        )
+    def sketch(digests: Column) -> Column:
+        return F.struct(digests.alias("digests"), _table(digests, width).alias("table"))
 
     def difference(old: Column, new: Column) -> Column:
         def retry(found: Column, factor: Column) -> Column:
@@ -76,11 +73,14 @@ def compare_versions(
         factors = F.lit([_GROWTH**attempt for attempt in range(1, _ATTEMPTS)])
         return F.aggregate(factors, _decode(old["table"], new["table"], width), retry)
 
-    added = {f"{text}_fingerprint": _to_string(F.col(names[text])["table"], cells) for text in names}
+    added = {
+        f"{text}_fingerprint": _to_string(F.col(name)["table"], cells)
+        for text, name in names.items()
+    }
     for text in versions:
         added[f"{text}_difference"] = difference(F.col(names[original]), F.col(names[text]))
-    sketched = df.withColumns({name: sketch(text) for text, name in names.items()})
-    return sketched.withColumns(added).drop(*names.values())
+    sketches = {name: _let(paragraph_digests(text), sketch) for text, name in names.items()}
+    return df.withColumns(sketches).withColumns(added).drop(*names.values())
 
 
 def _width(cells: int) -> int:
@@ -158,11 +158,10 @@ def _decode(old: Column, new: Column, width: Column) -> Column:
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
     def alone_in(table: Column, sign: int) -> Column:
-        pure = F.filter(
-            table,
-            lambda cell: (cell["count"] == sign) & (cell["checksums"] == _checksum(cell["digests"])),
-        )
-        return F.array_distinct(pure["digests"])
+        def is_pure(cell: Column) -> Column:
+            return (cell["count"] == sign) & (cell["checksums"] == _checksum(cell["digests"]))
+
+        return F.array_distinct(F.filter(table, is_pure)["digests"])
 
     def peel(now: Column, _: Column) -> Column:
         def take_out(found: Column) -> Column:

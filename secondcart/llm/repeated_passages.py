@@ -63,7 +63,8 @@ class RepeatedPassages:
         them along. A null text stays null.
         """
         rows = docs.select(F.col("doc_id").cast("long"), "text", row_key().alias("key"))
-        return rows.join(self.spans(docs), "key", "left").drop("key").mapInArrow(cut_spans, _CLEANED)
+        marked = rows.join(self.spans(docs), "key", "left").drop("key")
+        return marked.mapInArrow(cut_spans, _CLEANED)
 
     def spans(self, docs: DataFrame) -> DataFrame:
         """For each affected row ``key``: ranges of shared words, and whether each ``is_copy``."""
@@ -87,7 +88,8 @@ def _repeated_prefixes(texts: DataFrame, sparse: SparseSuffixes) -> DataFrame:
     """For each ``key``: the ``wanted`` prefixes, which are not unique, with their counts."""
     with scratch_scope(texts.sparkSession) as keep:
         sampled = texts.mapInArrow(sparse.prefixes, f"{_KEY}, prefixes array<long>")
-        each = materialize(sampled, "minimisers").select("key", F.explode("prefixes").alias("prefix"))
+        stored = materialize(sampled, "minimisers")
+        each = stored.select("key", F.explode("prefixes").alias("prefix"))
         counts = each.groupBy("prefix").agg(F.count("*").alias("occurrences"))
         repeated = materialize(counts.where("occurrences > 1"), "repeated-prefixes")
         wanted = F.collect_set(F.struct("prefix", "occurrences")).alias("wanted")

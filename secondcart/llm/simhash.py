@@ -8,6 +8,7 @@ Pairing tiles across the whole corpus would still be quadratic. Tiles are theref
 shards, and each fingerprint goes to a few shards chosen so that every close pair meets in one.
 """
 
+import functools
 import itertools
 import math
 from collections.abc import Iterator
@@ -91,8 +92,8 @@ class SimHash:
         # The work lies in the number of comparisons, which the size of the rows understates.
         tasks = shuffle_partitions(fingerprints.sparkSession)
         spread = pairs.repartition(tasks, F.col("left")[0], F.col("right")[0])
-        radius = self.radius
-        return spread.mapInArrow(lambda tiles: _compare_tiles(tiles, radius), "one long, other long")
+        compare = functools.partial(_compare_tiles, radius=self.radius)
+        return spread.mapInArrow(compare, "one long, other long")
 
     def tiles(self, fingerprints: DataFrame) -> DataFrame:
         """Sorted ``members`` for each ``shard``, population count ``ones`` and ``part``."""
@@ -133,7 +134,8 @@ class SimHash:
     def _members(self, docs: DataFrame) -> DataFrame:
         with scratch_scope(docs.sparkSession) as keep:
             fingerprint = self.fingerprint("text").alias("fingerprint")
-            rows = materialize(docs.select("doc_id", row_key().alias("key"), fingerprint), "simhash")
+            keyed = docs.select("doc_id", row_key().alias("key"), fingerprint)
+            rows = materialize(keyed, "simhash")
             distinct = materialize(rows.select("fingerprint").distinct(), "fingerprints")
             roots = connected_components(self.links(distinct)).toDF("fingerprint", "root")
             rooted = look_up(rows, roots, "fingerprint").withColumn(

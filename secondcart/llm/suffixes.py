@@ -48,7 +48,8 @@ class SparseSuffixes:
             listed = np.flatnonzero(listed_at >= 0)
             for some in np.array_split(listed, len(listed) // _WINDOWS_AT_ONCE + 1):
                 chosen, prefixes, first, last = (values[some] for values in minimisers)
-                left, right = chosen[:, None] - 1 - steps, chosen[:, None] + self.prefix_words + steps
+                left = chosen[:, None] - 1 - steps
+                right = chosen[:, None] + self.prefix_words + steps
                 before = short.take(left, mode="clip") * (left >= first[:, None])
                 after = short.take(right, mode="clip") * (right < last[:, None] + self.min_words)
                 bounds = np.arange(len(some) + 1) * self.reach
@@ -87,7 +88,8 @@ class SparseSuffixes:
 
             for settled, is_copy in ((copied, True), (shared & ~copied & met_all, False)):
                 rows = np.flatnonzero(settled.any(axis=1))
-                leads = self.reach - settled[rows, ::-1].argmax(axis=1), settled[rows].argmax(axis=1)
+                longest_lead = self.reach - settled[rows, ::-1].argmax(axis=1)
+                leads = longest_lead, settled[rows].argmax(axis=1)
                 yield self._ranges(batch, rows, leads, is_copy, True, pa.nulls(len(rows), "int64"))
 
             rows, lead = np.nonzero(own & ~copied & ~met_all)
@@ -112,7 +114,7 @@ class SparseSuffixes:
 
     def _extend(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The windows that fit when a prefix is extended each way for as long as flags are true."""
-        to_left, to_right = (np.logical_and.accumulate(x, axis=1).sum(axis=1) for x in (left, right))
+        to_left, to_right = np.logical_and.accumulate([left, right], axis=2).sum(axis=2)
         lead = np.arange(self.reach + 1)
         return (lead <= to_left[:, None]) & (self.reach - lead <= to_right[:, None])
 

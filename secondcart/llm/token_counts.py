@@ -58,9 +58,8 @@ def count_tokens(
         rows = materialize(first_pass, "first-counts")
         huge = rows.where("text IS NOT NULL")
         spliced = _spliced_counts(huge.select("row", "text"), encoder, chunk_chars, overlap_chars)
-        counts = union_all(
-            [rows.where("text IS NULL"), huge.select("row", "doc_id", "n_bytes").join(spliced, "row")]
-        )
+        labelled = huge.select("row", "doc_id", "n_bytes").join(spliced, "row")
+        counts = union_all([rows.where("text IS NULL"), labelled])
         return keep(counts.drop("row", "text"), "token-counts")
 
 

@@ -125,8 +125,8 @@ def _encode(
     for batch in batches:
         for rows in slices_by_size(batch["text"], BATCH_BYTES):
             ids, lengths = encoder.get().encode(batch["text"][rows])
-            ended = np.insert(ids, np.cumsum(lengths), end_id)
-            yield from zip(batch["doc_id"][rows].to_pylist(), np.split(ended, np.cumsum(lengths + 1)))
+            ended = np.split(np.insert(ids, np.cumsum(lengths), end_id), np.cumsum(lengths + 1))
+            yield from zip(batch["doc_id"][rows].to_pylist(), ended)
 
 
 def _pack(
@@ -154,11 +154,12 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             firsts = np.flatnonzero(np.diff(shard.bounds[:-1] // _READ_TOKENS, prepend=-1))
             for first, last in zip(firsts, [*firsts[1:], shard.header.documents]):
                 bounds = shard.bounds[first : last + 1]
+                ids = shard.tokens(bounds[0], bounds[-1])
                 yield pa.record_batch(
                     {
                         "doc_id": pa.array(shard.doc_ids[first:last]),
                         "start": bounds[:-1] + first_token,
                         "n_tokens": np.diff(bounds),
-                        "ids": binary_array(shard.tokens(bounds[0], bounds[-1]), bounds - bounds[0]),
+                        "ids": binary_array(ids, bounds - bounds[0]),
                     }
                 )

@@ -102,7 +102,7 @@ class Encoder:
         starts, stops = np.array(encoding.offsets, np.int64).reshape(-1, 2).T
         tokens = np.flatnonzero(np.diff(encoding.word_ids))[:-1] + 1
         places = starts[tokens]
-        is_mark = np.array([unicodedata.category(text[at])[0] == "M" for at in places.tolist()], bool)
+        is_mark = np.array([unicodedata.category(text[at])[0] == "M" for at in places], bool)
         inner = (places >= self._reach) & (places <= len(text) - self._reach)
         stable = inner & (places >= stops[tokens - 1]) & ~is_mark
         return len(encoding), places[stable], tokens[stable]

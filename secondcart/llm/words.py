@@ -76,7 +76,8 @@ class Words(NamedTuple):
             joins = inside & ~alone
             apart = ~(joins[:-1] & joins[1:])
             starts, stops = np.flatnonzero(apart & inside[1:]), np.flatnonzero(apart & inside[:-1])
-            found.append((KarpRabin(symbols[1:]).of(starts, stops), starts + offset, stops + offset))
+            hashes = KarpRabin(symbols[1:]).of(starts, stops)
+            found.append((hashes, starts + offset, stops + offset))
         hashes, starts, stops = map(np.concatenate, zip(*found))
         text_starts = np.cumsum([0, *(len(text) + 1 for text in texts)])
         rows = np.searchsorted(text_starts, starts, side="right") - 1

@@ -63,7 +63,7 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_layout(spark, configure, row
 
 
 def test_a_budget_beyond_the_caps_is_not_spent(spark):
-    docs = documents(spark, [(n, "a b c", "en", source) for n, source in enumerate(["x", "y", None])])
+    docs = documents(spark, [(1, "a b c", "en", source) for source in ("x", "y", None)])
     found = Mix.plan(docs, {"x": 1, None: 9, "absent": 3}, 10, 3).allocation().collect()
     assert {row.source: (row.target, row.copies) for row in found} == {
         "x": (9, 3),

@@ -23,14 +23,16 @@ from tests.test_at_scale import lose_executors
 
 def write_tables(spark, folder, rows, items):
     with_clashes(documents(spark, rows)).write.parquet(table_path(folder, "documents"))
-    table_of(spark, items, "item_id long, text string").write.parquet(table_path(folder, "benchmark"))
+    benchmark = table_of(spark, items, "item_id long, text string")
+    benchmark.write.parquet(table_path(folder, "benchmark"))
     return str(folder)
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
     item = prose(0, 40)
     clean = [(n, prose(n, 60, "en"), "en", f"source{n % 3}") for n in range(1, 61)]
-    planted = [(70, "qqxz 404 vvjq", None), (71, clean[4][1].upper()), (72, f"{prose(72, 90)} {item}")]
+    leak = f"{prose(72, 90)} {item}"
+    planted = [(70, "qqxz 404 vvjq", None), (71, clean[4][1].upper()), (72, leak)]
     odd = [(*row, None, None) for row in odd_rows()]
     folder = write_tables(spark, tmp_path, [*clean, *planted, *odd], [(1, item)])
 
@@ -44,7 +46,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert max(ids[3][doc_id] for doc_id, *_ in clean) == 2 and ids[4] == ids[3]
 
     output = str(tmp_path / "shards")
-    assert in_order(corpus_pipeline.run(spark, folder, output).collect()) == in_order(docs.collect())
+    at_once = corpus_pipeline.run(spark, folder, output)
+    assert in_order(at_once.collect()) == in_order(docs.collect())
     assert TokenShards.open(spark, output).documents().count() == ids[4].total()
 
 

@@ -34,13 +34,13 @@ def plain_removal(rows, length):
                 removed.update(range(start, start + length))
         cuts = [0, *(word.start() for word in WORD.finditer(text or "")), None]
         parts = enumerate(zip(cuts, cuts[1:]), start=-1)
-        left = text and "".join(text[start:stop] for at, (start, stop) in parts if at not in removed)
+        left = text and "".join(text[a:b] for at, (a, b) in parts if at not in removed)
         yield doc_id, len(cuts) - 2, len(repeated), len(removed), left
 
 
 def test_shared_passages_go_from_all_but_their_first_document(spark):
     passage, short = prose(1, 50, line_words=99), prose(2, 49, line_words=99)
-    rows = [(n, f"{prose(10 + n, 30)} in{n} {passage} out{n} {prose(50 + n, 30)}") for n in range(9)]
+    rows = [(n, f"{prose(10 + n, 30)} in{n} {passage} out{n} {prose(50, 30)}") for n in range(9)]
     rows += [(20 + n, f"in{n} {short} out{n}") for n in range(3)]
     rows += [(30, prose(3, 60) + " " + prose(3, 60)), (31, prose(4, 200)), (32, prose(4, 200))]
     rows += [(40, prose(5, 100_000) + " " + passage), (41, prose(904, 70)), *odd_rows()]

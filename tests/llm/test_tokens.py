@@ -23,9 +23,10 @@ FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
 
 # Made-up fragments around which tokenizers split or normalise in unusual ways.
 FRAGMENTS = (
-    *(" ", "  ", "\n", "\n\n", "\t", ".", ",", ".\n", "...", "'", "'s", "'ll", "s", "l", "the", "A"),
-    *("7", "2024", "é", "e\u0301", "\u0301", "İ", "Σ", "ß", "\u00a0", "\u2003", "\u3000", "\u0085"),
-    *("\x1c", "\x00", "😀", "語", "\u1100\u1161", "<|endoftext|>", "<|startoftext|>", "<|", "|>"),
+    *(" ", "  ", "\n", "\n\n", "\t", ".", ",", ".\n", "...", "'", "'s", "'ll", "s", "l", "the"),
+    *("A", "7", "2024", "é", "é", "́", "İ", "Σ", "ß"),
+    *(" ", " ", "　", "\u0085", "\x1c", "\x00", "😀", "語", "가"),
+    *("<|endoftext|>", "<|startoftext|>", "<|", "|>"),
 )
 
 
