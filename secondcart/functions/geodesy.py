@@ -82,4 +82,6 @@ def with_distance_km(
     solved = df
     for formulas in (points, *_GREAT_CIRCLE, _NEWTON_STEP, *_GREAT_CIRCLE, *_SERIES):
         solved = solved.withColumns({name: F.expr(sql) for name, sql in formulas.items()})
-    return solved.select(*df.columns, F.expr(_DISTANCE_KM).alias(output))
+    # A filter that is pushed beneath these projections repeats each formula wherever the next one
+    # mentions it, and grows beyond what Spark can compile. No filter passes a generator.
+    return solved.select(*df.columns, F.explode(F.array(F.expr(_DISTANCE_KM))).alias(output))

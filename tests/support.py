@@ -1,14 +1,20 @@
 """Helpers that several test modules share."""
 
+import signal
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from secondcart.operators.reshape import small_table
 from secondcart.sources.marketplace import table_path
 from secondcart.sources.schemas import SCHEMAS
+from secondcart.workspace import SHARED_FOLDER_SETTING
 
 table_of = small_table
 
@@ -55,3 +61,25 @@ def executed_plan(df: DataFrame) -> str:
     """The physical plan that ``df`` ends up with, after running it."""
     df.toArrow()
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def scratch_tables(spark: SparkSession) -> set[Path]:
+    """The intermediate tables that exist at this moment."""
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    return {marker.parent for marker in shared.rglob("_SUCCESS")}
+
+
+@contextmanager
+def time_limit(seconds: int) -> Iterator[None]:
+    """Raise a ``TimeoutError`` in a block that takes longer, even while Spark is still planning."""
+
+    def give_up(*_) -> None:
+        raise TimeoutError(f"not done within {seconds} seconds")
+
+    earlier = signal.signal(signal.SIGALRM, give_up)
+    signal.alarm(seconds)
+    try:
+        yield
+    finally:
+        signal.alarm(0)
+        signal.signal(signal.SIGALRM, earlier)

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from secondcart import limits
 from secondcart.features import locations, rollups
 from secondcart.features.history import FirstOrders
+from secondcart.features.orders import order_distances
 from secondcart.features.table import FeatureSettings, feature_table, recent_buyer_features
+from secondcart.reports.quality import incomplete_rows
 from secondcart.sources.marketplace import SourceError
-from tests.support import executed_plan, rows_of
+from tests.support import executed_plan, rows_of, time_limit
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +58,21 @@ def test_days_and_distances(features):
     assert distances == [pytest.approx(361.136627), 0.0, None]
 
 
+@pytest.mark.parametrize("build", [order_distances, recent_buyer_features, feature_table])
+def test_a_plan_can_be_filtered_on_its_distance(small_shop, build):
+    rows = build(small_shop)
+    expected = {row.order_id for row in rows.collect() if (row.customer_seller_dist or 0) > 100}
+    with time_limit(30):
+        far = rows.where("customer_seller_dist > 100").collect()
+    assert {row.order_id for row in far} == expected
+
+
+def test_incomplete_rows_need_no_stored_table(small_shop):
+    rows = feature_table(small_shop)
+    with time_limit(30):
+        assert len(incomplete_rows(rows).collect()) == 5
+
+
 def test_settings_change_label_categories_and_locations(small_shop):
     settings = FeatureSettings(184, kept_categories=1, latitudes=locations.COUNTRY_LATITUDES)
     row = feature_table(small_shop, settings).where("order_id = 'o03'").first()
