@@ -159,10 +159,9 @@ def _among_earliest(orders: DataFrame) -> DataFrame:
 
 def _at_same_instant(tables: Marketplace, known: DataFrame) -> DataFrame:
     """All orders that share their person and purchase time with a ``known`` first order."""
-    instants = known.select(PERSON, PURCHASED_AT, "days_to_second").distinct()
-    instants = materialize(instants, "instants")
-    candidates = with_customers(
-        tables["shop_orders"].join(instants, PURCHASED_AT, "semi"),
-        tables["shop_customers"].join(instants, PERSON, "semi"),
-    )
-    return candidates.join(instants, [PERSON, PURCHASED_AT])
+    instants = known.select(PERSON, F.col(PURCHASED_AT).alias("instant"), "days_to_second")
+    customers = tables["shop_customers"]
+    bulk_buyers = HotKeys.of(customers, [PERSON], unique_column="customer_id")
+    theirs = bulk_buyers.look_up(customers, instants.distinct(), PERSON, "inner")
+    orders = with_customers(tables["shop_orders"], materialize(theirs, "tied-customers"))
+    return orders.where(F.col(PURCHASED_AT) == F.col("instant"))

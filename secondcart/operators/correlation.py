@@ -1,16 +1,26 @@
 """Pearson correlation over the rows that are complete for each pair of columns."""
 
 import itertools
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from secondcart.operators.reshape import small_table
 
+# The sums below travel with each task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Strong, moderate and weak: the grade of a coefficient whose size is above each bound.
 _GRADES = {"S": 0.75, "M": 0.5, "W": 0.25}
 
+_SIDE_MOMENTS = ("mean", "squares", "low", "high")
+_MOMENTS = ("rows", "products", *(f"{name}_{side}" for name in _SIDE_MOMENTS for side in "ab"))
+
 
 def correlation_strength(correlation: Column) -> Column:
     """``S``, ``M`` or ``W``, or the empty string for a negligible or null coefficient."""
@@ -23,38 +33,78 @@ def correlation_strength(correlation: Column) -> Column:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns: ``pair_count``, ``correlation`` and ``strength``.
 
-    The coefficient is null if either column is constant over the pair's rows. One scan feeds a
-    running aggregate for each entry of the upper triangle, so only those entries are shuffled.
+    The coefficient is null if either column is constant over the pair's rows. Each task sums up
+    its rows by pattern of nulls, with one matrix product each, and sends on one row per pair.
     """
-    width = len(columns)
-    upper_triangle = itertools.combinations_with_replacement(range(width), 2)
-    entries = ", ".join(str(row * width + column) for row, column in upper_triangle)
-    values = ", ".join(f"nanvl(CAST(`{name}` AS DOUBLE), NULL)" for name in columns)
+    values = df.select(*(F.col(f"`{name}`").cast("double") for name in columns))
+    schema = ", ".join(["pair long", *(f"{name} double" for name in _MOMENTS)])
+    rows, of_pair = F.col("rows"), Window.partitionBy("pair")
+
+    def shift(side: str) -> Column:
+        mean = F.col(f"mean_{side}")
+        return mean - F.sum(rows * mean).over(of_pair) / F.sum(rows).over(of_pair)
 
-    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    def pooled(own: str, one: str, other: str) -> Column:
+        return F.sum(F.col(own) + rows * F.col(one) * F.col(other))
+
+    spread = F.sqrt(pooled("squares_a", "a", "a")) * F.sqrt(pooled("squares_b", "b", "b"))
+    pearson = F.try_divide(pooled("products", "a", "b"), spread)
     within_one = F.greatest(F.least(pearson, F.lit(1.0)), F.lit(-1.0))
+    varies = (F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))
     measured = (
-        df.selectExpr(f"array({values}) AS cells")
-        .selectExpr("cells", f"explode(array({entries})) AS entry")
-        .selectExpr("entry", f"cells[int(entry div {width})] AS x", f"cells[entry % {width}] AS y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("entry")
-        .agg(F.count("*").alias("pair_count"), F.when(varies, within_one).alias("correlation"))
+        values.mapInArrow(_moments_by_pair, schema)
+        .withColumns({side: shift(side) for side in "ab"})
+        .groupBy("pair")
+        .agg(F.sum(rows).alias("pair_count"), F.when(varies, within_one).alias("correlation"))
     )
 
-    layout = small_table(
-        df.sparkSession,
-        (
-            (a, b, min(row, column) * width + max(row, column))
-            for (row, a), (column, b) in itertools.product(enumerate(columns), repeat=2)
-        ),
-        "column_a string, column_b string, entry int",
+    pairs = (
+        (a, b, min(row, column) * len(columns) + max(row, column))
+        for (row, a), (column, b) in itertools.product(enumerate(columns), repeat=2)
     )
-    return layout.join(measured, "entry", "left").select(
+    layout = small_table(df.sparkSession, pairs, "column_a string, column_b string, pair long")
+    return layout.join(measured, "pair", "left").select(
         "column_a",
         "column_b",
-        F.coalesce("pair_count", F.lit(0)).alias("pair_count"),
+        F.coalesce("pair_count", F.lit(0)).cast("long").alias("pair_count"),
         "correlation",
         correlation_strength(F.col("correlation")).alias("strength"),
     )
+
+
+class _PairMoments:
+    """Entry ``[a, b]`` of each matrix describes column a over the rows that also have column b."""
+
+    def __init__(self, width: int):
+        self.rows, self.products, self.mean, self.squares = np.zeros((4, width, width))
+        self.low, self.high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
+
+    def add(self, values: np.ndarray, present: np.ndarray) -> None:
+        """Take in rows that have exactly the ``present`` columns (Chan, Golub and LeVeque 1979)."""
+        pairs, values = np.ix_(present, present), values[:, present]
+        mean, earlier = values.mean(axis=0), self.rows[pairs]
+        products, shift = (values - mean).T @ (values - mean), mean[:, None] - self.mean[pairs]
+        share = len(values) / (earlier + len(values))
+        self.rows[pairs] += len(values)
+        self.mean[pairs] += share * shift
+        self.products[pairs] += products + earlier * share * shift * shift.T
+        self.squares[pairs] += products.diagonal()[:, None] + earlier * share * shift**2
+        self.low[pairs] = np.minimum(self.low[pairs], values.min(axis=0)[:, None])
+        self.high[pairs] = np.maximum(self.high[pairs], values.max(axis=0)[:, None])
+
+
+def _moments_by_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    moments = None
+    for batch in batches:
+        moments = moments or _PairMoments(batch.num_columns)
+        values = batch.to_tensor(null_to_nan=True).to_numpy()
+        values = values[np.lexsort(np.packbits(np.isnan(values), axis=1).T)]
+        changes = np.flatnonzero(np.diff(np.isnan(values), axis=0).any(axis=1)) + 1
+        for alike in np.split(values, changes):
+            moments.add(alike, ~np.isnan(alike[0]))
+    if moments:
+        sides = (getattr(moments, name) for name in _SIDE_MOMENTS)
+        matrices = [moments.rows, moments.products, *(m for side in sides for m in (side, side.T))]
+        seen = np.flatnonzero(np.triu(moments.rows))
+        columns = [seen, *(each.ravel()[seen] for each in matrices)]
+        yield pa.record_batch(columns, ["pair", *_MOMENTS])

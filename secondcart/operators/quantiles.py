@@ -1,15 +1,14 @@
 """Exact and estimated quantiles for groups of any size.
 
-A group that is measured to be small is sorted in one task. A large one is never gathered: a
-histogram shows which narrow range of values holds the wanted rank, and is repeated inside that
-range until few enough values are left to sort. A sample says where to lay the first histogram. It
-decides only how soon that happens, usually at once, and never the result.
+Groups that are all measured to be small are each sorted in one task. A large one is never gathered.
+A sketch with a guaranteed rank error brackets each wanted rank, the values inside the bracket are
+counted one by one and those outside in bulk, and the rank is read off the running totals.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from secondcart.limits import QUANTILE_BUFFER_VALUES
@@ -21,10 +20,12 @@ from secondcart.workspace import materialize
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 _NEIGHBOURS = ("floor", "ceil")
-_BINS = 1024
-_SAMPLED_VALUES = 2500
-# Four standard errors of a quantile's share in such a sample.
-_SAMPLE_MARGIN = 2 / math.sqrt(_SAMPLED_VALUES)
+
+# A bracket reaches five times the sketch's error to either side. With this many values or more,
+# that leaves room for both neighbours of a rank.
+_SKETCH_ERROR = 0.001
+_BRACKET_REACH = 0.005
+_BRACKETED_FROM = 1_000
 
 # By output name: the double column, and the share of its values that lie below the quantile.
 Quantiles = Mapping[str, tuple[str, float]]
@@ -35,20 +36,52 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group of a stored table, with linearly interpolated quantiles of finite values.
 
-    Nulls are skipped. ``also`` lists further aggregates to return.
+    Nulls are skipped. ``also`` lists further aggregates to return. The table is scanned once for
+    its keys, and then once if all groups are small and twice otherwise.
     """
     limit = QUANTILE_BUFFER_VALUES.of(df.sparkSession)
-    large = df.groupBy(*keys).agg(*also, F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-    if large.isEmpty():
+    if df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).isEmpty():
         return _of_small_groups(df, keys, quantiles, also)
 
-    large = materialize(large, "large-groups")
-    rows_per_group = large.select(*keys, "_rows")
-    found = _of_large_groups(df, keys, quantiles, rows_per_group, limit)
-    others = attach_to_groups(df, rows_per_group, keys, "anti")
-    return _of_small_groups(others, keys, quantiles, also).unionByName(
-        attach_to_groups(large, found, keys).drop("_rows")
+    brackets = F.array(*(_bracket(*wanted) for wanted in quantiles.values())).alias("_brackets")
+    groups = materialize(df.groupBy(*keys).agg(*also, brackets), "brackets")
+    values = F.posexplode(F.array(*(column for column, _ in quantiles.values())))
+    bracket, value = F.get("_brackets", F.col("_quantile")), F.col("_value")
+    counts = (
+        attach_to_groups(df, groups.select(*keys, "_brackets"), keys, "inner")
+        .select(*keys, "_brackets", values.alias("_quantile", "_value"))
+        .where(value.isNotNull())
+        .withColumn("_value", F.least(F.greatest(value, bracket["low"]), bracket["high"]))
+        .groupBy(*keys, "_quantile", bracket["position"].alias("_position"), "_value")
+        .agg(F.count("*").alias("_rows"))
+    )
+    ranked = with_earlier_totals(
+        materialize(counts, "value-counts"),
+        [*keys, "_quantile"],
+        ["_value"],
+        {"_before": F.col("_rows")},
     )
+    by_name = (
+        _counted_value_at(f"IF(_quantile = {at}, _position, NULL)").alias(name)
+        for at, name in enumerate(quantiles)
+    )
+    return attach_to_groups(groups.drop("_brackets"), ranked.groupBy(*keys).agg(*by_name), keys)
+
+
+def _bracket(column: str, share: float) -> Column:
+    """Aggregate: a quantile's ``position``, and a ``low`` and ``high`` value that enclose it."""
+    shares = [max(share - _BRACKET_REACH, 0.0), min(share + _BRACKET_REACH, 1.0)]
+    edges = F.when(
+        F.count(column) >= _BRACKETED_FROM, estimated_quantile(column, shares, _SKETCH_ERROR)
+    ).otherwise(F.lit([-math.inf, math.inf]))
+    position = share * (F.count(column) - 1)
+    return F.struct(position.alias("position"), edges[0].alias("low"), edges[1].alias("high"))
+
+
+def _counted_value_at(position: str) -> Column:
+    """Aggregate: the value at a fractional position, given the rows ``_before`` each ``_value``."""
+    lower, upper = (f"max(IF(_before <= {to}({position}), _value, NULL))" for to in _NEIGHBOURS)
+    return F.expr(_between(lower, upper, f"max({position}) % 1"))
 
 
 def _value_at(ordered: str, position: str) -> str:
@@ -74,127 +107,29 @@ def _of_small_groups(
     return df.groupBy(*keys).agg(*also, *in_order).withColumns(picked).drop(*lists.values())
 
 
-def _of_large_groups(
-    df: DataFrame, keys: Sequence[str], quantiles: Quantiles, rows_per_group: DataFrame, limit: int
-) -> DataFrame:
-    """Each quantile of each group is a target, whose bracket of values narrows pass by pass."""
-    target = [*keys, "_quantile"]
-    entries = ", ".join(f"{at}, `{column}`" for at, (column, _) in enumerate(quantiles.values()))
-    values = attach_to_groups(df, rows_per_group, keys, "semi").selectExpr(
-        *keys, f"stack({len(quantiles)}, {entries}) AS (_quantile, _value)"
-    )
-
-    def values_within(brackets: DataFrame) -> DataFrame:
-        bracketed = attach_to_groups(values, brackets, target, "inner")
-        return bracketed.where("_value BETWEEN low AND high")
-
-    brackets = _first_brackets(attach_to_groups(df, rows_per_group, keys, "inner"), keys, quantiles)
-    too_wide = F.col("candidates") > limit
-    while not brackets.where(too_wide).isEmpty():
-        narrowed = _narrowed(values_within(brackets.where(too_wide)), target)
-        brackets = materialize(brackets.where(~too_wide).unionByName(narrowed), "brackets")
-
-    candidates = (
-        values_within(brackets.where("candidates > 0"))
-        .groupBy(*target)
-        .agg(F.sort_array(F.collect_list("_value")).alias("ordered"))
-    )
-    from_edges = _between("low", "high", "position % 1")
-    result = F.expr(f"IF(candidates > 0, {_value_at('ordered', 'position')}, {from_edges})")
-    by_name = [
-        F.max(F.when(F.col("_quantile") == at, result)).alias(name)
-        for at, name in enumerate(quantiles)
-    ]
-    return attach_to_groups(brackets, candidates, target).groupBy(*keys).agg(*by_name)
-
-
-def _first_brackets(rows: DataFrame, keys: Sequence[str], quantiles: Quantiles) -> DataFrame:
-    """Brackets of all values, with a sampled guess at where to bin: ``start`` to ``end``."""
-
-    def guess(at: int, column: str, share: float) -> Column:
-        shares = [max(share - _SAMPLE_MARGIN, 0.0), min(share + _SAMPLE_MARGIN, 1.0)]
-        edges = F.percentile(column, shares)
-        fields = {"_quantile": F.lit(at), "share": F.lit(share), "start": edges[0], "end": edges[1]}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    guesses = F.array(*(guess(at, *wanted) for at, wanted in enumerate(quantiles.values())))
-    unbounded = {
-        "low": F.lit(-math.inf),
-        "high": F.lit(math.inf),
-        "position": F.lit(None).cast("double"),
-    }
-    return materialize(
-        rows.where(F.rand(seed=0) * F.col("_rows") < _SAMPLED_VALUES)
-        .groupBy(*keys)
-        .agg(F.max("_rows").alias("candidates"), guesses.alias("guesses"))
-        .select(*keys, "candidates", F.inline("guesses"))
-        .withColumns(unbounded),
-        "brackets",
-    )
-
-
-def _narrowed(values: DataFrame, target: Sequence[str]) -> DataFrame:
-    """Each target's next bracket, with the ``position`` of its quantile among the values in it.
-
-    No ``candidates`` are left to sort if the bracket holds one repeated value, or if the position
-    falls between the last value of one bin and the first of the next.
-    """
-    bin_number = F.expr(
-        f"coalesce(width_bucket(_value, start, end, {_BINS}), bigint(sign(_value - start)))"
-    )
-    bins = values.groupBy(*target, bin_number.alias("bin")).agg(
-        F.count("*").alias("rows"),
-        F.min("_value").alias("smallest"),
-        F.max("_value").alias("largest"),
-        F.max("share").alias("share"),
-        F.max("position").alias("position"),
-    )
-    all_bins = Window.partitionBy(*target)
-    first_position = F.col("share") * (F.sum("rows").over(all_bins) - 1)
-    placed = bins.withColumns(
-        {
-            "position": F.coalesce("position", first_position),
-            "before": F.sum("rows").over(all_bins.orderBy("bin")) - F.col("rows"),
-        }
-    )
-    return (
-        placed.where("before <= ceil(position) AND floor(position) < before + rows")
-        .groupBy(*target, "share")
-        .agg(
-            F.expr("IF(count(*) = 1, min(smallest), min(largest)) AS low"),
-            F.expr("IF(count(*) = 1, max(largest), max(smallest)) AS high"),
-            F.expr("IF(count(*) = 1 AND any(smallest < largest), sum(rows), 0) AS candidates"),
-            F.expr("max(position - before) AS position"),
-        )
-        .withColumns({"start": F.col("low"), "end": F.col("high")})
-    )
-
-
-def column_quartiles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact ``q1``, ``median`` and ``q3`` of each column of a stored table.
+def column_quartiles(df: DataFrame, columns: Sequence[str], rows: int | None = None) -> DataFrame:
+    """Exact ``q1``, ``median`` and ``q3`` of each column of a stored table of ``rows`` rows.
 
     Feature columns repeat their values a lot. A long table is therefore scanned only once, to
     count each value, and the quartiles are read off the running totals of those counts.
     """
     cells = numeric_cells(df, columns)
-    if df.count() <= QUANTILE_BUFFER_VALUES.of(df.sparkSession):
+    if (df.count() if rows is None else rows) <= QUANTILE_BUFFER_VALUES.of(df.sparkSession):
         wanted = {name: ("value", share) for name, share in QUARTILES.items()}
         return _of_small_groups(cells, ["feature"], wanted, also=())
 
-    counts = cells.groupBy("feature", "value").agg(F.count("value").alias("rows"))
-    counts = materialize(counts, "value-counts")
+    counts = cells.groupBy("feature", F.col("value").alias("_value"))
+    counts = materialize(counts.agg(F.count("value").alias("rows")), "value-counts")
     one_total_per_column = counts.groupBy("feature").agg(F.sum("rows").alias("total"))
-
-    def quantile(share: float) -> Column:
-        position = f"{share!r}D * (total - 1)"
-        lower, upper = (f"max(IF(before <= {to}({position}), value, NULL))" for to in _NEIGHBOURS)
-        return F.expr(_between(lower, upper, f"max({position}) % 1"))
-
+    by_name = (
+        _counted_value_at(f"{share!r}D * (total - 1)").alias(name)
+        for name, share in QUARTILES.items()
+    )
     return (
-        with_earlier_totals(counts, ["feature"], ["value"], {"before": F.col("rows")})
+        with_earlier_totals(counts, ["feature"], ["_value"], {"_before": F.col("rows")})
         .join(F.broadcast(one_total_per_column), "feature")
         .groupBy("feature")
-        .agg(*(quantile(share).alias(name) for name, share in QUARTILES.items()))
+        .agg(*by_name)
     )
 
 

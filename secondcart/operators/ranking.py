@@ -38,16 +38,20 @@ class Slicing:
 
 
 def slice_order(
-    df: DataFrame, order: Sequence[Column | str], slice_rows: int | None = None
+    df: DataFrame,
+    order: Sequence[Column | str],
+    slice_rows: int | None = None,
+    rows: int | None = None,
 ) -> Slicing:
     """Cut the ascending ``order`` of ``df`` into ranges with about equally many rows.
 
     The boundaries come from a sample of bounded size. They affect only the balance of the work,
     never a result, and are fixed in the plan so that a retried task sees the same ones.
     ``slice_rows`` overrides the session's limit, for rows that are unusually wide or costly.
+    ``rows`` is the size of the table, if that is known.
     """
     spark = df.sparkSession
-    rows = df.count()
+    rows = df.count() if rows is None else rows
     wanted = math.ceil(rows / (slice_rows or SLICE_ROWS.of(spark)))
     count = max(1, min(wanted, shuffle_partitions(spark) * _SLICES_PER_PARTITION, _MAX_SLICES))
 

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -85,6 +86,23 @@ def test_quantiles_are_exact_whatever_the_buffer(skewed, configure, buffer):
         np.testing.assert_allclose(found[name], groups[column].quantile(share), atol=1e-12)
 
 
+def test_medians_of_large_groups_take_three_scans(spark, configure):
+    configure({limits.QUANTILE_BUFFER_VALUES: 1_000})
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    values = np.random.default_rng(0).standard_cauchy(60_001)
+    table = spark.createDataFrame(pa.table({"key": np.arange(60_001) % 3 > 0, "x": values}))
+    source = table.repartition(7).mapInArrow(counted, table.schema)
+    found = quantiles.exact_quantiles(source, ["key"], {"median": ("x", 0.5)}).collect()
+    assert dict(found) == pytest.approx(frame(table).groupby("key").x.median().to_dict(), abs=1e-15)
+    assert rows_read.value == 3 * len(values)
+
+
 @pytest.mark.parametrize("limit", [100_000, 500])
 def test_column_quartiles_are_exact_for_short_and_long_tables(skewed, configure, limit):
     configure({limits.QUANTILE_BUFFER_VALUES: limit, limits.SLICE_ROWS: limit})
@@ -170,6 +188,15 @@ def test_correlation_uses_pairwise_complete_rows(spark):
     assert found.loc["constant", "constant"].strength == ""
 
 
+def test_correlation_stays_exact_far_from_zero_and_beside_outliers(spark):
+    x, noise = np.random.default_rng(0).normal(size=(2, 300))
+    rows = [*zip(1e6 + x, x + noise), (1e15, None), (None, -1e15)]
+    df = table_of(spark, rows, "a double, b double").repartition(4)
+    found = frame(correlation_matrix(df, df.columns), ["column_a", "column_b"]).correlation
+    assert found["a", "b"] == found["b", "a"]
+    assert found["a", "b"] == pytest.approx(np.corrcoef(x, x + noise)[0, 1], abs=1e-9)
+
+
 def test_equal_rows_merge_with_nulls_and_signed_zeros(spark):
     rows = [("b", None, 0.0), ("a", None, -0.0), ("c", "x", 0.0), ("d", "x ", 0.0)]
     df = table_of(spark, rows, "id string, text string, number double")
