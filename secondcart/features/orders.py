@@ -54,15 +54,6 @@ class OrderContents:
         payments = rollups.payment_rollup(tables["order_payments"])
         return cls((reviews, payments, rollups.item_rollup(tables, kept_categories)))
 
-    def stored_for(self, orders: DataFrame) -> OrderContents:
-        """The roll-ups of ``orders`` as one table, computed once for repeated use."""
-        return OrderContents((materialize(self.added_to(orders.select(ORDER_ID)), "roll-ups"),))
-
-    def only(self, orders: DataFrame) -> OrderContents:
-        """The roll-ups of a few ``orders``, so that adding them shuffles none of the others."""
-        wanted = orders.select(ORDER_ID)
-        return OrderContents(tuple(part.join(wanted, ORDER_ID, "semi") for part in self.parts))
-
     def added_to(self, orders: DataFrame) -> DataFrame:
         """``orders`` with the roll-ups' columns, which are null where an order has no lines.
 

@@ -6,7 +6,6 @@ by the same operators that the batch job uses.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +21,18 @@ from secondcart.filesystem import child
 from secondcart.functions.dates import month_of
 from secondcart.operators.joins import union_all
 from secondcart.sources.keyed_table import KeyedTable
-from secondcart.streaming.live_table import LiveTable, cached, keep_current
+from secondcart.streaming.live_table import LiveTable, cached, keep_current, lookup_table
+from secondcart.workspace import materialize
 
 _ORDER_COLUMNS = (ORDER_ID, "customer_id", PURCHASED_AT)
 
 
-@dataclass(frozen=True)
 class _HistoryMerge:
     """Merges batches of orders into a stored table of people."""
 
-    customers: DataFrame
-    horizon_days: int
+    def __init__(self, customers: DataFrame, horizon_days: int):
+        self.customers = lookup_table(customers.select("customer_id", PERSON), "customer_id")
+        self.horizon_days = horizon_days
 
     def __call__(
         self,
@@ -42,17 +42,19 @@ class _HistoryMerge:
         then: Callable[[DataFrame, DataFrame], None] | None = None,
     ) -> None:
         """``then`` is given the rows of the batch's people from before and after the merge."""
-        arrived = with_customers(orders, self.customers)
-        with cached(arrived.selectExpr(PERSON, PURCHASED_AT, "1L AS orders")) as purchases:
-            if people.exists(before=version):
-                known = people.read(among=purchases, before=version)
-            else:
-                known = self._history(purchases.limit(0))
-            with cached(known) as before:
-                merged = self._history(purchases.unionByName(_as_purchases(before)))
-                after = people.upsert(merged, version=version)
-                if then is not None:
-                    then(before, after)
+        with cached(orders):
+            arrived = with_customers(orders, self.customers.read(among=orders))
+            counted = arrived.selectExpr(PERSON, PURCHASED_AT, "1L AS orders")
+            purchases = materialize(counted, "purchases")
+        if people.exists(before=version):
+            known = people.read(among=purchases, before=version)
+        else:
+            known = self._history(purchases.limit(0))
+        with cached(known) as before:
+            merged = self._history(purchases.unionByName(_as_purchases(before)))
+            after = people.upsert(merged, version=version)
+            if then is not None:
+                then(before, after)
 
     def _history(self, purchases: DataFrame) -> DataFrame:
         counts = purchases.groupBy(PERSON).agg(F.sum("orders").alias("order_count"))
@@ -107,7 +109,8 @@ def track_monthly_cohorts(
 
         merge_history(people, batch, version, then=move_people)
 
-    return keep_current(orders.select(*_ORDER_COLUMNS), folder, "month_start", every, merge)
+    placed = orders.select(*_ORDER_COLUMNS)
+    return keep_current(placed, folder, "month_start", every, merge, buckets=1)
 
 
 def _in_their_month(history: DataFrame, sign: int) -> DataFrame:

@@ -11,6 +11,7 @@ from secondcart.filesystem import child
 from secondcart.session import with_defaults
 from secondcart.sources.keyed_table import KeyedTable
 from secondcart.sources.schemas import SCHEMAS
+from secondcart.workspace import scratch_path, scratch_scope
 
 # No state ever expires, so it must be able to outgrow the heap.
 _STATE_ON_DISK = {
@@ -53,6 +54,13 @@ class LiveTable:
             query.stop()
 
 
+def lookup_table(rows: DataFrame, key: str) -> KeyedTable:
+    """Static rows, stored once by ``key`` so that a batch reads only the buckets that it needs."""
+    table = KeyedTable(rows.sparkSession, scratch_path(rows.sparkSession, "lookup"), key)
+    table.replace(rows)
+    return table
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Hold rows that a batch reads several times. Whatever an executor loses is computed again."""
@@ -74,19 +82,21 @@ def keep_current(
     key: str,
     every: str | None,
     merge: Callable[[KeyedTable, DataFrame, int], object] | None = None,
+    buckets: int | None = None,
 ) -> LiveTable:
     """Run ``stream`` into the table of ``folder``.
 
     Each batch is upserted as it is, unless ``merge`` is given the table, the batch and its number.
     That number is the table version to write, which makes a repeated batch harmless.
     """
-    table = KeyedTable(stream.sparkSession, child(folder, "table"), key)
+    table = KeyedTable(stream.sparkSession, child(folder, "table"), key, buckets=buckets)
 
     def write(batch: DataFrame, number: int) -> None:
         if merge is None:
             table.upsert(batch, version=number)
         else:
-            merge(table, batch, number)
+            with scratch_scope(table.spark):
+                merge(table, batch, number)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write)
     with with_defaults(stream.sparkSession, _STATE_ON_DISK):

@@ -1,6 +1,7 @@
 """The streams, under late rows, restarts and repeated batches."""
 
 import itertools
+from collections import defaultdict
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from secondcart.ml.classifiers import Logistic
 from secondcart.ml.preparation import Stages, fit_model
 from secondcart.modelling.inputs import ROLES
 from secondcart.sources import exports
+from secondcart.sources.keyed_table import KeyedTable
 from secondcart.streaming import buyers, orders
 from secondcart.streaming.live_table import read_arrivals
 from secondcart.streaming.scoring import track_scores
@@ -119,6 +121,28 @@ def test_late_orders_rewrite_a_persons_history(landing, small_shop):
     assert_same_rows(run().drop("repeat_so_far"), in_batch)
 
 
+def test_a_batch_of_one_order_reads_one_bucket_of_each_table(landing, small_shop, monkeypatch):
+    def run():
+        stream, customers = landing.stream("shop_orders"), small_shop["shop_customers"]
+        buyers.track_customer_history(stream, customers, landing.job).queries[0].awaitTermination()
+
+    landing.deliver("shop_orders", range(1, 14))
+    run()
+    assert len(list(landing.folder.glob("job/table/*/changes/*=*"))) > 1
+
+    buckets_read, scan = defaultdict(set), KeyedTable._scan
+
+    def recording_scan(table, folders, schema):
+        buckets_read[table.key].update(folder.rpartition("/")[2] for folder in folders)
+        return scan(table, folders, schema)
+
+    monkeypatch.setattr(KeyedTable, "_scan", recording_scan)
+    landing.deliver("shop_orders", [0])
+    run()
+    sizes = {key: len(buckets) for key, buckets in buckets_read.items()}
+    assert sizes == {"customer_id": 1, "customer_unique_id": 1}
+
+
 def test_an_earlier_order_moves_a_person_to_another_cohort(landing, small_shop):
     def run():
         stream, customers = landing.stream("shop_orders"), small_shop["shop_customers"]
