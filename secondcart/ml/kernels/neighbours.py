@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from secondcart.ml.kernels.arrays import to_lists, to_matrix
 
 _DISTANCES_AT_ONCE = 1 << 19
+_BLOCK_POINTS = 128
 _REFINEMENTS = 8
 _PROBES = 1024
 # The share of true neighbours that an approximate search aims to find.
@@ -136,24 +137,24 @@ def place(pivots: pa.Table, rows: pa.Table) -> pa.Table:
     return _replaced(rows, cell=pivots["id"].to_numpy()[nearest])
 
 
-def route(pivots: pa.Table, queries: pa.Table, norm: int, exact: bool) -> pa.Table:
-    """Copy each query into every part that could hold a point within the query's ``reach``.
+def route(pivots: pa.Table, queries: pa.Table, norm: int, within: str) -> pa.Table:
+    """Copy each query into every part that could hold a point ``within`` its radius or its reach.
 
-    ``bound`` is the least distance from the query to anything in its cell. Unless the search is
-    exact, the reach first shrinks to what the cell's sample showed to be enough.
+    ``bound`` is the least distance from the query to anything in its cell. The ``reach`` first
+    shrinks to what the cell's sample showed to be enough.
     """
     if not len(queries):
         return queries
     pivots = pivots.sort_by("id")
     centres, vectors = to_matrix(pivots["vector"]), to_matrix(queries["vector"])
     reach, inherited = queries["reach"].to_numpy().copy(), queries["bound"].to_numpy()
+    limit = reach if within == "reach" else queries[within].to_numpy()
 
     visits = []
     for chunk, scale, walls in _walls(vectors, centres, norm):
-        if not exact:
-            reach[chunk] = np.minimum(reach[chunk], pivots["reach_share"][0].as_py() * scale)
+        reach[chunk] = np.minimum(reach[chunk], pivots["reach_share"][0].as_py() * scale)
         bounds = np.maximum(walls, inherited[chunk, None])
-        query, part = np.nonzero(bounds <= reach[chunk, None])
+        query, part = np.nonzero(bounds <= limit[chunk, None])
         visits.append((query + chunk.start, part, bounds[query, part]))
 
     query, part, bound = map(np.concatenate, zip(*visits))
@@ -161,41 +162,73 @@ def route(pivots: pa.Table, queries: pa.Table, norm: int, exact: bool) -> pa.Tab
     return _replaced(queries.take(query), cell=cell, reach=reach[query], bound=bound)
 
 
-def closest(points: pa.Table, queries: pa.Table, k: int, norm: int, skip_self: bool) -> pa.Table:
-    """For each query, the tile's ``k`` nearest points within its ``radius``, ties by smaller id.
+def _blocks(vectors: np.ndarray, members: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """``members`` in compact blocks of at most ``size``, by halving along the widest axis."""
+    if len(members) <= size:
+        yield members
+        return
+    along = vectors[members, vectors[members].var(axis=0).argmax()]
+    for half in np.array_split(members[np.argsort(along)], 2):
+        yield from _blocks(vectors, half, size)
+
+
+def _gaps_to_box(rows: np.ndarray, others: np.ndarray, norm: int) -> np.ndarray:
+    outside = rows - rows.clip(others.min(axis=0), others.max(axis=0))
+    return np.abs(outside).sum(axis=1) if norm == 1 else np.einsum("ij,ij->i", outside, outside)
+
 
-    Fast, slightly inexact distances make a shortlist, whose distances are then taken exactly.
+def _shortlists(
+    asked: np.ndarray, known: np.ndarray, radius: np.ndarray, needed: int, norm: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of query and point, among which are each query's ``needed`` nearest in its radius.
+
+    A query without a radius takes one from its nearest block. The distances are fast but slightly
+    inexact, so the limits are a little generous.
     """
+    blocks = list(_blocks(known, np.arange(len(known)), max(_BLOCK_POINTS, 2 * needed)))
+    gaps = np.column_stack([_gaps_to_box(asked, known[block], norm) for block in blocks])
+    limit, nearest = radius**norm, gaps.argmin(axis=1)
+    for number, block in enumerate(blocks):
+        rows, last = np.flatnonzero(np.isinf(limit) & (nearest == number)), min(needed, len(block))
+        for chunk, rough in _MEASURES[norm](asked[rows], known[block]):
+            limit[rows[chunk]] = np.partition(rough, last - 1)[:, last - 1]
+    limit += _ROUNDING * (np.abs(limit) + (asked**2).sum(axis=1))
+
+    for block, gap in zip(blocks, gaps.T):
+        rows = np.flatnonzero(gap <= limit)
+        for chunk, rough in _MEASURES[norm](asked[rows], known[block]):
+            query, point = np.divmod(np.flatnonzero(rough <= limit[rows[chunk], None]), len(block))
+            yield rows[chunk][query], block[point]
+
+
+def _best(query: np.ndarray, point: np.ndarray, distance: np.ndarray, k: int) -> tuple:
+    order = np.lexsort((point, distance, query))
+    order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+    return query[order], point[order], distance[order]
+
+
+def closest(points: pa.Table, queries: pa.Table, k: int, norm: int, skip_self: bool) -> pa.Table:
+    """For each query, the tile's ``k`` nearest points within its ``radius``, ties by smaller id."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(points) and len(queries):
         points = points.sort_by("id")
         known, asked = to_matrix(points["vector"]), to_matrix(queries["vector"])
-        radius = queries["radius"].to_numpy()
         itself = pc.index_in(queries["id"], points["id"]).fill_null(-1).to_numpy()
-        last_needed = min(k + skip_self, len(known)) - 1
-
-        for chunk, rough in _MEASURES[norm](asked, known):
-            limit = radius[chunk] ** norm
-            if not np.isfinite(limit).all():
-                limit = np.minimum(limit, np.partition(rough, last_needed)[:, last_needed])
-            limit = limit + _ROUNDING * (np.abs(limit) + (asked[chunk] ** 2).sum(axis=1))
-            query, point = np.divmod(np.flatnonzero(rough <= limit[:, None]), len(known))
-            query += chunk.start
+        radius = queries["radius"].to_numpy()
+        for query, point in _shortlists(asked, known, radius, k + skip_self, norm):
             if skip_self:
                 others = point != itself[query]
                 query, point = query[others], point[others]
-
             distance = np.linalg.norm(asked[query] - known[point], norm, axis=1)
-            best = np.lexsort((point, distance, query))
-            best = best[np.arange(len(best)) - np.searchsorted(query, query[best]) < k]
-            found.append((query[best], point[best], distance[best]))
+            found.append(_best(query, point, distance, k))
 
-    query, point, distance = map(np.concatenate, zip(*found))
+    query, point, distance = _best(*map(np.concatenate, zip(*found)), k)
     return pa.table(
         {
             "id": queries["id"].take(query),
             "neighbour_id": points["id"].take(point),
             "neighbour_label": points["label"].take(point),
             "distance": distance,
+            "cell": queries["cell"].take(query),
         }
     )

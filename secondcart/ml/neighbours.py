@@ -4,10 +4,11 @@ Space is divided into cells around sampled pivots, and those cells again, until
 thousand points. Every point lives in one cell. A query travels only to the cells that its
 neighbourhood reaches into, finds its best matches in each, and keeps the best overall.
 
-The exact search first looks in the query's own cell, which gives a radius that the true neighbours
-cannot exceed, and then visits every cell within that radius. The approximate search makes one
-pass with a shorter reach, which is measured on a sample so that well over nine in ten true
-neighbours are found. Neither limits the number of cells or candidates.
+The approximate search makes one pass over the nearest few cells, with a reach that is measured on a
+sample so that well over nine in ten true neighbours are found. That gives a radius which the true
+neighbours cannot exceed, and the exact search goes on to every other cell within it. Inside a cell,
+only the blocks of points whose bounding box is that near are compared. Neither search limits the
+number of cells or candidates.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from secondcart.workspace import materialize
 NORMS = {"euclidean": 2, "manhattan": 1}
 
 _SAMPLES_PER_PIVOT = 128
+_FEWEST_CELLS = 4
 
 _Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -59,28 +61,27 @@ def nearest_neighbours(
     norm = NORMS[metric]
     cells = _Cells.around(points, *(sizes or (queries.count(), points.count())), k, norm)
     match = functools.partial(closest, k=k, norm=norm, skip_self=skip_self)
-    within_reach = functools.partial(route, norm=norm, exact=exact)
-
-    def search(visits: DataFrame) -> DataFrame:
-        matches = cells.compare(visits, match)
-        return top_per_group(matches, ["id"], ["distance", "neighbour_id"], k, "neighbour_rank")
-
-    def with_radius(rows: DataFrame, radius: Column) -> DataFrame:
-        limits = {"radius": radius, "reach": radius, "bound": F.lit(0.0)}
-        return _in_root_cell(rows.withColumns(limits), *limits)
-
-    unbounded = with_radius(queries, F.lit(math.inf))
-    if not cells.levels:
-        return search(unbounded)
-    if not exact:
-        return search(cells.descend(unbounded, within_reach))
-
-    at_home = search(cells.descend(unbounded, place))
-    farthest = at_home.where(F.col("neighbour_rank") == k).select("id", "distance")
-    bounded = with_radius(
-        queries.join(farthest, "id", "left"), F.coalesce("distance", F.lit(math.inf))
-    )
-    return search(cells.descend(bounded, within_reach))
+
+    def visits(rows: DataFrame, radius: Column, within: str, *kept: str) -> DataFrame:
+        limits = {"radius": radius, "reach": F.lit(math.inf), "bound": F.lit(0.0)}
+        at_root = _in_root_cell(rows.withColumns(limits), *limits, *kept)
+        return cells.descend(at_root, functools.partial(route, norm=norm, within=within))
+
+    def best_of(matches: DataFrame) -> DataFrame:
+        order = ["distance", "neighbour_id"]
+        return top_per_group(matches.drop("cell"), ["id"], order, k, "neighbour_rank")
+
+    nearby = cells.compare(visits(queries, F.lit(math.inf), "reach"), match)
+    if not (exact and cells.levels):
+        return best_of(nearby)
+
+    nearby = materialize(nearby, "nearby-matches")
+    farthest = F.get(F.sort_array(F.collect_list("distance")), k - 1).alias("farthest")
+    known = nearby.groupBy("id").agg(farthest, F.collect_set("cell").alias("visited"))
+    radius = F.coalesce("farthest", F.lit(math.inf))
+    further = visits(queries.join(known, "id", "left"), radius, "radius", "visited")
+    unvisited = further.where("array_contains(visited, cell) IS NOT TRUE").drop("visited")
+    return best_of(nearby.unionByName(cells.compare(unvisited, match)))
 
 
 def _in_root_cell(rows: DataFrame, *extra: str) -> DataFrame:
@@ -102,7 +103,7 @@ class _Cells:
     def around(cls, points: DataFrame, query_count: int, count: int, k: int, norm: int) -> _Cells:
         spark = points.sparkSession
         fanout = max(2, CELL_FANOUT.of(spark))
-        cell_points = max(CELL_POINTS.of(spark), 4 * (k + 1))
+        cell_points = max(min(CELL_POINTS.of(spark), count // _FEWEST_CELLS), 4 * (k + 1))
         per_pivot = min(max(_SAMPLES_PER_PIVOT, 4 * (k + 1)), cell_points)
         leaves = count / cell_points
         depth = math.ceil(math.log(leaves, fanout)) if leaves >= 2 else 0
@@ -174,6 +175,7 @@ class _Cells:
             .add("neighbour_id", self.points.schema["id"].dataType)
             .add("neighbour_label", self.points.schema["label"].dataType)
             .add("distance", "double")
+            .add("cell", "long")
         )
         return self._by_tile(self.points, visits, kernel, schema, share_residents=True)
 

@@ -3,15 +3,18 @@
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from secondcart import limits
+from secondcart.ml.kernels import neighbours as kernels
+from secondcart.ml.kernels.arrays import to_lists
 from secondcart.ml.neighbours import nearest_neighbours
 from secondcart.ml.oversampling import Adasyn, Smote
 from secondcart.workspace import materialize
 from tests.support import assert_same_rows, frame, table_of
 
-ONE_CELL = {}
+DEFAULT = {}
 ONE_LEVEL = {limits.CELL_POINTS: 100}
 NESTED_AND_CROWDED = {limits.CELL_POINTS: 60, limits.CELL_FANOUT: 6, limits.TILE_ROWS: 64}
 
@@ -49,7 +52,7 @@ def awkward_vectors():
 @pytest.mark.parametrize(
     ("layout", "metric", "norm"),
     [
-        (ONE_CELL, "euclidean", 2),
+        (DEFAULT, "euclidean", 2),
         (ONE_LEVEL, "euclidean", 2),
         (ONE_LEVEL, "manhattan", 1),
         (NESTED_AND_CROWDED, "euclidean", 2),
@@ -66,6 +69,7 @@ def test_exact_search_equals_brute_force(spark, configure, awkward_vectors, layo
 @pytest.mark.parametrize(
     ("layout", "metric", "norm"),
     [
+        (DEFAULT, "euclidean", 2),
         (ONE_LEVEL, "euclidean", 2),
         (ONE_LEVEL, "manhattan", 1),
         (NESTED_AND_CROWDED, "euclidean", 2),
@@ -77,7 +81,24 @@ def test_approximate_search_finds_nine_in_ten(spark, configure, layout, metric,
     ids, distances = search(as_table(spark, vectors), 200, 5, exact=False, metric=metric)
     true_distances = np.linalg.norm(vectors[:200, None] - vectors[ids], norm, axis=2)
     np.testing.assert_allclose(distances, true_distances)
-    assert (distances <= brute_force(vectors, 200, 5, norm)[1][:, -1:] + 1e-9).mean() >= 0.9
+    assert 0.9 <= (distances <= brute_force(vectors, 200, 5, norm)[1][:, -1:] + 1e-9).mean() < 1
+
+
+def test_distant_blocks_of_a_cell_are_never_compared(monkeypatch):
+    compared, measure = [], kernels._MEASURES[2]
+
+    def counting(rows, others):
+        compared.append(len(rows) * len(others))
+        return measure(rows, others)
+
+    monkeypatch.setitem(kernels._MEASURES, 2, counting)
+    vectors, zeros = np.random.default_rng(0).normal(size=(4_000, 4)), np.zeros(4_000, int)
+    columns = {"id": range(4_000), "vector": to_lists(vectors), "label": zeros, "cell": zeros}
+    points = pa.table(columns)
+    queries = points[:200].append_column("radius", [np.full(200, np.inf)])
+    found = kernels.closest(points, queries, 5, 2, skip_self=True)["neighbour_id"]
+    np.testing.assert_array_equal(found, brute_force(vectors, 200, 5)[0].ravel())
+    assert sum(compared) < 0.2 * 200 * 4_000
 
 
 def test_a_crowded_cell_is_shared_out_on_both_sides(spark, configure):
