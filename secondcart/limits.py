@@ -52,5 +52,5 @@ COPIES_PER_TASK = Limit("spark.secondcart.oversampling.copiesPerTask", 10_000)
 # Largest measured size of a lookup table that is broadcast on request.
 BROADCAST_BYTES = Limit("spark.secondcart.broadcastBytes", 16 * 1024 * 1024)
 
-# Fewest training rows that are worth a task of their own in an iterative fit.
-TRAINING_TASK_ROWS = Limit("spark.secondcart.training.taskRows", 50_000)
+# Most training rows that one task of an iterative fit holds.
+TRAINING_TASK_ROWS = Limit("spark.secondcart.training.taskRows", 500_000)

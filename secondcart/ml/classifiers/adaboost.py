@@ -16,10 +16,10 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondcart.ml.classifiers.common import Examples, probability_vector, require, require_counts
+from secondcart.ml.classifiers.common import probability_vector, require, require_counts
 from secondcart.ml.kernels.boosting import pack_bins, weights_by_bin
 from secondcart.ml.stages import Stage, setting
-from secondcart.workspace import materialize
+from secondcart.workspace import materialize, scratch_scope
 
 # Sums of weights are slightly inexact, so errors this close to 0 or 0.5 count as those.
 _NEGLIGIBLE_ERROR = 1e-12
@@ -52,12 +52,13 @@ class AdaBoost:
         require(self, "learning_rate", self.learning_rate > 0, "above 0")
 
     def fit(self, dataset: DataFrame) -> Model:
-        vector = vector_to_array("features").alias("vector")
-        rows = Examples.of(dataset).rows.select("label", vector)
+        rows = dataset.select("label", vector_to_array("features").alias("vector"))
         cuts = _quantile_cuts(rows, self.bins)
         packed = rows.mapInArrow(functools.partial(pack_bins, cuts=cuts), "label long, bins binary")
-        binned = materialize(packed, "binned-features")
+        with scratch_scope(dataset.sparkSession):
+            return AdaBoostModel(stumps=self._boost(materialize(packed, "binned-features"), cuts))
 
+    def _boost(self, binned: DataFrame, cuts: list[list[float]]) -> list[Stump]:
         chosen: list[Stump] = []
         log_weights = np.zeros((2, len(cuts), self.bins + 1))
         for _ in range(self.stumps):
@@ -76,7 +77,7 @@ class AdaBoost:
             log_weights[:, feature] += vote * np.array([predicts_one, ~predicts_one])
             # Keeping the total near 1 stops the weights from overflowing.
             log_weights[:, feature] -= math.log(weights[:, feature].sum())
-        return AdaBoostModel(stumps=chosen)
+        return chosen
 
 
 class AdaBoostModel(Model, Stage):

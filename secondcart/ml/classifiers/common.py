@@ -1,17 +1,11 @@
-"""Checking settings, weighting labels and sizing tasks, for all classifiers."""
+"""Checking settings and shaping output, for all classifiers."""
 
-from __future__ import annotations
-
-import math
 from collections.abc import Collection
-from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from secondcart.limits import TRAINING_TASK_ROWS
-
 CLASS_WEIGHTS = ("none", "balanced")
 
 
@@ -37,28 +31,3 @@ def require_counts(settings: object, *names: str) -> None:
 def probability_vector(positive: Column) -> Column:
     """The probabilities of both labels in MLlib's form, given that of label 1."""
     return array_to_vector(F.array(1 - positive, positive))
-
-
-@dataclass(frozen=True)
-class Examples:
-    """Training rows and the number with each label."""
-
-    rows: DataFrame
-    counts: tuple[int, int]
-
-    @classmethod
-    def of(cls, dataset: DataFrame) -> Examples:
-        """Count the rows, and merge partitions too small to be worth a task in every iteration."""
-        counts = tuple(dataset.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
-        tasks = math.ceil(sum(counts) / TRAINING_TASK_ROWS.of(dataset.sparkSession))
-        return cls(dataset.coalesce(max(tasks, 1)), counts)
-
-    def weighted(self, class_weight: str, positive_weight: float = 1.0) -> tuple[DataFrame, float]:
-        """The rows with a ``weight``, and its sum. Balanced weights give each label half of it."""
-        weights = [1.0, 1.0]
-        if class_weight == "balanced":
-            weights = [sum(self.counts) / (2 * max(count, 1)) for count in self.counts]
-        weights[1] *= positive_weight
-        weight = F.when(F.col("label") == 1, weights[1]).otherwise(weights[0])
-        total = sum(count * each for count, each in zip(self.counts, weights))
-        return self.rows.withColumn("weight", weight), total

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from secondcart.ml.classifiers.common import probability_vector, require_counts, require_one_of
 from secondcart.ml.neighbours import NORMS, nearest_neighbours
 from secondcart.ml.stages import TableStage, setting
-from secondcart.workspace import materialize
+from secondcart.workspace import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class NeighbourVote:
     def fit(self, dataset: DataFrame) -> Model:
         voters = dataset.select("label", vector_to_array("features").alias("vector"))
         return NeighbourVoteModel(
-            voters.withColumn("id", F.xxhash64("vector", "label")),
+            materialize(voters.withColumn("id", F.xxhash64("vector", "label")), "voters"),
             neighbours=self.neighbours,
             weights=self.weights,
             metric=self.metric,
@@ -51,6 +51,10 @@ class NeighbourVoteModel(Model, TableStage):
     exact = setting("exact", "whether the neighbour search is exact")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        with scratch_scope(dataset.sparkSession) as keep:
+            return keep(self._with_votes(dataset), "votes")
+
+    def _with_votes(self, dataset: DataFrame) -> DataFrame:
         # Stored, so that each row keeps its number until the votes are joined back.
         rows = materialize(dataset.withColumn("_row", F.monotonically_increasing_id()), "asked")
         voters = nearest_neighbours(

@@ -15,13 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondcart.ml.classifiers.common import (
-    CLASS_WEIGHTS,
-    Examples,
-    require,
-    require_counts,
-    require_one_of,
-)
+from secondcart.ml.classifiers.common import CLASS_WEIGHTS, require, require_counts, require_one_of
+from secondcart.ml.examples import Examples
 
 # The share of each penalty that falls on absolute values; the rest falls on half the squares.
 _L1_SHARES = {"none": 0.0, "l1": 1.0, "l2": 0.0, "elasticnet": 0.5}
@@ -38,8 +33,8 @@ class Logistic:
     penalty: str = "l2"
     class_weight: str = "none"
     strength: float = 1.0
-    max_iterations: int = 100
-    tolerance: float = 1e-4
+    max_iterations: int = 1_000
+    tolerance: float = 1e-6
 
     def __post_init__(self):
         require_one_of(self, "penalty", _L1_SHARES)

@@ -10,13 +10,8 @@ from pyspark.ml.classification import (
 )
 from pyspark.sql import DataFrame
 
-from secondcart.ml.classifiers.common import (
-    CLASS_WEIGHTS,
-    Examples,
-    require,
-    require_counts,
-    require_one_of,
-)
+from secondcart.ml.classifiers.common import CLASS_WEIGHTS, require, require_counts, require_one_of
+from secondcart.ml.examples import Examples
 
 MAX_DEPTH = 30
 
@@ -24,20 +19,25 @@ MAX_DEPTH = 30
 # that summed over all rows is this many times the drop in log loss.
 _VARIANCE_PER_LOSS = 8
 
+# A leaf's weight is the summed curvature of its rows' losses, which is this at even odds.
+_CURVATURE = 0.25
+_LARGEST_LEAF_SHARE = 0.499
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """Gradient-boosted trees for log loss.
 
-    ``min_leaf`` is the fewest rows in a leaf, and ``min_gain`` the smallest drop in summed loss
-    that justifies a split of all rows. Each split is offered a random ``feature_share`` of the
-    features. Rows of label 1 count ``positive_weight`` times, on top of any balanced weights.
+    Rows of label 1 count ``positive_weight`` times, on top of any balanced weights. ``min_leaf`` is
+    the smallest leaf weight, to which a row adds a quarter of its own. ``min_gain`` is the smallest
+    drop in summed loss that justifies a split of all rows; a split of fewer needs less in
+    proportion. Each split is offered a random ``feature_share`` of the features.
     """
 
     trees: int = 100
     learning_rate: float = 0.1
     max_depth: int = 5
-    min_leaf: int = 1
+    min_leaf: float = 1
     min_gain: float = 0.0
     feature_share: float = 0.7
     positive_weight: float = 1.0
@@ -46,7 +46,8 @@ class BoostedTrees:
     seed: int = 0
 
     def __post_init__(self):
-        require_counts(self, "trees", "max_depth", "min_leaf", "bins")
+        require_counts(self, "trees", "max_depth", "bins")
+        require(self, "min_leaf", self.min_leaf >= 0, "at least 0")
         require(self, "max_depth", self.max_depth <= MAX_DEPTH, f"at most {MAX_DEPTH}")
         require(self, "bins", self.bins >= 2, "at least 2")
         require(self, "learning_rate", 0 < self.learning_rate <= 1, "above 0 and at most 1")
@@ -57,11 +58,12 @@ class BoostedTrees:
 
     def fit(self, dataset: DataFrame) -> GBTClassificationModel:
         rows, total_weight = Examples.of(dataset).weighted(self.class_weight, self.positive_weight)
+        leaf_share = min(self.min_leaf / _CURVATURE / total_weight, _LARGEST_LEAF_SHARE)
         return GBTClassifier(
             maxIter=self.trees,
             stepSize=self.learning_rate,
             maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf,
+            minWeightFractionPerNode=leaf_share,
             minInfoGain=self.min_gain * _VARIANCE_PER_LOSS / total_weight,
             featureSubsetStrategy=str(float(self.feature_share)),
             maxBins=self.bins,

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from secondcart.limits import BROADCAST_BYTES, shuffle_partitions
-from secondcart.ml.stages import ColumnStage, TableStage, setting
+from secondcart.ml.stages import ColumnStage, HasRowCount, TableStage, setting
 from secondcart.operators.joins import union_all
 from secondcart.operators.ranking import SLICE, slice_order
 from secondcart.operators.reshape import text_cells
 from secondcart.workspace import materialize
 
 _BYTES_PER_ENTRY = 64
+_HOT_CATEGORIES = 1_000
 _EARLIER = (Window.unboundedPreceding, -1)
 _AMOUNTS = ("_positives", "_rows")
 
@@ -39,7 +40,8 @@ def _category_statistics(
 class CategoryCodes(Model, TableStage, ColumnStage):
     """Replaces each category by its ``code`` in a table, or by a fallback if it has none.
 
-    A column's codes are broadcast if their measured size allows, and joined by shuffle otherwise.
+    A column's codes are broadcast if their measured size allows. Otherwise only those of its
+    commonest categories are, and their rows are spread out while the others are joined by shuffle.
     """
 
     fallback = setting("fallback", "the code of a category that the table lacks")
@@ -51,18 +53,34 @@ class CategoryCodes(Model, TableStage, ColumnStage):
         fallback = F.lit(self.getOrDefault(self.fallback)).cast("double")
         encoded, helpers = {}, []
         for position, (column, output) in enumerate(self.column_pairs()):
-            category, code = f"_category_{position}", f"_code_{position}"
-            codes = self.table.where(F.col("feature") == column).selectExpr(
-                f"value AS {category}", f"code AS {code}"
-            )
+            codes = self.table.where(F.col("feature") == column)
+            common, rare = f"_common_{position}", f"_rare_{position}"
+            helpers += [common, rare]
             if sizes.get(column, 0) <= limit:
-                codes = F.broadcast(codes)
-            dataset = dataset.join(codes, F.expr(f"string(`{column}`) <=> {category}"), "left")
-            encoded[output] = F.coalesce(code, fallback)
-            helpers += [category, code]
+                dataset = _with_entry(dataset, column, F.broadcast(codes), common)
+                encoded[output] = F.coalesce(f"{common}.code", fallback)
+                continue
+            commonest = codes.orderBy(F.desc("rows"), "value").limit(_HOT_CATEGORIES)
+            dataset = _with_entry(dataset, column, F.broadcast(commonest), common)
+            salt = F.when(F.col(common).isNull(), 0).otherwise(F.spark_partition_id() + 1)
+            dataset = _with_entry(dataset, column, codes, rare, salt)
+            encoded[output] = F.coalesce(f"{common}.code", f"{rare}.code", fallback)
         return dataset.withColumns(encoded).drop(*helpers)
 
 
+def _with_entry(
+    dataset: DataFrame, column: str, codes: DataFrame, output: str, salt: Column | None = None
+) -> DataFrame:
+    """Add the ``value`` and ``code`` of each row's category, unless its ``salt`` is not 0."""
+    ours, theirs = F.expr(f"string(`{column}`)"), F.col("value")
+    if salt is not None:
+        ours = F.struct(ours.alias("value"), salt.alias("salt"))
+        theirs = F.struct(theirs, F.lit(0).alias("salt"))
+    entries = codes.select(theirs.alias("_entry"), F.struct("value", "code").alias(output))
+    keyed = dataset.withColumn("_wanted", ours)
+    return keyed.join(entries, F.expr("_wanted <=> _entry"), "left").drop("_wanted", "_entry")
+
+
 class FrequencyEncoder(Estimator, ColumnStage):
     """Encodes a category as its share of the training rows, and an unseen one as 0."""
 
@@ -77,7 +95,7 @@ class FrequencyEncoder(Estimator, ColumnStage):
         )
 
 
-class _TargetEncoding(ColumnStage, HasLabelCol):
+class _TargetEncoding(ColumnStage, HasLabelCol, HasRowCount):
     orderCol = setting("orderCol", "a unique column that orders the training rows")
     priorWeight = setting("priorWeight", "how many rows the overall mean label counts for")
 
@@ -104,6 +122,7 @@ class OrderedTargetEncoder(Estimator, _TargetEncoding):
             labelCol=label,
             orderCol=self.getOrDefault(self.orderCol),
             priorWeight=weight,
+            rowCount=self.known_rows(),
             **self.column_params(),
         )
 
@@ -123,7 +142,7 @@ class OrderedTargetEncoderModel(CategoryCodes, _TargetEncoding):
         slices. All columns are then encoded by a single window after a single shuffle by slice.
         """
         columns, order = self.getInputCols(), self.getOrDefault(self.orderCol)
-        slicing = slice_order(dataset, [order])
+        slicing = slice_order(dataset, [order], rows=self.known_rows())
         label = F.col(self.getLabelCol())
         counted = {SLICE: slicing.number, "_rows": F.lit(1), "_positives": label}
         cells = text_cells(dataset.withColumns(counted), columns, keep=[order, *counted])

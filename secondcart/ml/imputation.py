@@ -16,7 +16,7 @@ from secondcart.functions.numbers import finite
 from secondcart.limits import IMPUTER_PATTERNS
 from secondcart.ml.kernels.imputation import Regression, fill, largest_changes, products_by_pattern
 from secondcart.ml.ridge import bayesian_ridge
-from secondcart.ml.stages import ColumnStage, setting
+from secondcart.ml.stages import ColumnStage, HasRowCount, setting
 from secondcart.operators.quantiles import column_quartiles
 
 MISSING_CATEGORY = "missing"
@@ -38,12 +38,13 @@ class CategoryImputer(Transformer, ColumnStage):
         )
 
 
-class MedianImputer(Estimator, ColumnStage):
+class MedianImputer(Estimator, ColumnStage, HasRowCount):
     """Fills each numeric column with its exact median, or with 0 if it has no values."""
 
     def _fit(self, dataset: DataFrame) -> Model:
         columns = self.getInputCols()
-        medians = {row.feature: row.median for row in column_quartiles(dataset, columns).collect()}
+        quartiles = column_quartiles(dataset, columns, self.known_rows())
+        medians = {row.feature: row.median for row in quartiles.collect()}
         fill_values = [medians.get(column) or 0.0 for column in columns]
         return MedianImputerModel(fillValues=fill_values, **self.column_params())
 
@@ -112,6 +113,7 @@ class IterativeImputerModel(Model, ColumnStage):
 
     origin = setting("origin", "the value that the regressions measure each column from")
     regressions = setting("regressions", "the target's position and the weights of each")
+    is_costly = True
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         origin, regressions = self.getOrDefault(self.origin), self.getOrDefault(self.regressions)

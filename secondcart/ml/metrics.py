@@ -14,7 +14,24 @@ THRESHOLD = 0.5
 
 CONFUSION = ("tp", "fp", "fn", "tn")
 LABEL_METRICS = ("accuracy", "precision", "recall", "f1", "balanced_accuracy")
+PROBABILITY_METRICS = ("average_precision", "log_loss")
+
+# What is reported unless others are asked for, and everything that can be.
 METRICS = (*LABEL_METRICS, "roc_auc")
+ALL_METRICS = (*METRICS, *PROBABILITY_METRICS)
+
+_SMALLEST_PROBABILITY = 1e-15
+
+
+def check_metrics(*names: str) -> None:
+    """Raise a ``ValueError`` unless every name is one of ``ALL_METRICS``."""
+    if unknown := [name for name in names if name not in ALL_METRICS]:
+        raise ValueError(f"metrics must be among {', '.join(ALL_METRICS)}, unlike {unknown}")
+
+
+def direction(metric: str) -> int:
+    """1 if a higher value of ``metric`` is better, and -1 if a lower one is."""
+    return -1 if metric == "log_loss" else 1
 
 
 def with_label_metrics(counts: DataFrame) -> DataFrame:
@@ -52,11 +69,12 @@ def classification_metrics(df: DataFrame, label: str, predictions: dict[str, Col
 def score_metrics(
     df: DataFrame, keys: Sequence[str], label: str, score: str = "score"
 ) -> DataFrame:
-    """Per group: label counts, ``mean_score``, confusion counts and all ``METRICS``.
+    """Per group: label counts, ``mean_score``, confusion counts and ``ALL_METRICS``.
 
     Rows without a score are left out. ``roc_auc`` is the share of positive-negative pairs in which
-    the positive scores higher, ties counting half, and is null if a label is absent. It comes from
-    a running count over the distinct scores, with no binning and no pairs formed.
+    the positive scores higher, ties counting half, and is null if a label is absent.
+    ``average_precision`` is the positives' mean precision at their own score, with tied rows
+    entering together. Both come from running counts over the distinct scores, without binning.
     """
     is_scored = F.col(score).isNotNull()
     levels = df.groupBy(*keys, score).agg(
@@ -64,17 +82,21 @@ def score_metrics(
         F.count_if(is_scored & (F.col(label) == 0)).alias("zeros"),
     )
     ones, zeros = F.col("ones"), F.col("zeros")
-    ranked = with_earlier_totals(
-        materialize(levels, "score-levels"), keys, [score], {"zeros_below": zeros}
-    )
+    higher = {"ones_above": ones, "rows_above": ones + zeros}
+    ranked = with_earlier_totals(materialize(levels, "score-levels"), keys, [-F.col(score)], higher)
 
     def total(count: Column, condition: Column) -> Column:
         return F.sum(F.when(condition, count).otherwise(0))
 
+    def surprise(probability: Column) -> Column:
+        return -F.log(F.greatest(probability, F.lit(_SMALLEST_PROBABILITY)))
+
     # Pair counts outgrow a long at a few billion rows.
-    doubled_wins = F.sum(ones.cast("decimal(19,0)") * (2 * F.col("zeros_below") + zeros))
+    doubled_wins = F.sum(zeros.cast("decimal(19,0)") * (2 * F.col("ones_above") + ones))
     doubled_pairs = 2.0 * F.sum(ones) * F.sum(zeros)
     rows, predicted = ones + zeros, F.col(score) > THRESHOLD
+    precision = F.try_divide(F.col("ones_above") + ones, F.col("rows_above") + rows)
+    loss = ones * surprise(F.col(score)) + zeros * surprise(1 - F.col(score))
     return with_label_metrics(
         ranked.groupBy(*keys).agg(
             F.sum(rows).alias("row_count"),
@@ -86,10 +108,32 @@ def score_metrics(
             total(ones, ~predicted).alias("fn"),
             total(zeros, ~predicted).alias("tn"),
             F.try_divide(doubled_wins.cast("double"), doubled_pairs).alias("roc_auc"),
+            F.try_divide(F.sum(ones * precision), F.sum(ones)).alias("average_precision"),
+            F.try_divide(F.sum(loss), F.sum(rows)).alias("log_loss"),
         )
     )
 
 
+def recall_thresholds(
+    scored: DataFrame, label: str, percents: Sequence[int]
+) -> dict[int, tuple[float, int, int]]:
+    """For each percentage: the highest ``score`` that so many of the positives reach or exceed.
+
+    With it come the number of positives that do, and the number of all positives.
+    """
+    if not percents or not all(0 < percent <= 100 for percent in percents):
+        raise ValueError(f"recall targets must be above 0 and at most 100, unlike {percents}")
+    levels = scored.where(F.col(label) == 1).groupBy("score").agg(F.count("*").alias("ones"))
+    levels = materialize(levels, "positive-scores")
+    if not (positives := levels.agg(F.sum("ones")).first()[0]):
+        raise ValueError("recall thresholds need at least one positive row")
+    ranked = with_earlier_totals(levels, [], [-F.col("score")], {"above": F.col("ones")})
+    reached = F.col("above") + F.col("ones")
+    level = F.struct("score", reached)
+    found = ranked.agg(*(F.max(F.when(reached * 100 >= n * positives, level)) for n in percents))
+    return {percent: (*best, positives) for percent, best in zip(percents, found.first())}
+
+
 def cumulative_gains(scored: DataFrame, id_column: str, label: str, bands: int = 10) -> DataFrame:
     """Cut a stored table into equal bands by falling ``score``, and count the positives in each.
 
@@ -114,11 +158,12 @@ def cumulative_gains(scored: DataFrame, id_column: str, label: str, bands: int =
 
 
 def rank_models(results: DataFrame, by: str) -> DataFrame:
-    """Sort a table with one row per ``model`` by falling ``by``, and add a ``model_rank`` from 1.
+    """Sort a table with one row per ``model`` from the best ``by``, and add a ``model_rank``.
 
     Ties go by name, and a model without a value comes last.
     """
-    entry = F.struct(F.col(by).isNull(), -F.col(by), "model", F.struct("*").alias("result"))
+    shortfall = -direction(by) * F.col(by)
+    entry = F.struct(shortfall.isNull(), shortfall, "model", F.struct("*").alias("result"))
     return (
         results.agg(F.sort_array(F.collect_list(entry)).alias("leaderboard"))
         .select(F.posexplode("leaderboard").alias("position", "entry"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from secondcart.concurrency import run_concurrently
 from secondcart.functions.draws import uniform_draw
 from secondcart.limits import COPIES_PER_TASK, shuffle_partitions
+from secondcart.ml.examples import label_counts
 from secondcart.ml.neighbours import nearest_neighbours
 from secondcart.ml.stages import Stage, setting
 from secondcart.operators.ranking import with_row_number
@@ -36,7 +37,7 @@ class Minority:
     @classmethod
     def of(cls, table: DataFrame) -> Minority:
         """Count the labels of a stored table."""
-        zeros, ones = table.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+        zeros, ones = label_counts(table)
         return cls(table, int(ones <= zeros), min(zeros, ones), abs(zeros - ones))
 
     @property

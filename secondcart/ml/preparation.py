@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from secondcart.concurrency import map_concurrently, run_concurrently
 from secondcart.ml import classifiers as own_classifiers
 from secondcart.ml.encoding import OrderedTargetEncoder
+from secondcart.ml.examples import count_labels, laid_out, with_label_counts
 from secondcart.ml.imputation import CategoryImputer, IterativeImputer
 from secondcart.ml.metrics import THRESHOLD
 from secondcart.ml.oversampling import Adasyn
 from secondcart.ml.scaling import AsDoubles, QuartileScaler
 from secondcart.ml.stages import Stage, setting
 from secondcart.operators.profile import columns_by_kind
-from secondcart.workspace import materialize
+from secondcart.workspace import materialize, scratch_scope
 
 AnyStage = Estimator | Transformer
 Step = AnyStage | Sequence[AnyStage] | None
@@ -42,6 +43,16 @@ class Classifier(Protocol):
     def fit(self, dataset: DataFrame) -> Transformer: ...
 
 
+@dataclass(frozen=True)
+class Unsampled:
+    """A classifier that learns from the real rows, even where the others get oversampled ones."""
+
+    classifier: Classifier
+
+    def fit(self, dataset: DataFrame) -> Transformer:
+        return self.classifier.fit(dataset)
+
+
 class SingleLabelError(ValueError):
     """The training rows do not hold both labels, so there is nothing to learn."""
 
@@ -110,25 +121,40 @@ class Preprocessing:
     stages: list[Transformer]
 
     @classmethod
-    def fit(cls, train: DataFrame, roles: Roles, stages: Stages) -> Preprocessing:
-        """Fit the numeric and the text stages side by side, on a stored table of training rows."""
+    def fit(
+        cls, train: DataFrame, roles: Roles, stages: Stages, rows: int | None = None
+    ) -> tuple[Preprocessing, DataFrame]:
+        """Fit the numeric and the text stages side by side, on a stored table of ``rows`` rows.
+
+        Also returns those rows as they are prepared for training.
+        """
         numeric, text = columns_by_kind(train.select(*roles.features))
         numeric_steps = (AsDoubles(), stages.numeric_imputer, stages.scaler)
         text_steps = (stages.text_imputer, stages.encoder)
-        (numeric_stages, numbers), (text_stages, codes) = run_concurrently(
+        known = {"labelCol": roles.label, "orderCol": roles.id, "rowCount": rows}
+        numbers, codes = run_concurrently(
             train.sparkSession,
-            lambda: _fit_branch(train, roles, numeric, numeric_steps, "numeric"),
-            lambda: _fit_branch(train, roles, text, text_steps, "text"),
+            lambda: _fit_branch(train, known, numeric, numeric_steps, "numeric"),
+            lambda: _fit_branch(train, known, text, text_steps, "text"),
         )
-        return cls([*text_stages, *numeric_stages, FeatureAssembler(inputCols=[*numbers, *codes])])
+        assembler = FeatureAssembler(inputCols=[*numbers.columns, *codes.columns])
+        remaining = [*codes.stages, *numbers.stages[numbers.applied :], assembler]
+        fitted = cls([*codes.stages, *numbers.stages, assembler])
+        return fitted, _apply_to_training(remaining, numbers.rows)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Prepare rows that the stages were not fitted on."""
         return PipelineModel(self.stages).transform(rows)
 
-    def transform_training(self, train: DataFrame) -> DataFrame:
-        """Prepare the very rows that the stages were fitted on."""
-        return _apply_to_training(self.stages, train)
+
+@dataclass(frozen=True)
+class _Branch:
+    """Fitted stages, the columns they end in, and the rows after the first ``applied`` of them."""
+
+    stages: list[Transformer]
+    columns: list[str]
+    rows: DataFrame
+    applied: int
 
 
 def _apply_to_training(stages: Sequence[Transformer], train: DataFrame) -> DataFrame:
@@ -138,28 +164,28 @@ def _apply_to_training(stages: Sequence[Transformer], train: DataFrame) -> DataF
 
 
 def _fit_branch(
-    train: DataFrame, roles: Roles, features: list[str], steps: Sequence[Step], branch: str
-) -> tuple[list[Transformer], list[str]]:
-    """Chain ``steps`` over ``features``; return the fitted stages and the columns they end in."""
-    if not features:
-        return [], []
-    listed = [[step] if isinstance(step, AnyStage) else step or [] for step in steps]
+    train: DataFrame, known: Mapping, features: list[str], steps: Sequence[Step], branch: str
+) -> _Branch:
+    """Chain ``steps`` over ``features``. What a costly stage makes for the next one is stored."""
+    listed = [[step] if isinstance(step, AnyStage) else step or [] for step in steps if features]
     chain, columns = [], features
     for number, stage in enumerate(stage for step in listed for stage in step):
-        wired, columns = _wire(stage, columns, f"{_WORKING_PREFIX}_{branch}{number}", roles)
+        wired, columns = _wire(stage, columns, f"{_WORKING_PREFIX}_{branch}{number}", known)
         chain += wired
 
     fitted, applied = [], 0
     for stage in chain:
         if isinstance(stage, Estimator):
-            train, applied = _apply_to_training(fitted[applied:], train), len(fitted)
-            stage = stage.fit(train)
+            train = _apply_to_training(fitted[applied:], train)
+            if any(getattr(earlier, "is_costly", False) for earlier in fitted[applied:]):
+                train = materialize(train, f"{branch}-rows")
+            stage, applied = stage.fit(train), len(fitted)
         fitted.append(stage)
-    return fitted, columns
+    return _Branch(fitted, columns, train, applied)
 
 
 def _wire(
-    stage: AnyStage, columns: list[str], prefix: str, roles: Roles
+    stage: AnyStage, columns: list[str], prefix: str, known: Mapping
 ) -> tuple[list[AnyStage], list[str]]:
     """A copy of ``stage`` that reads ``columns``, after an assembler if it wants one vector."""
     before, outputs = [], [prefix]
@@ -172,9 +198,7 @@ def _wire(
         vector = f"{prefix}_input"
         before = [VectorAssembler(inputCols=columns, outputCol=vector)]
         wiring = {"inputCol": vector, "outputCol": prefix}
-    for name, column in (("labelCol", roles.label), ("orderCol", roles.id)):
-        if stage.hasParam(name):
-            wiring[name] = column
+    wiring |= {name: value for name, value in known.items() if stage.hasParam(name)}
     wired = stage.copy({stage.getParam(name): value for name, value in wiring.items()})
     return [*before, wired], outputs
 
@@ -183,8 +207,7 @@ def _wire(
 class TrainingSet:
     """Prepared training rows, on which any number of classifiers can be fitted.
 
-    ``real`` and ``sampled`` are stored tables of ``label`` and ``features``, from before and after
-    the sampler.
+    ``real`` and ``sampled`` hold ``label`` and ``features``, from before and after the sampler.
     """
 
     preprocessing: Preprocessing
@@ -193,31 +216,35 @@ class TrainingSet:
 
     @classmethod
     def prepare(cls, train: DataFrame, roles: Roles, stages: Stages) -> TrainingSet:
-        """Fit and apply ``stages`` on a stored table of training rows."""
-        if not train.agg(F.min(roles.label) < F.max(roles.label)).first()[0]:
+        """Fit and apply ``stages`` on a stored table of training rows, which is counted once."""
+        label = F.col(roles.label).alias("label")
+        counts = count_labels(train.select(label))
+        if not all(counts):
             raise SingleLabelError(
                 f"the training rows hold only one label: {roles.label} needs both 0 and 1"
             )
-        preprocessing = Preprocessing.fit(train, roles, stages)
-        vectors = preprocessing.transform_training(train).select(
-            F.col(roles.id).alias("id"),
-            F.col(roles.label).alias("label"),
-            vector_to_array("features").alias("vector"),
-        )
-        real = sampled = materialize(vectors, "training-rows")
-        if stages.sampler is not None:
-            resampled = stages.sampler.transform(real).select("label", "vector")
-            # Classifiers pass over these rows many times, each as slow as the largest partition.
-            sampled = materialize(resampled.hint("rebalance"), "sampled-rows")
-        features = array_to_vector("vector").alias("features")
-        return cls(preprocessing, real.select("label", features), sampled.select("label", features))
+        used = train.select(roles.id, roles.label, *roles.features)
+        preprocessing, prepared = Preprocessing.fit(used, roles, stages, sum(counts))
+        vector = vector_to_array("features").alias("vector")
+        real = materialize(prepared.select(F.col(roles.id).alias("id"), label, vector), "vectors")
+        if stages.sampler is None:
+            return cls(preprocessing, laid_out(real, counts), laid_out(real, counts))
+
+        with scratch_scope(train.sparkSession) as keep:
+            resampled = stages.sampler.transform(with_label_counts(real, counts))
+            sampled = keep(resampled.select("label", "vector"), "sampled-vectors")
+        return cls(preprocessing, laid_out(real, counts), laid_out(sampled, count_labels(sampled)))
+
+    def fit_classifier(self, classifier: Classifier) -> Transformer:
+        """A model of rows that are already prepared."""
+        return classifier.fit(self.real if isinstance(classifier, Unsampled) else self.sampled)
 
     def fit(self, classifier: Classifier) -> PipelineModel:
         """A model that adds ``score`` and ``prediction`` to raw rows."""
         name = type(classifier).__name__
         is_our_own = getattr(own_classifiers, name, None) is type(classifier)
         scorer = Scorer(fittedWith=[name, asdict(classifier)] if is_our_own else None)
-        return PipelineModel([*self.preprocessing.stages, classifier.fit(self.sampled), scorer])
+        return PipelineModel([*self.preprocessing.stages, self.fit_classifier(classifier), scorer])
 
     def fit_all(self, classifiers: Mapping[str, Classifier]) -> dict[str, PipelineModel]:
         """:meth:`fit` for several named classifiers, side by side."""

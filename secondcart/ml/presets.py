@@ -16,9 +16,24 @@ from secondcart.ml.classifiers import (
 from secondcart.ml.encoding import FrequencyEncoder, OrderedTargetEncoder
 from secondcart.ml.imputation import CategoryImputer, IterativeImputer, MedianImputer
 from secondcart.ml.oversampling import Adasyn, Smote
+from secondcart.ml.preparation import Unsampled
 from secondcart.ml.scaling import QuartileScaler
 from secondcart.ml.selection import SearchSpace
 
+# Each family of classifiers with its standard settings.
+CLASSIFIERS = {
+    "logistic": Logistic(),
+    "boosted_trees": BoostedTrees(),
+    "balanced_boosted_trees": Unsampled(
+        BoostedTrees(learning_rate=0.05, feature_share=1.0, class_weight="balanced")
+    ),
+    "random_forest": RandomForest(),
+    "naive_bayes": GaussianNaiveBayes(),
+    "neighbour_vote": NeighbourVote(),
+    "adaboost": AdaBoost(),
+    "neural_network": NeuralNetwork(),
+}
+
 # The values that a random search draws from.
 SEARCH_SPACES = {
     "logistic": SearchSpace(

@@ -4,7 +4,7 @@ from pyspark.ml import Estimator, Model, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondcart.ml.stages import ColumnStage, setting
+from secondcart.ml.stages import ColumnStage, HasRowCount, setting
 from secondcart.operators.quantiles import column_quartiles, estimated_quartiles
 
 
@@ -20,7 +20,7 @@ class AsDoubles(Transformer, ColumnStage):
         )
 
 
-class QuartileScaler(Estimator, ColumnStage):
+class QuartileScaler(Estimator, ColumnStage, HasRowCount):
     """Subtracts each column's median and divides by its interquartile range, or by 1 if that is 0.
 
     Outliers move neither figure. Unlike MLlib's ``RobustScaler`` this interpolates the quartiles
@@ -35,7 +35,7 @@ class QuartileScaler(Estimator, ColumnStage):
         if rank_error:
             quartiles = estimated_quartiles(dataset, columns, rank_error)
         else:
-            quartiles = column_quartiles(dataset, columns)
+            quartiles = column_quartiles(dataset, columns, self.known_rows())
         found = {
             row.feature: (row.median, row.q3 - row.q1 or 1.0)
             for row in quartiles.collect()

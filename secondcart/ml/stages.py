@@ -43,6 +43,16 @@ class ColumnStage(Stage, HasInputCols, HasOutputCols):
         return {"inputCols": [pair[0] for pair in pairs], "outputCols": [pair[1] for pair in pairs]}
 
 
+class HasRowCount(Params):
+    """A stage that is spared counting its training rows if it is told their number."""
+
+    rowCount = setting("rowCount", "the number of training rows, if it is known")
+
+    def known_rows(self) -> int | None:
+        """The number of training rows, or ``None`` if they have to be counted."""
+        return self.getOrDefault(self.rowCount) if self.isDefined(self.rowCount) else None
+
+
 class _TableWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)

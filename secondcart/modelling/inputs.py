@@ -72,9 +72,8 @@ def packed(vectors: DataFrame) -> DataFrame:
 
 def preprocessed_split(split: DataFrame) -> tuple[DataFrame, PipelineModel]:
     """Train and test rows as a model sees them, and the stages, fitted on the train rows alone."""
-    train = train_rows(split)
-    preprocessing = Preprocessing.fit(train, ROLES, Stages())
-    subsets = preprocessing.transform_training(train), preprocessing.transform(held_out_rows(split))
+    preprocessing, train = Preprocessing.fit(train_rows(split), ROLES, Stages())
+    subsets = train, preprocessing.transform(held_out_rows(split))
     rows = union_all(subsets).withColumn("vector", vector_to_array("features"))
     return rows.selectExpr(ORDER_ID, SUBSET, *_UNPACKED, LABEL), PipelineModel(preprocessing.stages)
 

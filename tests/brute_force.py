@@ -40,3 +40,26 @@ def pairwise_auc(labels, scores) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
     margins = scores[labels == 1, None] - scores[labels == 0]
     return (np.sign(margins).mean() + 1) / 2
+
+
+def average_precision(labels, scores) -> float:
+    """The positives' mean share of positives among the rows that score at least as high."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return np.mean([labels[scores >= score].mean() for score in scores[labels == 1]])
+
+
+def log_loss(labels, scores) -> float:
+    """The mean surprise at the true labels."""
+    chances = np.where(np.asarray(labels) == 1, scores, 1 - np.asarray(scores))
+    return -np.log(chances.clip(min=1e-15)).mean()
+
+
+def newton_logistic_scores(vectors, labels):
+    """Each row's probability at the minimum of log loss plus half the squared coefficients."""
+    x = np.column_stack([vectors, np.ones(len(vectors))])
+    beta, penalty = np.zeros(x.shape[1]), np.diag([*np.ones(x.shape[1] - 1), 0])
+    for _ in range(25):
+        chances = 1 / (1 + np.exp(-x @ beta))
+        curvature = (x.T * chances * (1 - chances)) @ x + penalty
+        beta -= np.linalg.solve(curvature, x.T @ (chances - labels) + penalty @ beta)
+    return chances

@@ -12,6 +12,7 @@ AS_IF_LARGE = {
     limits.HOT_KEY_ROWS: 5,
     limits.SLICE_ROWS: 40,
     limits.QUANTILE_BUFFER_VALUES: 40,
+    limits.BROADCAST_BYTES: 1,
     limits.CELL_POINTS: 40,
     limits.TILE_ROWS: 40,
 }
@@ -26,7 +27,17 @@ def lose_executors(spark):
         environment.blockManager().master().removeRdd(rdd, True)
 
 
-@pytest.mark.parametrize("name", ["enriched_items", "repeat_order_sequence", "minority_neighbours"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "enriched_items",
+        "repeat_order_sequence",
+        "zip_centroids",
+        "feature_table",
+        "holdout_target_encoding",
+        "minority_neighbours",
+    ],
+)
 def test_results_are_exact_and_survive_lost_executors(spark, configure, data_root, name):
     configure(AS_IF_LARGE)
     folder = str(data_root / "sf0.001")

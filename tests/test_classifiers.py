@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from secondcart import limits
@@ -17,10 +17,18 @@ from secondcart.ml.classifiers import (
     NeuralNetwork,
     RandomForest,
 )
-from secondcart.ml.metrics import cumulative_gains, rank_models, score_metrics, with_label_metrics
+from secondcart.ml.examples import count_labels, laid_out
+from secondcart.ml.metrics import (
+    cumulative_gains,
+    rank_models,
+    recall_thresholds,
+    score_metrics,
+    with_label_metrics,
+)
 from secondcart.ml.preparation import Scorer
+from secondcart.ml.presets import CLASSIFIERS, search_space
 from secondcart.workspace import materialize
-from tests.brute_force import pairwise_auc
+from tests.brute_force import average_precision, log_loss, pairwise_auc
 from tests.support import frame, table_of
 
 
@@ -70,6 +78,32 @@ def test_a_planted_signal_is_learned(train, held_out, classifier):
     assert pairwise_auc(HELD_OUT[1], scores(classifier.fit(train), held_out)) > 0.85
 
 
+def test_the_standard_classifiers_train_in_full():
+    space = search_space("boosted_trees")
+    boosted = [CLASSIFIERS["boosted_trees"], CLASSIFIERS["balanced_boosted_trees"].classifier]
+    boosted += [space.build(**settings) for settings in space.draw(5, seed=42)]
+    assert {each.trees for each in (*boosted, CLASSIFIERS["random_forest"])} == {100}
+    assert CLASSIFIERS["neural_network"].max_iterations == 200
+    assert CLASSIFIERS["adaboost"].stumps == 50
+    assert CLASSIFIERS["logistic"].tolerance <= 1e-6
+
+
+def test_the_smallest_leaf_counts_weight_and_not_rows(spark):
+    few_positives = examples(spark, [[0.0]] * 200 + [[1.0]] * 3, [0] * 200 + [1] * 3)
+    light, heavy = (
+        BoostedTrees(1, min_leaf=3, positive_weight=weight).fit(few_positives) for weight in (1, 10)
+    )
+    assert (light.totalNumNodes, heavy.totalNumNodes) == (1, 3)
+
+
+def test_a_seeded_forest_does_not_depend_on_how_its_rows_were_stored(train, held_out):
+    vectors = train.select("label", vector_to_array("features").alias("vector"))
+    layouts = [laid_out(vectors.repartition(n), count_labels(train)) for n in (1, 5)]
+    first, second = (scores(RandomForest(5).fit(rows), held_out) for rows in layouts)
+    np.testing.assert_array_equal(first, second)
+    assert layouts[0].rdd.getNumPartitions() > 1
+
+
 @pytest.mark.parametrize(
     ("penalty", "class_weight", "l1", "l2"),
     [
@@ -141,7 +175,7 @@ def test_neighbour_vote_equals_brute_force(train, held_out, weights, metric, nor
     distances = np.linalg.norm(HELD_OUT[0][:, None] - TRAIN[0], norm, axis=2)
     nearest = np.argsort(distances, axis=1)[:, :7]
     say = np.take_along_axis(distances, nearest, axis=1) ** (-1.0 if weights == "distance" else 0.0)
-    found = scores(NeighbourVote(7, weights, metric).fit(train), held_out)
+    found = scores(NeighbourVote(7, weights, metric, exact=True).fit(train), held_out)
     np.testing.assert_allclose(found, np.average(TRAIN[1][nearest], axis=1, weights=say))
 
 
@@ -192,6 +226,29 @@ def test_auc_equals_the_share_of_won_pairs(spark, configure, slice_rows):
     assert math.isnan(found.roc_auc["one label"]) and found.model_rank["one label"] == 3
 
 
+@pytest.mark.parametrize("slice_rows", [50_000, 10])
+def test_average_precision_and_log_loss_equal_brute_force(spark, configure, slice_rows):
+    configure({limits.SLICE_ROWS: slice_rows})
+    labels, tied = TRAIN[1], (1 / (1 + np.exp(2 - 2 * TRAIN[0][:, 0]))).round(2)
+    models = {"tied": tied, "constant": np.full(600, 0.4), "certain": (tied < 0.5) * 1.0}
+    rows = [(name, *pair) for name, values in models.items() for pair in zip(labels, values)]
+    rows.append(("negative", 0, 0.99))
+    scored = table_of(spark, rows, "model string, label int, score double")
+    found = frame(rank_models(score_metrics(scored, ["model"], "label"), "log_loss"), "model")
+    for name, values in models.items():
+        assert found.average_precision[name] == pytest.approx(average_precision(labels, values))
+        assert found.log_loss[name] == pytest.approx(log_loss(labels, values))
+    assert math.isnan(found.average_precision["negative"])
+    assert found.model_rank[["tied", "constant", "negative", "certain"]].tolist() == [1, 2, 3, 4]
+
+
+def test_recall_thresholds_take_ties_together(spark):
+    rows = zip([1, 0, 1, 1, 1, 0], [0.9, 0.95, 0.6, 0.6, 0.2, 0.1])
+    scored = table_of(spark, rows, "label int, score double")
+    found = recall_thresholds(scored, "label", [25, 26, 75, 100])
+    assert found == {25: (0.9, 1, 4), 26: (0.6, 3, 4), 75: (0.6, 3, 4), 100: (0.2, 4, 4)}
+
+
 def test_gains_follow_the_ranking(spark):
     rows = zip(range(7), [1, 0, 1, 0, 0, 0, 1], [0.9, 0.8, 0.8, 0.8, 0.3, 0.2, 0.1])
     scored = table_of(spark, rows, "id int, label int, score double")

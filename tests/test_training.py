@@ -10,7 +10,8 @@ from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringInd
 from pyspark.sql import functions as F
 
 from secondcart.ml.classifiers import AdaBoost, GaussianNaiveBayes, Logistic, NeighbourVote
-from secondcart.ml.imputation import MedianImputer
+from secondcart.ml.examples import label_counts
+from secondcart.ml.imputation import IterativeImputerModel, MedianImputer
 from secondcart.ml.oversampling import Smote
 from secondcart.ml.preparation import (
     Roles,
@@ -24,9 +25,9 @@ from secondcart.ml.presets import SEARCH_SPACES, search_space
 from secondcart.ml.selection import RandomSearch, SearchSpace, cross_validate, prepare_folds
 from secondcart.ml.splits import held_out_rows, stratified_split, train_rows
 from secondcart.ml.store import load_model, load_models, save_models
-from secondcart.workspace import materialize
+from secondcart.workspace import materialize, scratch_scope
 from tests.brute_force import pairwise_auc
-from tests.support import frame, table_of
+from tests.support import frame, scratch_tables, table_of
 
 ROLES = Roles("key", "outcome", ["town", "amount", "count"])
 
@@ -76,6 +77,28 @@ def test_the_sampler_acts_on_training_rows_only(split, training, models):
     assert held_out_auc(models["linear"], split) > 0.85
 
 
+def test_training_rows_know_their_label_counts(training):
+    for rows in (training.real, training.sampled):
+        counted = tuple(frame(rows.select("label")).label.value_counts().sort_index())
+        assert label_counts(rows.limit(0)) == counted
+
+
+def test_training_rows_are_imputed_once(spark, split, monkeypatch):
+    rows_filled, transform = spark.sparkContext.accumulator(0), IterativeImputerModel._transform
+
+    def counted(batches):
+        for batch in batches:
+            rows_filled.add(len(batch))
+            yield batch
+
+    def counting(model, rows):
+        return transform(model, rows.mapInArrow(counted, rows.schema))
+
+    monkeypatch.setattr(IterativeImputerModel, "_transform", counting)
+    TrainingSet.prepare(train_rows(split), ROLES, Stages(sampler=None))
+    assert rows_filled.value == 630
+
+
 def test_a_score_depends_only_on_the_rows_own_features(spark, split, models):
     odd = [("elsewhere", None, None), (None, float("nan"), 10**9)]
     alone = table_of(spark, odd * 9, "town string, amount double, count int")
@@ -157,6 +180,24 @@ def test_search_prefers_the_setting_that_generalises(spark, split, folds, traini
     assert held_out_auc(search.refit(training)["tree"], split) > 0.75
 
 
+@pytest.mark.parametrize("metric", ["average_precision", "log_loss"])
+def test_probability_metrics_can_drive_the_search(folds, metric):
+    space = SearchSpace(Logistic, {"penalty": ["l1"], "strength": [1e6, 1.0]})
+    assert RandomSearch({"linear": space}, metric=metric).run(folds).best_classifiers == {
+        "linear": Logistic("l1")
+    }
+
+
+def test_folds_in_a_scope_leave_no_tables_behind(spark, split):
+    before = scratch_tables(spark)
+    with scratch_scope(spark):
+        stages = Stages(numeric_imputer=MedianImputer(), sampler=None)
+        prepared = prepare_folds(train_rows(split), "fold", 3, ROLES, stages)
+        assert cross_validate(prepared, {"bayes": GaussianNaiveBayes()}).count() == 4
+        assert scratch_tables(spark) > before
+    assert scratch_tables(spark) == before
+
+
 def test_draws_are_distinct_and_repeatable():
     space = search_space("boosted_trees")
     drawn = space.draw(50, seed=42)
