@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from secondcart.config import read_settings
+from secondcart.features.snapshot import FeatureSnapshot
 from secondcart.features.table import (
     FeatureSettings,
     FeatureSources,
@@ -15,9 +16,11 @@ from secondcart.features.table import (
     recent_buyer_features,
 )
 from secondcart.filesystem import child
-from secondcart.jobs import comparison, exploration, ingestion, preparation, scoring
+from secondcart.jobs import comparison, exploration, ingestion, preparation, retraining, scoring
 from secondcart.ml.preparation import classifier_of
+from secondcart.ml.presets import CLASSIFIERS
 from secondcart.ml.store import load_model
+from secondcart.modelling.explanation import score_explanations
 from secondcart.operators.changes import CHANGE
 from secondcart.operators.profile import table_summary
 from secondcart.plans.catalog import QUERIES
@@ -29,6 +32,7 @@ from secondcart.sources.versions import VersionedFolder
 from secondcart.streaming import buyers, orders
 from secondcart.streaming.live_table import read_arrivals
 from secondcart.streaming.scoring import track_scores
+from secondcart.workspace import materialize, scratch_path
 
 _SHOWN_ROWS = 60
 _STREAMS = ("order_exports", "payments", "order_reviews", "customer_history", "cohorts", "scores")
@@ -63,6 +67,21 @@ class _Run:
     def _tables(self) -> Marketplace:
         return Marketplace.from_parquet(self.spark, self._table_folder)
 
+    @property
+    def _feature_table(self) -> DataFrame:
+        if self.args.features:
+            return FeatureSnapshot.load(self.spark, self.args.features).features
+        return materialize(feature_table(self._tables, self._features), "features")
+
+    @property
+    def _recent_buyers(self) -> DataFrame:
+        if self.args.features:
+            return FeatureSnapshot.load(self.spark, self.args.features).recent
+        return recent_buyer_features(self._tables, self._features)
+
+    def _raw_records(self, path: str) -> DataFrame:
+        return self.spark.read.schema(RAW_EXPORT_SCHEMA).parquet(path)
+
     @property
     def _csv_paths(self) -> dict[str, str]:
         folder = self.args.csv_folder
@@ -83,40 +102,80 @@ class _Run:
         ).summary
 
     def features(self) -> DataFrame:
-        """Build the feature table from typed tables, and save it as Parquet."""
-        built = feature_table(self._tables, self._features)
-        return table_summary(save_table(built, self.args.output))
+        """Build the features from typed tables, and save them for the other commands."""
+        snapshot = FeatureSnapshot.build(self._tables, self.args.output, self._features)
+        return table_summary(snapshot.features)
 
     def explore(self) -> DataFrame:
-        """Write all profile and segment reports, and show the headline figures."""
-        latitudes = self._features.latitudes or exploration.EXPLORATION_SETTINGS.latitudes
-        settings = dataclasses.replace(self._features, latitudes=latitudes)
-        return exploration.explore(self._tables, self.args.output, settings)
+        """Write all reports and the feature importances, and show the headline figures."""
+        if self.args.features:
+            snapshot = FeatureSnapshot.load(self.spark, self.args.features)
+        else:
+            latitudes = self._features.latitudes or exploration.EXPLORATION_SETTINGS.latitudes
+            settings = dataclasses.replace(self._features, latitudes=latitudes)
+            built = scratch_path(self.spark, "snapshot")
+            snapshot = FeatureSnapshot.build(self._tables, built, settings, with_recent=False)
+        exploration.findings(snapshot, self.args.output)
+        return exploration.load_report(self.spark, self.args.output, "headline")
+
+    def leaderboard(self) -> DataFrame:
+        """Rank the families of classifiers, untuned, by cross-validation."""
+        settings = self._settings
+        classifiers = {name: CLASSIFIERS[name] for name in self.args.model or CLASSIFIERS}
+        split = settings.split(self._feature_table)
+        return comparison.leaderboard(split, self.args.output, settings, classifiers)
 
     def compare(self) -> DataFrame | None:
         """Tune, cross-validate, test, rank and save the classifiers."""
-        switches = {name: getattr(self.args, name) for name in ("run", "save", "load", "refit")}
-        folder = self.args.output
-        result = comparison.compare_models(self._tables, folder, self._settings, **switches)
-        return result.loaded if result.trained is None else result.trained
+        args, settings = self.args, self._settings
+        trained = loaded = None
+        if args.run:
+            features = self._feature_table
+            trained = comparison.compare_models(features, args.output, settings, args.save)
+        if args.load:
+            loaded = comparison.evaluate_saved_models(
+                self.spark, args.output, settings, refit=args.refit
+            )
+        return loaded if trained is None else trained
+
+    def retrain(self) -> DataFrame:
+        """Fit a model that 'compare' saved on newer features, and keep the better of the two."""
+        args = self.args
+        rows = retraining.retrain(self._feature_table, args.output, args.model, self._settings)
+        return rows.groupBy("promoted", CHANGE, "subset").count()
 
     def train(self) -> None:
         """Fit a saved model's settings on every labelled order, and save that for scoring."""
-        args, settings = self.args, self._settings
+        args, stages = self.args, self._settings.stages
         classifier = classifier_of(load_model(self.spark, args.models, args.model))
-        features = feature_table(self._tables, settings.features)
-        scoring.train_final_model(features, args.output, args.model, classifier, settings.stages)
+        scoring.train_final_model(self._feature_table, args.output, args.model, classifier, stages)
 
     def score(self) -> DataFrame:
         """Rank recent first-time buyers with a saved model."""
         model = load_model(self.spark, self.args.models, self.args.model)
-        recent = recent_buyer_features(self._tables, self._features)
-        return scoring.rank_buyers(model, recent, self.args.output).orderBy("score_rank")
+        ranked = scoring.rank_buyers(model, self._recent_buyers, self.args.output)
+        return ranked.orderBy("score_rank")
+
+    def explain(self) -> DataFrame:
+        """Break recent buyers' logistic scores down by feature, and count the leading features."""
+        model = load_model(self.spark, self.args.models, self.args.model)
+        explained = save_table(score_explanations(model, self._recent_buyers), self.args.output)
+        return explained.groupBy("top_feature").count()
+
+    def rescore(self) -> DataFrame:
+        """Take in raw order and review exports, and update the recent buyers' stored scores."""
+        args = self.args
+        tables = self._tables.replacing(
+            order_csv=self._raw_records(args.order_exports),
+            review_csv=self._raw_records(args.review_exports),
+        )
+        model = load_model(self.spark, args.models, args.model)
+        return scoring.rescore(tables, model, args.output, self._features).groupBy(CHANGE).count()
 
     def refresh(self) -> DataFrame:
         """Merge raw order exports into the stored orders, and update the stored feature table."""
         tables, folder = self._tables, self.args.output
-        raw = self.spark.read.schema(RAW_EXPORT_SCHEMA).parquet(self.args.exports)
+        raw = self._raw_records(self.args.exports)
         merged = ingestion.merge_order_exports(tables["shop_orders"], raw, folder)
         current = feature_table(tables.replacing(shop_orders=merged), self._features)
         changes = ingestion.refresh_features(current, child(folder, "features"))
@@ -175,7 +234,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--csv-folder", help="folder of <table>.csv")
         repeatable = {"action": "append", "default": []}
         sub.add_argument("--source", nargs=2, metavar=("TABLE", "PATH"), **repeatable)
-        hint = "a source without line breaks in its fields, whose files can be split"
+        hint = "a source known to have no line breaks in its fields, which saves a scan"
         sub.add_argument("--single-line", metavar="TABLE", help=hint, **repeatable)
         return sub
 
@@ -184,19 +243,32 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--model", default=scoring.DEFAULT_MODEL, help="which of them to use")
         return sub
 
+    def from_features(method: Callable, required: bool = True) -> argparse.ArgumentParser:
+        sub = command(method, tables=False)
+        origin = sub.add_mutually_exclusive_group(required=required)
+        origin.add_argument("--features", help="the output of 'features'")
+        origin.add_argument("--tables", help=f"to build the features anew: {tables_help}")
+        return sub
+
     with_csv_sources(command(_Run.load, tables=False))
     with_csv_sources(command(_Run.prepare, tables=False)).add_argument("--save", **switch)
     command(_Run.features)
-    command(_Run.explore)
+    from_features(_Run.explore)
+    families = {"action": "append", "choices": CLASSIFIERS, "help": "by default, all of them"}
+    from_features(_Run.leaderboard).add_argument("--model", **families)
 
-    compare = command(_Run.compare)
+    compare = from_features(_Run.compare, required=False)
     compare.add_argument("--run", help="tune and test the models", **switch)
     compare.add_argument("--save", help="save the models that were trained", **switch)
     compare.add_argument("--load", help="test the saved models", **switch)
     compare.add_argument("--refit", action="store_true", help="train loaded models again")
 
-    with_model(command(_Run.train))
-    with_model(command(_Run.score))
+    from_features(_Run.retrain).add_argument("--model", default=scoring.DEFAULT_MODEL)
+    for method in (_Run.train, _Run.score, _Run.explain):
+        with_model(from_features(method))
+    rescore = with_model(command(_Run.rescore))
+    for kind in ("order", "review"):
+        rescore.add_argument(f"--{kind}-exports", required=True, help="raw records, as Parquet")
     command(_Run.refresh).add_argument("--exports", required=True, help="raw records, as Parquet")
 
     stream = with_model(command(_Run.stream, tables=False), required=False)
@@ -214,6 +286,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     """The checked arguments of a command."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if args.command is _Run.compare and args.run and not (args.features or args.tables):
+        parser.error("compare needs --features or --tables, unless --no-run is given")
     if args.command is _Run.stream:
         if args.kind in ("customer_history", "cohorts", "scores") and not args.tables:
             parser.error(f"the {args.kind} stream needs --tables")

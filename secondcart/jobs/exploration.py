@@ -1,23 +1,29 @@
-"""The whole exploratory analysis, from one build of the feature table."""
+"""The whole exploratory analysis, from one build of the feature table.
 
-from collections.abc import Callable
+A run's reports are saved together, so readers only ever see one complete set.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secondcart.concurrency import map_concurrently, run_concurrently
-from secondcart.features import history
-from secondcart.features.columns import FEATURES, LABEL, ORDER_ID, PERSON
+from secondcart.concurrency import map_concurrently
+from secondcart.features.columns import CATEGORY, FEATURES, LABEL
 from secondcart.features.locations import COUNTRY_LATITUDES
-from secondcart.features.table import FeatureSettings, FeatureSources
+from secondcart.features.snapshot import FeatureSnapshot
+from secondcart.features.table import FeatureSettings
 from secondcart.filesystem import child
 from secondcart.functions.dates import days_before
-from secondcart.operators.duplicates import merge_equal_rows
+from secondcart.modelling.explanation import TOP_FEATURES, feature_importance
+from secondcart.operators.joins import union_all
 from secondcart.operators.profile import null_count
+from secondcart.operators.reshape import small_table
 from secondcart.reports import distributions, quality, retention, segments
 from secondcart.sources.marketplace import Marketplace
-from secondcart.sources.outputs import save_table
-from secondcart.workspace import materialize
+from secondcart.sources.versions import VersionedFolder
+from secondcart.workspace import scratch_path, scratch_scope
 
 # Exploration leaves out map points that lie outside the country.
 EXPLORATION_SETTINGS = FeatureSettings(latitudes=COUNTRY_LATITUDES)
@@ -39,49 +45,99 @@ _FEATURE_REPORTS = (
     segments.delivery_means_by_label,
 )
 
+_Reports = Mapping[str, Callable[[], DataFrame]]
+
 
 def explore(
     tables: Marketplace, folder: str, settings: FeatureSettings = EXPLORATION_SETTINGS
 ) -> DataFrame:
-    """Save every report under its name in ``folder``, and return one row of headline figures."""
+    """Save the profile and segment reports in ``folder``, and return the headline figures."""
+    spark = tables.spark
+    with scratch_scope(spark):
+        built = scratch_path(spark, "snapshot")
+        snapshot = FeatureSnapshot.build(tables, built, settings, with_recent=False)
+        _save(snapshot, _profiles(snapshot), folder)
+    return load_report(spark, folder, "headline")
 
-    def stored_people() -> DataFrame:
-        purchases = history.earliest_purchases(history.placed_orders(tables))
-        return materialize(history.order_counts(tables).join(purchases, PERSON, "left"), "people")
 
-    labelled, people = run_concurrently(
-        tables.spark,
-        lambda: materialize(FeatureSources.of(tables, settings).labelled(), "labelled"),
-        stored_people,
-    )
-    features = materialize(merge_equal_rows(labelled, ORDER_ID), "features")
+def findings(snapshot: FeatureSnapshot, folder: str) -> DataFrame:
+    """Save the reports of :func:`explore`, those on categories and the feature importances.
 
-    def save(task: tuple[Callable[[DataFrame], DataFrame], DataFrame]) -> None:
-        report, source = task
-        save_table(report(source), child(folder, report.__name__))
+    Returns a ``section`` with the size of each ``report``, the ``popular`` categories, those with
+    most ``repeat`` and ``one_time`` buyers, and the importance of each ``feature``.
+    """
+    spark, features = snapshot.spark, snapshot.features
+    with scratch_scope(spark):
+        importances = feature_importance(features, k=len(FEATURES))
+        reports = {
+            **_profiles(snapshot),
+            "category_crosstab": partial(segments.category_crosstab, features),
+            "top_repeat_categories": partial(segments.top_repeat_categories, features),
+            "feature_importance": partial(importances.where, f"importance_rank <= {TOP_FEATURES}"),
+        }
+        _save(snapshot, reports, folder)
 
-    tasks = [
-        (quality.duplicate_feature_rows, labelled),
-        *((report, people) for report in _PEOPLE_REPORTS),
-        *((report, features) for report in _FEATURE_REPORTS),
+    saved = partial(load_report, spark, folder)
+    sizes = map_concurrently(spark, lambda name: ("report", name, saved(name).count()), reports)
+    sections = [
+        small_table(spark, sizes, "section string, name string, row_count long"),
+        saved("category_crosstab").selectExpr(
+            "'popular' AS section",
+            f"{CATEGORY} AS name",
+            "popularity_rank AS position",
+            "total_orders AS row_count",
+        ),
+        saved("top_repeat_categories").selectExpr(
+            f"IF({LABEL} = 1, 'repeat', 'one_time') AS section",
+            f"{CATEGORY} AS name",
+            "share_rank AS position",
+            "row_count",
+            "percent",
+        ),
+        importances.selectExpr("'feature' AS section", "feature AS name", "importance"),
     ]
-    map_concurrently(tables.spark, save, tasks)
-    headline = _headline(people, labelled, features, settings.horizon_days)
-    return save_table(headline, child(folder, "headline"))
+    columns = ("section", "name", "position", "row_count", "percent", "importance")
+    return union_all(sections).select(*columns)
 
 
-def _headline(
-    people: DataFrame, labelled: DataFrame, features: DataFrame, horizon_days: int
-) -> DataFrame:
+def load_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One report, or the ``headline``, of the latest complete run in ``folder``."""
+    return spark.read.parquet(child(VersionedFolder(spark, folder).latest().path, name))
+
+
+def _profiles(snapshot: FeatureSnapshot) -> _Reports:
+    groups = (
+        (snapshot.labelled, [quality.duplicate_feature_rows]),
+        (snapshot.people, _PEOPLE_REPORTS),
+        (snapshot.features, _FEATURE_REPORTS),
+    )
+    return {each.__name__: partial(each, source) for source, reports in groups for each in reports}
+
+
+def _save(snapshot: FeatureSnapshot, reports: _Reports, folder: str) -> None:
+    spark, tables = snapshot.spark, {**reports, "headline": partial(_headline, snapshot)}
+
+    def write(path: str) -> None:
+        def write_one(name: str) -> None:
+            tables[name]().write.parquet(child(path, name))
+
+        map_concurrently(spark, write_one, tables)
+
+    VersionedFolder(spark, folder).publish(write)
+
+
+def _headline(snapshot: FeatureSnapshot) -> DataFrame:
+    people, horizon_days = snapshot.people, snapshot.settings.horizon_days
+
     def of_people(aggregate: Column) -> Column:
         return people.agg(aggregate).scalar()
 
     def fact_rows_where(condition: Column) -> Column:
         return of_people(F.coalesce(F.sum(F.when(condition, F.col("fact_rows"))), F.lit(0)))
 
-    rows_before = labelled.agg(F.count("*")).scalar()
+    rows_before = snapshot.labelled.agg(F.count("*")).scalar()
     columns_with_nulls = " + ".join(f"int(count(`{name}`) < count(*))" for name in FEATURES)
-    return features.agg(
+    return snapshot.features.agg(
         F.count("*").alias("feature_rows"),
         F.count_if(null_count(FEATURES) > 0).alias("rows_with_nulls"),
         F.expr(columns_with_nulls).alias("columns_with_nulls"),

@@ -2,18 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secondcart.concurrency import map_concurrently
-from secondcart.features.columns import LABEL, NUMERIC_FEATURES, VECTOR_FEATURES
+from secondcart.features.columns import LABEL, NUMERIC_FEATURES, ORDER_ID, PERSON, VECTOR_FEATURES
 from secondcart.ml.classifiers import Logistic, RandomForest
+from secondcart.ml.examples import label_counts, laid_out
 from secondcart.ml.metrics import score_metrics
-from secondcart.ml.oversampling import Minority
 from secondcart.ml.preparation import SingleLabelError, Stages, TrainingSet
 from secondcart.modelling.inputs import ROLES, packed
 from secondcart.operators.reshape import numeric_cells, small_table, with_every_feature
+from secondcart.workspace import materialize
+
+TOP_FEATURES = 10
 
 
 def feature_roc_auc(features: DataFrame) -> DataFrame:
@@ -27,7 +32,9 @@ def feature_roc_auc(features: DataFrame) -> DataFrame:
 
 
 def feature_importance(
-    features: DataFrame, k: int = 10, forest: RandomForest = RandomForest(max_depth=8, min_leaf=1)
+    features: DataFrame,
+    k: int = TOP_FEATURES,
+    forest: RandomForest = RandomForest(max_depth=8, min_leaf=1),
 ) -> DataFrame:
     """The ``k`` features with the largest share of a random forest's decrease in Gini impurity."""
     try:
@@ -50,11 +57,10 @@ def logistic_coefficients(
 
     A positive coefficient raises the odds of a repeat purchase. With one label there are no rows.
     """
-    # Coefficients settle later than the ranking of rows does, so the solver is given longer.
-    thorough = {"max_iterations": 1000, "tolerance": 1e-5}
-    regressions = [Logistic(penalty, class_weight, **thorough) for penalty in penalties]
+    regressions = [Logistic(penalty, class_weight) for penalty in penalties]
     table = packed(vectors)
-    examples = table.select("label", array_to_vector("vector").alias("features"))
+    counts = label_counts(table)
+    examples = laid_out(table, counts)
 
     def terms(regression: Logistic) -> list[tuple]:
         model = regression.fit(examples)
@@ -63,6 +69,35 @@ def logistic_coefficients(
         return [(regression.penalty, term, value, objective) for term, value in named.items()]
 
     spark = vectors.sparkSession
-    fits = map_concurrently(spark, terms, regressions if Minority.of(table).size else [])
+    fits = map_concurrently(spark, terms, regressions if all(counts) else [])
     columns = "penalty string, term string, coefficient double, objective double"
     return small_table(spark, (row for fit in fits for row in fit), columns)
+
+
+def score_explanations(model: PipelineModel, buyers: DataFrame) -> DataFrame:
+    """Each buyer's ``score``, and under each feature's name what it adds to their log-odds.
+
+    A contribution is measured against the average of ``buyers``, whose log-odds are
+    ``base_log_odds``. ``top_feature`` names the largest in either direction, ties by name.
+    """
+    *preprocessing, classifier, scorer = model.stages
+    if not isinstance(classifier, LogisticRegressionModel):
+        raise ValueError("only the scores of a logistic regression are sums of contributions")
+    prepared = PipelineModel(preprocessing).transform(buyers)
+    scored = classifier.transform(prepared.withColumn("vector", vector_to_array("features")))
+    kept = scorer.transform(scored).select(ORDER_ID, PERSON, "score", "vector")
+    rows = materialize(kept, "scores")
+
+    coefficients = dict(zip(VECTOR_FEATURES, classifier.coefficients.toArray(), strict=True))
+    values = {name: F.col("vector")[at] for at, name in enumerate(VECTOR_FEATURES)}
+    averages = (F.avg(value).alias(name) for name, value in values.items())
+    means = rows.agg(*averages).fillna(0).first()
+    base = classifier.intercept + sum(coefficients[name] * means[name] for name in values)
+    parts = [((values[name] - means[name]) * coefficients[name]).alias(name) for name in values]
+    sizes = (F.struct((-F.abs(name)).alias("size"), F.lit(name).alias("name")) for name in values)
+    return rows.select(ORDER_ID, PERSON, "score", *parts).select(
+        *(ORDER_ID, PERSON, "score"),
+        F.lit(float(base)).alias("base_log_odds"),
+        F.least(*sizes)["name"].alias("top_feature"),
+        *VECTOR_FEATURES,
+    )

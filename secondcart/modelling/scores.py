@@ -1,6 +1,6 @@
 """Splitting the feature table, scoring it and judging the scores."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -11,18 +11,26 @@ from secondcart.functions.dates import month_start
 from secondcart.ml.metrics import (
     CONFUSION,
     METRICS,
+    PROBABILITY_METRICS,
     classification_metrics,
     rank_models,
+    recall_thresholds,
     score_metrics,
 )
 from secondcart.ml.preparation import Classifier, SingleLabelError, Stages, fit_model
 from secondcart.ml.splits import SUBSET, TEST_SHARE, held_out_rows, stratified_split, train_rows
 from secondcart.modelling.inputs import ROLES
 from secondcart.operators.joins import union_all
+from secondcart.operators.reshape import small_table
 
 SEARCH_FOLD, CV_FOLD = "search_fold", "cv_fold"
 FOLDS = {SEARCH_FOLD: 3, CV_FOLD: 5}
 
+RECALL_TARGETS = (50, 70, 90)
+
+# About the share of first orders that lead to another.
+_USUAL_REPEAT_RATE = 0.05
+
 
 def split_features(
     features: DataFrame,
@@ -49,8 +57,10 @@ def split_scores(
     return scored.select(ORDER_ID, LABEL, SUBSET, "score", "prediction")
 
 
-def evaluate_models(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFrame:
-    """One row per model, with its confusion counts and metrics on labelled ``rows``."""
+def evaluate_models(
+    models: Mapping[str, PipelineModel], rows: DataFrame, metrics: Sequence[str] = METRICS
+) -> DataFrame:
+    """One row per model, with its confusion counts and ``metrics`` on labelled ``rows``."""
     scored = union_all(
         model.transform(rows).select(F.lit(name).alias("model"), LABEL, "score")
         for name, model in models.items()
@@ -60,10 +70,30 @@ def evaluate_models(models: Mapping[str, PipelineModel], rows: DataFrame) -> Dat
         F.col("row_count").alias("test_rows"),
         F.col("positives").alias("test_positives"),
         *CONFUSION,
-        *METRICS,
+        *metrics,
     )
 
 
+def tested_thresholds(
+    validation: DataFrame, held_out: DataFrame, percents: Sequence[int] = RECALL_TARGETS
+) -> DataFrame:
+    """For each recall target: the threshold that reaches it, and how that does on ``held_out``.
+
+    Thresholds come from the out-of-fold ``label`` and ``score`` of ``validation`` alone.
+    """
+    found = recall_thresholds(validation, "label", percents)
+    rows = [(n, score, total, reached / total) for n, (score, reached, total) in found.items()]
+    columns = "target_percent int, threshold double, train_positives long, validation_recall double"
+    rules = {str(percent): F.col("score") >= score for percent, score, *_ in rows}
+    tested = classification_metrics(held_out, LABEL, rules).selectExpr(
+        "int(model) AS target_percent",
+        "tp + fp + fn + tn AS test_rows",
+        "tp + fn AS test_positives",
+        *(*CONFUSION, "precision", "recall"),
+    )
+    return small_table(validation.sparkSession, rows, columns).join(tested, "target_percent")
+
+
 def baseline_metrics(features: DataFrame) -> DataFrame:
     """Rules of thumb that a trained model has to beat, ranked by balanced accuracy."""
     rules = {
@@ -74,6 +104,22 @@ def baseline_metrics(features: DataFrame) -> DataFrame:
     return rank_models(classification_metrics(features, LABEL, rules), "balanced_accuracy")
 
 
+def baseline_probability_metrics(features: DataFrame) -> DataFrame:
+    """The average precision and log loss that a model has to beat: those of three simple scores."""
+    review, usual = F.col("review_score") / 5, F.lit(_USUAL_REPEAT_RATE)
+    rules = {
+        "review": F.when(review < 0, 0.0).when(review > 1, 1.0).otherwise(review),
+        "payment": 10 / (10 + F.abs("payment_value")),
+        "constant": usual,
+    }
+    filled = (F.coalesce(rule, usual).alias(name) for name, rule in rules.items())
+    scores = features.select(LABEL, *filled)
+    every_model = small_table(features.sparkSession, zip(rules), "model string")
+    scored = union_all([scores.unpivot(LABEL, list(rules), "model", "score"), every_model])
+    measured = score_metrics(scored, ["model"], LABEL)
+    return measured.select("model", "row_count", "positives", *PROBABILITY_METRICS)
+
+
 def monthly_model_quality(
     features: DataFrame, classifier: Classifier, months: int = 6
 ) -> DataFrame:

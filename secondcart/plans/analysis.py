@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from secondcart.features import history
 from secondcart.features.columns import NUMERIC_FEATURES, ORDER_ID
-from secondcart.jobs.exploration import explore
+from secondcart.features.snapshot import FeatureSnapshot
+from secondcart.jobs.exploration import EXPLORATION_SETTINGS, explore, findings
 from secondcart.operators import duplicates
 from secondcart.operators.profile import table_summary
 from secondcart.operators.quantiles import estimated_quartiles
@@ -18,6 +19,13 @@ def exploration_job(spark: SparkSession, folder: str) -> DataFrame:
     return explore(inputs.tables(spark, folder), scratch_path(spark, "reports"))
 
 
+def findings_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every report, the category findings and the feature importances, from stored features."""
+    tables, built = inputs.tables(spark, folder), scratch_path(spark, "snapshot")
+    FeatureSnapshot.build(tables, built, EXPLORATION_SETTINGS, with_recent=False)
+    return findings(FeatureSnapshot.load(spark, built), scratch_path(spark, "reports"))
+
+
 def order_count_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How many people, and how many order rows, belong to each number of orders."""
     return retention.order_count_distribution(history.order_counts(inputs.tables(spark, folder)))
@@ -67,7 +75,7 @@ def missing_patterns(spark: SparkSession, folder: str) -> DataFrame:
 
 def incomplete_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The first orders that need imputation, with the features that they lack."""
-    return quality.incomplete_rows(inputs.stored_features(spark, folder))
+    return quality.incomplete_rows(inputs.features(spark, folder))
 
 
 def duplicate_feature_rows(spark: SparkSession, folder: str) -> DataFrame:

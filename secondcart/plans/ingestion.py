@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from secondcart.concurrency import run_concurrently
-from secondcart.features.table import feature_table
-from secondcart.jobs.ingestion import ingest_records, merge_order_exports, refresh_features
+from secondcart.jobs.ingestion import ingest_records, refresh_features
 from secondcart.plans import inputs
 from secondcart.reports import quality
 from secondcart.sources.marketplace import read_table
 from secondcart.sources.schemas import EXPORTED_TABLES
-from secondcart.workspace import materialize, scratch_path
+from secondcart.workspace import scratch_path
 
 
 def _parsed(spark: SparkSession, folder: str, export: str) -> DataFrame:
@@ -35,20 +34,15 @@ def export_rejections(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_order_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The stored order table after the exports have been merged into it."""
-    tables = inputs.tables(spark, folder)
-    store = scratch_path(spark, "orders")
-    return merge_order_exports(tables["shop_orders"], tables["order_csv"], store)
+    return inputs.orders_after_exports(spark, folder)
 
 
 def refresh_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """What the order exports change in a stored feature table, row by row."""
-    tables, store = inputs.tables(spark, folder), scratch_path(spark, "feature-store")
-
-    def features_after_exports() -> DataFrame:
-        merged = materialize(upsert_order_exports(spark, folder), "merged-orders")
-        return materialize(feature_table(tables.replacing(shop_orders=merged)), "features")
-
+    store = scratch_path(spark, "feature-store")
     _, current = run_concurrently(
-        spark, lambda: refresh_features(feature_table(tables), store), features_after_exports
+        spark,
+        lambda: refresh_features(inputs.features(spark, folder), store),
+        lambda: inputs.features_after_exports(spark, folder),
     )
     return refresh_features(current, store)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from secondcart.features.table import FeatureSettings, FeatureSources, feature_table
+from secondcart.jobs.ingestion import merge_order_exports
 from secondcart.modelling.inputs import feature_vectors
 from secondcart.modelling.scores import split_features
 from secondcart.sources.marketplace import Marketplace
-from secondcart.workspace import materialize
+from secondcart.workspace import materialize, scratch_path
 
 tables = Marketplace.from_parquet
 
@@ -28,6 +29,19 @@ def stored_features(
     return materialize(feature_table(tables(spark, folder), settings), "features")
 
 
+def orders_after_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored copy of the orders, with the order exports merged into it."""
+    given, store = tables(spark, folder), scratch_path(spark, "orders")
+    return merge_order_exports(given["shop_orders"], given["order_csv"], store)
+
+
+def features_after_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table of :func:`orders_after_exports`, computed and stored."""
+    merged = materialize(orders_after_exports(spark, folder), "merged-orders")
+    current = tables(spark, folder).replacing(shop_orders=merged)
+    return materialize(feature_table(current), "features")
+
+
 def stored_labelled(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table before double entries are merged, computed and stored."""
     return materialize(sources(spark, folder).labelled(), "labelled")

@@ -1,93 +1,93 @@
 """Queries that train, tune, judge and apply the repeat-buyer classifiers."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondcart.concurrency import run_concurrently
-from secondcart.features.columns import LABEL, ORDER_ID
-from secondcart.jobs import comparison, scoring
+from secondcart.features.columns import LABEL, ORDER_ID, PERSON
+from secondcart.jobs import comparison, retraining, scoring
 from secondcart.jobs.comparison import ComparisonSettings
 from secondcart.jobs.exploration import EXPLORATION_SETTINGS
-from secondcart.ml.classifiers import (
-    AdaBoost,
-    BoostedTrees,
-    GaussianNaiveBayes,
-    Logistic,
-    NeighbourVote,
-    NeuralNetwork,
-    RandomForest,
-)
+from secondcart.ml.classifiers import Logistic
 from secondcart.ml.encoding import FrequencyEncoder
 from secondcart.ml.imputation import MedianImputer
-from secondcart.ml.metrics import cumulative_gains
+from secondcart.ml.metrics import PROBABILITY_METRICS, cumulative_gains
 from secondcart.ml.oversampling import Smote
 from secondcart.ml.preparation import Stages
-from secondcart.ml.presets import search_space
-from secondcart.ml.selection import RandomSearch, cross_validate
+from secondcart.ml.presets import CLASSIFIERS, DEFAULT_MODELS
+from secondcart.ml.selection import TIMES
 from secondcart.ml.splits import held_out_rows
 from secondcart.ml.store import load_model, save_models
 from secondcart.modelling import explanation, scores
+from secondcart.operators.changes import CHANGE
 from secondcart.plans import inputs
-from secondcart.sources.outputs import save_csv
+from secondcart.sources.outputs import save_csv, save_table
 from secondcart.workspace import materialize, scratch_path
 
-# Boosting passes over the table once for each level of each tree, and a network once for each
-# iteration. These queries therefore train shorter than the classifiers do by default.
-_TREES = 20
-_NETWORK_ITERATIONS = 40
-
-_MAIN_MODELS = {"logistic": Logistic(), "boosted_trees": BoostedTrees(trees=_TREES)}
-_TUNING = ComparisonSettings(
-    RandomSearch(
-        {
-            "logistic": search_space("logistic"),
-            "boosted_trees": search_space("boosted_trees", trees=[_TREES]),
-        }
+_DEFAULTS = ComparisonSettings()
+_MAIN_MODELS = {name: CLASSIFIERS[name] for name in DEFAULT_MODELS}
+
+
+def _scores(spark: SparkSession, folder: str, model: str, score_train: bool = True) -> DataFrame:
+    return scores.split_scores(inputs.split(spark, folder), CLASSIFIERS[model], None, score_train)
+
+
+def _split_with_folds(spark: SparkSession, folder: str) -> DataFrame:
+    return _DEFAULTS.split(inputs.stored_features(spark, folder))
+
+
+def _saved_model_and_buyers(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame]:
+    """The scoring model as loaded after it is saved, and the recent buyers' stored features."""
+    sources, models = inputs.sources(spark, folder), scratch_path(spark, "models")
+    _, buyers = run_concurrently(
+        spark,
+        lambda: scoring.train_final_model(sources.table(), models),
+        lambda: materialize(sources.recent(), "recent-features"),
     )
-)
+    return load_model(spark, models, scoring.DEFAULT_MODEL), buyers
 
 
 def logistic_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every first order's score from logistic regression on the oversampled train rows."""
-    return scores.split_scores(inputs.split(spark, folder), _MAIN_MODELS["logistic"])
+    return _scores(spark, folder, "logistic")
 
 
 def boosted_trees_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every first order's score from boosted trees on the oversampled train rows."""
-    return scores.split_scores(inputs.split(spark, folder), _MAIN_MODELS["boosted_trees"])
+    """Every first order's score from 100 boosted trees on the oversampled train rows."""
+    return _scores(spark, folder, "boosted_trees")
 
 
 def balanced_boosted_trees_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every first order's score from boosted trees with balanced weights and no oversampling."""
-    trees = BoostedTrees(_TREES, learning_rate=0.05, feature_share=1.0, class_weight="balanced")
+    trees = CLASSIFIERS["balanced_boosted_trees"]
     return scores.split_scores(inputs.split(spark, folder), trees, Stages(sampler=None))
 
 
 def random_forest_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every first order's score from a random forest on the oversampled train rows."""
-    return scores.split_scores(inputs.split(spark, folder), RandomForest())
+    return _scores(spark, folder, "random_forest")
 
 
 def naive_bayes_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every first order's score from Gaussian naive Bayes on the oversampled train rows."""
-    return scores.split_scores(inputs.split(spark, folder), GaussianNaiveBayes())
+    return _scores(spark, folder, "naive_bayes")
 
 
 def neighbour_vote_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each test row's score from a vote of its 15 nearest oversampled train rows."""
-    return scores.split_scores(inputs.split(spark, folder), NeighbourVote(), score_train=False)
+    return _scores(spark, folder, "neighbour_vote", score_train=False)
 
 
 def adaboost_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every first order's score from 50 boosted one-split trees on the oversampled train rows."""
-    return scores.split_scores(inputs.split(spark, folder), AdaBoost())
+    return _scores(spark, folder, "adaboost")
 
 
 def neural_network_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every first order's score from a feed-forward network on the oversampled train rows."""
-    network = NeuralNetwork(max_iterations=_NETWORK_ITERATIONS)
-    return scores.split_scores(inputs.split(spark, folder), network)
+    return _scores(spark, folder, "neural_network")
 
 
 def custom_stage_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,11 +103,9 @@ def custom_stage_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def random_search(spark: SparkSession, folder: str) -> DataFrame:
     """Five random settings of each main model, judged on three folds; the best are refitted."""
-    split = _TUNING.split(inputs.tables(spark, folder))
+    split = _split_with_folds(spark, folder)
     search, training = run_concurrently(
-        spark,
-        lambda: _TUNING.search.run(_TUNING.prepared_folds(split, scores.SEARCH_FOLD)),
-        lambda: _TUNING.training_set(split),
+        spark, lambda: _DEFAULTS.tune(split), lambda: _DEFAULTS.training_set(split)
     )
     save_models(spark, search.refit(training), scratch_path(spark, "tuned-models"))
     names = {"train_score": "train_auc", "validation_score": "validation_auc"}
@@ -116,27 +114,60 @@ def random_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_validate_models(spark: SparkSession, folder: str) -> DataFrame:
     """The two main models on each of five folds, and their means as fold 0."""
-    folds = _TUNING.prepared_folds(_TUNING.split(inputs.tables(spark, folder)), scores.CV_FOLD)
-    validation = cross_validate(folds, _MAIN_MODELS)
-    comparison.save_fold_means(validation, scratch_path(spark, "validation"))
+    validation = _DEFAULTS.out_of_fold(_split_with_folds(spark, folder), _MAIN_MODELS).summary()
+    comparison.save_fold_means(validation, scratch_path(spark, "validation"), _DEFAULTS)
     return validation
 
 
+def model_leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All eight families of classifiers, ranked by cross-validation on a stored split."""
+    split = save_table(_split_with_folds(spark, folder), scratch_path(spark, "split"))
+    settings = ComparisonSettings(metrics=("roc_auc", *PROBABILITY_METRICS))
+    return comparison.leaderboard(split, scratch_path(spark, "leaderboard"), settings).drop(*TIMES)
+
+
+def recall_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic scores that reach 50%, 70% and 90% of repeat buyers, checked on the test rows."""
+    split = _split_with_folds(spark, folder)
+    validation, scored = run_concurrently(
+        spark,
+        lambda: _DEFAULTS.out_of_fold(split, {"logistic": Logistic()}),
+        lambda: scores.split_scores(split, Logistic(), score_train=False),
+    )
+    return scores.tested_thresholds(validation.scores, held_out_rows(scored))
+
+
 def compare_models_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole training job's ranking of the two main models, after tuning and testing."""
     output = scratch_path(spark, "comparison")
-    ranking = comparison.compare_models(inputs.tables(spark, folder), output, _TUNING).trained
+    ranking = comparison.compare_models(inputs.stored_features(spark, folder), output)
+    comparison.evaluate_saved_models(spark, output)
     return ranking.drop("cv_balanced_accuracy")
 
 
+def retrain_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The scores of a saved and a retrained model once the order exports have been merged in."""
+    output, name = scratch_path(spark, "training"), scoring.DEFAULT_MODEL
+
+    def train_first_model() -> None:
+        split = inputs.split(spark, folder)
+        model = _DEFAULTS.training_set(split).fit(CLASSIFIERS[name])
+        save_models(spark, {name: model}, comparison.models_folder(output), split)
+
+    _, features = run_concurrently(
+        spark, train_first_model, lambda: inputs.features_after_exports(spark, folder)
+    )
+    return retraining.retrain(features, output, name)
+
+
 def evaluate_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     """The two main models' test results when just fitted, and again after saving and loading."""
     split, output = inputs.split(spark, folder), scratch_path(spark, "saved-models")
-    models = _TUNING.training_set(split).fit_all(_MAIN_MODELS)
+    models = _DEFAULTS.training_set(split).fit_all(_MAIN_MODELS)
 
     def after_loading() -> DataFrame:
-        save_models(spark, models, comparison.models_folder(output))
-        return comparison.evaluate_saved_models(split, output)
+        save_models(spark, models, comparison.models_folder(output), split)
+        return comparison.evaluate_saved_models(spark, output)
 
     fitted, loaded = run_concurrently(
         spark, lambda: scores.evaluate_models(models, held_out_rows(split)), after_loading
@@ -150,16 +181,24 @@ def evaluate_saved_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_recent_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Recent first-time buyers, ranked by a saved model's chance that they order again."""
-    sources, models = inputs.sources(spark, folder), scratch_path(spark, "models")
-    _, buyers = run_concurrently(
-        spark,
-        lambda: scoring.train_final_model(sources.table(), models),
-        lambda: materialize(sources.recent(), "recent-features"),
-    )
-    model = load_model(spark, models, scoring.DEFAULT_MODEL)
+    model, buyers = _saved_model_and_buyers(spark, folder)
     return scoring.rank_buyers(model, buyers, scratch_path(spark, "ranked-buyers"))
 
 
+def score_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each feature raises or lowers each recent buyer's score."""
+    return explanation.score_explanations(*_saved_model_and_buyers(spark, folder))
+
+
+def rescore_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the order and review exports change in the recent buyers' stored scores."""
+    (model, buyers), output = _saved_model_and_buyers(spark, folder), scratch_path(spark, "scoring")
+    scoring.refresh_scores(model, buyers, output)
+    changes = scoring.rescore(inputs.tables(spark, folder), model, output)
+    shown = ("order_status", "review_score", "old_score", "score")
+    return changes.select(ORDER_ID, PERSON, CHANGE, *shown)
+
+
 def targeting_gains(spark: SparkSession, folder: str) -> DataFrame:
     """How many held-out repeat buyers each tenth of the logistic ranking would reach."""
     held_out = materialize(held_out_rows(logistic_scores(spark, folder)), "held-out-scores")
@@ -178,6 +217,11 @@ def classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return ranked
 
 
+def probability_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact average precision and log loss of three scores by rule of thumb."""
+    return scores.baseline_probability_metrics(inputs.features(spark, folder))
+
+
 def feature_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     """The exact area under the ROC curve, taking each numeric feature as a score."""
     return explanation.feature_roc_auc(inputs.features(spark, folder))

@@ -7,7 +7,9 @@ import pytest
 
 from secondcart import cli
 from secondcart.config import read_settings
+from secondcart.features.snapshot import FeatureSnapshot
 from secondcart.features.table import FeatureSettings
+from secondcart.jobs.exploration import load_report
 from secondcart.ml.oversampling import Smote
 from secondcart.sources.csv_files import write_csv
 from secondcart.sources.outputs import load_table
@@ -91,7 +93,12 @@ def test_loaded_tables_feed_other_commands(spark, run, small_shop, tmp_path):
 
     tables = "--tables", tmp_path / "tables"
     run("features", *tables, "--horizon-days", 184, "--output", tmp_path / "features")
-    assert load_table(spark, f"{tmp_path}/features").where("repeat_customer = 1").count() == 5
+    snapshot = FeatureSnapshot.load(spark, f"{tmp_path}/features")
+    assert snapshot.settings == FeatureSettings(184)
+    assert snapshot.features.where("repeat_customer = 1").count() == 5
+    run("explore", "--features", tmp_path / "features", "--output", tmp_path / "reports")
+    assert len(list(tmp_path.glob("reports/*/*/_SUCCESS"))) == 20
+    assert load_report(spark, f"{tmp_path}/reports", "feature_importance").count() == 10
     # Five of the eight people ordered again, one of them without a purchase time.
     assert "|62.5 " in run("query", "returning_share", *tables)
 
@@ -106,24 +113,35 @@ def test_a_stream_stops_once_it_has_caught_up(run, small_shop, tmp_path):
 
 def test_models_are_compared_reloaded_and_put_to_work(spark, run, data_root, tmp_path):
     (tmp_path / "s.toml").write_text(QUICK_SETTINGS)
-    common = "--tables", data_root / "sf0.001", "--settings", tmp_path / "s.toml"
+    settings = "--settings", tmp_path / "s.toml"
+    run("features", "--tables", data_root / "sf0.001", *settings, "--output", tmp_path / "features")
+    common = "--features", tmp_path / "features", *settings
 
     def saved(name):
         folder = VersionedFolder(spark, f"{tmp_path}/{name}").latest().path
         return pd.concat(map(pd.read_csv, Path(folder).glob("*.csv")))
 
     assert "cv_roc_auc" in run("compare", *common, "--output", tmp_path, "--no-load")
-    assert list(saved("cv_results")) == ["model", "fit_seconds", "score_seconds", "f1", "roc_auc"]
+    validated = saved("cv_results")
+    assert list(validated)[-4:] == ["fit_seconds", "score_seconds", "f1", "roc_auc"]
+    assert validated.model_rank.tolist() == [1, 2] and validated.roc_auc.is_monotonic_decreasing
     assert len(saved("search_results")) == 3
     tested = saved("test_results")
     assert tested.model_rank.tolist() == [1, 2] and tested.roc_auc.is_monotonic_decreasing
 
-    run("compare", *common, "--output", tmp_path, "--no-run")
+    run("compare", *settings, "--output", tmp_path, "--no-run")
     assert saved("loaded_results").equals(tested)
-    run("compare", *common, "--output", tmp_path, "--no-run", "--refit")
+    run("compare", *settings, "--output", tmp_path, "--no-run", "--refit")
     pd.testing.assert_frame_equal(saved("loaded_results"), tested)
 
     run("train", *common, "--models", tmp_path / "models", "--output", tmp_path / "final")
     run("score", *common, "--models", tmp_path / "final", "--output", tmp_path / "scores")
     ranked = load_table(spark, f"{tmp_path}/scores").orderBy("score_rank").toPandas()
     assert len(ranked) > 100 and ranked.score.is_monotonic_decreasing
+    final = "--models", tmp_path / "final"
+    explained = run("explain", *common, *final, "--output", tmp_path / "explanations")
+    assert "top_feature" in explained
+
+    run("leaderboard", *common, "--model", "naive_bayes", "--output", tmp_path / "families")
+    scored = load_table(spark, f"{tmp_path}/families/out_of_fold_scores")
+    assert saved("families/cv_results").row_count.tolist() == [scored.count()]

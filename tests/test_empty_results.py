@@ -3,10 +3,9 @@
 import pytest
 
 from secondcart.features.table import FeatureSettings
-from secondcart.jobs.exploration import explore
+from secondcart.jobs.exploration import explore, load_report
 from secondcart.plans import inputs
 from secondcart.plans.catalog import QUERIES
-from secondcart.sources.outputs import load_table
 
 TOO_LONG = FeatureSettings(horizon_days=10_000)
 
@@ -22,6 +21,7 @@ def no_features(spark, shop_folder):
         ("approx_feature_quartiles", 20),
         ("feature_roc_auc", 20),
         ("classification_metrics", 3),
+        ("probability_metrics", 3),
         ("feature_importance", 10),
         ("category_crosstab", 0),
         ("geographic_distribution", 0),
@@ -43,4 +43,4 @@ def test_exploration_counts_nothing(spark, small_shop, tmp_path):
     headline = explore(small_shop, str(tmp_path), TOO_LONG).first()
     assert headline[3:] == (0, 0, 0, 0, 0, 0, None, None)
     sizes = {"box_stats": 20, "correlation_matrix": 441, "missing_by_column": 28}
-    assert {name: load_table(spark, f"{tmp_path}/{name}").count() for name in sizes} == sizes
+    assert {name: load_report(spark, str(tmp_path), name).count() for name in sizes} == sizes

@@ -1,23 +1,27 @@
 """The batch jobs, including running them again."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
-from secondcart.features.table import feature_table
-from secondcart.jobs.exploration import explore
+from secondcart.features.table import feature_table, recent_buyer_features
+from secondcart.jobs.exploration import explore, load_report
 from secondcart.jobs.ingestion import ingest_records, merge_order_exports, refresh_features
 from secondcart.jobs.preparation import load_sources, prepare_features
+from secondcart.jobs.scoring import refresh_scores, rescore
+from secondcart.ml.classifiers import Logistic
+from secondcart.ml.preparation import Stages, fit_model
+from secondcart.modelling.inputs import ROLES
 from secondcart.sources.csv_files import write_csv
 from secondcart.sources.keyed_table import KeyedTable
 from secondcart.sources.marketplace import SourceError
-from secondcart.sources.outputs import load_csv, load_table
+from secondcart.sources.outputs import load_csv
 from secondcart.sources.schemas import SOURCE_SCHEMAS
 from secondcart.sources.versions import VersionedFolder
 from secondcart.workspace import materialize
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, table_of
 
 
 @pytest.fixture(scope="module")
@@ -121,6 +125,30 @@ def test_exploration_writes_every_report(spark, small_shop, tmp_path):
         # The one route of any length starts at the in-country centroid of its prefix.
         "mean_distance": pytest.approx(365.2 / 5, abs=0.05),
     }
-    assert len(list(tmp_path.iterdir())) == 17
-    assert load_table(spark, f"{tmp_path}/correlation_matrix").count() == 441
-    assert load_table(spark, f"{tmp_path}/duplicate_feature_rows").count() == 2
+    assert len(list(tmp_path.glob("*/*/_SUCCESS"))) == 17
+    assert load_report(spark, str(tmp_path), "correlation_matrix").count() == 441
+    assert load_report(spark, str(tmp_path), "duplicate_feature_rows").count() == 2
+
+
+def test_rescoring_takes_in_exports_once(spark, small_shop, features, tmp_path):
+    model, folder = fit_model(features, ROLES, Logistic(), Stages(sampler=None)), str(tmp_path)
+    refresh_scores(model, recent_buyer_features(small_shop), folder)
+    # Made-up records, of which the last is deliberately broken.
+    texts = ["r1,o11,5,,,,", "r1,o11,2,,,,", "r9,o11,five,,,,"]
+    records = [(number, date(2023, 3, 1), text) for number, text in enumerate(texts, start=1)]
+    exported = table_of(spark, records, "line_no long, export_date date, raw_text string")
+    tables = small_shop.replacing(review_csv=exported)
+
+    changes = {row.order_id: row for row in rescore(tables, model, folder).collect()}
+    assert (changes["o11"].change, changes["o11"].review_score) == ("updated", 3.5)
+    assert changes["o10"].change == "deleted"
+    for row in changes.values():
+        assert (row.old_score is None) == (row.change == "inserted")
+        assert (row.score is None) == (row.change == "deleted")
+
+    again = rescore(tables, model, folder).select("order_id", "change", "old_score", "score")
+    kept = [row for row in changes.values() if row.change != "deleted"]
+    expected = [(row.order_id, "unchanged", row.score, row.score) for row in kept]
+    assert rows_of(again) == sorted(expected)
+    assert KeyedTable(spark, f"{folder}/review_exports/reviews", "origin").read().count() == 5
+    assert KeyedTable(spark, f"{folder}/review_exports/quarantine", "line_no").read().count() == 1

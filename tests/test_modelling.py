@@ -1,12 +1,19 @@
 """The models applied to a feature table whose label is planted."""
 
+import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from secondcart.features.columns import LABEL, ORDER_ID, VECTOR_FEATURES
+from secondcart.features.columns import LABEL, ORDER_ID, PERSON, VECTOR_FEATURES
+from secondcart.jobs.comparison import ComparisonSettings, models_folder
+from secondcart.jobs.retraining import retrain
 from secondcart.ml.classifiers import Logistic, RandomForest
+from secondcart.ml.preparation import Scorer, Stages, TrainingSet, fit_model
+from secondcart.ml.store import load_split, save_models
 from secondcart.modelling import explanation, inputs, scores
 from secondcart.plans.inputs import stored_features
+from tests.brute_force import newton_logistic_scores
 from tests.support import assert_same_rows, frame
 
 
@@ -51,6 +58,44 @@ def test_the_planted_signal_holds_in_later_months(planted):
     assert len(quality) == 3 and quality.roc_auc.min() > 0.9
 
 
+def test_logistic_scores_of_real_vectors_are_those_of_the_exact_minimum(spark, data_root):
+    features = stored_features(spark, str(data_root / "sf0.01"))
+    rows = TrainingSet.prepare(features, inputs.ROLES, Stages()).sampled
+    scored = Logistic().fit(rows).transform(rows.withColumn("vector", vector_to_array("features")))
+    found = frame(Scorer().transform(scored))
+    exact = newton_logistic_scores(np.stack(found.vector), found.label.to_numpy())
+    assert np.abs(found.score - exact).max() < 1e-3
+
+
+def test_contributions_add_up_to_the_score(planted):
+    model = fit_model(planted, inputs.ROLES, Logistic(), Stages(sampler=None))
+    found = frame(explanation.score_explanations(model, planted.withColumn(PERSON, F.lit("p"))))
+    parts = found[list(VECTOR_FEATURES)]
+    np.testing.assert_allclose(parts.mean(), 0, atol=1e-9)
+    log_odds = found.base_log_odds + parts.sum(axis=1)
+    np.testing.assert_allclose(found.score, 1 / (1 + np.exp(-log_odds)))
+    assert found.top_feature.equals(parts.abs().idxmax(axis=1))
+    assert found.top_feature.mode()[0] == "review_score"
+
+
+def test_retraining_keeps_the_split_and_promotes_only_a_better_model(spark, planted, tmp_path):
+    settings, folder = ComparisonSettings(stages=Stages(sampler=None)), str(tmp_path)
+    mislabelled = planted.where("day <= 20").withColumn(LABEL, 1 - F.col(LABEL))
+    split = scores.split_features(mislabelled)
+    poor = settings.training_set(split).fit(Logistic())
+    save_models(spark, {"linear": poor}, models_folder(folder), split)
+
+    first = frame(retrain(planted, folder, "linear", settings), ORDER_ID)
+    known, new = first[first.change == "updated"], first[first.change == "inserted"]
+    assert known.subset.equals(frame(split, ORDER_ID).subset) and new.old_subset.isna().all()
+    assert (new.subset == "test").sum() == np.ceil(0.3 * len(new)) and first.promoted.all()
+    assert frame(load_split(spark, models_folder(folder)), ORDER_ID).subset.equals(first.subset)
+
+    second = frame(retrain(planted, folder, "linear", settings), ORDER_ID)
+    assert second.subset.equals(first.subset) and not second.promoted.any()
+    np.testing.assert_allclose(second.saved_score, first.new_score)
+
+
 def test_one_label_explains_nothing(planted):
     unanimous = planted.withColumn(LABEL, F.lit(0))
     assert scores.monthly_model_quality(unanimous, Logistic()).count() == 0
