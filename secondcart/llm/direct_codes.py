@@ -50,21 +50,23 @@ class Header(NamedTuple):
         return cls(*struct.unpack_from(HEADER, content)[1:])
 
 
-def pack_shard(
-    sequence: int, doc_ids: Sequence[int | None], lengths: np.ndarray, ids: np.ndarray
-) -> bytes:
-    """A shard without its closing line feed, given the documents' ids end to end."""
-    frequencies = np.bincount(ids)
+def pack_shard(sequence: int, documents: Sequence[tuple[int | None, np.ndarray]]) -> bytes:
+    """A shard without its closing line feed, from one or more pairs of ``doc_id`` and ids."""
+    doc_ids, parts = zip(*documents)
+    frequencies = np.zeros(int(max(part.max(initial=0) for part in parts)) + 1, np.int64)
+    for part in parts:
+        np.add.at(frequencies, part, 1)
     vocabulary = np.argsort(-frequencies, kind="stable")[: np.count_nonzero(frequencies)]
-    rank_of = np.zeros(len(frequencies), np.uint32)
+    rank_of = np.zeros(len(frequencies), np.uint16 if len(vocabulary) <= 2**16 else np.uint32)
     rank_of[vocabulary] = np.arange(len(vocabulary))
+    rest = np.concatenate([rank_of[part] for part in parts])
+    header = struct.pack(HEADER, MAGIC, sequence, len(doc_ids), len(rest), len(vocabulary))
     arrays = [
         np.array([doc_id or 0 for doc_id in doc_ids], "<i8"),
-        np.packbits(np.array([doc_id is not None for doc_id in doc_ids], bool), bitorder="little"),
-        np.append(0, np.cumsum(lengths)).astype("<i8"),
+        np.packbits(np.array([doc_id is not None for doc_id in doc_ids]), bitorder="little"),
+        np.cumsum([0, *map(len, parts)], dtype="<i8"),
         vocabulary.astype("<u4"),
     ]
-    rest = rank_of[ids]
     for bits in LEVEL_BITS:
         chunks = rest.astype(np.uint8) & (2**bits - 1)
         if bits == 4:
@@ -76,8 +78,7 @@ def pack_shard(
         marks = np.bitwise_count(bitmap).reshape(-1, _BLOCK_BYTES).sum(axis=1)
         arrays += [chunks, bitmap, (np.cumsum(marks) - marks).astype("<u4")]
         rest = rest[continues] >> bits
-    header = struct.pack(HEADER, MAGIC, sequence, len(doc_ids), len(ids), len(vocabulary))
-    return b"".join([header, *(array.tobytes() + bytes(-array.nbytes % 8) for array in arrays)])
+    return b"".join([header, *(each for a in arrays for each in (a.data, bytes(-a.nbytes % 8)))])
 
 
 def _blocks(size: int) -> int:

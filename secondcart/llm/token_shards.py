@@ -107,14 +107,10 @@ class TokenShards:
         return files.where("length > 0").select(name.alias("file"), "content")
 
     def _write_manifest(self) -> None:
-        @F.arrow_udf(", ".join(f"{field} long" for field in Header._fields))
-        def header(starts: pa.Array) -> pa.Array:
-            return pa.array([Header.of(start)._asdict() for start in starts.to_pylist()])
-
-        start = F.substring("content", 1, HEADER_BYTES)
-        headers = self._files().select("file", header(start).alias("header"))
+        starts = self._files().withColumn("content", F.substring("content", 1, HEADER_BYTES))
+        columns = ", ".join(["file string", *(f"{field} long" for field in Header._fields)])
         with scratch_scope(self.spark):
-            stored = materialize(headers.select("file", "header.*"), "shard-headers")
+            stored = materialize(starts.mapInArrow(_read_headers, columns), "shard-headers")
             placed = with_earlier_totals(stored, [], ["sequence"], {"first_token": F.col("tokens")})
             placed.write.parquet(child(self.path, _MANIFEST))
 
@@ -125,8 +121,9 @@ def _encode(
     for batch in batches:
         for rows in slices_by_size(batch["text"], BATCH_BYTES):
             ids, lengths = encoder.get().encode(batch["text"][rows])
-            ended = np.split(np.insert(ids, np.cumsum(lengths), end_id), np.cumsum(lengths + 1))
-            yield from zip(batch["doc_id"][rows].to_pylist(), ended)
+            ids = np.insert(ids, np.cumsum(lengths), end_id)
+            parts = np.split(ids.astype(np.min_scalar_type(ids.max())), np.cumsum(lengths + 1))
+            yield from zip(batch["doc_id"][rows].to_pylist(), parts)
 
 
 def _pack(
@@ -134,23 +131,26 @@ def _pack(
 ) -> Iterator[pa.RecordBatch]:
     sequence = TaskContext.get().partitionId() << 32
     while True:
-        doc_ids, parts, size = [], [], 0
+        shard, size = [], 0
         while size < shard_tokens and (document := next(documents, None)):
-            doc_ids.append(document[0])
-            parts.append(document[1])
+            shard.append(document)
             size += len(document[1])
-        if not parts:
+        if not shard:
             return
-        lengths = np.array([len(part) for part in parts])
-        content = pack_shard(sequence, doc_ids, lengths, np.concatenate(parts))
-        yield pa.record_batch({"content": [content]})
+        yield pa.record_batch({"content": [pack_shard(sequence, shard)]})
         sequence += 1
 
 
+def _read_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        headers = [Header.of(start)._asdict() for start in batch["content"].to_pylist()]
+        yield pa.RecordBatch.from_pylist(headers).add_column(0, "file", batch["file"])
+
+
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first_token, content in zip(batch["first_token"].to_pylist(), batch["content"]):
-            shard = TokenShard(content.as_py())
+            shard = TokenShard(memoryview(content.as_buffer()))
             firsts = np.flatnonzero(np.diff(shard.bounds[:-1] // _READ_TOKENS, prepend=-1))
             for first, last in zip(firsts, [*firsts[1:], shard.header.documents]):
                 bounds = shard.bounds[first : last + 1]

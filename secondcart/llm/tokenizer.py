@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from secondcart.llm.batches import binary_array, bytes_of
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 21
 
 _REMEMBERED_BYTES = 1 << 26
 _WORDS_PER_CALL = 128
@@ -131,6 +131,8 @@ class Encoder:
         self._ids = pa.concat_arrays(
             [self._ids, *self._encode_chained(chained), pa.array(single_ids, _ID_LISTS)]
         )
+        # Arrow would otherwise hold on to each outgrown copy of the memory.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(stored_at)
 
     def _encode_chained(self, words: pa.BinaryArray) -> list[pa.ListArray]:

@@ -96,7 +96,7 @@ def test_an_unfamiliar_tokenizer_gets_whole_texts(spark, tmp_path):
 def test_any_token_of_a_shard_can_be_read_alone(size, vocabulary):
     rng = np.random.default_rng(size)
     ids = rng.integers(vocabulary, size=size, dtype=np.uint32)
-    shard = TokenShard(pack_shard(7, [None, -5], np.array([size // 2, size - size // 2]), ids))
+    shard = TokenShard(pack_shard(7, [(None, ids[: size // 2]), (-5, ids[size // 2 :])]))
     assert (shard.header.sequence, shard.doc_ids.tolist()) == (7, [None, -5])
     assert np.array_equal(shard.tokens(0, size), ids)
     assert np.array_equal(shard.document(1), ids[size // 2 :])
@@ -108,7 +108,7 @@ def test_any_token_of_a_shard_can_be_read_alone(size, vocabulary):
 
 def test_common_tokens_take_about_one_byte():
     ids = np.random.default_rng(0).integers(40_000, 40_200, size=100_000, dtype=np.uint32)
-    assert len(pack_shard(0, [1], np.array([len(ids)]), ids)) < 1.2 * len(ids)
+    assert len(pack_shard(0, [(1, ids)])) < 1.2 * len(ids)
 
 
 def test_other_files_are_refused():
