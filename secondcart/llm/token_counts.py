@@ -33,7 +33,7 @@ _ENCODED_CHUNKS = (
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer_file: str | Path, chunk_chars: int = 32_768, overlap_chars: int = 256
+    docs: DataFrame, tokenizer_file: str | Path, chunk_chars: int = 16_384, overlap_chars: int = 256
 ) -> DataFrame:
     """For each row: ``doc_id``, UTF-8 ``n_bytes``, ``n_tokens`` and the ``n_chunks`` spliced.
 
