@@ -8,6 +8,7 @@ prototype with which its profile has the highest cosine.
 
 from __future__ import annotations
 
+import math
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -181,9 +182,14 @@ class LanguageModel:
         return docs.select("doc_id", self.guess("text").alias("guess")).select("doc_id", "guess.*")
 
     def keep_recognised(
-        self, docs: DataFrame, min_score: float = 0.1, languages: Sequence[str] | None = None
+        self, docs: DataFrame, min_score: float | None = None, languages: Sequence[str] = ()
     ) -> DataFrame:
-        """The rows whose text reaches ``min_score`` in one of ``languages``, by default any."""
+        """The rows whose text reaches ``min_score`` in one of ``languages``, by default any.
+
+        The default score is four standard deviations of the cosine between unrelated profiles.
+        """
+        if min_score is None:
+            min_score = 4 / math.sqrt(self.profiler.dimensions)
         wanted = [lang for lang in languages or self.languages if lang != UNDETERMINED]
         name = unused_name(docs, "guess")
         accepted = F.col(name)["lang_pred"].isin(wanted) & (F.col(name)["score"] >= min_score)
