@@ -15,7 +15,7 @@ from secondcart.operators.reshape import text_cells
 from secondcart.workspace import materialize
 
 _BYTES_PER_ENTRY = 64
-_HOT_CATEGORIES = 1_000
+_HOT_CATEGORIES, _HOT_CATEGORY_BYTES = 1_000, 1_000
 _EARLIER = (Window.unboundedPreceding, -1)
 _AMOUNTS = ("_positives", "_rows")
 
@@ -60,7 +60,8 @@ class CategoryCodes(Model, TableStage, ColumnStage):
                 dataset = _with_entry(dataset, column, F.broadcast(codes), common)
                 encoded[output] = F.coalesce(f"{common}.code", fallback)
                 continue
-            commonest = codes.orderBy(F.desc("rows"), "value").limit(_HOT_CATEGORIES)
+            short = codes.where(f"(octet_length(value) > {_HOT_CATEGORY_BYTES}) IS NOT TRUE")
+            commonest = short.orderBy(F.desc("rows"), "value").limit(_HOT_CATEGORIES)
             dataset = _with_entry(dataset, column, F.broadcast(commonest), common)
             salt = F.when(F.col(common).isNull(), 0).otherwise(F.spark_partition_id() + 1)
             dataset = _with_entry(dataset, column, codes, rare, salt)

@@ -5,8 +5,10 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from secondcart import limits
+from secondcart.ml import encoding
 from secondcart.ml.encoding import FrequencyEncoder, OrderedTargetEncoder, OrderedTargetEncoderModel
 from secondcart.ml.imputation import (
     CategoryImputer,
@@ -105,7 +107,7 @@ def test_training_rows_are_encoded_from_earlier_rows(categories):
     assert encoded.tolist() == [0.5, 0.75, 0.5, 0.5, 0.625, 0.25, 0.5, 0.5]
 
 
-def test_new_rows_are_encoded_from_stored_statistics(spark, categories, tmp_path, configure):
+def test_new_rows_are_encoded_from_stored_statistics(spark, categories, tmp_path):
     encoder = OrderedTargetEncoder(inputCols=["text"], orderCol="id")
     encoder.fit(categories).save(f"{tmp_path}/codes")
     model = OrderedTargetEncoderModel.load(f"{tmp_path}/codes")
@@ -114,8 +116,21 @@ def test_new_rows_are_encoded_from_stored_statistics(spark, categories, tmp_path
     shares = FrequencyEncoder(inputCols=["text"]).fit(categories).transform(new)
     assert frame(shares, "id").text.tolist() == [5 / 8, 2 / 8, 1 / 8, 0, 0]
 
+
+def test_of_a_large_code_table_only_the_commonest_are_broadcast(spark, configure, monkeypatch):
+    texts = ["hot"] * 800 + [None, "cold"] * 50
+    rows = materialize(table_of(spark, zip(texts), "text string").repartition(8), "texts")
+    model = FrequencyEncoder(inputCols=["text"], outputCols=["code"]).fit(rows)
+    expected = model.transform(rows).toArrow()
+
+    monkeypatch.setattr(encoding, "_HOT_CATEGORIES", 1)
     configure({limits.BROADCAST_BYTES: 1, "spark.sql.autoBroadcastJoinThreshold": -1})
-    assert "Broadcast" not in executed_plan(model.transform(new))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    encoded = model.transform(rows)
+    assert_same_rows(encoded, expected)
+    plan = executed_plan(encoded)
+    assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject(limit=1,") == 1
+    assert frame(encoded.groupBy(F.spark_partition_id()).count())["count"].max() < 500
 
 
 def test_ordered_encoding_is_the_same_in_slices(spark, configure):
