@@ -15,7 +15,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from secondcart.llm.corpus import unused_name
@@ -28,6 +28,9 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
+# The first eight bits of a draw are its band.
+_BITS_WITHIN_BAND = 56
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -133,13 +136,32 @@ def _with_repetitions(targets: DataFrame, sizes: DataFrame) -> DataFrame:
     whole = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     left_over = F.col("target") - whole * F.col("source_size")
     fractions = targets.select("source", left_over.alias("left_over")).where("left_over > 0")
+    cutoffs = _last_draws(sizes, fractions)
+    return attach_to_groups(targets.withColumn("whole", whole), cutoffs, ["source"])
+
+
+def _last_draws(sizes: DataFrame, fractions: DataFrame) -> DataFrame:
+    """For each source, the draw up to which its documents come nearest to the words ``left_over``.
 
-    draws = materialize(sizes.groupBy("source", "draw").agg(F.sum("size").alias("size")), "draws")
-    running = with_earlier_totals(draws, ["source"], ["draw"], {"earlier": F.col("size")})
-    cutoffs = (
-        attach_to_groups(running, fractions, ["source"], "inner")
-        .where(F.col("earlier") + F.col("size") / 2 <= F.col("left_over"))
+    Totals by band of draws show in which band that is, so only that band's rows are put in order.
+    """
+    size, left_over = F.col("size"), F.col("left_over")
+    banded = sizes.withColumn("band", F.shiftright("draw", _BITS_WITHIN_BAND))
+    bands = banded.groupBy("source", "band").agg(F.sum(size).alias("size"))
+    earlier = F.sum(size).over(Window.partitionBy("source").orderBy("band")) - size
+    last_bands = (
+        attach_to_groups(bands, fractions, ["source"], "inner")
+        .withColumn("left_over", left_over - earlier)
+        .where(left_over >= 0)
         .groupBy("source")
-        .agg(F.max("draw").alias("last_draw"))
+        .agg(F.max("band").alias("band"), F.min(left_over).alias("left_over"))
     )
-    return attach_to_groups(targets.withColumn("whole", whole), cutoffs, ["source"])
+    draws = (
+        attach_to_groups(banded, materialize(last_bands, "bands"), ["source", "band"], "inner")
+        .groupBy("source", "draw", left_over)
+        .agg(F.sum(size).alias("size"))
+    )
+    running = with_earlier_totals(materialize(draws, "draws"), ["source"], ["draw"], {"sum": size})
+    last_taken = F.max(F.when(F.col("sum") + size / 2 <= left_over, F.col("draw")))
+    before_band = F.try_subtract(F.min("draw"), F.lit(1))
+    return running.groupBy("source").agg(F.coalesce(last_taken, before_band).alias("last_draw"))
