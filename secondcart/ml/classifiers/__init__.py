@@ -5,9 +5,11 @@ They learn from a stored table of ``label`` and ``features``, and their models a
 """
 
 from secondcart.ml.classifiers.adaboost import AdaBoost
+from secondcart.ml.classifiers.boosting import BoostedTrees
+from secondcart.ml.classifiers.forest import RandomForest
+from secondcart.ml.classifiers.logistic import Logistic
 from secondcart.ml.classifiers.neighbour_vote import NeighbourVote
-from secondcart.ml.classifiers.parametric import GaussianNaiveBayes, Logistic, NeuralNetwork
-from secondcart.ml.classifiers.trees import BoostedTrees, RandomForest
+from secondcart.ml.classifiers.parametric import GaussianNaiveBayes, NeuralNetwork
 
 __all__ = [
     "AdaBoost",

@@ -11,15 +11,22 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondcart.ml.classifiers.common import probability_vector, require, require_counts
+from secondcart.ml.classifiers.common import (
+    labelled_vectors,
+    probability_vector,
+    quantile_cuts,
+    require,
+    require_counts,
+    sum_of,
+)
 from secondcart.ml.kernels.boosting import pack_bins, weights_by_bin
+from secondcart.ml.passes import Passes, passes_over
 from secondcart.ml.stages import Stage, setting
-from secondcart.workspace import materialize, scratch_scope
+from secondcart.workspace import scratch_scope
 
 # Sums of weights are slightly inexact, so errors this close to 0 or 0.5 count as those.
 _NEGLIGIBLE_ERROR = 1e-12
@@ -52,17 +59,18 @@ class AdaBoost:
         require(self, "learning_rate", self.learning_rate > 0, "above 0")
 
     def fit(self, dataset: DataFrame) -> Model:
-        rows = dataset.select("label", vector_to_array("features").alias("vector"))
-        cuts = _quantile_cuts(rows, self.bins)
+        rows = labelled_vectors(dataset)
+        cuts = quantile_cuts(rows, self.bins)
         packed = rows.mapInArrow(functools.partial(pack_bins, cuts=cuts), "label long, bins binary")
-        with scratch_scope(dataset.sparkSession):
-            return AdaBoostModel(stumps=self._boost(materialize(packed, "binned-features"), cuts))
+        with scratch_scope(dataset.sparkSession), passes_over(packed) as passes:
+            return AdaBoostModel(stumps=self._boost(passes, cuts))
 
-    def _boost(self, binned: DataFrame, cuts: list[list[float]]) -> list[Stump]:
+    def _boost(self, passes: Passes, cuts: list[list[float]]) -> list[Stump]:
         chosen: list[Stump] = []
         log_weights = np.zeros((2, len(cuts), self.bins + 1))
         for _ in range(self.stumps):
-            weights = _summed_weights(binned, log_weights)
+            sums = passes.total(weights_by_bin, log_weights=log_weights)
+            weights = sums.reshape(log_weights.shape)
             feature, first_bin, rising, error = _best_split(weights)
             threshold = [-math.inf, *cuts[feature]][first_bin]
             if error >= 0.5 - _NEGLIGIBLE_ERROR:
@@ -94,37 +102,11 @@ class AdaBoostModel(Model, Stage):
                 for feature, threshold, rising, vote in stumps
             ]
             all_votes = sum(stump.vote for stump in stumps)
-            share = F.least(F.expr(_sum_of(votes)) / all_votes, F.lit(1.0))
+            share = F.least(F.expr(sum_of(votes)) / all_votes, F.lit(1.0))
         unpacked = dataset.withColumn("_x", vector_to_array("features"))
         return unpacked.withColumn("probability", probability_vector(share)).drop("_x")
 
 
-def _sum_of(terms: list[str]) -> str:
-    """SQL for a sum, as a balanced tree so that hundreds of terms stay shallow."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_sum_of(terms[:middle])} + {_sum_of(terms[middle:])})"
-
-
-def _quantile_cuts(rows: DataFrame, bins: int) -> list[list[float]]:
-    """For each feature, ``bins`` of its values at equal steps in rank, the last its largest."""
-    shares = [step / bins for step in range(1, bins + 1)]
-    quantiles = (
-        rows.select(F.posexplode("vector").alias("feature", "value"))
-        .groupBy("feature")
-        .agg(F.percentile_approx("value", shares, 10 * bins))
-    )
-    return [cuts for _, cuts in sorted(quantiles.collect())]
-
-
-def _summed_weights(binned: DataFrame, log_weights: np.ndarray) -> np.ndarray:
-    add_up = functools.partial(weights_by_bin, log_weights=log_weights)
-    partial_sums = binned.mapInArrow(add_up, "totals array<double>")
-    ((totals,),) = partial_sums.agg(Summarizer.sum(array_to_vector("totals"))).collect()
-    return totals.toArray().reshape(log_weights.shape)
-
-
 def _best_split(weights: np.ndarray) -> tuple[int, int, bool, float]:
     """Feature, first upper bin, direction and weighted error of the split that errs least."""
     shares = weights / weights[:, 0].sum()

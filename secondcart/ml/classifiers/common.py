@@ -1,12 +1,13 @@
-"""Checking settings and shaping output, for all classifiers."""
+"""Checking settings and shaping input and output, for all classifiers."""
 
 from collections.abc import Collection
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CLASS_WEIGHTS = ("none", "balanced")
+MAX_DEPTH = 30
 
 
 def require(settings: object, name: str, is_valid: bool, expectation: str) -> None:
@@ -28,6 +29,30 @@ def require_counts(settings: object, *names: str) -> None:
         require(settings, name, isinstance(value, int) and value >= 1, "a whole number from 1")
 
 
+def labelled_vectors(dataset: DataFrame) -> DataFrame:
+    """Each row's ``label``, and its features as the array ``vector``."""
+    return dataset.select("label", vector_to_array("features").alias("vector"))
+
+
+def sum_of(terms: list[str]) -> str:
+    """SQL for a sum, as a balanced tree so that hundreds of terms stay shallow."""
+    if len(terms) == 1:
+        return terms[0]
+    middle = len(terms) // 2
+    return f"({sum_of(terms[:middle])} + {sum_of(terms[middle:])})"
+
+
+def quantile_cuts(rows: DataFrame, bins: int) -> list[list[float]]:
+    """For each feature, ``bins`` of its values at equal steps in rank, the last its largest."""
+    shares = [step / bins for step in range(1, bins + 1)]
+    quantiles = (
+        rows.select(F.posexplode("vector").alias("feature", "value"))
+        .groupBy("feature")
+        .agg(F.percentile_approx("value", shares, 10 * bins))
+    )
+    return [cuts for _, cuts in sorted(quantiles.collect())]
+
+
 def probability_vector(positive: Column) -> Column:
     """The probabilities of both labels in MLlib's form, given that of label 1."""
     return array_to_vector(F.array(1 - positive, positive))

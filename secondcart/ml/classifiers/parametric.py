@@ -2,73 +2,15 @@
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
     NaiveBayes,
     NaiveBayesModel,
 )
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from secondcart.ml.classifiers.common import CLASS_WEIGHTS, require, require_counts, require_one_of
-from secondcart.ml.examples import Examples
-
-# The share of each penalty that falls on absolute values; the rest falls on half the squares.
-_L1_SHARES = {"none": 0.0, "l1": 1.0, "l2": 0.0, "elasticnet": 0.5}
-
-
-@dataclass(frozen=True)
-class Logistic:
-    """Logistic regression with an intercept, on the features as they are scaled.
-
-    It minimises the weighted sum of log losses plus ``strength`` times the penalty on the
-    coefficients. The intercept is not penalised.
-    """
-
-    penalty: str = "l2"
-    class_weight: str = "none"
-    strength: float = 1.0
-    max_iterations: int = 1_000
-    tolerance: float = 1e-6
-
-    def __post_init__(self):
-        require_one_of(self, "penalty", _L1_SHARES)
-        require_one_of(self, "class_weight", CLASS_WEIGHTS)
-        require(self, "strength", self.strength >= 0, "at least 0")
-        require(self, "tolerance", self.tolerance > 0, "above 0")
-        require_counts(self, "max_iterations")
-
-    @property
-    def _penalty_weight(self) -> float:
-        return 0.0 if self.penalty == "none" else self.strength
-
-    def fit(self, dataset: DataFrame) -> LogisticRegressionModel:
-        rows, total_weight = Examples.of(dataset).weighted(self.class_weight)
-        # MLlib minimises the mean loss, so the penalty is scaled down by the same total.
-        return LogisticRegression(
-            regParam=self._penalty_weight / total_weight,
-            elasticNetParam=_L1_SHARES[self.penalty],
-            standardization=False,
-            weightCol="weight",
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-        ).fit(rows)
-
-    def objective(self, model: LogisticRegressionModel, dataset: DataFrame) -> float:
-        """The quantity that :meth:`fit` minimises, at the model's coefficients."""
-        rows, _ = Examples.of(dataset).weighted(self.class_weight)
-        against = vector_to_array("rawPrediction")[1] * (1 - 2 * F.col("label"))
-        log_loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
-        loss = model.transform(rows).agg(F.sum(F.col("weight") * log_loss)).first()[0]
-
-        coefficients, share = model.coefficients.toArray(), _L1_SHARES[self.penalty]
-        penalty = share * np.abs(coefficients).sum() + (1 - share) * (coefficients**2).sum() / 2
-        return loss + self._penalty_weight * float(penalty)
+from secondcart.ml.classifiers.common import require, require_counts
 
 
 @dataclass(frozen=True)

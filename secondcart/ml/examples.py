@@ -64,12 +64,11 @@ class Examples:
         """The rows of a table of ``label`` and ``features``."""
         return cls(dataset, label_counts(dataset))
 
-    def weighted(self, class_weight: str, positive_weight: float = 1.0) -> tuple[DataFrame, float]:
-        """The rows with a ``weight``, and its sum. Balanced weights give each label half of it."""
+    def label_weights(self, class_weight: str, positive_weight: float = 1.0) -> tuple[float, float]:
+        """The weight of a row of each label. Balanced weights give each label half of the total."""
+        if not any(self.counts):
+            raise ValueError("a classifier needs at least one training row")
         weights = [1.0, 1.0]
         if class_weight == "balanced":
             weights = [sum(self.counts) / (2 * max(count, 1)) for count in self.counts]
-        weights[1] *= positive_weight
-        weight = F.when(F.col("label") == 1, weights[1]).otherwise(weights[0])
-        total = sum(count * each for count, each in zip(self.counts, weights))
-        return self.rows.withColumn("weight", weight), total
+        return weights[0], weights[1] * positive_weight

@@ -1,4 +1,4 @@
-"""Conversions between Arrow lists of equal length and NumPy matrices."""
+"""Conversions between Arrow lists of equal length and NumPy matrices, and of log odds."""
 
 import numpy as np
 import pyarrow as pa
@@ -15,3 +15,8 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     """One list for each row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """Log odds as probabilities, without overflow."""
+    return np.exp(-np.logaddexp(0, -log_odds))

@@ -1,39 +1,134 @@
-"""Binning a batch of rows, and adding up its weights by bin."""
+"""Binning a batch of rows, and adding up a block's weights or loss derivatives by bin."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from secondcart.ml.kernels.arrays import to_lists, to_matrix
+from secondcart.ml.kernels.arrays import sigmoid, to_matrix
+from secondcart.ml.kernels.sums import records
+
+NO_BIN = 256
+
+# Derivatives are rounded to multiples of this, so that their sums do not depend on the order.
+_GRAIN = 2.0**-24
+
+
+class Tree(NamedTuple):
+    """A tree of ``depth`` levels of splits, as one entry per node in each array.
+
+    A row goes on to node ``left``, or to the one after it if its bin of ``feature`` is
+    ``first_right`` or higher. A leaf leads to itself, and adds its ``value`` to the log odds.
+    """
+
+    depth: int
+    feature: np.ndarray
+    first_right: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+
+
+class Probe(NamedTuple):
+    """Asks for the histograms of some leaves of a growing tree, over the features it may use."""
+
+    tree: Tree
+    nodes: list[int]
+    features: np.ndarray
+
+
+def to_bins(vectors: pa.Array, cuts: Sequence[Sequence[float]]) -> np.ndarray:
+    """One byte for each feature and row: the number of cuts at or below the value."""
+    axes = to_matrix(vectors, len(cuts)).T
+    bins = [np.searchsorted(edges, axis, side="right") for edges, axis in zip(cuts, axes)]
+    return np.array(bins, dtype=np.uint8)
 
 
 def pack_bins(
     batches: Iterable[pa.RecordBatch], cuts: Sequence[Sequence[float]]
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch and label, one byte for each feature and row: the cuts at or below the value."""
+    """One block of :func:`to_bins` per batch and label."""
     for batch in batches:
-        vectors, labels = to_matrix(batch["vector"], len(cuts)), batch["label"].to_numpy()
-        bins = np.array(
-            [np.searchsorted(edges, axis, side="right") for edges, axis in zip(cuts, vectors.T)],
-            dtype=np.uint8,
-        )
+        bins, labels = to_bins(batch["vector"], cuts), batch["label"].to_numpy()
         blocks = [bins[:, labels == label].tobytes() for label in (0, 1)]
         yield pa.record_batch({"label": [0, 1], "bins": blocks})
 
 
-def weights_by_bin(
-    batches: Iterable[pa.RecordBatch], log_weights: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """A partition's summed row weights by label, feature and bin.
+def weights_by_bin(label: int, bins: bytes, log_weights: np.ndarray) -> np.ndarray:
+    """A block's summed row weights by label, feature and bin.
 
     ``log_weights`` has the same shape. A row's weight is the exponential of its entries' sum.
     """
     totals = np.zeros_like(log_weights)
     _, width, size = log_weights.shape
-    for batch in batches:
-        for label, block in zip(batch["label"].to_pylist(), batch["bins"].to_pylist()):
-            bins = np.frombuffer(block, dtype=np.uint8).reshape(width, -1)
-            weights = np.exp(np.take_along_axis(log_weights[label], bins, axis=1).sum(axis=0))
-            totals[label] += [np.bincount(feature, weights, size) for feature in bins]
-    yield pa.record_batch({"totals": to_lists(totals.reshape(1, -1))})
+    block = _unpack_bins(bins, width)
+    weights = np.exp(np.take_along_axis(log_weights[label], block, axis=1).sum(axis=0))
+    totals[label] = [np.bincount(feature, weights, size) for feature in block]
+    return totals
+
+
+def leaves_of(block: np.ndarray, tree: Tree) -> np.ndarray:
+    """The leaf that each row of a block reaches."""
+    count = block.shape[1]
+    cells, rows, starts = block.ravel(), np.arange(count), tree.feature * count
+    nodes = np.zeros(count, np.intp)
+    for _ in range(tree.depth):
+        nodes = tree.left[nodes] + (cells[starts[nodes] + rows] >= tree.first_right[nodes])
+    return nodes
+
+
+def log_odds(block: np.ndarray, trees: Sequence[Tree], earlier: bytes | None = None) -> np.ndarray:
+    """What ``trees`` give each row of a block, on top of any ``earlier`` log odds."""
+    start = np.frombuffer(earlier) if earlier else np.zeros(block.shape[1])
+    return sum((tree.value[leaves_of(block, tree)] for tree in trees), start)
+
+
+def add_trees(
+    batches: Iterable[pa.RecordBatch], trees: Sequence[Tree], width: int
+) -> Iterator[pa.RecordBatch]:
+    """The blocks, with ``margins`` that hold their rows' log odds after ``trees`` as well."""
+    for record in records(batches):
+        label, bins = record["label"], record["bins"]
+        margins = log_odds(_unpack_bins(bins, width), trees, record.get("margins"))
+        yield pa.record_batch({"label": [label], "bins": [bins], "margins": [margins.tobytes()]})
+
+
+def derivatives_by_bin(
+    label: int,
+    bins: bytes,
+    margins: bytes | None = None,
+    *,
+    shape: tuple[int, int],
+    label_weights: Sequence[float],
+    trees: Sequence[Tree],
+    probes: Sequence[Probe],
+) -> np.ndarray:
+    """A block's summed slopes and curvatures of the log loss after ``trees``, as two columns.
+
+    The rows are the nodes of the first probe's tree, and then each probe's cells by feature, node
+    and bin. ``shape`` is the number of features and of bins.
+    """
+    width, size = shape
+    block = _unpack_bins(bins, width)
+    chance = sigmoid(log_odds(block, trees, margins))
+    derivatives = np.array([chance - label, chance * (1 - chance)]) * label_weights[label]
+    derivatives = np.rint(derivatives / _GRAIN) * _GRAIN
+
+    sums = []
+    for tree, nodes, features in probes:
+        leaves = leaves_of(block, tree)
+        if not sums:
+            sums.append(_sums_by(leaves, derivatives, len(tree.left)))
+        slots = np.full(len(tree.left), len(nodes))
+        slots[nodes] = np.arange(len(nodes))
+        offsets = slots[leaves] * size
+        sums += [_sums_by(offsets + block[at], derivatives, len(nodes) * size) for at in features]
+    return np.concatenate(sums, axis=1, dtype=float).T
+
+
+def _sums_by(cells: np.ndarray, values: np.ndarray, count: int) -> list[np.ndarray]:
+    return [np.bincount(cells, each, count)[:count] for each in values]
+
+
+def _unpack_bins(bins: bytes, width: int) -> np.ndarray:
+    return np.frombuffer(bins, dtype=np.uint8).reshape(width, -1)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from secondcart.concurrency import map_concurrently
 from secondcart.features.columns import LABEL, NUMERIC_FEATURES, ORDER_ID, PERSON, VECTOR_FEATURES
 from secondcart.ml.classifiers import Logistic, RandomForest
+from secondcart.ml.classifiers.logistic import LogisticModel
 from secondcart.ml.examples import label_counts, laid_out
 from secondcart.ml.metrics import score_metrics
 from secondcart.ml.preparation import SingleLabelError, Stages, TrainingSet
@@ -81,7 +82,7 @@ def score_explanations(model: PipelineModel, buyers: DataFrame) -> DataFrame:
     ``base_log_odds``. ``top_feature`` names the largest in either direction, ties by name.
     """
     *preprocessing, classifier, scorer = model.stages
-    if not isinstance(classifier, LogisticRegressionModel):
+    if not isinstance(classifier, LogisticModel | LogisticRegressionModel):
         raise ValueError("only the scores of a logistic regression are sums of contributions")
     prepared = PipelineModel(preprocessing).transform(buyers)
     scored = classifier.transform(prepared.withColumn("vector", vector_to_array("features")))

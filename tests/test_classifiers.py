@@ -1,6 +1,7 @@
 """The classifiers and their metrics, on rows with a planted signal."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from secondcart.ml.classifiers import (
     NeighbourVote,
     NeuralNetwork,
     RandomForest,
+    boosting,
 )
 from secondcart.ml.examples import count_labels, laid_out
 from secondcart.ml.metrics import (
@@ -25,6 +27,7 @@ from secondcart.ml.metrics import (
     score_metrics,
     with_label_metrics,
 )
+from secondcart.ml.passes import Passes
 from secondcart.ml.preparation import Scorer
 from secondcart.ml.presets import CLASSIFIERS, search_space
 from secondcart.workspace import materialize
@@ -93,7 +96,73 @@ def test_the_smallest_leaf_counts_weight_and_not_rows(spark):
     light, heavy = (
         BoostedTrees(1, min_leaf=3, positive_weight=weight).fit(few_positives) for weight in (1, 10)
     )
-    assert (light.totalNumNodes, heavy.totalNumNodes) == (1, 3)
+    assert [len(model.trees()[0].left) for model in (light, heavy)] == [1, 3]
+
+
+def rows_by_node(tree, cuts, vectors):
+    """Which rows pass through each node, going by their values and not by their bins."""
+    reached = {0: np.ones(len(vectors), bool)}
+    for node, left in enumerate(tree.left):
+        if left != node:
+            feature = tree.feature[node]
+            right = vectors[:, feature] >= cuts[feature][tree.first_right[node] - 1]
+            reached[left], reached[left + 1] = reached[node] & ~right, reached[node] & right
+    return reached
+
+
+@pytest.mark.parametrize("cells_per_pass", [1 << 20, 300])
+def test_boosted_leaves_are_newton_steps_after_earlier_trees(train, monkeypatch, cells_per_pass):
+    monkeypatch.setattr(boosting, "_TREES_PER_TABLE", 2)
+    monkeypatch.setattr(boosting, "_CELLS_PER_PASS", cells_per_pass)
+    model = BoostedTrees(5, learning_rate=0.3, max_depth=3, positive_weight=2).fit(train)
+    (vectors, labels), margins = TRAIN, np.zeros(600)
+    for tree in model.trees():
+        chance = 1 / (1 + np.exp(-margins))
+        slope, curvature = (1 + labels) * (chance - labels), (1 + labels) * chance * (1 - chance)
+        for node, rows in rows_by_node(tree, model.getOrDefault("cuts"), vectors).items():
+            if tree.left[node] == node:
+                margins[rows] -= 0.3 * slope[rows].sum() / (curvature[rows].sum() + 1)
+    np.testing.assert_allclose(scores(model, train), 1 / (1 + np.exp(-margins)), atol=1e-6)
+    assert [tree.depth for tree in model.trees()] == [3] * 5
+
+
+def test_a_boosted_tree_takes_each_best_split_that_gains_enough(train):
+    model = BoostedTrees(1, max_depth=20, min_leaf=2, min_gain=1.5, feature_share=1.0).fit(train)
+    (vectors, labels), (tree,), cuts = TRAIN, model.trees(), model.getOrDefault("cuts")
+
+    def gain(rows, left):
+        sides = (rows & left, rows & ~left)
+        drops = [(0.5 - labels[own]).sum() ** 2 / (own.sum() / 2 + 2) for own in (*sides, rows)]
+        return drops[0] + drops[1] - drops[2] if min(map(sum, sides)) / 4 >= 2 else 0
+
+    reached = rows_by_node(tree, cuts, vectors)
+    for node, rows in reached.items():
+        best = max(gain(rows, axis < cut) for axis, edges in zip(vectors.T, cuts) for cut in edges)
+        if tree.left[node] == node:
+            assert best < 1.5
+        else:
+            assert 1.5 <= gain(rows, reached[tree.left[node]]) == pytest.approx(best)
+    assert tree.depth > 1
+
+
+def test_boosting_takes_one_pass_a_tree_and_is_repeatable(train, held_out, monkeypatch):
+    total = mock.create_autospec(Passes.total, side_effect=Passes.total)
+    monkeypatch.setattr(Passes, "total", total)
+    vectors = train.select("label", vector_to_array("features").alias("vector"))
+    layouts = [laid_out(vectors.repartition(n), count_labels(train)) for n in (1, 5)]
+    models = [BoostedTrees(4, max_depth=3).fit(rows) for rows in layouts]
+    assert total.call_count == 2 * (4 + 3 - 1)
+    np.testing.assert_array_equal(*(scores(model, held_out) for model in models))
+
+
+def test_partial_sums_are_merged_in_a_tree(spark):
+    passes = Passes(spark.range(1, 6, numPartitions=7), tasks=7, fan_in=2)
+    assert passes.total(lambda id, scale: np.array([1.0, id * scale]), scale=2).tolist() == [5, 30]
+
+
+def test_logistic_regression_copes_with_separable_and_collinear_rows(spark):
+    rows = examples(spark, [[x, 2 * x, 0.0] for x in (-300.0, -1.0, 1.0, 2.0)], [0, 0, 1, 1])
+    np.testing.assert_allclose(scores(Logistic("none").fit(rows), rows), [0, 0, 1, 1], atol=1e-6)
 
 
 def test_a_seeded_forest_does_not_depend_on_how_its_rows_were_stored(train, held_out):
