@@ -1,6 +1,6 @@
 """Exact and estimated quantiles for groups of any size.
 
-Groups that are all measured to be small are each sorted in one task. A large one is never gathered.
+A group that is measured to be small is sorted in one task. A large one is never gathered.
 A sketch with a guaranteed rank error brackets each wanted rank, the values inside the bracket are
 counted one by one and those outside in bulk, and the rank is read off the running totals.
 """
@@ -36,13 +36,27 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group of a stored table, with linearly interpolated quantiles of finite values.
 
-    Nulls are skipped. ``also`` lists further aggregates to return. The table is scanned once for
-    its keys, and then once if all groups are small and twice otherwise.
+    Nulls are skipped. ``also`` lists further aggregates to return. After its keys are counted, the
+    table is scanned once for any small groups and twice for any large ones.
     """
-    limit = QUANTILE_BUFFER_VALUES.of(df.sparkSession)
-    if df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).isEmpty():
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    is_large = F.col("_rows") > QUANTILE_BUFFER_VALUES.of(df.sparkSession)
+    any_large, all_large = sizes.agg(F.bool_or(is_large), F.bool_and(is_large)).first()
+    if not any_large:
         return _of_small_groups(df, keys, quantiles, also)
+    if all_large:
+        return _of_large_groups(df, keys, quantiles, also)
 
+    large = materialize(sizes.where(is_large).select(*keys), "large-groups")
+    few, many = (attach_to_groups(df, large, keys, how) for how in ("anti", "semi"))
+    return _of_small_groups(few, keys, quantiles, also).unionByName(
+        _of_large_groups(many, keys, quantiles, also)
+    )
+
+
+def _of_large_groups(
+    df: DataFrame, keys: Sequence[str], quantiles: Quantiles, also: Sequence[Column]
+) -> DataFrame:
     brackets = F.array(*(_bracket(*wanted) for wanted in quantiles.values())).alias("_brackets")
     groups = materialize(df.groupBy(*keys).agg(*also, brackets), "brackets")
     values = F.posexplode(F.array(*(column for column, _ in quantiles.values())))

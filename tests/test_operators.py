@@ -103,6 +103,23 @@ def test_medians_of_large_groups_take_three_scans(spark, configure):
     assert rows_read.value == 3 * len(values)
 
 
+def test_one_large_group_leaves_the_small_ones_unstored(spark, configure, monkeypatch):
+    configure({limits.QUANTILE_BUFFER_VALUES: 1_000})
+    stored, store = [], quantiles.materialize
+
+    def recording(df, purpose):
+        stored.append(store(df, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr(quantiles, "materialize", recording)
+    keys, values = [None] * 3_000 + list(range(100)) * 60, np.random.default_rng(0).random(9_000)
+    table = spark.createDataFrame(pa.table({"key": keys, "x": values}))
+    found = quantiles.exact_quantiles(table, ["key"], {"median": ("x", 0.5)}).fillna(-1).collect()
+    expected = frame(table.fillna(-1)).groupby("key").x.median().to_dict()
+    assert len(found) == 101 and dict(found) == pytest.approx(expected, abs=1e-15)
+    assert sum(each.count() for each in stored) < 100
+
+
 @pytest.mark.parametrize("limit", [100_000, 500])
 def test_column_quartiles_are_exact_for_short_and_long_tables(skewed, configure, limit):
     configure({limits.QUANTILE_BUFFER_VALUES: limit, limits.SLICE_ROWS: limit})
