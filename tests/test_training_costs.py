@@ -7,11 +7,13 @@ import pyarrow as pa
 import pytest
 
 from secondcart.ml import examples
-from secondcart.ml.classifiers import AdaBoost, BoostedTrees
+from secondcart.ml.classifiers import AdaBoost, BoostedTrees, Logistic
 from secondcart.ml.kernels import boosting
 from secondcart.ml.kernels.arrays import to_lists
+from secondcart.ml.passes import Passes
 from secondcart.ml.preparation import Roles, Stages, TrainingSet
 from secondcart.workspace import materialize, scratch_scope
+from tests.support import scratch_tables
 
 
 def prepared(spark) -> TrainingSet:
@@ -33,6 +35,24 @@ def test_fits_on_one_training_set_share_their_bins(spark, monkeypatch):
     assert shared.getOrDefault("nodes") == trees.fit(training.sampled).getOrDefault("nodes")
 
 
+def test_logistic_fits_share_one_cache_and_neither_shuffle_nor_store(spark, monkeypatch):
+    training, read, total = prepared(spark), [], Passes.total
+    tables = scratch_tables(spark)
+
+    def recording(passes, term, **arguments):
+        read.append(passes.blocks)
+        assert scratch_tables(spark) == tables
+        return total(passes, term, **arguments)
+
+    monkeypatch.setattr(Passes, "total", recording)
+    with training.sampled_examples.passes() as passes:
+        training.fit_all({penalty: Logistic(penalty) for penalty in ("l1", "l2")})
+        assert passes.blocks.storageLevel.useMemory
+    assert read and all(blocks is passes.blocks for blocks in read)
+    assert "Exchange" not in passes.blocks._jdf.queryExecution().executedPlan().toString()
+    assert not passes.blocks.storageLevel.useMemory
+
+
 def test_small_batches_are_packed_into_blocks_of_a_bounded_size():
     batch = pa.record_batch({"label": [0, 0, 0, 1] * 250, "vector": to_lists(np.ones((1_000, 1)))})
     blocks = pa.Table.from_batches(boosting.pack_bins([batch] * 100, [[0.0]])).to_pylist()
