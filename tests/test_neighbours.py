@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from secondcart import limits
+from secondcart.ml import neighbours
 from secondcart.ml.kernels import neighbours as kernels
 from secondcart.ml.kernels.arrays import to_lists
 from secondcart.ml.neighbours import nearest_neighbours
@@ -101,6 +102,29 @@ def test_distant_blocks_of_a_cell_are_never_compared(monkeypatch):
     assert sum(compared) < 0.2 * 200 * 4_000
 
 
+def test_shortlists_hold_little_more_than_the_neighbours():
+    asked, known = np.random.default_rng(0).normal(size=(2, 3_000, 20))
+    shortlists = kernels._shortlists(asked, known, np.full(3_000, np.inf), 15, 2)
+    assert sum(len(query) for query, _ in shortlists) == 15 * 3_000
+
+
+def test_many_queries_get_the_same_neighbours_from_fewer_matches(spark, configure, monkeypatch):
+    ranked, rank = [], neighbours.top_per_group
+
+    def counting(df, keys, order, k, output):
+        if output == "neighbour_rank":
+            ranked.append(df.count())
+        return rank(df, keys, order, k, output)
+
+    monkeypatch.setattr(neighbours, "top_per_group", counting)
+    points = as_table(spark, np.random.default_rng(3).normal(size=(2000, 12)))
+    configure(ONE_LEVEL)
+    expected = search(points, 2000, 5, exact=False)
+    configure({limits.TILE_ROWS: 1_999})
+    np.testing.assert_array_equal(search(points, 2000, 5, exact=False), expected)
+    assert ranked[1] < 0.6 * ranked[0]
+
+
 def test_a_crowded_cell_is_shared_out_on_both_sides(spark, configure):
     configure({limits.TILE_ROWS: 64})
     vectors = np.random.default_rng(1).normal(size=(400, 3))
