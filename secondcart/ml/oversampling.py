@@ -90,6 +90,10 @@ class _Oversampler(Transformer, Stage):
         spawning = origins.join(quotas.where(F.col("copies") > 0), "id")
         return real.unionByName(self._blend(_numbered_copies(spawning, minority.shortfall)))
 
+    def added_rows(self, dataset: DataFrame) -> DataFrame:
+        """Only the synthetic rows, for a caller that already has the real ones."""
+        return self.transform(dataset).where(F.col("copy_no") > 0)
+
     def _origins(self, minority: Minority) -> DataFrame:
         """The minority rows, each with the ids and vectors of its few possible ``partners``."""
         vectors = minority.rows.selectExpr("id AS neighbour_id", "vector")

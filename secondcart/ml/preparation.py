@@ -63,7 +63,8 @@ class Stages:
 
     The first four take any ``pyspark.ml`` stage, or a list of them, without column names. Numeric
     columns are routed through the first two, and all others through the next two. The sampler is
-    any transformer of a table with ``id``, ``label`` and an array ``vector``.
+    any transformer of a table with ``id``, ``label`` and an array ``vector``. If it has a method
+    ``added_rows``, only those are stored beside the real rows.
     """
 
     numeric_imputer: Step = field(default_factory=IterativeImputer)
@@ -241,9 +242,13 @@ class TrainingSet:
         if stages.sampler is None:
             return cls(preprocessing, examples, examples)
 
+        only_adds = hasattr(stages.sampler, "added_rows")
+        resample = stages.sampler.added_rows if only_adds else stages.sampler.transform
         with scratch_scope(train.sparkSession) as keep:
-            resampled = stages.sampler.transform(with_label_counts(real, counts))
+            resampled = resample(with_label_counts(real, counts))
             sampled = keep(resampled.select("label", "vector"), "sampled-vectors")
+        if only_adds:
+            sampled = examples.vectors.unionByName(sampled)
         return cls(preprocessing, examples, Examples.stored_in(sampled, count_labels(sampled)))
 
     def fit_classifier(self, classifier: Classifier) -> Transformer:

@@ -53,6 +53,13 @@ def test_logistic_fits_share_one_cache_and_neither_shuffle_nor_store(spark, monk
     assert not passes.blocks.storageLevel.useMemory
 
 
+def test_oversampling_stores_each_row_once(spark):
+    earlier = scratch_tables(spark)
+    training = prepared(spark)
+    tables = [str(path) for path in scratch_tables(spark) - earlier if "vectors" in path.name]
+    assert spark.read.parquet(*tables).count() == training.sampled.count() > 600
+
+
 def test_small_batches_are_packed_into_blocks_of_a_bounded_size():
     batch = pa.record_batch({"label": [0, 0, 0, 1] * 250, "vector": to_lists(np.ones((1_000, 1)))})
     blocks = pa.Table.from_batches(boosting.pack_bins([batch] * 100, [[0.0]])).to_pylist()
