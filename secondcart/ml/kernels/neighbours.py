@@ -20,6 +20,8 @@ _RECALL = 0.97
 # Generous cover for the rounding in a distance that comes out of a matrix product.
 _ROUNDING = 1e-12
 
+_PART = pa.struct({"cell": pa.int64(), "bound": pa.float64()})
+
 _ChunkedDistances = Iterator[tuple[slice, np.ndarray]]
 
 
@@ -140,28 +142,30 @@ def place(pivots: pa.Table, rows: pa.Table) -> pa.Table:
 
 
 def route(pivots: pa.Table, queries: pa.Table, norm: int, within: str) -> pa.Table:
-    """Copy each query into every part that could hold a point ``within`` its radius or its reach.
+    """List for each query the ``parts`` that could hold a point ``within`` its radius or its reach.
 
-    ``bound`` is the least distance from the query to anything in its cell. The ``reach`` first
+    A part's ``bound`` is the least distance from the query to anything in it. The ``reach`` first
     shrinks to what the cell's sample showed to be enough.
     """
     if not len(queries):
-        return queries
+        return queries.append_column("parts", pa.array([], pa.list_(_PART)))
     pivots = pivots.sort_by("id")
     centres, vectors = to_matrix(pivots["vector"]), to_matrix(queries["vector"])
     reach, inherited = queries["reach"].to_numpy().copy(), queries["bound"].to_numpy()
     limit = reach if within == "reach" else queries[within].to_numpy()
 
-    visits = []
+    visits, counts = [], [[0]]
     for chunk, scale, walls in _walls(vectors, centres, norm):
         reach[chunk] = np.minimum(reach[chunk], pivots["reach_share"][0].as_py() * scale)
         bounds = np.maximum(walls, inherited[chunk, None])
         query, part = np.nonzero(bounds <= limit[chunk, None])
-        visits.append((query + chunk.start, part, bounds[query, part]))
+        counts.append(np.bincount(query, minlength=len(bounds)))
+        fields = [pivots["id"].to_numpy()[part], bounds[query, part]]
+        visits.append(pa.StructArray.from_arrays(fields, fields=list(_PART)))
 
-    query, part, bound = map(np.concatenate, zip(*visits))
-    cell = pivots["id"].to_numpy()[part]
-    return _replaced(queries.take(query), cell=cell, reach=reach[query], bound=bound)
+    offsets = np.concatenate(counts).cumsum().astype(np.int32)
+    parts = pa.ListArray.from_arrays(offsets, pa.concat_arrays(visits))
+    return _replaced(queries, reach=reach).append_column("parts", parts)
 
 
 def _blocks(vectors: np.ndarray, members: np.ndarray, size: int) -> Iterator[np.ndarray]:

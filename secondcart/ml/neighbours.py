@@ -24,7 +24,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from secondcart.functions.draws import uniform_draw
 from secondcart.limits import CELL_FANOUT, CELL_POINTS, TILE_ROWS
@@ -37,6 +37,8 @@ NORMS = {"euclidean": 2, "manhattan": 1}
 _SAMPLES_PER_PIVOT = 128
 _FEWEST_CELLS = 4
 
+_PARTS = ArrayType(StructType().add("cell", "long").add("bound", "double"))
+
 _Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -144,7 +146,7 @@ class _Cells:
         level = materialize(pivots, "pivots") if self.levels else pivots.toArrow()
         if self.levels or len(level):
             self.levels.append(level)
-            self.points = self._step(level, self.points, place)
+            self.points = self._step(level, self.points, place, self.points.schema)
 
     def _drop_surplus_copies(self, needed: int) -> None:
         """Thin out equal vectors, which no pivot can separate, in the cells that they crowd.
@@ -160,17 +162,24 @@ class _Cells:
         )
 
     def descend(self, rows: DataFrame, kernel: _Kernel) -> DataFrame:
-        """Take rows from the root to the lowest cells, as ``kernel`` directs at each level."""
+        """Copy rows from the root to the lowest cells, by the ``parts`` that ``kernel`` lists.
+
+        Spark makes the copies as it streams the rows on, so no task holds or stores them.
+        """
         for level in self.levels:
-            rows = self._step(level, rows, kernel)
+            schema = StructType([*rows.schema]).add("parts", _PARTS)
+            routed = self._step(level, rows, kernel, schema).drop("cell", "bound")
+            rows = routed.select("*", F.inline("parts")).select(rows.columns)
         return rows
 
-    def _step(self, pivots: pa.Table | DataFrame, rows: DataFrame, kernel: _Kernel) -> DataFrame:
+    def _step(
+        self, pivots: pa.Table | DataFrame, rows: DataFrame, kernel: _Kernel, schema: StructType
+    ) -> DataFrame:
         def through_top_level(batches):
             for batch in batches:
                 yield from kernel(pivots, pa.Table.from_batches([batch])).to_batches()
 
-        schema = rows.schema.toNullable()
+        schema = schema.toNullable()
         if isinstance(pivots, pa.Table):
             moved = rows.mapInArrow(through_top_level, schema)
         else:

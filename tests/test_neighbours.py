@@ -125,6 +125,17 @@ def test_many_queries_get_the_same_neighbours_from_fewer_matches(spark, configur
     assert ranked[1] < 0.6 * ranked[0]
 
 
+def test_routing_does_not_copy_a_vector_for_every_cell():
+    vectors, zeros = np.random.default_rng(0).normal(size=(200, 27)), np.zeros(200)
+    rows = pa.table({"cell": [0] * 200, "id": range(200), "vector": to_lists(vectors)})
+    queries = rows.append_column("bound", [zeros])
+    for name in ("radius", "reach"):
+        queries = queries.append_column(name, [zeros + np.inf])
+    routed = kernels.route(rows.append_column("reach_share", [zeros]), queries, 2, "radius")
+    assert routed.nbytes < 20 * 200 * 200
+    assert [part["cell"] for part in routed["parts"][199].as_py()] == list(range(200))
+
+
 def test_a_crowded_cell_is_shared_out_on_both_sides(spark, configure):
     configure({limits.TILE_ROWS: 64})
     vectors = np.random.default_rng(1).normal(size=(400, 3))
