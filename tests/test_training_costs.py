@@ -5,6 +5,7 @@ from unittest import mock
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from secondcart.ml import examples
 from secondcart.ml.classifiers import AdaBoost, BoostedTrees, Logistic
@@ -60,6 +61,13 @@ def test_oversampling_stores_each_row_once(spark):
     assert spark.read.parquet(*tables).count() == training.sampled.count() > 600
 
 
+@pytest.mark.parametrize(("rows", "tasks"), [(1_000, 2), (10**6, 5), (10**9, 12)])
+def test_a_pass_starts_only_the_tasks_that_its_rows_repay(spark, rows, tasks):
+    passes = Passes.of(spark.range(12, numPartitions=12), rows)
+    blocks_by_task = passes.total(lambda id: np.eye(12)[TaskContext.get().partitionId()])
+    assert (np.count_nonzero(blocks_by_task), blocks_by_task.sum()) == (tasks, 12)
+
+
 def test_small_batches_are_packed_into_blocks_of_a_bounded_size():
     batch = pa.record_batch({"label": [0, 0, 0, 1] * 250, "vector": to_lists(np.ones((1_000, 1)))})
     blocks = pa.Table.from_batches(boosting.pack_bins([batch] * 100, [[0.0]])).to_pylist()
