@@ -10,12 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructType
 
 from secondcart.ml.kernels.sums import add_up, unpack
+from secondcart.session import with_defaults
 
 _SUMS = StructType().add("sums", BinaryType())
 
 # Starting one more Python task takes at least as long as adding up this many packed rows.
 _TASK_COST_IN_ROWS = 200_000
 
+# One block holds thousands of rows, so Spark's limit on rows alone makes for very large batches.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
+
 
 @dataclass(frozen=True)
 class Passes:
@@ -41,7 +45,8 @@ class Passes:
         while tasks > self.fan_in:
             tasks = math.ceil(tasks / self.fan_in)
             sums = _task_sums(sums.repartition(tasks), unpack)
-        return sum(unpack(row.sums) for row in sums.collect())
+        with with_defaults(self.blocks.sparkSession, _SMALL_BATCHES):
+            return sum(unpack(row.sums) for row in sums.collect())
 
 
 def _task_sums(rows: DataFrame, term: Callable[..., np.ndarray]) -> DataFrame:

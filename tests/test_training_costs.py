@@ -68,6 +68,15 @@ def test_a_pass_starts_only_the_tasks_that_its_rows_repay(spark, rows, tasks):
     assert (np.count_nonzero(blocks_by_task), blocks_by_task.sum()) == (tasks, 12)
 
 
+def test_a_pass_hands_a_worker_only_a_few_blocks_at_a_time(spark, monkeypatch):
+    def longest_batch(batches, term):
+        yield pa.record_batch({"sums": [np.float64(max(map(len, batches))).tobytes()]})
+
+    monkeypatch.setattr("secondcart.ml.passes.add_up", longest_batch)
+    megabytes = spark.range(40, numPartitions=1).selectExpr("binary(repeat('x', 1048576)) AS cells")
+    assert Passes(megabytes, 1).total(len)[0] <= 5
+
+
 def test_small_batches_are_packed_into_blocks_of_a_bounded_size():
     batch = pa.record_batch({"label": [0, 0, 0, 1] * 250, "vector": to_lists(np.ones((1_000, 1)))})
     blocks = pa.Table.from_batches(boosting.pack_bins([batch] * 100, [[0.0]])).to_pylist()
