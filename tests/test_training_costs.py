@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
+from secondcart import limits
 from secondcart.ml import examples
-from secondcart.ml.classifiers import AdaBoost, BoostedTrees, Logistic
+from secondcart.ml.classifiers import AdaBoost, BoostedTrees, Logistic, NeuralNetwork
 from secondcart.ml.kernels import boosting
 from secondcart.ml.kernels.arrays import to_lists
 from secondcart.ml.passes import Passes
@@ -104,3 +105,16 @@ def test_histograms_equal_adding_up_row_by_row(depth, rows):
     )
     expected = np.append(counts[0].sum(axis=1), counts[:, probe.nodes])
     np.testing.assert_array_equal(found, np.outer(expected, [0.5, 0.25]))
+
+
+@pytest.mark.parametrize("hidden_layers", [(6,), (4, 3, 5), ()])
+def test_a_network_on_packed_rows_reaches_the_weights_of_mllib(spark, configure, hidden_layers):
+    x = np.random.default_rng(0).normal(size=(700, 3))
+    table = pa.table({"label": (x[:, 0] * x[:, 1] > x[:, 2]).astype("i4"), "vector": to_lists(x)})
+    vectors, network = spark.createDataFrame(table), NeuralNetwork(hidden_layers, max_iterations=6)
+    rows = examples.laid_out(vectors, examples.count_labels(vectors))
+    expected = network.fit(rows)
+    configure({limits.NETWORK_PACKED_ROWS: 700, "spark.sql.execution.arrow.maxRecordsPerBatch": 99})
+    with mock.patch.object(Passes, "total", autospec=True, side_effect=Passes.total) as total:
+        np.testing.assert_allclose(network.fit(rows).weights, expected.weights, atol=1e-9)
+    assert total.call_count > 6
