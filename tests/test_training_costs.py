@@ -118,3 +118,9 @@ def test_a_network_on_packed_rows_reaches_the_weights_of_mllib(spark, configure,
     with mock.patch.object(Passes, "total", autospec=True, side_effect=Passes.total) as total:
         np.testing.assert_allclose(network.fit(rows).weights, expected.weights, atol=1e-9)
     assert total.call_count > 6
+
+
+@pytest.mark.parametrize(("cores", "tasks"), [(6, 12), (12, 12), (32, 32), (100, 40)])
+def test_a_long_pass_fills_the_cores_without_queueing_for_them(spark, monkeypatch, cores, tasks):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    assert Passes.of(spark.range(40, numPartitions=40), 10**9).tasks == tasks
