@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from secondcart import limits
 from secondcart.ml import examples
@@ -124,3 +125,10 @@ def test_a_network_on_packed_rows_reaches_the_weights_of_mllib(spark, configure,
 def test_a_long_pass_fills_the_cores_without_queueing_for_them(spark, monkeypatch, cores, tasks):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
     assert Passes.of(spark.range(40, numPartitions=40), 10**9).tasks == tasks
+
+
+def test_cuts_from_whole_rows_equal_those_from_one_row_per_value(spark):
+    rows = spark.range(0, 5_000, 1, 1).selectExpr("array(randn(1), id % 3, 7D) AS vector")
+    by_value = rows.selectExpr("posexplode(vector)").groupBy("pos")
+    expected = by_value.agg(F.percentile_approx("col", [0.25, 0.5, 0.75, 1.0], 40)).collect()
+    assert examples.quantile_cuts(rows, 3, 4) == [cuts for _, cuts in sorted(expected)]
