@@ -2,8 +2,9 @@
 
 import pytest
 
+from secondcart.features.table import FeatureSources
 from secondcart.sources.keyed_table import KeyedTable
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize(("buckets", "is_shuffled"), [(4, False), (33, True)])
@@ -17,3 +18,16 @@ def test_a_whole_table_is_shuffled_only_for_many_buckets(spark, tmp_path, bucket
         context.setLocalProperty("spark.jobGroup.id", None)
     assert rows_of(table.read()) == [(number,) for number in range(100)]
     assert len(context.statusTracker().getJobIdsForGroup(group)) == 1 + is_shuffled
+
+
+def reads_order_lines(df) -> bool:
+    lines = ("order_items", "order_payments", "order_reviews")
+    return any(f"/{name}.parquet" in path for name in lines for path in df.inputFiles())
+
+
+def test_labelled_and_recent_orders_share_one_roll_up(small_shop):
+    sources = FeatureSources.of(small_shop)
+    shared = sources.rolled_up()
+    for features in (FeatureSources.table, FeatureSources.recent):
+        assert reads_order_lines(features(sources)) and not reads_order_lines(features(shared))
+        assert_same_rows(features(shared), features(sources))
