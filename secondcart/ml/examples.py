@@ -122,6 +122,8 @@ class Examples:
             if not self._readers:
                 schema = "label long, width long, cells binary"
                 blocks = self.vectors.mapInArrow(pack_vectors, schema).persist()
+                # Packing during the first pass would keep two Python workers for every core.
+                blocks.count()
                 self._cached = Passes.of(blocks, sum(self.counts))
             self._readers += 1
         try:

@@ -132,3 +132,18 @@ def test_cuts_from_whole_rows_equal_those_from_one_row_per_value(spark):
     by_value = rows.selectExpr("posexplode(vector)").groupBy("pos")
     expected = by_value.agg(F.percentile_approx("col", [0.25, 0.5, 0.75, 1.0], 40)).collect()
     assert examples.quantile_cuts(rows, 3, 4) == [cuts for _, cuts in sorted(expected)]
+
+
+def test_rows_are_packed_before_the_first_pass_reads_them(spark, monkeypatch):
+    packed, pack = spark.sparkContext.accumulator(0), examples.pack_vectors
+
+    def counting(batches):
+        packed.add(1)
+        return pack(batches)
+
+    monkeypatch.setattr(examples, "pack_vectors", counting)
+    vectors = spark.range(0, 10, 1, 2).selectExpr("id % 2 AS label", "array(double(id)) AS vector")
+    with examples.Examples.stored_in(vectors, (5, 5)).passes() as passes:
+        assert packed.value == 2
+        assert passes.total(lambda **block: np.ones(1)).tolist() == [4]
+        assert packed.value == 2
