@@ -31,10 +31,11 @@ def _chunks(rows: int, columns: int) -> Iterator[slice]:
 
 
 def _squared_distances(rows: np.ndarray, others: np.ndarray) -> _ChunkedDistances:
-    left = np.column_stack([rows, (rows**2).sum(axis=1), np.ones(len(rows))])
-    right = np.column_stack([-2 * others, np.ones(len(others)), (others**2).sum(axis=1)])
+    right = np.column_stack([others, np.ones(len(others)), (others**2).sum(axis=1)])
+    right[:, :-2] *= -2
     for chunk in _chunks(len(rows), len(others)):
-        yield chunk, left[chunk] @ right.T
+        own = rows[chunk]
+        yield chunk, np.column_stack([own, (own**2).sum(axis=1), np.ones(len(own))]) @ right.T
 
 
 def _manhattan_distances(rows: np.ndarray, others: np.ndarray) -> _ChunkedDistances:
@@ -104,6 +105,17 @@ def _reach_for_recall(
     return float(np.quantile(np.concatenate(shares), _RECALL))
 
 
+def _in_drawn_order(sample: pa.Table) -> np.ndarray:
+    """The sample's vectors, each copied once, straight to its place."""
+    order = pc.sort_indices(sample, [("draw", "ascending"), ("id", "ascending")])
+    places, start = np.argsort(order.to_numpy()), 0
+    vectors = np.empty((len(sample), len(sample["vector"][0])))
+    for lists in filter(len, sample["vector"].chunks):
+        vectors[places[start : start + len(lists)]] = to_matrix(lists)
+        start += len(lists)
+    return vectors
+
+
 def choose_pivots(
     sample: pa.Table, per_pivot: int, fanout: int, k: int, sampled_share: float, norm: int
 ) -> pa.Table:
@@ -113,7 +125,7 @@ def choose_pivots(
     approximate search needs. Neighbours lie farther apart in a sample than in the whole cell, so
     that errs on the safe side. A centre is dropped unless it has enough points to answer a query.
     """
-    vectors = to_matrix(sample.sort_by([("draw", "ascending"), ("id", "ascending")])["vector"])
+    vectors = _in_drawn_order(sample)
     half = len(vectors) // 2
     pivots = _k_means(vectors[half:], np.clip(round(len(vectors) / per_pivot), 1, fanout))
     sizes = np.bincount(_nearest(vectors, pivots), minlength=len(pivots))

@@ -1,5 +1,6 @@
 """Neighbour search and oversampling, against comparing all pairs."""
 
+import tracemalloc
 from fractions import Fraction
 
 import numpy as np
@@ -200,3 +201,14 @@ def test_smote_balances_exactly_with_rows_between_neighbours(imbalanced, configu
 def test_nothing_is_spawned_without_need_partners_or_rivals(spark, labels):
     table = as_table(spark, [[0], [1], [50], [51], [52], [53]], labels)
     assert Adasyn(neighbours=1).transform(table).count() == 6
+
+
+def test_finding_the_nearest_pivots_does_not_copy_all_rows():
+    vectors = np.random.default_rng(0).normal(size=(100_000, 27))
+    tracemalloc.start()
+    try:
+        nearest = kernels._nearest(vectors, vectors[:200])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert nearest[:200].tolist() == list(range(200)) and peak < vectors.nbytes
