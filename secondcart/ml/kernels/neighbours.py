@@ -159,25 +159,28 @@ def route(pivots: pa.Table, queries: pa.Table, norm: int, within: str) -> pa.Tab
     A part's ``bound`` is the least distance from the query to anything in it. The ``reach`` first
     shrinks to what the cell's sample showed to be enough.
     """
+    return pa.concat_tables(route_in_runs(pivots, queries, norm, within))
+
+
+def route_in_runs(
+    pivots: pa.Table, queries: pa.Table, norm: int, within: str
+) -> Iterator[pa.Table]:
+    """The rows of :func:`route`, in runs that list a bounded number of parts."""
     if not len(queries):
-        return queries.append_column("parts", pa.array([], pa.list_(_PART)))
+        yield queries.append_column("parts", pa.array([], pa.list_(_PART)))
+        return
     pivots = pivots.sort_by("id")
     centres, vectors = to_matrix(pivots["vector"]), to_matrix(queries["vector"])
-    reach, inherited = queries["reach"].to_numpy().copy(), queries["bound"].to_numpy()
-    limit = reach if within == "reach" else queries[within].to_numpy()
-
-    visits, counts = [], [[0]]
     for chunk, scale, walls in _walls(vectors, centres, norm):
-        reach[chunk] = np.minimum(reach[chunk], pivots["reach_share"][0].as_py() * scale)
-        bounds = np.maximum(walls, inherited[chunk, None])
-        query, part = np.nonzero(bounds <= limit[chunk, None])
-        counts.append(np.bincount(query, minlength=len(bounds)))
-        fields = [pivots["id"].to_numpy()[part], bounds[query, part]]
-        visits.append(pa.StructArray.from_arrays(fields, fields=list(_PART)))
-
-    offsets = np.concatenate(counts).cumsum().astype(np.int32)
-    parts = pa.ListArray.from_arrays(offsets, pa.concat_arrays(visits))
-    return _replaced(queries, reach=reach).append_column("parts", parts)
+        run = queries[chunk]
+        reach = np.minimum(run["reach"].to_numpy(), pivots["reach_share"][0].as_py() * scale)
+        run = _replaced(run, reach=reach)
+        bounds = np.maximum(walls, run["bound"].to_numpy()[:, None], out=walls)
+        is_near = bounds <= run[within].to_numpy()[:, None]
+        fields = [np.broadcast_to(pivots["id"].to_numpy(), bounds.shape)[is_near], bounds[is_near]]
+        visits = pa.StructArray.from_arrays(fields, fields=list(_PART))
+        offsets = np.append(0, is_near.sum(axis=1).cumsum()).astype(np.int32)
+        yield run.append_column("parts", pa.ListArray.from_arrays(offsets, visits))
 
 
 def _blocks(vectors: np.ndarray, members: np.ndarray, size: int) -> Iterator[np.ndarray]:

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from secondcart.functions.draws import uniform_draw
 from secondcart.limits import CELL_FANOUT, CELL_POINTS, TILE_ROWS
-from secondcart.ml.kernels.neighbours import choose_pivots, closest, place, route
+from secondcart.ml.kernels.neighbours import choose_pivots, closest, place, route, route_in_runs
 from secondcart.operators.ranking import top_per_group
 from secondcart.workspace import materialize
 
@@ -73,7 +73,7 @@ def nearest_neighbours(
     ) -> DataFrame:
         limits = {"radius": radius, "reach": reach, "bound": F.lit(0.0)}
         at_root = _in_root_cell(rows.withColumns(limits), *limits, *kept)
-        return cells.descend(at_root, functools.partial(route, norm=norm, within=within))
+        return cells.descend(at_root, norm, within)
 
     def best_of(matches: DataFrame) -> DataFrame:
         order = ["distance", "neighbour_id"]
@@ -161,23 +161,34 @@ class _Cells:
             materialize(thinned, "thinned-points")
         )
 
-    def descend(self, rows: DataFrame, kernel: _Kernel) -> DataFrame:
-        """Copy rows from the root to the lowest cells, by the ``parts`` that ``kernel`` lists.
+    def descend(self, rows: DataFrame, norm: int, within: str) -> DataFrame:
+        """Copy rows from the root to the lowest cells, by the ``parts`` that :func:`route` lists.
 
         Spark makes the copies as it streams the rows on, so no task holds or stores them.
         """
+        kernel = functools.partial(route, norm=norm, within=within)
+        in_runs = functools.partial(route_in_runs, norm=norm, within=within)
         for level in self.levels:
             schema = StructType([*rows.schema]).add("parts", _PARTS)
-            routed = self._step(level, rows, kernel, schema).drop("cell", "bound")
+            routed = self._step(level, rows, kernel, schema, in_runs).drop("cell", "bound")
             rows = routed.select("*", F.inline("parts")).select(rows.columns)
         return rows
 
     def _step(
-        self, pivots: pa.Table | DataFrame, rows: DataFrame, kernel: _Kernel, schema: StructType
+        self,
+        pivots: pa.Table | DataFrame,
+        rows: DataFrame,
+        kernel: _Kernel,
+        schema: StructType,
+        in_runs: Callable[[pa.Table, pa.Table], Iterable[pa.Table]] | None = None,
     ) -> DataFrame:
+        """Apply ``kernel`` at one level, or its form ``in_runs`` where output can be streamed."""
+
         def through_top_level(batches):
             for batch in batches:
-                yield from kernel(pivots, pa.Table.from_batches([batch])).to_batches()
+                table = pa.Table.from_batches([batch])
+                for run in in_runs(pivots, table) if in_runs else [kernel(pivots, table)]:
+                    yield from run.to_batches()
 
         schema = schema.toNullable()
         if isinstance(pivots, pa.Table):

@@ -212,3 +212,13 @@ def test_finding_the_nearest_pivots_does_not_copy_all_rows():
     finally:
         tracemalloc.stop()
     assert nearest[:200].tolist() == list(range(200)) and peak < vectors.nbytes
+
+
+def test_routing_hands_on_a_bounded_number_of_visits_at_a_time():
+    vectors, zeros = np.random.default_rng(0).normal(size=(4_000, 3)), np.zeros(4_000)
+    reaches = {"bound": zeros, "radius": zeros + np.inf, "reach": zeros, "reach_share": zeros}
+    rows = pa.table({"id": range(4_000), "vector": to_lists(vectors), **reaches})
+    runs = list(kernels.route_in_runs(rows[:500], rows, 2, "radius"))
+    visits = [len(run["parts"].combine_chunks().flatten()) for run in runs]
+    assert sum(visits) == 4_000 * 500 and max(visits) <= 2**19
+    assert pa.concat_tables(runs)["id"].to_pylist() == list(range(4_000))
