@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from secondcart.concurrency import run_concurrently
 from secondcart.features import locations
@@ -64,7 +65,7 @@ class FeatureSources:
         _, *parts = run_concurrently(
             tables.spark,
             tables.require_rows,
-            lambda: FirstOrders.of(tables, [*CUSTOMER_ADDRESS, *ORDER_STATE]),
+            lambda: find_first_orders(tables),
             lambda: OrderContents.of(tables, settings.kept_categories),
             lambda: materialize(settings.centroids(tables), "centroids"),
         )
@@ -97,11 +98,29 @@ class FeatureSources:
         """:meth:`labelled`, with rows that differ only in their order id merged."""
         return merge_equal_rows(self.labelled(), ORDER_ID)
 
+    def table_versions(self, newer: FirstOrders) -> list[DataFrame]:
+        """:meth:`table` as it is and with ``newer`` first orders, from one roll-up of the lines."""
+        versions = self.first_orders, newer
+        labelled = union_all(
+            each.labelled(self.horizon_days).withColumn("_version", F.lit(number))
+            for number, each in enumerate(versions)
+        )
+        rows = self.contents.stored_with(labelled.drop(PERSON))
+        return [
+            self._drawn_from(replace(each, rows=rows.where(F.col("_version") == number))).table()
+            for number, each in enumerate(versions)
+        ]
+
     def recent(self) -> DataFrame:
         """Features of the first orders that are too recent for a label, ready to be scored."""
         return self.describe(self.first_orders.recent(self.horizon_days), [ORDER_ID, PERSON])
 
 
+def find_first_orders(tables: Marketplace) -> FirstOrders:
+    """The first orders, with those of their own and their customer's columns that feed features."""
+    return FirstOrders.of(tables, [*CUSTOMER_ADDRESS, *ORDER_STATE])
+
+
 def feature_table(tables: Marketplace, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """One row per labelled first order, less double entries: its id, features and label."""
     return FeatureSources.of(tables, settings).table()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from secondcart.concurrency import run_concurrently
+from secondcart.features.table import find_first_orders
 from secondcart.jobs.ingestion import ingest_records, refresh_features
 from secondcart.plans import inputs
 from secondcart.reports import quality
@@ -40,9 +41,11 @@ def upsert_order_exports(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """What the order exports change in a stored feature table, row by row."""
     store = scratch_path(spark, "feature-store")
-    _, current = run_concurrently(
+    sources, newer = run_concurrently(
         spark,
-        lambda: refresh_features(inputs.features(spark, folder), store),
-        lambda: inputs.features_after_exports(spark, folder),
+        lambda: inputs.sources(spark, folder),
+        lambda: find_first_orders(inputs.tables_after_exports(spark, folder)),
     )
+    earlier, current = sources.table_versions(newer)
+    refresh_features(earlier, store)
     return refresh_features(current, store)

@@ -35,11 +35,15 @@ def orders_after_exports(spark: SparkSession, folder: str) -> DataFrame:
     return merge_order_exports(given["shop_orders"], given["order_csv"], store)
 
 
+def tables_after_exports(spark: SparkSession, folder: str) -> Marketplace:
+    """The source tables, with :func:`orders_after_exports` as their orders."""
+    merged = materialize(orders_after_exports(spark, folder), "merged-orders")
+    return tables(spark, folder).replacing(shop_orders=merged)
+
+
 def features_after_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table of :func:`orders_after_exports`, computed and stored."""
-    merged = materialize(orders_after_exports(spark, folder), "merged-orders")
-    current = tables(spark, folder).replacing(shop_orders=merged)
-    return materialize(feature_table(current), "features")
+    return materialize(feature_table(tables_after_exports(spark, folder)), "features")
 
 
 def stored_labelled(spark: SparkSession, folder: str) -> DataFrame:

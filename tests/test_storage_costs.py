@@ -2,7 +2,7 @@
 
 import pytest
 
-from secondcart.features.table import FeatureSources
+from secondcart.features.table import FeatureSources, feature_table, find_first_orders
 from secondcart.sources.keyed_table import KeyedTable
 from tests.support import assert_same_rows, rows_of
 
@@ -31,3 +31,14 @@ def test_labelled_and_recent_orders_share_one_roll_up(small_shop):
     for features in (FeatureSources.table, FeatureSources.recent):
         assert reads_order_lines(features(sources)) and not reads_order_lines(features(shared))
         assert_same_rows(features(shared), features(sources))
+
+
+def test_two_versions_of_the_feature_table_share_one_roll_up(small_shop):
+    sources, orders = FeatureSources.of(small_shop), small_shop["shop_orders"]
+    before = sources.table().toArrow()
+    remaining = orders.where(orders.order_id != before["order_id"][0].as_py())
+    later = small_shop.replacing(shop_orders=remaining)
+    versions = sources.table_versions(find_first_orders(later))
+    assert not any(map(reads_order_lines, versions))
+    for version, expected in zip(versions, (before, feature_table(later)), strict=True):
+        assert_same_rows(version, expected)
