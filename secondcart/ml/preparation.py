@@ -179,12 +179,20 @@ def _fit_branch(
         if isinstance(stage, Estimator):
             train = _apply_to_training(fitted[applied:], train)
             if any(getattr(earlier, "is_costly", False) for earlier in fitted[applied:]):
-                train = materialize(train, f"{branch}-rows")
+                working = {name for name in train.columns if name.startswith(_WORKING_PREFIX)}
+                spent = working.difference(_inputs_of(stage))
+                train = materialize(train.drop(*spent), f"{branch}-rows")
             stage, applied = stage.fit(train), len(fitted)
         fitted.append(stage)
     return _Branch(fitted, columns, train, applied)
 
 
+def _inputs_of(stage: AnyStage) -> list[str]:
+    if stage.hasParam("inputCols"):
+        return stage.getOrDefault("inputCols")
+    return [stage.getOrDefault("inputCol")]
+
+
 def _wire(
     stage: AnyStage, columns: list[str], prefix: str, known: Mapping
 ) -> tuple[list[AnyStage], list[str]]:

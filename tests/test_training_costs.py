@@ -14,7 +14,7 @@ from secondcart.ml.classifiers import AdaBoost, BoostedTrees, Logistic, NeuralNe
 from secondcart.ml.kernels import boosting
 from secondcart.ml.kernels.arrays import to_lists
 from secondcart.ml.passes import Passes
-from secondcart.ml.preparation import Roles, Stages, TrainingSet
+from secondcart.ml.preparation import Preprocessing, Roles, Stages, TrainingSet
 from secondcart.workspace import materialize, scratch_scope
 from tests.support import scratch_tables
 
@@ -147,3 +147,10 @@ def test_rows_are_packed_before_the_first_pass_reads_them(spark, monkeypatch):
         assert packed.value == 2
         assert passes.total(lambda **block: np.ones(1)).tolist() == [4]
         assert packed.value == 2
+
+
+def test_imputed_rows_are_stored_without_the_working_columns_before_them(spark):
+    train, earlier = spark.range(9).selectExpr("id", "nullif(id, 3) AS x"), scratch_tables(spark)
+    Preprocessing.fit(train, Roles("id", "buys", ["x"]), Stages())
+    (stored,) = (path for path in scratch_tables(spark) - earlier if "numeric-rows" in path.name)
+    assert spark.read.parquet(str(stored)).columns == ["id", "x", "_prepared_numeric1:x"]
