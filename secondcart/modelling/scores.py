@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +17,15 @@ from secondcart.ml.metrics import (
     recall_thresholds,
     score_metrics,
 )
-from secondcart.ml.preparation import Classifier, SingleLabelError, Stages, fit_model
+from secondcart.ml.preparation import (
+    Classifier,
+    FeatureAssembler,
+    SingleLabelError,
+    Stages,
+    fit_model,
+)
 from secondcart.ml.splits import SUBSET, TEST_SHARE, held_out_rows, stratified_split, train_rows
+from secondcart.ml.stages import Stage
 from secondcart.modelling.inputs import ROLES
 from secondcart.operators.joins import union_all
 from secondcart.operators.reshape import small_table
@@ -61,10 +68,7 @@ def evaluate_models(
     models: Mapping[str, PipelineModel], rows: DataFrame, metrics: Sequence[str] = METRICS
 ) -> DataFrame:
     """One row per model, with its confusion counts and ``metrics`` on labelled ``rows``."""
-    scored = union_all(
-        model.transform(rows).select(F.lit(name).alias("model"), LABEL, "score")
-        for name, model in models.items()
-    )
+    scored = union_all(_model_scores(group, rows) for group in _by_preprocessing(models))
     return score_metrics(scored, ["model"], LABEL).select(
         "model",
         F.col("row_count").alias("test_rows"),
@@ -74,6 +78,43 @@ def evaluate_models(
     )
 
 
+def _by_preprocessing(models: Mapping[str, PipelineModel]) -> list[dict[str, PipelineModel]]:
+    """The models in groups that share their fitted preprocessing, also after saving and loading."""
+    groups: dict[str, dict[str, PipelineModel]] = {}
+    for name, model in models.items():
+        alike = (first for first in groups if _prepare_alike(models[first], model))
+        groups.setdefault(next(alike, name), {})[name] = model
+    return list(groups.values())
+
+
+def _prepare_alike(one: PipelineModel, other: PipelineModel) -> bool:
+    def is_same(a: Transformer, b: Transformer) -> bool:
+        # Our stages get a new uid from each fit, whereas MLlib's keep that of their estimator.
+        is_copy = isinstance(a, Stage) and a.uid == b.uid
+        return a is b or (is_copy and a.extractParamMap() == b.extractParamMap())
+
+    return (
+        len(one.stages) == len(other.stages) > 2
+        and all(isinstance(model.stages[-3], FeatureAssembler) for model in (one, other))
+        and all(map(is_same, one.stages[:-2], other.stages[:-2]))
+    )
+
+
+def _model_scores(models: Mapping[str, PipelineModel], rows: DataFrame) -> DataFrame:
+    """Each row's label and ``score`` by ``model``. The rows are prepared once for all of them."""
+    (name, first), *others = models.items()
+    if not others:
+        return first.transform(rows).select(F.lit(name).alias("model"), LABEL, "score")
+    rows = PipelineModel(first.stages[:-2]).transform(rows).withColumn("_shared", F.col("features"))
+    entries = []
+    for at, (name, model) in enumerate(models.items()):
+        prepared = rows.withColumn("features", F.col("_shared")).drop("prediction")
+        scored = PipelineModel(model.stages[-2:]).transform(prepared)
+        rows = scored.withColumnRenamed("score", f"_score{at}")
+        entries.append(F.struct(F.lit(name).alias("model"), F.col(f"_score{at}").alias("score")))
+    return rows.select(LABEL, F.inline(F.array(*entries)))
+
+
 def tested_thresholds(
     validation: DataFrame, held_out: DataFrame, percents: Sequence[int] = RECALL_TARGETS
 ) -> DataFrame:
