@@ -4,7 +4,7 @@ A run's reports are saved together, so readers only ever see one complete set.
 """
 
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,13 +67,14 @@ def findings(snapshot: FeatureSnapshot, folder: str) -> DataFrame:
     most ``repeat`` and ``one_time`` buyers, and the importance of each ``feature``.
     """
     spark, features = snapshot.spark, snapshot.features
+    importances = cache(partial(feature_importance, features, k=len(FEATURES)))
     with scratch_scope(spark):
-        importances = feature_importance(features, k=len(FEATURES))
+        # The forest takes longest, so it starts first and the other reports are written beside it.
         reports = {
+            "feature_importance": lambda: importances().where(f"importance_rank <= {TOP_FEATURES}"),
             **_profiles(snapshot),
             "category_crosstab": partial(segments.category_crosstab, features),
             "top_repeat_categories": partial(segments.top_repeat_categories, features),
-            "feature_importance": partial(importances.where, f"importance_rank <= {TOP_FEATURES}"),
         }
         _save(snapshot, reports, folder)
 
@@ -94,7 +95,7 @@ def findings(snapshot: FeatureSnapshot, folder: str) -> DataFrame:
             "row_count",
             "percent",
         ),
-        importances.selectExpr("'feature' AS section", "feature AS name", "importance"),
+        importances().selectExpr("'feature' AS section", "feature AS name", "importance"),
     ]
     columns = ("section", "name", "position", "row_count", "percent", "importance")
     return union_all(sections).select(*columns)
