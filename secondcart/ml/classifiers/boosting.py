@@ -49,6 +49,9 @@ _CELLS_PER_PASS = 1 << 20
 # The rows' log odds are stored after this many trees, so no pass applies more of them.
 _TREES_PER_TABLE = 25
 
+# A pass spends about this many times as long on a row as a plain sum does.
+_ROW_COST = 2
+
 _LEAST_GAIN = 1e-6
 
 
@@ -113,7 +116,7 @@ class BoostedTrees:
         )
         finished: list[Tree] = []
         while unfinished:
-            passes, recent = Passes.of(blocks, rows), []
+            passes, recent = Passes.of(blocks, rows * _ROW_COST), []
             while unfinished and len(recent) < _TREES_PER_TABLE:
                 probes = self._probes(unfinished)
                 sums = passes.total(term, trees=recent, probes=probes)

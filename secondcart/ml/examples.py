@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from secondcart.limits import TRAINING_TASK_ROWS
-from secondcart.ml.kernels.boosting import pack_bins
+from secondcart.ml.kernels.boosting import deal_blocks, join_pieces, pack_bins
 from secondcart.ml.kernels.logistic import pack_vectors
 from secondcart.ml.passes import Passes
 from secondcart.workspace import materialize
@@ -24,6 +24,9 @@ _COUNTS = "label_counts"
 # Scheduling one more task takes about as long as passing over this many rows.
 _TASK_COST_IN_ROWS = 768
 
+# Binned rows are dealt out evenly once there are enough for several tasks of this many.
+_DEALT_ROWS = 100_000
+
 
 def count_labels(dataset: DataFrame) -> tuple[int, int]:
     """The rows with ``label`` 0 and 1, from a scan."""
@@ -53,11 +56,14 @@ def training_tasks(dataset: DataFrame, rows: int) -> int:
 
 def laid_out(vectors: DataFrame, counts: tuple[int, int]) -> DataFrame:
     """A stored ``label`` and ``vector`` as ``label`` and ``features``, dealt and sorted by hash."""
+    rows = _dealt(vectors, counts).select("label", array_to_vector("vector").alias("features"))
+    return with_label_counts(rows, counts)
+
+
+def _dealt(vectors: DataFrame, counts: tuple[int, int]) -> DataFrame:
     draw = F.xxhash64("label", "vector")
     tasks = training_tasks(vectors, sum(counts))
-    dealt = vectors.repartition(tasks, draw).sortWithinPartitions(draw)
-    rows = dealt.select("label", array_to_vector("vector").alias("features"))
-    return with_label_counts(rows, counts)
+    return vectors.repartition(tasks, draw).sortWithinPartitions(draw)
 
 
 def labelled_vectors(dataset: DataFrame) -> DataFrame:
@@ -72,15 +78,29 @@ def quantile_cuts(rows: DataFrame, width: int, bins: int) -> list[list[float]]:
     return list(rows.select([F.percentile_approx(x, shares, 10 * bins) for x in features]).first())
 
 
+def binned_blocks(vectors: DataFrame, cuts: list[list[float]], rows: int) -> DataFrame:
+    """Blocks of the rows' bins. Many rows are shared equally, as a pass waits for every task."""
+    schema, cores = "label long, bins binary", vectors.sparkSession.sparkContext.defaultParallelism
+    tasks = min(math.ceil(rows / _DEALT_ROWS), cores)
+    if tasks <= 2:
+        return vectors.mapInArrow(functools.partial(pack_bins, cuts=cuts), schema)
+    deal = functools.partial(deal_blocks, cuts=cuts, tasks=tasks)
+    pieces = vectors.mapInArrow(deal, f"task int, {schema}").repartitionById(tasks, "task")
+    return pieces.mapInArrow(functools.partial(join_pieces, width=len(cuts)), schema)
+
+
 class Examples:
     """Training rows, the number with each label, and the packed forms that their fits share.
 
     ``rows`` holds ``label`` and ``features``. ``vectors`` holds the same rows as ``label`` and
-    ``vector`` in any order, which spares a shuffle where they are only added up.
+    ``vector`` in any order, which spares a shuffle where they are only added up. ``ordered`` holds
+    those in the order of ``rows``, which spares converting them to MLlib's vectors and back.
     """
 
-    def __init__(self, rows: DataFrame, counts: tuple[int, int], vectors: DataFrame):
-        self.rows, self.counts, self.vectors = rows, counts, vectors
+    def __init__(
+        self, rows: DataFrame, counts: tuple[int, int], vectors: DataFrame, ordered: DataFrame
+    ):
+        self.rows, self.counts, self.vectors, self.ordered = rows, counts, vectors, ordered
         # Shared tables belong to the scratch scope of the rows, not to that of the first fit.
         self._scope, self._lock = copy_context(), threading.Lock()
         self._binned: dict[int, tuple[list[list[float]], DataFrame]] = {}
@@ -90,12 +110,14 @@ class Examples:
     @classmethod
     def of(cls, dataset: DataFrame) -> Examples:
         """The rows of a table of ``label`` and ``features``."""
-        return cls(dataset, label_counts(dataset), labelled_vectors(dataset))
+        vectors = labelled_vectors(dataset)
+        return cls(dataset, label_counts(dataset), vectors, vectors)
 
     @classmethod
     def stored_in(cls, vectors: DataFrame, counts: tuple[int, int]) -> Examples:
         """The rows of a stored table of ``label`` and ``vector``."""
-        return cls(laid_out(vectors, counts), counts, vectors.select("label", "vector"))
+        vectors = vectors.select("label", "vector")
+        return cls(laid_out(vectors, counts), counts, vectors, _dealt(vectors, counts))
 
     @functools.cached_property
     def width(self) -> int:
@@ -106,9 +128,8 @@ class Examples:
         """The :func:`quantile_cuts`, and a stored table of blocks of the rows' bins."""
         with self._lock:
             if bins not in self._binned:
-                cuts = quantile_cuts(labelled_vectors(self.rows), self.width, bins)
-                pack = functools.partial(pack_bins, cuts=cuts)
-                blocks = self.vectors.mapInArrow(pack, "label long, bins binary")
+                cuts = quantile_cuts(self.ordered, self.width, bins)
+                blocks = binned_blocks(self.vectors, cuts, sum(self.counts))
                 self._binned[bins] = cuts, self._scope.run(materialize, blocks, "training-bins")
             return self._binned[bins]
 

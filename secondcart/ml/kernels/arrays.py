@@ -17,6 +17,11 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The flat ``values`` at ``places`` that are known to be valid, which spares a slow check."""
+    return values.take(places, mode="wrap")
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Log odds as probabilities, without overflow."""
     return np.exp(-np.logaddexp(0, -log_odds))

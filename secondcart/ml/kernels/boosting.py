@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from secondcart.ml.kernels.arrays import sigmoid, to_matrix
+from secondcart.ml.kernels.arrays import gather, sigmoid, to_matrix
 from secondcart.ml.kernels.sums import records
 
 NO_BIN = 256
@@ -20,6 +20,9 @@ _BLOCK_ROWS = 30_000
 # Down to this depth, comparing all rows at every split is faster than looking up each row's split.
 _SWEPT_LEVELS = 6
 
+# Trees with this few open nodes share their visits to a row, up to so many combinations of nodes.
+_SHARING_NODES, _COMBINATIONS = 16, 8_192
+
 
 class Tree(NamedTuple):
     """A tree of ``depth`` levels of splits, as one entry per node in each array.
@@ -54,14 +57,38 @@ def pack_bins(
     batches: Iterable[pa.RecordBatch], cuts: Sequence[Sequence[float]]
 ) -> Iterator[pa.RecordBatch]:
     """The rows as blocks of :func:`to_bins`, each of one label and of a bounded size."""
-    waiting = [np.empty((len(cuts), 0), np.uint8)] * 2
-    for batch in filter(len, batches):
-        bins, labels = to_bins(batch["vector"], cuts), batch["label"].to_numpy()
-        for label in (0, 1):
-            waiting[label] = np.hstack([waiting[label], bins[:, labels == label]])
-            if waiting[label].shape[1] >= _BLOCK_ROWS:
-                yield pa.record_batch({"label": [label], "bins": [waiting[label].tobytes()]})
-                waiting[label] = bins[:, :0]
+
+    def pieces() -> Iterator[tuple[int, np.ndarray]]:
+        for batch in filter(len, batches):
+            bins, labels = to_bins(batch["vector"], cuts), batch["label"].to_numpy()
+            yield from ((label, bins[:, labels == label]) for label in (0, 1))
+
+    return _in_blocks(pieces(), len(cuts))
+
+
+def deal_blocks(
+    batches: Iterable[pa.RecordBatch], cuts: Sequence[Sequence[float]], tasks: int
+) -> Iterator[pa.RecordBatch]:
+    """The blocks of :func:`pack_bins`, each cut into an equal piece for every ``task``."""
+    for record in records(pack_bins(batches, cuts)):
+        pieces = np.array_split(_unpack_bins(record["bins"], len(cuts)), tasks, axis=1)
+        labels, bins = [record["label"]] * tasks, [piece.tobytes() for piece in pieces]
+        yield pa.record_batch({"task": np.arange(tasks, dtype="i4"), "label": labels, "bins": bins})
+
+
+def join_pieces(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """A task's pieces from :func:`deal_blocks`, as whole blocks again."""
+    pieces = ((each["label"], _unpack_bins(each["bins"], width)) for each in records(batches))
+    return _in_blocks(pieces, width)
+
+
+def _in_blocks(pieces: Iterable[tuple[int, np.ndarray]], width: int) -> Iterator[pa.RecordBatch]:
+    waiting = [np.empty((width, 0), np.uint8)] * 2
+    for label, piece in pieces:
+        waiting[label] = np.hstack([waiting[label], piece])
+        if waiting[label].shape[1] >= _BLOCK_ROWS:
+            yield pa.record_batch({"label": [label], "bins": [waiting[label].tobytes()]})
+            waiting[label] = piece[:, :0]
     yield pa.record_batch({"label": [0, 1], "bins": [block.tobytes() for block in waiting]})
 
 
@@ -81,25 +108,33 @@ def weights_by_bin(label: int, bins: bytes, log_weights: np.ndarray) -> np.ndarr
 def leaves_of(block: np.ndarray, tree: Tree) -> np.ndarray:
     """The leaf that each row of a block reaches."""
     count = block.shape[1]
-    nodes, level = np.zeros(count, np.uint8), [0]
-    for _ in range(min(tree.depth, _SWEPT_LEVELS)):
-        splits = [(node, int(tree.left[node])) for node in level if tree.left[node] != node]
-        for node, left in splits:
-            right = block[tree.feature[node]] >= int(tree.first_right[node])
-            nodes += (nodes == node).view(np.uint8) * (right.view(np.uint8) + (left - node))
-        level = [left + side for _, left in splits for side in (0, 1)]
-
-    nodes = nodes.astype(np.intp)
+    upper = (array[: 2 ** (_SWEPT_LEVELS + 1)].tolist() for array in tree[1:4])
+    nodes = np.empty(count, np.intp)
+    nodes[:] = _swept(block, list(zip(*upper)), 0, _SWEPT_LEVELS)
     for _ in range(tree.depth - _SWEPT_LEVELS):
         own_bins = block.take((tree.feature * count)[nodes] + np.arange(count))
         nodes = tree.left[nodes] + (own_bins >= tree.first_right[nodes])
     return nodes
 
 
+def _swept(block: np.ndarray, splits: Sequence[tuple], node: int, levels: int) -> np.ndarray | int:
+    """Where each row would be ``levels`` below ``node``, as a byte whose sums wrap around."""
+    feature, first_right, left = splits[node]
+    if left == node or not levels:
+        return node
+    low = _swept(block, splits, left, levels - 1)
+    step = _swept(block, splits, left + 1, levels - 1) - low
+    reached = (block[feature] >= first_right).view(np.uint8)
+    if isinstance(step, np.ndarray):
+        reached *= step
+    reached += low
+    return reached
+
+
 def log_odds(block: np.ndarray, trees: Sequence[Tree], earlier: bytes | None = None) -> np.ndarray:
     """What ``trees`` give each row of a block, on top of any ``earlier`` log odds."""
     start = np.frombuffer(earlier) if earlier else np.zeros(block.shape[1])
-    return sum((tree.value[leaves_of(block, tree)] for tree in trees), start)
+    return sum((gather(tree.value, leaves_of(block, tree)) for tree in trees), start)
 
 
 def add_trees(
@@ -135,34 +170,73 @@ def derivatives_by_bin(
     # As one complex number, both are added in a single step.
     derivatives = slopes + 1j * curvatures
 
-    sums = []
-    for tree, nodes, features in probes:
-        leaves = leaves_of(block, tree)
-        if not sums:
-            sums.append(_sums_by(leaves, derivatives, len(tree.left)))
-        slots = np.full(len(tree.left), len(nodes), np.int32)
-        slots[nodes] = np.arange(len(nodes))
-        histograms = _histograms(block[features], slots[leaves], derivatives, len(nodes) + 1, size)
-        sums += [histogram[:-1].ravel() for histogram in histograms]
-    return np.concatenate(sums).view(float).reshape(-1, 2)
+    leaves = [leaves_of(block, probe.tree) for probe in probes]
+    sums = [np.zeros(len(probes[0].tree.left), complex)]
+    np.add.at(sums[0], leaves[0], derivatives)
+    slots = [gather(_slots(probe), own) for probe, own in zip(probes, leaves)]
 
+    alone = len(probes) - _sharing(probes)
+    for (_, nodes, features), own in zip(probes[:alone], slots):
+        sums.append(_histograms(block, features, own, derivatives, len(nodes) + 1, size)[:, :-1])
+    if probes[alone:]:
+        sums += _shared_histograms(block, probes[alone:], slots[alone:], derivatives, size)
+    return np.concatenate(sums, axis=None).view(float).reshape(-1, 2)
 
-def _histograms(
-    block: np.ndarray, slots: np.ndarray, values: np.ndarray, count: int, size: int
+
+def _slots(probe: Probe) -> np.ndarray:
+    """Each node's position among the probed ones. All others have the position after the last."""
+    slots = np.full(len(probe.tree.left), len(probe.nodes))
+    slots[probe.nodes] = np.arange(len(probe.nodes))
+    return slots
+
+
+def _sharing(probes: Sequence[Probe]) -> int:
+    """How many of the last probes, whose trees are the youngest, can share their visits."""
+    combinations = 1
+    for count, probe in enumerate(reversed(probes)):
+        combinations *= len(probe.nodes) + 1
+        if len(probe.nodes) > _SHARING_NODES or combinations > _COMBINATIONS:
+            return count
+    return len(probes)
+
+
+def _shared_histograms(
+    block: np.ndarray,
+    probes: Sequence[Probe],
+    slots: Sequence[np.ndarray],
+    values: np.ndarray,
+    size: int,
 ) -> Iterator[np.ndarray]:
-    """Each feature's sums by slot and bin. With few slots, two features share a visit to a row."""
-    paired = len(block) // 2 * 2 if 3 * count * size**2 <= len(slots) else 0
-    offsets = slots * size
-    for first, second in zip(block[0:paired:2], block[1:paired:2]):
-        joint = _sums_by((offsets + first) * size + second, values, count, size, size)
-        yield from (joint.sum(axis=2), joint.sum(axis=1))
-    for feature in block[paired:]:
-        yield _sums_by(offsets + feature, values, count, size)
-
-
-def _sums_by(cells: np.ndarray, values: np.ndarray, *shape: int) -> np.ndarray:
-    sums = np.zeros(shape, values.dtype)
-    np.add.at(sums.reshape(-1), cells.astype(np.intp, copy=False), values)
+    """Each probe's histograms, from one visit to each row and feature for all of them.
+
+    Rows are added up by their combination of slots, and the combinations then by each tree's slot.
+    """
+    counts, combined = [len(probe.nodes) + 1 for probe in probes], np.zeros_like(slots[0])
+    for count, own in zip(counts, slots):
+        combined *= count
+        combined += own
+    occurs = np.bincount(combined, minlength=1) > 0
+    found, groups = np.flatnonzero(occurs), gather(occurs.cumsum() - 1, combined)
+    wanted = np.unique(np.concatenate([probe.features for probe in probes]))
+    joint = _histograms(block, wanted, groups, values, len(found), size).view(float)
+    for (_, nodes, features), own in zip(probes, np.unravel_index(found, counts)):
+        members = (np.arange(len(nodes))[:, None] == own).astype(float)
+        yield (members @ joint)[wanted.searchsorted(features)].view(complex)
+
+
+def _histograms(
+    block: np.ndarray,
+    features: np.ndarray,
+    slots: np.ndarray,
+    values: np.ndarray,
+    count: int,
+    size: int,
+) -> np.ndarray:
+    """The sums of ``values`` by feature, slot and bin."""
+    sums = np.zeros((len(features), count, size), values.dtype)
+    offsets, cells = slots * size, np.empty_like(slots)
+    for feature, own in zip(features, sums):
+        np.add.at(own.reshape(-1), np.add(offsets, block[feature], out=cells), values)
     return sums
 
 
