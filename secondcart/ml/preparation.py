@@ -7,7 +7,7 @@ label, and the sampler. What comes out is an ordinary ``PipelineModel`` without
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Protocol
 
@@ -123,19 +123,26 @@ class Preprocessing:
 
     @classmethod
     def fit(
-        cls, train: DataFrame, roles: Roles, stages: Stages, rows: int | None = None
+        cls,
+        train: DataFrame,
+        roles: Roles,
+        stages: Stages,
+        rows: int | None = None,
+        keep_raw: bool = True,
     ) -> tuple[Preprocessing, DataFrame]:
         """Fit the numeric and the text stages side by side, on a stored table of ``rows`` rows.
 
-        Also returns those rows as they are prepared for training.
+        Also returns those rows as they are prepared for training. Without ``keep_raw`` they may
+        lack the raw numeric features, which are then not stored a second time.
         """
         numeric, text = columns_by_kind(train.select(*roles.features))
         numeric_steps = (AsDoubles(), stages.numeric_imputer, stages.scaler)
         text_steps = (stages.text_imputer, stages.encoder)
         known = {"labelCol": roles.label, "orderCol": roles.id, "rowCount": rows}
+        unwanted = set() if keep_raw else set(numeric) - {roles.id, roles.label}
         numbers, codes = run_concurrently(
             train.sparkSession,
-            lambda: _fit_branch(train, known, numeric, numeric_steps, "numeric"),
+            lambda: _fit_branch(train, known, numeric, numeric_steps, "numeric", unwanted),
             lambda: _fit_branch(train, known, text, text_steps, "text"),
         )
         assembler = FeatureAssembler(inputCols=[*numbers.columns, *codes.columns])
@@ -165,7 +172,12 @@ def _apply_to_training(stages: Sequence[Transformer], train: DataFrame) -> DataF
 
 
 def _fit_branch(
-    train: DataFrame, known: Mapping, features: list[str], steps: Sequence[Step], branch: str
+    train: DataFrame,
+    known: Mapping,
+    features: list[str],
+    steps: Sequence[Step],
+    branch: str,
+    unwanted: Collection[str] = (),
 ) -> _Branch:
     """Chain ``steps`` over ``features``. What a costly stage makes for the next one is stored."""
     listed = [[step] if isinstance(step, AnyStage) else step or [] for step in steps if features]
@@ -180,7 +192,7 @@ def _fit_branch(
             train = _apply_to_training(fitted[applied:], train)
             if any(getattr(earlier, "is_costly", False) for earlier in fitted[applied:]):
                 working = {name for name in train.columns if name.startswith(_WORKING_PREFIX)}
-                spent = working.difference(_inputs_of(stage))
+                spent = working.union(unwanted).difference(_inputs_of(stage))
                 train = materialize(train.drop(*spent), f"{branch}-rows")
             stage, applied = stage.fit(train), len(fitted)
         fitted.append(stage)
@@ -243,7 +255,9 @@ class TrainingSet:
                 f"the training rows hold only one label: {roles.label} needs both 0 and 1"
             )
         used = train.select(roles.id, roles.label, *roles.features)
-        preprocessing, prepared = Preprocessing.fit(used, roles, stages, sum(counts))
+        preprocessing, prepared = Preprocessing.fit(
+            used, roles, stages, sum(counts), keep_raw=False
+        )
         vector = vector_to_array("features").alias("vector")
         real = materialize(prepared.select(F.col(roles.id).alias("id"), label, vector), "vectors")
         examples = Examples.stored_in(real, counts)

@@ -1,6 +1,7 @@
 """Train and test subsets and folds with exact label shares."""
 
 import math
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
@@ -14,6 +15,9 @@ from secondcart.operators.ranking import with_row_number
 SUBSET = "subset"
 TEST_SHARE = 0.3
 
+# The draws are counted in this many equal bands, of which only a few then have to be sorted.
+_BANDS = 1_024
+
 
 def held_out_quotas(label_rows: Mapping[int, int], test_share: float) -> dict[int, int]:
     """How many rows of each label to hold out.
@@ -87,22 +91,40 @@ class _ShuffledOrder:
     def reached(self, df: DataFrame, shares: set[Fraction]) -> dict[Fraction, Column]:
         """For each share: 1 if that share of its label's train rows comes before a row, else 0."""
         draw = uniform_draw(self.seed, "split", self.id_column)
-        positions = [self._position(label, share) for label in self.rows for share in shares]
+        positions = {(label, self._position(label, at)) for label in self.rows for at in shares}
         ordered = df.select(self.label, draw, self.id_column).toDF("label", "draw", "id")
-        numbered = with_row_number(ordered, ["label"], ["draw", "id"], "position")
-        marks = numbered.where(F.col("position").isin(positions)).collect()
+        marks = _rows_at(ordered, positions)
 
         def is_at_or_after(mark: Row) -> Column:
             return (draw > mark.draw) | ((draw == mark.draw) & (F.col(self.id_column) >= mark.id))
 
         def has_reached(share: Fraction) -> Column:
-            own = [mark for mark in marks if mark.position == self._position(mark.label, share)]
-            passed = self.by_label({mark.label: is_at_or_after(mark) for mark in own}, "int")
-            return F.coalesce(passed, F.lit(0))
+            own = {
+                label: is_at_or_after(mark)
+                for (label, position), mark in marks.items()
+                if position == self._position(label, share)
+            }
+            return F.coalesce(self.by_label(own, "int"), F.lit(0))
 
         return {share: has_reached(share) for share in shares}
 
 
+def _rows_at(ordered: DataFrame, positions: set[tuple[int, int]]) -> dict[tuple[int, int], Row]:
+    """The row, if any, for each ``label`` and position from 1 in order of ``draw`` and ``id``."""
+    banded = ordered.withColumn("band", F.floor(F.col("draw") * _BANDS))
+    wanted, before = {}, Counter()
+    for label, band, rows in sorted(banded.groupBy("label", "band").count().collect()):
+        for own, position in positions:
+            if own == label and 0 < position - before[label] <= rows:
+                wanted[label, band, position - before[label]] = label, position
+        before[label] += rows
+
+    near = banded.where(F.col("band").isin([band for _, band, _ in wanted]))
+    numbered = with_row_number(near, ["label", "band"], ["draw", "id"], "place")
+    found = numbered.where(F.col("place").isin([place for *_, place in wanted])).collect()
+    return {wanted[at]: row for row in found if (at := (row.label, row.band, row.place)) in wanted}
+
+
 def train_rows(split: DataFrame) -> DataFrame:
     """The rows of a split that models may learn from."""
     return split.where(F.col(SUBSET) == "train")
