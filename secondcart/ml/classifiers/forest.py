@@ -1,11 +1,49 @@
-"""Random forests, trained by MLlib."""
+"""Random forests (Breiman, 2001), grown on up to 32 bins of each feature.
 
+MLlib, which trains them by default, keeps two numbers for every row and tree and looks each such
+pair up once per level. A packed forest holds a byte per row and feature, and its trees grow here by
+the same method, a level per pass. Tasks count their rows by node and bin, the counts are shuffled
+by tree, and only the chosen splits are collected. The bootstrap samples are drawn again in each
+pass and never stored.
+"""
+
+import functools
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from secondcart.ml.classifiers.common import MAX_DEPTH, require, require_counts, require_one_of
+from secondcart.ml.examples import label_counts, labelled_vectors
+from secondcart.ml.kernels.arrays import to_lists, to_matrix
+from secondcart.ml.kernels.boosting import pack_bins, to_bins
+from secondcart.ml.kernels.forest import (
+    BINS,
+    SPLIT,
+    Growth,
+    Level,
+    best_splits,
+    count_by_bin,
+    mean_share,
+)
+from secondcart.ml.stages import Stage, setting
+from secondcart.workspace import materialize, scratch_scope
+
+_OFFERED = {"sqrt": math.sqrt, "log2": math.log2, "all": float}
+
+# A level has room for every node that it could hold, and in deeper ones most would be empty.
+_PACKED_DEPTH = 12
+
+# As in MLlib, about this many rows place the edges of the bins. All rows are counted in them.
+_EDGE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -13,6 +51,8 @@ class RandomForest:
     """A forest of Gini trees, whose score is the mean of the leaves' shares of label 1.
 
     ``split_features`` is how many features a split is offered: ``sqrt``, ``log2`` or ``all``.
+    A ``packed`` forest is much faster on large tables, but at most 12 deep. It draws other samples
+    from the same seed, so its scores differ from those of the default one.
     """
 
     trees: int = 100
@@ -21,13 +61,19 @@ class RandomForest:
     split_features: str = "sqrt"
     bootstrap: bool = True
     seed: int = 0
+    packed: bool = False
 
     def __post_init__(self):
         require_counts(self, "trees", "max_depth", "min_leaf")
-        require(self, "max_depth", self.max_depth <= MAX_DEPTH, f"at most {MAX_DEPTH}")
-        require_one_of(self, "split_features", ("sqrt", "log2", "all"))
+        deepest = _PACKED_DEPTH if self.packed else MAX_DEPTH
+        require(self, "max_depth", self.max_depth <= deepest, f"at most {deepest}")
+        require_one_of(self, "split_features", _OFFERED)
 
-    def fit(self, dataset: DataFrame) -> RandomForestClassificationModel:
+    def fit(self, dataset: DataFrame) -> Model:
+        """A model that adds ``probability``, and has the ``featureImportances``."""
+        if self.packed:
+            with scratch_scope(dataset.sparkSession):
+                return self._fit_packed(dataset)
         return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
@@ -37,3 +83,116 @@ class RandomForest:
             cacheNodeIds=True,
             seed=self.seed,
         ).fit(dataset)
+
+    def _fit_packed(self, dataset: DataFrame) -> Model:
+        if not (rows := sum(label_counts(dataset))):
+            raise ValueError("a classifier needs at least one training row")
+        sample = labelled_vectors(dataset.sample(min(_EDGE_ROWS / rows, 1.0), self.seed))
+        cuts = [_bin_edges(values) for values in to_matrix(sample.toArrow()["vector"]).T]
+        pack = functools.partial(pack_bins, cuts=cuts)
+        packed = labelled_vectors(dataset).mapInArrow(pack, "label long, bins binary")
+        numbered = packed.withColumn("block", F.monotonically_increasing_id())
+        return self._grow(materialize(numbered, "training-bins"), cuts)
+
+    def _grow(self, blocks: DataFrame, cuts: list[list[float]]) -> Model:
+        width = len(cuts)
+        offered = max(math.ceil(_OFFERED[self.split_features](width)), 1)
+        growth = Growth(self.trees, width, offered, self.min_leaf, self.bootstrap, self.seed)
+        is_open, found = np.ones((self.trees, 1), bool), []
+        while is_open.any() and len(found) < self.max_depth:
+            splits = _next_splits(blocks, growth._replace(levels=list(map(_level_of, found))))
+            splits["gain"] *= is_open
+            is_open = (splits["gain"] > 0).repeat(2, axis=1)
+            found.append(splits)
+        _prune(found)
+        return _model_of(found, cuts)
+
+
+def _level_of(splits: np.ndarray) -> Level:
+    return Level(splits["feature"].copy(), np.where(splits["gain"], splits["first_right"], BINS))
+
+
+def _prune(found: list[np.ndarray]) -> None:
+    """As in MLlib, undo each split that ends in two leaves with the same majority."""
+    leads_on = np.zeros(found[-1].shape, bool)
+    for splits in reversed(found):
+        majority = splits["shares"] > 0.5
+        splits["gain"] *= leads_on | (majority[..., 0] != majority[..., 1])
+        leads_on = splits["gain"][:, ::2] + splits["gain"][:, 1::2] > 0
+
+
+def _model_of(found: list[np.ndarray], cuts: list[list[float]]) -> Model:
+    shares, gains = found[0]["share"], np.zeros((len(found[0]), len(cuts)))
+    for splits in found:
+        np.add.at(gains, (np.arange(len(gains))[:, None], splits["feature"]), splits["gain"])
+        sides = np.where(splits["gain"][..., None], splits["shares"], shares[..., None])
+        shares = sides.reshape(len(splits), -1)
+    return ForestModel(
+        cuts=cuts,
+        levels=[[array.tolist() for array in _level_of(splits)] for splits in found],
+        shares=shares.tolist(),
+        importances=_as_shares(_as_shares(gains).sum(axis=0)).tolist(),
+    )
+
+
+def _bin_edges(values: np.ndarray) -> list[float]:
+    """Points between neighbouring values: all if they are few, or else at equal steps in rank."""
+    distinct, counts = np.unique(values, return_counts=True)
+    between = (distinct[:-1] + distinct[1:]) / 2
+    if len(distinct) > BINS:
+        steps, middles = np.arange(1, BINS), counts.cumsum() - counts / 2
+        nearest = middles[1:].searchsorted(steps * len(values) / BINS, side="right")
+        # As in MLlib, the edges that fall on one frequent value move on to the values after it.
+        places = np.maximum.accumulate(nearest - steps) + steps
+        between = between[places[places < len(between)]]
+    return between.tolist()
+
+
+def _next_splits(blocks: DataFrame, growth: Growth) -> np.ndarray:
+    """The best split of each tree and node of the next level, from one pass over the rows."""
+
+    def choose(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        tree = key[0].as_py()
+        splits = best_splits(batches, tree, growth)
+        yield pa.record_batch({"tree": [tree], "splits": [splits.tobytes()]})
+
+    count = functools.partial(count_by_bin, growth=growth)
+    by_tree = blocks.mapInArrow(count, "tree long, counts binary").groupBy("tree")
+    found = sorted(by_tree.applyInArrow(choose, "tree long, splits binary").collect())
+    return np.stack([np.frombuffer(row.splits, SPLIT) for row in found])
+
+
+def _as_shares(amounts: np.ndarray) -> np.ndarray:
+    totals = amounts.sum(axis=-1, keepdims=True)
+    return amounts / np.where(totals, totals, 1)
+
+
+class ForestModel(Model, Stage):
+    """Scores a row by the mean of its leaves' shares of label 1."""
+
+    cuts = setting("cuts", "for each feature, the values at which its bins begin")
+    levels = setting("levels", "for each level, the feature and first right bin by tree and node")
+    shares = setting("shares", "the share of label 1 by tree and node below the last level")
+    importances = setting("importances", "each feature's mean share of a tree's drop in impurity")
+
+    @property
+    def featureImportances(self) -> DenseVector:
+        """The importances, as MLlib's forests give them."""
+        return DenseVector(self.getOrDefault(self.importances))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        cuts, shares = self.getOrDefault(self.cuts), np.array(self.getOrDefault(self.shares))
+        levels = [
+            Level(np.array(feature, np.int32), np.array(first_right, np.uint8))
+            for feature, first_right in self.getOrDefault(self.levels)
+        ]
+
+        @F.arrow_udf("array<double>")
+        def chances(vectors: pa.Array) -> pa.Array:
+            positive = mean_share(to_bins(vectors, cuts), levels, shares)
+            return to_lists(np.column_stack([1 - positive, positive]))
+
+        probability = array_to_vector(chances(vector_to_array("features")))
+        return dataset.withColumn("probability", probability)
